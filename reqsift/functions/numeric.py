@@ -1,9 +1,17 @@
-"""Ratios and percentiles with well-defined edge cases."""
+"""Constants, ratios and percentiles with well-defined edge cases."""
+
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
+def constant(value: Sequence | Mapping, ddl: str) -> Column:
+    """A nested Python value as a single literal of the given type, however many parts it has."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double, or 0 if the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reqsift.functions.numeric import constant
 from reqsift.operators.feature_stats import feature_values
 from reqsift.operators.forest import filled_features
 from reqsift.operators.ranking import top_per_group, with_running_totals
@@ -15,48 +16,56 @@ from reqsift.sources.schemas import FEATURES
 from reqsift.sources.workspace import materialize
 
 TELLING_FEATURES = 3
+# Quantiles of normal traffic. Each leaves half as many rows above it as the one before.
+RARITY_QUANTILES = tuple(1 - 0.5**halvings for halvings in range(2, 10))
 
 
-def with_families(missed: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add ``family``, from 1 to at most ``count``, by k-means on the scaled features.
+def rarities(normal: DataFrame) -> Column:
+    """For each feature of a row, how many ``RARITY_QUANTILES`` of the normal rows it exceeds."""
+    cuts = F.percentile_approx("value", RARITY_QUANTILES)
+    by_position = dict(feature_values(normal).groupBy("position").agg(cuts).collect())
+    ladders = [by_position.get(position, []) for position in range(1, len(FEATURES) + 1)]
+    return F.zip_with(
+        filled_features(),
+        constant(ladders, "array<array<double>>"),
+        lambda value, ladder: F.size(F.filter(ladder, lambda cut: value > cut)),
+    )
+
+
+def with_families(missed: DataFrame, normal: DataFrame, count: int, seed: int) -> DataFrame:
+    """Add ``family``, from 1 to at most ``count``, by k-means.
 
-    Values are compressed logarithmically, or a few huge counts would each take a family.
+    Requests are placed by what is rare about them. On the plain features, k-means would only
+    rediscover the kinds of ordinary request, such as GET and POST.
     """
-    if missed.isEmpty():
+    points = materialize(missed.withColumn("features", array_to_vector(rarities(normal))))
+    if len(points.select("features").distinct().take(2)) < 2:
         return missed.withColumn("family", F.lit(1))
-    point = F.transform(filled_features(), lambda value: F.signum(value) * F.log1p(F.abs(value)))
-    points = materialize(missed.withColumn("features", array_to_vector(point)))
     assigned = KMeans(k=count, seed=seed).fit(points).transform(points)
     return assigned.select(*missed.columns, (F.col("prediction") + 1).alias("family"))
 
 
 def best_rules(members: DataFrame, normal: DataFrame, count: int) -> DataFrame:
-    """For each family and feature, the threshold that best separates it from ``normal`` rows.
+    """For each family and feature, the threshold that catches the most net of false alarms.
 
-    Every value that occurs is tried as a threshold, and the best F1 wins.
+    Every value that occurs is tried. Normal rows are counted as family 0.
     """
-    groups = {f"rows_{family}": family for family in range(count + 1)}
+    columns = [f"family_{family}" for family in range(count + 1)]
     values = feature_values(members, "family").union(feature_values(normal, F.lit(0)))
     histogram = values.groupBy("position", "value").agg(
-        *[F.count_if(F.col("family") == family).alias(name) for name, family in groups.items()]
+        *[F.count_if(F.col("family") == family).alias(name) for family, name in enumerate(columns)]
     )
-    running = with_running_totals(histogram, ["position"], "value", list(groups))
-    above = {name: F.expr(f"{name}_total - {name}_below - {name}") for name in groups}
-    outcomes = [
-        F.struct(F.lit(family).alias("family"), above[name].alias("caught"), F.col(f"{name}_total").alias("size"))
-        for name, family in groups.items()
-        if family
-    ]
-    caught = F.col("caught")
-    trials = running.select(
-        F.element_at(F.lit(list(FEATURES)), F.col("position")).alias("feature"),
+    false_alarms, *caught = (F.expr(f"{name}_total - {name}_below - {name}") for name in columns)
+    trials = with_running_totals(histogram, ["position"], "value", columns).select(
+        F.element_at(constant(FEATURES, "array<string>"), F.col("position")).alias("feature"),
         F.col("value").alias("threshold"),
-        above["rows_0"].alias("false_alarms"),
-        F.inline(F.array(*outcomes)),
-    ).where(caught > 0)
-    trials = trials.withColumn("f1", 2 * caught / (caught + F.col("false_alarms") + F.col("size")))
-    order = [F.desc("f1"), F.desc("threshold")]
-    return top_per_group(trials, ["family", "feature"], order, 1).drop("position", "size")
+        false_alarms.alias("false_alarms"),
+        F.posexplode(F.array(F.lit(0), *caught)).alias("family", "caught"),
+    )
+    gain = F.col("caught") - F.col("false_alarms")
+    useful = trials.withColumn("gain", gain).where(gain > 0)
+    order = [F.desc("gain"), F.desc("threshold")]
+    return top_per_group(useful, ["family", "feature"], order, 1).drop("position")
 
 
 def describe(
@@ -64,9 +73,10 @@ def describe(
 ) -> DataFrame:
     """One row per family: its size, what sets it apart and the best single rule against it.
 
-    ``feature_has_rule`` tells whether that rule only needs a new threshold or weight.
+    The rule is null if no threshold would do more good than harm. ``feature_has_rule`` tells
+    whether an existing rule tests that feature and so only needs another threshold or weight.
     """
-    order = [F.desc("f1"), "feature"]
+    order = [F.desc("gain"), "feature"]
     telling = top_per_group(best_rules(members, normal, count), ["family"], order, TELLING_FEATURES)
     ranked = F.sort_array(F.collect_list(F.struct("position", "feature")))
     remedies = telling.groupBy("family").agg(
@@ -81,6 +91,6 @@ def describe(
         F.avg("score").alias("mean_score"),
         F.min("request_id").alias("example_request_id"),
     )
-    return sizes.join(remedies, "family", "left").withColumn(
-        "feature_has_rule", F.col("suggested_feature").isin([rule.feature for rule in rules])
-    )
+    has_rule = F.col("suggested_feature").isin([rule.feature for rule in rules])
+    families = sizes.join(remedies, "family", "left").withColumn("feature_has_rule", has_rule)
+    return families.orderBy(F.desc("request_count"), "family").limit(count)

@@ -4,13 +4,14 @@ Everything starts from a *tally*: a table with ``normal_rows`` and ``attack_rows
 outcome of a detector. Requests are scanned once to build it; all measures come from the tally.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsift.functions.numeric import ratio, total
 from reqsift.operators.ranking import with_running_totals
+from reqsift.sources.tables import literal_table
 
 NORMAL, ATTACK = 0, 1
 CLASS_COUNTS = ("normal_rows", "attack_rows")
@@ -62,6 +63,14 @@ def confusion(counts: DataFrame, alarm: Column, by: Sequence[str] = ()) -> DataF
     )
 
 
+def compare(rows: DataFrame, alarms: Mapping[str, Column], by: str) -> DataFrame:
+    """The cells of several detectors from one scan. Column ``by`` holds the detector's name."""
+    counts = tally(rows.withColumns(dict(alarms)), *alarms)
+    outcomes = counts.unpivot(CLASS_COUNTS, list(alarms), by, "alarm")
+    names = literal_table(rows.sparkSession, zip(alarms), f"{by} string")
+    return zero_filled(names, confusion(outcomes, F.col("alarm"), [by]), [by])
+
+
 def _class_quality(right: Column, wrongly_claimed: Column, missed: Column) -> dict[str, Column]:
     return {
         "precision": ratio(right, right + wrongly_claimed),

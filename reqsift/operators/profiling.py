@@ -32,6 +32,18 @@ def null_counts(columns: Sequence[str]) -> Column:
     return F.struct(*[F.count_if(F.isnull(name)).alias(name) for name in columns])
 
 
+def missing_values(table: DataFrame) -> DataFrame:
+    """The columns that hold nulls, with their number and their percentage to 2 decimals."""
+    counts = table.agg(F.count("*").alias("_rows"), null_counts(table.columns).alias("nulls"))
+    nulls = F.col("null_count")
+    return (
+        counts.select("_rows", "nulls.*")
+        .unpivot("_rows", table.columns, "column_name", "null_count")
+        .where(nulls > 0)
+        .select("column_name", nulls, rounded_ratio(nulls * 100, "_rows", 2).alias("null_percent"))
+    )
+
+
 def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls and the exact number of distinct values of each column."""
     value = F.col("value")

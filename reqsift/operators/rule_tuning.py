@@ -4,7 +4,8 @@ Each search reads the traffic once, into a checkpointed tally of firing patterns
 aggregations over that tally, and only the winning move of a step is collected.
 """
 
-import json
+import math
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +13,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.functions.numeric import total
+from reqsift.functions.numeric import constant, total
 from reqsift.operators import metrics
 from reqsift.operators.rule_sets import firing_patterns, score_of
 from reqsift.operators.rules import DEFAULT_THRESHOLD, SEVERITY_WEIGHTS, weight_of
@@ -33,7 +34,7 @@ def greedy_selection(vectors: DataFrame, rules: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("attack_rows", "normal_rows")]
     picks = []
     while True:
-        picked = F.from_json(F.lit(json.dumps([pick.rule_id for pick in picks])), "array<string>")
+        picked = constant([pick.rule_id for pick in picks], "array<string>")
         best = (
             patterns.where(~F.arrays_overlap("rule_id", picked))
             .withColumn("rule_id", F.explode("rule_id"))
@@ -54,7 +55,7 @@ def greedy_selection(vectors: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _current_weight(changed: Mapping[str, int], rule_id: Column, start_weight: Column) -> Column:
-    lookup = F.from_json(F.lit(json.dumps(changed)), "map<string, int>")
+    lookup = constant(changed, "map<string, int>")
     return F.coalesce(F.try_element_at(lookup, rule_id), start_weight)
 
 
@@ -103,6 +104,23 @@ def tuned_weights(
     )
 
 
+def _fit_log_odds(examples: DataFrame, rule_ids: list[str], penalty: float) -> dict[str, float]:
+    """The weight of each rule and the intercept, for examples of ``fired``, ``label``, ``rows``."""
+    rows = Counter(dict(examples.groupBy("label").agg(F.sum("rows")).collect()))
+    normal, attack = rows[metrics.NORMAL], rows[metrics.ATTACK]
+    if not (normal and attack):
+        # With one class the loss has no minimum, so the odds are smoothed to stay finite.
+        return {INTERCEPT: math.log((attack + 0.5) / (normal + 0.5))}
+    if not rule_ids:
+        return {INTERCEPT: math.log(attack / normal)}
+    encoder = CountVectorizerModel.from_vocabulary(rule_ids, "fired", "features")
+    model = LogisticRegression(
+        weightCol="rows", regParam=2 * penalty, standardization=False, maxIter=1000
+    ).fit(encoder.transform(examples))
+    weights = dict(zip(rule_ids, model.coefficients.toArray().tolist(), strict=True))
+    return weights | {INTERCEPT: model.intercept}
+
+
 def learned_weights(vectors: DataFrame, rules: DataFrame, penalty: float) -> DataFrame:
     """Logistic regression of the label on which rules fired, with a row for the intercept.
 
@@ -116,21 +134,15 @@ def learned_weights(vectors: DataFrame, rules: DataFrame, penalty: float) -> Dat
     )
     examples = materialize(examples.where(F.col("rows") > 0))
     terms = examples.withColumn("term", F.explode(F.array_append("fired", INTERCEPT)))
+    # One row per coefficient of the model.
     fired_rows = dict(terms.groupBy("term").agg(F.sum("rows")).collect())
-
-    weights = {}
-    if fired_rows:
-        # The intercept's slot stays empty, which keeps the vectors valid if no rule ever fires.
-        vocabulary = sorted(fired_rows)
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "fired", "features")
-        model = LogisticRegression(
-            weightCol="rows", regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-7
-        ).fit(encoder.transform(examples))
-        weights = dict(zip(vocabulary, model.coefficients.toArray().tolist(), strict=True))
-        weights[INTERCEPT] = model.intercept
+    weights = _fit_log_odds(examples, sorted(fired_rows.keys() - {INTERCEPT}), penalty)
 
     spark = vectors.sparkSession
-    fitted = [(term, rows, weights[term]) for term, rows in fired_rows.items()]
+    fitted = literal_table(
+        spark,
+        [(term, rows, weights.get(term, 0.0)) for term, rows in fired_rows.items()],
+        "term string, fired_rows bigint, weight double",
+    )
     all_terms = literal_table(spark, [(INTERCEPT,)], "term string").union(rules.select("rule_id"))
-    fitted = literal_table(spark, fitted, "term string, fired_rows bigint, weight double")
     return metrics.zero_filled(all_terms, fitted, ["term"])

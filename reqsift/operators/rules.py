@@ -1,12 +1,12 @@
 """Threshold rules on scaled features, and their translation into Spark expressions."""
 
-import json
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqsift.functions.numeric import constant
 from reqsift.sources.tables import literal_table
 
 # Points that a fired rule adds to the anomaly score. Any other severity counts like LOW.
@@ -123,7 +123,7 @@ def as_literal(rules: Sequence[Rule], *fields: str) -> Column:
     """The rules as one constant array of structs: the named text fields, then ``weight``."""
     records = [{name: getattr(rule, name) for name in (*fields, "weight")} for rule in rules]
     layout = ", ".join(f"{name}: string" for name in fields)
-    return F.from_json(F.lit(json.dumps(records)), f"array<struct<{layout}, weight: int>>")
+    return constant(records, f"array<struct<{layout}, weight: int>>")
 
 
 def catalogue(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:

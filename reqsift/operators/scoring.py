@@ -21,7 +21,6 @@ from reqsift.operators.rules import (
     catalogue,
     fired_places,
 )
-from reqsift.sources.tables import literal_table
 
 VERDICT = ("predicted", "score", "rules_fired", "attack_types")
 NO_ATTACK_TYPE = "clean"
@@ -107,15 +106,11 @@ def compare(
     vectors: DataFrame, variants: Mapping[str, Sequence[Rule]], threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Confusion cells and rates of several named rule lists, from one scan of the vectors."""
-    alarms = [
-        (_sum_over_fired(applicable(rules, vectors)) >= threshold).alias(name)
+    alarms = {
+        name: _sum_over_fired(applicable(rules, vectors)) >= threshold
         for name, rules in variants.items()
-    ]
-    counts = metrics.tally(vectors, *alarms)
-    outcomes = counts.unpivot(metrics.CLASS_COUNTS, list(variants), "variant", "alarm")
-    names = literal_table(vectors.sparkSession, zip(variants), "variant string")
-    cells = metrics.confusion(outcomes, F.col("alarm"), ["variant"])
-    return metrics.with_rates(metrics.zero_filled(names, cells, ["variant"]))
+    }
+    return metrics.with_rates(metrics.compare(vectors, alarms, "variant"))
 
 
 def attack_type_counts(predictions: DataFrame) -> DataFrame:

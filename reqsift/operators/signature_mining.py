@@ -99,4 +99,5 @@ def trial(texts: DataFrame, regexes: Mapping[int, str]) -> DataFrame:
     suggestions = literal_table(texts.sparkSession, regexes.items(), "position int, regex string")
     attacks = F.col("new_attacks")
     precision = attacks / (attacks + F.col("new_false_alarms"))
-    return suggestions.join(counts, "position").withColumn("precision", precision)
+    measured = suggestions.join(counts, "position").withColumn("precision", precision)
+    return measured.orderBy("position").limit(len(regexes))

@@ -153,7 +153,7 @@ def cluster_missed_attacks(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    families: int = 8,
+    families: int = 12,
     threshold: int = DEFAULT_THRESHOLD,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -164,7 +164,8 @@ def cluster_missed_attacks(
     """
     passed = _verdicts(spark, data_dir, threshold).where(F.col("predicted") == 0)
     missed = passed.where(F.col("label") == metrics.ATTACK)
+    normal = passed.where(F.col("label") == metrics.NORMAL)
     members = ResultFolder(spark, output_dir).write(
-        "family_members", blind_spots.with_families(missed, families, seed)
+        "family_members", blind_spots.with_families(missed, normal, families, seed)
     )
-    return blind_spots.describe(members, passed.where(F.col("label") == metrics.NORMAL), families)
+    return blind_spots.describe(members, normal, families)

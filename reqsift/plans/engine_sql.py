@@ -1,13 +1,12 @@
 """What the anomaly engine jobs return, in DuckDB SQL."""
 
 from reqsift.plans.shared_sql import (
-    CELLS,
     ENGINE_RULES,
     QUALITY,
     class_counts,
+    class_report,
     feature_values,
     firings,
-    ratio,
     verdicts,
 )
 
@@ -55,29 +54,6 @@ WITH scored AS (FROM {_VERDICTS})
 SELECT step AS score, {class_counts()}
 FROM {_SCORE_RANGE} LEFT JOIN scored ON scored.score = step GROUP BY step"""
 
-
-def class_report(alarms: str) -> str:
-    """The per-class report over rows with ``label`` and ``alarm``."""
-    return f"""
-WITH cells AS (SELECT {CELLS} FROM {alarms}), sides AS (
-    SELECT 'normal' AS entry, tn AS hits, tn + fn AS claimed, tn + fp AS support FROM cells
-    UNION ALL SELECT 'attack', tp, tp + fp, tp + fn FROM cells
-), classes AS (
-    SELECT *, {ratio("hits", "claimed")} AS p, {ratio("hits", "support")} AS r,
-        {ratio("2 * hits", "claimed + support")} AS f
-    FROM sides)
-SELECT entry, p AS precision, r AS recall, f AS f1, support FROM classes
-UNION ALL
-SELECT 'accuracy', NULL, NULL, {ratio("sum(hits)", "sum(support)")}, sum(support)::BIGINT FROM classes
-UNION ALL
-SELECT 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM classes
-UNION ALL
-SELECT 'weighted avg', {ratio("sum(p * support)", "sum(support)")},
-    {ratio("sum(r * support)", "sum(support)")}, {ratio("sum(f * support)", "sum(support)")},
-    sum(support)::BIGINT
-FROM classes"""
-
-
 CLASS_REPORT = class_report(_ALARMS)
 
 ENGINE_QUALITY = f"SELECT 5 AS threshold, {QUALITY} FROM {_ALARMS}"

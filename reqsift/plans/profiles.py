@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqsift.operators import metrics, profiling
+from reqsift.operators import cleaning, metrics, profiling
 from reqsift.sources.schemas import CAPTURE_COLUMNS
 from reqsift.sources.tables import read_table
 
@@ -22,6 +22,11 @@ def profile_raw_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(_capture(spark, data_dir), CAPTURE_COLUMNS)
 
 
+def nulls_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps that cleaning cannot fill, per column. No rows means a complete cleaned table."""
+    return profiling.missing_values(cleaning.clean(_capture(spark, data_dir)))
+
+
 def raw_value_counts(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = CATEGORICAL_COLUMNS
 ) -> DataFrame:

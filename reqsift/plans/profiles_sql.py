@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from reqsift.plans.profiles import CATEGORICAL_COLUMNS, VARIED_COLUMNS
-from reqsift.plans.shared_sql import class_counts, half_even
+from reqsift.plans.shared_sql import class_counts, cleaned, half_even
 from reqsift.sources.schemas import CAPTURE_COLUMNS
 
 
@@ -23,11 +23,21 @@ def _frequencies(columns: Sequence[str]) -> str:
     FROM {_cells(columns)} WHERE value IS NOT NULL GROUP BY column_name, value)"""
 
 
-COLUMN_PROFILE = f"""
-SELECT column_name, count(*) AS total_rows, count(*) - count(value) AS null_count,
-    {half_even("100 * null_count", "total_rows", 2)} AS null_percent,
-    count(DISTINCT value) AS distinct_count, distinct_count <= 1 AS is_constant
-FROM {_cells(CAPTURE_COLUMNS)} GROUP BY column_name"""
+COLUMN_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS null_count,
+        {half_even("100 * null_count", "total_rows", 2)} AS null_percent,
+        count(DISTINCT {name}) AS distinct_count, distinct_count <= 1 AS is_constant
+    FROM raw_requests"""
+    for name in CAPTURE_COLUMNS
+)
+
+REMAINING_NULLS = f"""
+SELECT column_name, count(*) FILTER (is_null) AS null_count,
+    {half_even("100 * null_count", "count(*)", 2)} AS null_percent
+FROM (SELECT COLUMNS(*) IS NULL FROM {cleaned("raw_requests")})
+UNPIVOT (is_null FOR column_name IN (COLUMNS(*)))
+GROUP BY column_name HAVING null_count > 0"""
 
 VALUE_COUNTS = f"""
 SELECT column_name, value, row_count, {half_even("row_count", "filled_rows", 4)} AS share

@@ -32,6 +32,14 @@ def evaluate_signatures_v2(spark: SparkSession, data_dir: str, output_dir: str |
     return _evaluate(_requests(spark, data_dir), 2, output_dir)
 
 
+def signature_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class for both versions, side by side."""
+    requests = metrics.labelled(_requests(spark, data_dir))
+    alarms = {str(version): signatures.is_flagged(version) for version in signatures.VERSIONS}
+    report = metrics.class_report(metrics.compare(requests, alarms, "version"), ["version"])
+    return report.withColumn("version", F.col("version").cast("int"))
+
+
 def signature_alerts_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the category of each version 1 pattern that it matches."""
     return signatures.alert_lists(_requests(spark, data_dir), 1)

@@ -5,6 +5,7 @@ from reqsift.plans.shared_sql import (
     QUALITY,
     REQUEST_TEXT,
     class_counts,
+    class_report,
     decoded,
     feature_matrix,
     has_tokens,
@@ -21,6 +22,11 @@ _FLAGS = signature_flags("parsed_requests")
 V1_QUALITY = f"SELECT {QUALITY} FROM (SELECT label, v1 AS alarm FROM {_FLAGS})"
 V2_QUALITY = f"SELECT {QUALITY} FROM (SELECT label, v2 AS alarm FROM {_FLAGS})"
 
+CLASS_REPORTS = " UNION ALL ".join(
+    f"SELECT {v} AS version, * FROM ({class_report(f'(SELECT *, v{v} AS alarm FROM {_FLAGS})')})"
+    for v in (1, 2)
+)
+
 V1_ALERTS = f"""
 SELECT request_id, coalesce(list(category ORDER BY pattern_no) FILTER (hit_v1), []) AS alerts,
     bool_or(hit_v1)::INT AS predicted

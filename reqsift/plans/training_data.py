@@ -25,6 +25,13 @@ def stratified_split(
     return splitting.stratified(requests, test_share, seed)
 
 
+def train_test_split_report(
+    spark: SparkSession, data_dir: str, test_share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Size and class balance of the training and test rows that the split really yields."""
+    return splitting.balance(stratified_split(spark, data_dir, test_share, seed), ("train", "test"))
+
+
 def validation_split_report(
     spark: SparkSession, data_dir: str, share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -13,17 +13,21 @@ _REQUEST_VALUES = feature_values(feature_matrix("parsed_requests", "request_id,
 _TRAIN_VALUES = feature_values("train_vectors")
 _FITTED = "avg(value) AS mean, if(min(value) = max(value), 1, stddev_pop(value)) AS scale"
 
-VALIDATION_BALANCE = f"""
-WITH classes AS (SELECT {class_counts()} FROM train_vectors), sides AS (
-    SELECT 'validation' AS split, round(normal_rows / 5)::BIGINT AS normal_rows,
-        round(attack_rows / 5)::BIGINT AS attack_rows
-    FROM classes
-    UNION ALL
-    SELECT 'train', round(normal_rows * 4 / 5)::BIGINT, round(attack_rows * 4 / 5)::BIGINT FROM classes)
+
+def _balance(table: str, held_out: str) -> str:
+    return f"""
+WITH classes AS (SELECT {class_counts()} FROM {table}), sides AS (
+    SELECT split, round(normal_rows * fifths / 5)::BIGINT AS normal_rows,
+        round(attack_rows * fifths / 5)::BIGINT AS attack_rows
+    FROM classes, (VALUES ('train', 4), ('{held_out}', 1)) AS t(split, fifths))
 SELECT split, normal_rows + attack_rows AS row_count, normal_rows, attack_rows,
     {half_even("attack_rows", "row_count", 4)} AS attack_ratio
 FROM sides"""
 
+
+TRAIN_TEST_BALANCE = _balance("parsed_requests", "test")
+VALIDATION_BALANCE = _balance("train_vectors", "validation")
+
 FITTED_SCALER = f"""
 SELECT feature, position, {_FITTED}
 FROM {FEATURE_NAMES} LEFT JOIN {_REQUEST_VALUES} USING (feature) GROUP BY feature, position"""

@@ -1,7 +1,9 @@
-"""Spark session settings that the jobs are tuned for."""
+"""Starting, tuning and sharing a Spark session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # HotSpot never compiles a method of more than 8,000 bytes. Fused stages over 53 features or a
@@ -32,3 +34,12 @@ def apply_query_defaults(spark: SparkSession) -> None:
     for option, value in QUERY_DEFAULTS.items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)
+
+
+def concurrently[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Run a Spark action for each of a few items at once, in the caller's job group."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [run.result() for run in runs]

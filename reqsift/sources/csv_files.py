@@ -23,3 +23,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or a record that does not fit is an error."""
     reader = spark.read.schema(schema).options(**LOSSLESS, lineSep="\n", multiLine=True)
     return reader.csv(path, enforceSchema=False, mode="FAILFAST")
+
+
+def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read another tool's CSV files as text columns named by the header, with LF or CRLF ends."""
+    first_line = spark.read.text(path, lineSep="\n").first()
+    header = first_line.value if first_line else ""
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    reader = spark.read.options(**LOSSLESS, lineSep=line_end, multiLine=True)
+    # Spark can check that all files have the same header only if it names every column.
+    has_unnamed_column = any(not name.strip('"\r') for name in header.split(","))
+    return reader.csv(path, enforceSchema=has_unnamed_column, mode="FAILFAST")

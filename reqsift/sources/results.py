@@ -3,13 +3,12 @@
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reqsift.session import concurrently
 from reqsift.sources import files
 from reqsift.sources.tables import empty_table, table_path
 from reqsift.sources.workspace import fresh_folder
@@ -50,9 +49,8 @@ class ResultFolder:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store independent tables side by side, as none of them fills the cluster alone."""
-        write = inheritable_thread_target(self.spark)(self.write)
-        with ThreadPoolExecutor(len(tables)) as pool:
-            return dict(zip(tables, pool.map(write, tables, tables.values()), strict=True))
+        stored = concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
+        return dict(zip(tables, stored, strict=True))
 
     def write_batch(self, name: str, batch_id: int, frame: DataFrame) -> DataFrame:
         """Store one batch as its own partition of a table, and return that partition."""

@@ -1,6 +1,14 @@
 """Column layouts of the tables that the jobs exchange."""
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 
 def _schema(**types) -> StructType:
@@ -84,3 +92,4 @@ FEATURE_GROUPS = {
     ),
 }
 FEATURES = tuple(name for group in FEATURE_GROUPS.values() for name in group)
+VECTORS = _schema(request_id=LongType, **dict.fromkeys(FEATURES, DoubleType), label=IntegerType)

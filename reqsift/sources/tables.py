@@ -36,6 +36,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal the rows out to all cores ahead of costly per-row work, unless the files already do."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.isStreaming or len(frame.inputFiles()) < cores:
+        return frame.repartition(cores)
+    return frame
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None:
     """Fail with the full list of the columns that ``frame`` lacks."""
     present = set(frame.columns)

@@ -1,6 +1,6 @@
 """Streams that judge live requests with the same operators as the batch jobs."""
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from reqsift.operators import cleaning, forest, scaling, scoring, signatures
@@ -40,14 +40,14 @@ def stream_score_requests(
 
 def _stored_forest(
     spark: SparkSession, data_dir: str, path: str, settings: ForestSettings
-) -> RandomForestClassificationModel:
+) -> PipelineModel:
     """Load the forest at ``path``, after training it if no complete one is stored there."""
     marker = files.join(path, "_FINISHED")
     if not files.exists(spark, marker):
         model = forest.train(read_table(spark, data_dir, "train_vectors"), settings)
         model.write().overwrite().save(path)
         files.write_text(spark, marker, "")
-    return RandomForestClassificationModel.load(path)
+    return PipelineModel.load(path)
 
 
 def stream_forest_scoring(

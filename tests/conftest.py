@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from reqsift.session import build_session
+from tests.traffic import add_rows, odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +36,38 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return add_rows(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def no_traffic(tmp_path_factory) -> str:
+    """The settings tables as usual, and not a single request."""
+    settings = ("saved_scaler", "site_rules", "site_signatures", "engine_profiles")
+    tables = {name: rows if name in settings else [] for name, rows in odd_tables().items()}
+    return add_rows(tmp_path_factory.mktemp("no_traffic"), **tables)
+
+
+@pytest.fixture(scope="session")
+def no_site_settings(tmp_path_factory) -> str:
+    """Traffic as usual, and no site rule or site signature."""
+    tables = odd_tables() | {"site_rules": [], "site_signatures": []}
+    return add_rows(tmp_path_factory.mktemp("no_site_settings"), **tables)
+
+
+@pytest.fixture
+def session_options(spark):
+    """Set session options for the length of one test."""
+    before = {}
+
+    def apply(options):
+        for option, value in options.items():
+            before.setdefault(option, spark.conf.get(option))
+            spark.conf.set(option, value)
+
+    yield apply
+    for option, value in before.items():
+        spark.conf.set(option, value)
