@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.functions.numeric import constant
+from reqsift.functions.numeric import constant, total
 from reqsift.operators.feature_stats import feature_values
 from reqsift.operators.forest import filled_features
 from reqsift.operators.ranking import top_per_group, with_running_totals
@@ -20,10 +20,17 @@ TELLING_FEATURES = 3
 RARITY_QUANTILES = tuple(1 - 0.5**halvings for halvings in range(2, 10))
 
 
-def rarities(normal: DataFrame) -> Column:
+def value_histogram(normal: DataFrame) -> DataFrame:
+    """How many normal rows have each value of each feature, with running totals."""
+    histogram = feature_values(normal).groupBy("position", "value").count()
+    return with_running_totals(histogram, ["position"], "value", ["count"])
+
+
+def _rarities(normal_values: DataFrame) -> Column:
     """For each feature of a row, how many ``RARITY_QUANTILES`` of the normal rows it exceeds."""
-    cuts = F.percentile_approx("value", RARITY_QUANTILES)
-    by_position = dict(feature_values(normal).groupBy("position").agg(cuts).collect())
+    reached = (F.col("count_below") + F.col("count")) / F.col("count_total")
+    cuts = F.array(*[F.min(F.when(reached >= share, F.col("value"))) for share in RARITY_QUANTILES])
+    by_position = dict(normal_values.groupBy("position").agg(cuts).collect())
     ladders = [by_position.get(position, []) for position in range(1, len(FEATURES) + 1)]
     return F.zip_with(
         filled_features(),
@@ -32,28 +39,31 @@ def rarities(normal: DataFrame) -> Column:
     )
 
 
-def with_families(missed: DataFrame, normal: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add ``family``, from 1 to at most ``count``, by k-means.
+def with_families(missed: DataFrame, normal_values: DataFrame, count: int, seed: int) -> DataFrame:
+    """Add ``family``, from 1 to at most ``count``, by k-means on what is rare about a request.
 
-    Requests are placed by what is rare about them. On the plain features, k-means would only
-    rediscover the kinds of ordinary request, such as GET and POST.
+    On the plain features, k-means would only rediscover the kinds of ordinary request, such as
+    GET and POST. The cosine distance looks at which features are rare, not at how many, and one
+    constant coordinate gives requests without anything rare a direction of their own.
     """
-    points = materialize(missed.withColumn("features", array_to_vector(rarities(normal))))
+    point = array_to_vector(F.array_append(_rarities(normal_values), F.lit(2)))
+    points = materialize(missed.withColumn("features", point))
     if len(points.select("features").distinct().take(2)) < 2:
         return missed.withColumn("family", F.lit(1))
-    assigned = KMeans(k=count, seed=seed).fit(points).transform(points)
+    assigned = KMeans(k=count, seed=seed, distanceMeasure="cosine").fit(points).transform(points)
     return assigned.select(*missed.columns, (F.col("prediction") + 1).alias("family"))
 
 
-def best_rules(members: DataFrame, normal: DataFrame, count: int) -> DataFrame:
+def best_rules(members: DataFrame, normal_values: DataFrame, count: int) -> DataFrame:
     """For each family and feature, the threshold that catches the most net of false alarms.
 
     Every value that occurs is tried. Normal rows are counted as family 0.
     """
     columns = [f"family_{family}" for family in range(count + 1)]
-    values = feature_values(members, "family").union(feature_values(normal, F.lit(0)))
-    histogram = values.groupBy("position", "value").agg(
-        *[F.count_if(F.col("family") == family).alias(name) for family, name in enumerate(columns)]
+    counts = feature_values(members, "family").groupBy("family", "position", "value").count()
+    counts = counts.union(normal_values.select(F.lit(0), "position", "value", "count"))
+    histogram = counts.groupBy("position", "value").agg(
+        *[total("count", F.col("family") == no).alias(name) for no, name in enumerate(columns)]
     )
     false_alarms, *caught = (F.expr(f"{name}_total - {name}_below - {name}") for name in columns)
     trials = with_running_totals(histogram, ["position"], "value", columns).select(
@@ -69,7 +79,7 @@ def best_rules(members: DataFrame, normal: DataFrame, count: int) -> DataFrame:
 
 
 def describe(
-    members: DataFrame, normal: DataFrame, count: int, rules: Sequence[Rule] = BUILT_IN_RULES
+    members: DataFrame, normal_values: DataFrame, count: int, rules: Sequence[Rule] = BUILT_IN_RULES
 ) -> DataFrame:
     """One row per family: its size, what sets it apart and the best single rule against it.
 
@@ -77,7 +87,8 @@ def describe(
     whether an existing rule tests that feature and so only needs another threshold or weight.
     """
     order = [F.desc("gain"), "feature"]
-    telling = top_per_group(best_rules(members, normal, count), ["family"], order, TELLING_FEATURES)
+    candidates = best_rules(members, normal_values, count)
+    telling = top_per_group(candidates, ["family"], order, TELLING_FEATURES)
     ranked = F.sort_array(F.collect_list(F.struct("position", "feature")))
     remedies = telling.groupBy("family").agg(
         ranked["feature"].alias("telling_features"),

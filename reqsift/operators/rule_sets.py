@@ -1,8 +1,4 @@
-"""Running and comparing the rule sets that site owners keep in a table.
-
-Most questions about rules depend only on *which* rules fired on a request. ``firing_patterns``
-reduces the traffic to a tally of these combinations in one scan, and the analyses read the tally.
-"""
+"""Running and comparing the rule sets that site owners keep in a table."""
 
 from collections.abc import Sequence
 
@@ -12,110 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsift.functions.numeric import ratio, total
-from reqsift.operators import metrics, scoring
+from reqsift.operators import firings, metrics, scoring
+from reqsift.operators.firings import score_of
 from reqsift.operators.ranking import top_per_group
-from reqsift.operators.rules import (
-    DEFAULT_THRESHOLD,
-    Rule,
-    applicable,
-    as_literal,
-    feature_columns,
-    fired_places,
-    weight_of,
-)
-from reqsift.sources.tables import literal_table, rows_if_few
-
-# Up to this many rules are compiled into the scan; a larger table is joined instead.
-MAX_COMPILED_RULES = 2_000
-
-_POOL = "all"
-_RULE_FIELDS = ("rule_id", "rule_set", "category")
-
-
-def fired_rules(
-    vectors: DataFrame,
-    rules: DataFrame,
-    pooled: bool = False,
-    max_compiled: int = MAX_COMPILED_RULES,
-) -> DataFrame:
-    """``request_id``, ``label``, ``rule_set`` and ``fired`` for each request and rule set.
-
-    ``fired`` lists id, set, category and weight of the rules that fire, in id order, and may be
-    empty. With ``pooled`` all rules run as one set, which gives one row per request.
-    """
-    few = rows_if_few(rules.select(*Rule._fields), max_compiled)
-    if few:
-        return _fired_by_compiling(vectors, [Rule(*row) for row in few], pooled)
-    return _fired_by_joining(vectors, rules, pooled)
-
-
-def _fired_by_compiling(vectors: DataFrame, rules: Sequence[Rule], pooled: bool) -> DataFrame:
-    members = {name: [] for name in ([_POOL] if pooled else sorted({r.rule_set for r in rules}))}
-    rules = sorted(applicable(rules, vectors))
-    for place, rule in enumerate(rules):
-        members[_POOL if pooled else rule.rule_set].append(place)
-    entries = [
-        part for name, places in members.items() for part in (F.lit(name), fired_places(rules, places))
-    ]
-    per_set = vectors.select(
-        "request_id", "label", F.stack(F.lit(len(members)), *entries).alias("rule_set", "fired")
-    )
-    details = as_literal(rules, *_RULE_FIELDS)
-    return per_set.withColumn("fired", F.transform("fired", lambda place: details[place]))
-
-
-def _fired_by_joining(vectors: DataFrame, rules: DataFrame, pooled: bool) -> DataFrame:
-    """Join feature values with the rules that test them.
-
-    Every request and every set also gets a nameless feature, through which they meet even if no
-    rule fires. There are few feature names, so the join key is salted.
-    """
-    spark, features = vectors.sparkSession, feature_columns(vectors)
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_name = F.map_from_arrays(F.lit(["", *features]), F.array(F.lit(1.0), *features))
-    values = vectors.select(
-        "request_id",
-        "label",
-        F.pmod(F.hash("request_id"), F.lit(salts)).alias("salt"),
-        F.explode(by_name).alias("feature", "value"),
-    )
-    tests = rules.select(
-        (F.lit(_POOL) if pooled else F.col("rule_set")).alias("rule_set"),
-        "feature",
-        "threshold",
-        F.struct(*_RULE_FIELDS, weight_of("severity").alias("weight")).alias("rule"),
-    )
-    sets = literal_table(spark, [(_POOL,)], "rule_set string") if pooled else rules
-    meetings = sets.select("rule_set", F.lit("").alias("feature"), F.lit(0.0).alias("threshold"))
-    tests = (
-        tests.where(F.col("feature") != "")
-        .unionByName(meetings.distinct(), allowMissingColumns=True)
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    return (
-        values.join(tests, ["feature", "salt"])
-        .where(~F.isnan("value") & (F.col("value") > F.col("threshold")))
-        .groupBy("request_id", "label", "rule_set")
-        .agg(F.sort_array(F.collect_list("rule")).alias("fired"))
-    )
-
-
-def score_of(fired: Column | str) -> Column:
-    """The sum of the weights in an array of fired rules."""
-    return F.aggregate(fired, F.lit(0), lambda score, rule: score + rule.weight)
-
-
-def firing_patterns(vectors: DataFrame, rules: DataFrame, pooled: bool = False) -> DataFrame:
-    """A tally by ``rule_set`` and ``fired``, with the ``score`` of each combination."""
-    patterns = metrics.tally(fired_rules(vectors, rules, pooled), "rule_set", "fired")
-    return patterns.withColumn("score", score_of("fired"))
+from reqsift.operators.rules import DEFAULT_THRESHOLD
 
 
 def verdicts(vectors: DataFrame, rules: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """The verdict of every rule set on every request."""
-    fired = F.col("fired")
+    requests, fired = firings.by_request(vectors, rules), F.col("fired")
     judged = scoring.with_verdict_columns(
-        fired_rules(vectors, rules), score_of(fired), F.size(fired), fired.category, threshold
+        requests, score_of(fired), F.size(fired), fired.category, threshold
     )
     return judged.select("request_id", "rule_set", *scoring.VERDICT)
 
@@ -128,9 +31,12 @@ def changed_verdicts(
     def score_under(name: str) -> Column:
         return score_of(F.filter("fired", lambda rule: rule.rule_set == name))
 
-    fired = fired_rules(vectors, rules.where(F.col("rule_set").isin(old, new)), pooled=True)
-    scores = fired.select(
-        "request_id", "label", score_under(old).alias("old_score"), score_under(new).alias("new_score")
+    both_sets = rules.where(F.col("rule_set").isin(old, new))
+    scores = firings.by_request(vectors, both_sets, pooled=True).select(
+        "request_id",
+        "label",
+        score_under(old).alias("old_score"),
+        score_under(new).alias("new_score"),
     )
     was_alarm, is_alarm = F.col("old_score") >= threshold, F.col("new_score") >= threshold
     effect = F.when(is_alarm, "newly_flagged").otherwise("no_longer_flagged")
@@ -139,43 +45,37 @@ def changed_verdicts(
 
 def profile_quality(vectors: DataFrame, rules: DataFrame, profiles: DataFrame) -> DataFrame:
     """Confusion cells and rates of each engine profile, with its number of ``active_rules``."""
-    chosen = F.col("active_categories")
+    chosen, category = F.col("active_categories"), F.col("category")
 
-    def is_active(category: Column) -> Column:
-        return chosen.isNull() | (F.size(chosen) == 0) | F.array_contains(chosen, category)
+    def is_active(name: Column) -> Column:
+        return chosen.isNull() | (F.size(chosen) == 0) | F.array_contains(chosen, name)
 
+    sizes = (
+        profiles.join(rules.select("rule_set", category), "rule_set", "left")
+        .groupBy("profile_id")
+        .agg(F.count(F.when(is_active(category), category)).cast("int").alias("active_rules"))
+    )
     # The outer join keeps a profile's set in the run even if it has no rules.
     in_use = profiles.select("rule_set").distinct().join(rules, "rule_set", "left")
-    settings = (
-        profiles.join(rules.select("rule_set", "category"), "rule_set", "left")
-        .groupBy("profile_id", "rule_set", "threshold", chosen)
-        .agg(F.count(F.when(is_active(F.col("category")), F.col("category"))).alias("active_rules"))
-        .withColumn("active_rules", F.col("active_rules").cast("int"))
-    )
     score = score_of(F.filter("fired", lambda rule: is_active(rule.category)))
     outcomes = (
-        firing_patterns(vectors, in_use)
-        .join(settings, "rule_set", "right")
+        firings.patterns(vectors, in_use)
+        .join(profiles, "rule_set")
         .withColumn("alarm", score >= F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
     )
-    cells = metrics.confusion(outcomes, F.col("alarm"), ["profile_id", "active_rules"])
-    return metrics.with_rates(cells)
-
-
-def score_tally(vectors: DataFrame, rules: DataFrame) -> DataFrame:
-    """A tally by ``rule_set`` and ``score``."""
-    return metrics.tally(fired_rules(vectors, rules), "rule_set", score_of("fired").alias("score"))
+    cells = metrics.confusion(outcomes, F.col("alarm"), ["profile_id"])
+    return metrics.with_rates(metrics.zero_filled(sizes, cells, ["profile_id"]))
 
 
 def best_thresholds(train: DataFrame, test: DataFrame, rules: DataFrame) -> DataFrame:
     """Each set's alarm threshold with the best training F1, and the test F1 at that threshold."""
     by = ["rule_set"]
     best = (
-        metrics.with_best_f1(metrics.sweep(score_tally(train, rules), by), by)
+        metrics.with_best_f1(metrics.sweep(firings.patterns(train, rules), by), by)
         .where("is_best")
         .select(*by, F.col("threshold").alias("best_threshold"), F.col("f1").alias("train_f1"))
     )
-    outcomes = best.join(score_tally(test, rules), by, "left")
+    outcomes = best.join(metrics.retally(firings.patterns(test, rules), *by, "score"), by, "left")
     cells = metrics.confusion(outcomes, F.col("score") >= F.col("best_threshold"), best.columns)
     return metrics.with_rates(cells).select(*best.columns, F.col("f1").alias("test_f1"))
 
@@ -187,7 +87,7 @@ def thresholds_within_budget(
     by = ["rule_set", "budget_percent"]
     tn, fp, fn, tp = map(F.col, metrics.CELLS)
     affordable = (
-        metrics.sweep(score_tally(vectors, rules), ["rule_set"])
+        metrics.sweep(firings.patterns(vectors, rules), ["rule_set"])
         .withColumn("budget_percent", F.explode(F.lit(list(budget_percents))))
         .where(100 * fp <= F.col("budget_percent") * (fp + tn))
     )
@@ -197,44 +97,51 @@ def thresholds_within_budget(
 
 def ablation(vectors: DataFrame, rules: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Each rule's hits, and the alarms of each class that would vanish without it."""
-    firings = firing_patterns(vectors, rules).drop("rule_set").select("*", F.inline("fired"))
     score = F.col("score")
     decisive = (score >= threshold) & (score - F.col("weight") < threshold)
-    effects = firings.groupBy("rule_id").agg(
-        total(F.col("normal_rows") + F.col("attack_rows")).alias("hits"),
-        total("attack_rows", decisive).alias("lost_attacks"),
-        total("normal_rows", decisive).alias("saved_false_alarms"),
+    effects = (
+        firings.patterns(vectors, rules)
+        .select(*metrics.CLASS_COUNTS, score, F.inline("fired"))
+        .groupBy("rule_id")
+        .agg(
+            total(F.col("normal_rows") + F.col("attack_rows")).alias("hits"),
+            total("attack_rows", decisive).alias("lost_attacks"),
+            total("normal_rows", decisive).alias("saved_false_alarms"),
+        )
     )
     return metrics.zero_filled(rules.select("rule_id", "rule_set"), effects, ["rule_id"])
 
 
-def overlap(vectors: DataFrame, rules: DataFrame) -> DataFrame:
-    """How often two rules of one set fire together, for the pairs that ever do.
+def _co_occurrences(vectors: DataFrame, rules: DataFrame) -> DataFrame:
+    """The non-zero entries ``rule_a``, ``rule_b``, ``both_rows`` of each set's co-firing matrix.
 
     No request or pattern is expanded into pairs. A pattern is a vector over its set's rules, and
-    summing the vectors in which a rule fires gives that rule's row of the co-occurrence matrix.
+    the vectors in which a rule fires add up to that rule's row of the matrix.
     """
-    members = rules.groupBy("rule_set").agg(F.sort_array(F.collect_list("rule_id")).alias("members"))
-    fired = fired_rules(vectors, rules).select("rule_set", F.col("fired.rule_id").alias("fired"))
-    patterns = fired.groupBy("rule_set", "fired").count().join(members, "rule_set")
-    spread = F.transform(
-        "members", lambda rule: F.when(F.array_contains("fired", rule), F.col("count")).otherwise(0)
-    )
+    ids = F.sort_array(F.collect_list("rule_id")).alias("members")
+    members = rules.groupBy("rule_set").agg(ids)
+    fired, rows = F.col("fired.rule_id"), F.col("normal_rows") + F.col("attack_rows")
+    counts = F.transform("members", lambda rule: F.array_contains(fired, rule).cast("int") * rows)
     matrix_rows = (
-        patterns.select("rule_set", "fired", array_to_vector(spread).alias("rows"))
-        .withColumn("rule_a", F.explode("fired"))
+        metrics.retally(firings.patterns(vectors, rules), "rule_set", "fired")
+        .join(members, "rule_set")
+        .select("rule_set", fired, array_to_vector(counts).alias("rows"))
+        .withColumn("rule_a", F.explode("rule_id"))
         .groupBy("rule_set", "rule_a")
-        .agg(vector_to_array(Summarizer.normL1(F.col("rows"))).alias("rows"))
+        .agg(vector_to_array(Summarizer.normL1(F.col("rows"))).cast("array<long>").alias("rows"))
         .join(members, "rule_set")
     )
-    matrix = matrix_rows.select(
-        "rule_a", F.inline(F.arrays_zip("members", "rows")).alias("rule_b", "both_rows")
-    ).withColumn("both_rows", F.col("both_rows").cast("long"))
+    entries = F.inline(F.arrays_zip("members", "rows")).alias("rule_b", "both_rows")
+    return matrix_rows.select("rule_a", entries).where(F.col("both_rows") > 0)
+
+
+def overlap(vectors: DataFrame, rules: DataFrame) -> DataFrame:
+    """How often two rules of one set fire together, for the pairs that ever do."""
     both = F.col("both_rows")
     # The largest entry of a matrix row or column is the rule's own hit count, on the diagonal.
     hits_a, hits_b = (F.max(both).over(Window.partitionBy(rule)) for rule in ("rule_a", "rule_b"))
     return (
-        matrix.where(both > 0)
+        _co_occurrences(vectors, rules)
         .withColumn("either_rows", hits_a + hits_b - both)
         .where(F.col("rule_a") < F.col("rule_b"))
         .withColumn("jaccard", both / F.col("either_rows"))

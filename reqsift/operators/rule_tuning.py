@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.numeric import constant, total
-from reqsift.operators import metrics
-from reqsift.operators.rule_sets import firing_patterns, score_of
+from reqsift.operators import firings, metrics
 from reqsift.operators.rules import DEFAULT_THRESHOLD, SEVERITY_WEIGHTS, weight_of
 from reqsift.sources.tables import literal_table
 from reqsift.sources.workspace import materialize
@@ -28,7 +27,7 @@ INTERCEPT = "intercept"
 def greedy_selection(vectors: DataFrame, rules: DataFrame) -> DataFrame:
     """Pick blocking rules one by one, each time the one that newly flags the most attacks net of
     false alarms, until none helps. Ties go to the lowest rule id."""
-    patterns = firing_patterns(vectors, rules, pooled=True)
+    patterns = firings.patterns(vectors, rules, pooled=True)
     patterns = materialize(patterns.select("fired.rule_id", *metrics.CLASS_COUNTS))
     gain = F.col("attack_rows") - F.col("normal_rows")
     sums = [F.sum(name).alias(name) for name in ("attack_rows", "normal_rows")]
@@ -64,7 +63,7 @@ def tuned_weights(
 ) -> DataFrame:
     """Change one rule's weight at a time, always the change that saves the most errors, until
     none saves any. Ties go to the lowest rule id, then to the lowest weight."""
-    patterns = materialize(firing_patterns(vectors, rules, pooled=True))
+    patterns = materialize(firings.patterns(vectors, rules, pooled=True))
     score = F.col("score")
     mistakes = F.when(score >= threshold, F.col("normal_rows")).otherwise(F.col("attack_rows"))
     start_errors = errors = patterns.agg(total(mistakes)).first()[0]
@@ -81,7 +80,7 @@ def tuned_weights(
     while True:
         move = (
             patterns.select(*metrics.CLASS_COUNTS, F.transform("fired", reweighted).alias("fired"))
-            .withColumn("score", score_of("fired"))
+            .withColumn("score", firings.score_of("fired"))
             .select("*", F.inline("fired"))
             .select("*", choices)
             .groupBy("rule_id", "new_weight")
@@ -127,7 +126,7 @@ def learned_weights(vectors: DataFrame, rules: DataFrame, penalty: float) -> Dat
     Minimises the mean log loss plus ``penalty`` times the sum of squared rule weights. Training
     on the patterns, weighted by their rows, gives the same objective as training on the traffic.
     """
-    patterns = firing_patterns(vectors, rules, pooled=True)
+    patterns = firings.patterns(vectors, rules, pooled=True)
     examples = patterns.select(
         F.col("fired.rule_id").alias("fired"),
         F.posexplode(F.array(*metrics.CLASS_COUNTS)).alias("label", "rows"),

@@ -15,6 +15,7 @@ from reqsift.operators import site_signatures
 from reqsift.operators.deliveries import latest_deliveries
 from reqsift.operators.profiling import SKETCH_BITS
 from reqsift.operators.ranking import top_per_group
+from reqsift.sources.tables import value_range
 from reqsift.sources.workspace import materialize
 
 
@@ -92,11 +93,11 @@ def decisive_alerts(session_alerts: DataFrame, count: int, span: timedelta) -> D
 
 def alerts_near(earlier: DataFrame, fresh: DataFrame, span: timedelta) -> DataFrame:
     """The ``earlier`` alerts in or next to a slot in which their session has a ``fresh`` one."""
-    first, last = fresh.agg(F.min("captured_at") - span, F.max("captured_at") + span).first()
-    slot = time_slot("captured_at", span)
+    moment, slot = F.col("captured_at"), time_slot("captured_at", span)
+    in_range = earlier.where(moment.between(*value_range(fresh, moment - span, moment + span)))
     touched = fresh.select("cookie", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    in_range = earlier.where(F.col("captured_at").between(first, last)).withColumn("slot", slot)
-    return in_range.join(touched, ["cookie", "slot"], "semi").select(earlier.columns)
+    near = in_range.withColumn("slot", slot).join(touched, ["cookie", "slot"], "semi")
+    return near.select(earlier.columns)
 
 
 def first_trips(decisive: DataFrame, count: int, span: timedelta) -> DataFrame:

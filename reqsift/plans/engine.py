@@ -164,7 +164,7 @@ def cluster_missed_attacks(
     """
     passed = _verdicts(spark, data_dir, threshold).where(F.col("predicted") == 0)
     missed = passed.where(F.col("label") == metrics.ATTACK)
-    normal = passed.where(F.col("label") == metrics.NORMAL)
+    normal = blind_spots.value_histogram(passed.where(F.col("label") == metrics.NORMAL))
     members = ResultFolder(spark, output_dir).write(
         "family_members", blind_spots.with_families(missed, normal, families, seed)
     )

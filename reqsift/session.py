@@ -6,9 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# HotSpot never compiles a method of more than 8,000 bytes. Fused stages over 53 features or a
-# large rule table exceed that and then run several times slower than unfused operators do.
-QUERY_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# HotSpot compiles large methods late, and never above 8,000 bytes. Fused stages over 53 features
+# or a rule table are that large, and then run several times slower than unfused operators.
+QUERY_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "4000"}
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -36,9 +36,7 @@ def apply_query_defaults(spark: SparkSession) -> None:
             spark.conf.set(option, value)
 
 
-def concurrently[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
-) -> list[Result]:
+def concurrently(spark: SparkSession, action: Callable, items: Collection) -> list:
     """Run a Spark action for each of a few items at once, in the caller's job group."""
     with ThreadPoolExecutor(len(items)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,6 +64,15 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
+def value_range(frame: DataFrame, low: Column, high: Column) -> tuple:
+    """The least ``low`` and greatest ``high``, for a filter that lets a scan skip row groups.
+
+    They come through Arrow, which keeps times exact where local time is ambiguous.
+    """
+    bounds = frame.agg(F.min(low).alias("low"), F.max(high).alias("high")).toArrow()
+    return bounds["low"][0].as_py(), bounds["high"][0].as_py()
+
+
 def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
     """All rows of a settings table, or None if it has more than ``limit``."""
     rows = table.limit(limit + 1).collect()

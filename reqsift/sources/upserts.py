@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reqsift.operators.deliveries import newest_per_key
+from reqsift.sources.tables import value_range
 from reqsift.sources.versions import NumberedFolders
 from reqsift.sources.workspace import materialize
 
@@ -69,8 +70,8 @@ class UpsertTable:
         """Reads only narrow columns of the stored rows, within the batch's range of the first key."""
         winners = materialize(winners)
         lead = F.col(self._key[0])
-        low, high = winners.agg(F.min(lead), F.max(lead)).first()
-        rivals = self._history().where(lead.between(low, high)).join(winners, self._key, "semi")
+        in_range = self._history().where(lead.between(*value_range(winners, lead, lead)))
+        rivals = in_range.join(winners, self._key, "semi")
         rivals = rivals.groupBy(self._key).agg(
             F.max_by(F.struct(*self._replaced.names), self._version).alias("replaced")
         )

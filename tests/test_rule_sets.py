@@ -7,12 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reqsift.operators import rule_sets
+from reqsift.operators import firings, rule_sets
 from reqsift.plans import site_rules
 from reqsift.sources.schemas import FEATURES
-from reqsift.sources.tables import read_tables
-from tests.comparing import assert_same_rows, tuples
-from tests.traffic import add_rows, site_rule, vector
+from tests.comparing import assert_matches_sql, tuples
+from tests.stated_jobs import STATED_JOBS
+from tests.traffic import add_rows, frame, site_rule, vector
+
+EXACT_JOBS = [job for job in STATED_JOBS if job.__module__ == site_rules.__name__]
 
 
 @pytest.fixture(params=["odd_data", "sample_data"])
@@ -29,12 +31,18 @@ def firing_matrix(data, rule_set=None):
     return rules, values > rules.threshold.to_numpy(), vectors.label.to_numpy()
 
 
-@pytest.mark.parametrize("pooled", [False, True])
-def test_joining_a_large_table_equals_compiling_it(spark, odd_data, session_options, pooled):
-    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    vectors, rules = read_tables(spark, odd_data, "test_vectors", "site_rules")
-    joined = rule_sets.fired_rules(vectors, rules, pooled, max_compiled=3)
-    assert_same_rows(joined, rule_sets.fired_rules(vectors, rules, pooled))
+@pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
+def test_a_table_too_large_to_compile_gives_the_same(spark, odd_data, monkeypatch, job):
+    monkeypatch.setattr(firings, "MAX_COMPILED_RULES", 3)
+    assert_matches_sql(job(spark, odd_data), STATED_JOBS[job], odd_data)
+
+
+def test_the_largest_compiled_table_runs(spark):
+    count = firings.MAX_COMPILED_RULES
+    rules = [site_rule(f"{n:06d}", FEATURES[n % 50], n, rule_set=f"{n % 2}") for n in range(count)]
+    vectors = frame(spark, "test_vectors", [vector(1, url_length=1e6)])
+    verdicts = rule_sets.verdicts(vectors.repartition(1), frame(spark, "site_rules", rules))
+    assert tuples(verdicts.select("rule_set", "rules_fired")) == [("0", count // 50), ("1", 0)]
 
 
 def test_greedy_selection_equals_brute_force(spark, data):
