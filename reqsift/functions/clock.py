@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,12 +30,23 @@ def utc_hour(time: Column | str) -> Column:
     return F.timestamp_seconds(time_slot(time, timedelta(hours=1)) * 3600)
 
 
+def _midnight(day: str) -> datetime:
+    return datetime.fromisoformat(day).replace(tzinfo=UTC)
+
+
+def on_dates(time: str, dates: Sequence[str]) -> Column:
+    """A filter for ISO dates (UTC), written as ranges so that a scan can skip other days."""
+    moment, day = F.col(time), timedelta(days=1)
+    ranges = [(moment >= start) & (moment < start + day) for start in map(_midnight, dates)]
+    return reduce(or_, ranges, F.lit(False))
+
+
 def periods(time: str, boundaries: Sequence[str]) -> list[Column]:
     """Filters that divide rows at ascending ISO dates (UTC). Null times go to the last period."""
     moment = F.col(time)
     conditions, started = [], F.lit(True)
     for boundary in boundaries:
-        end = F.lit(datetime.fromisoformat(boundary).replace(tzinfo=UTC))
+        end = _midnight(boundary)
         conditions.append(started & (moment < end))
         started = moment >= end
     return [*conditions, started | moment.isNull()]

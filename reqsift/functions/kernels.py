@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PATTERNS_PER_AUTOMATON = 32
 CODE_POINT_BITS = 21
+# As many as can be numbered in the bits that a code point leaves of a 32-bit sort key.
+TEXTS_PER_SORT = 1 << (32 - CODE_POINT_BITS)
 
 
 def substitute(texts: pa.Array, stand_ins: Mapping[str, str]) -> pa.Array:
@@ -63,15 +65,22 @@ def _search_together(texts: pa.Array, patterns: Sequence[str]) -> np.ndarray:
 
 def entropy(texts: pa.Array) -> np.ndarray:
     """Base-2 Shannon entropy of the code points of each text; 0 for null or empty."""
-    texts = texts.fill_null("")
+    texts, entropies = texts.fill_null(""), np.zeros(len(texts))
+    for start in range(0, len(texts), TEXTS_PER_SORT):
+        part = slice(start, start + TEXTS_PER_SORT)
+        entropies[part] = _entropy_by_sorting(texts[part])
+    return entropies
+
+
+def _entropy_by_sorting(texts: pa.Array) -> np.ndarray:
     lengths = pc.utf8_length(texts).to_numpy()
     joined = "".join(texts.to_numpy(zero_copy_only=False))
     code_points = np.frombuffer(joined.encode("utf-32-le"), dtype="<u4")
-    owners = np.repeat(np.arange(len(texts), dtype=np.int64), lengths)
-    symbols, counts = np.unique(owners << CODE_POINT_BITS | code_points, return_counts=True)
-    owners = symbols >> CODE_POINT_BITS
+    numbers = np.arange(len(texts), dtype=np.uint32) << CODE_POINT_BITS
+    symbols, counts = np.unique(np.repeat(numbers, lengths) | code_points, return_counts=True)
+    owners = (symbols >> CODE_POINT_BITS).astype(np.intp)
     shares = counts / lengths[owners]
-    return np.bincount(owners, -shares * np.log2(shares), len(texts)).astype(np.float64)
+    return np.bincount(owners, -shares * np.log2(shares), len(texts))
 
 
 def peel_escapes(

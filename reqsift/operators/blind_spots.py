@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.numeric import constant, total
-from reqsift.operators.feature_stats import feature_values
-from reqsift.operators.forest import filled_features
+from reqsift.operators.feature_stats import feature_array, feature_values, value_counts
 from reqsift.operators.ranking import top_per_group, with_running_totals
 from reqsift.operators.rules import BUILT_IN_RULES, Rule
 from reqsift.sources.schemas import FEATURES
@@ -22,8 +21,7 @@ RARITY_QUANTILES = tuple(1 - 0.5**halvings for halvings in range(2, 10))
 
 def value_histogram(normal: DataFrame) -> DataFrame:
     """How many normal rows have each value of each feature, with running totals."""
-    histogram = feature_values(normal).groupBy("position", "value").count()
-    return with_running_totals(histogram, ["position"], "value", ["count"])
+    return with_running_totals(value_counts(normal), ["position"], "value", ["count"])
 
 
 def _rarities(normal_values: DataFrame) -> Column:
@@ -33,7 +31,7 @@ def _rarities(normal_values: DataFrame) -> Column:
     by_position = dict(normal_values.groupBy("position").agg(cuts).collect())
     ladders = [by_position.get(position, []) for position in range(1, len(FEATURES) + 1)]
     return F.zip_with(
-        filled_features(),
+        F.transform(feature_array(), lambda value: F.nanvl(value, F.lit(None))),
         constant(ladders, "array<array<double>>"),
         lambda value, ladder: F.size(F.filter(ladder, lambda cut: value > cut)),
     )

@@ -9,17 +9,13 @@ from reqsift.functions.numeric import histogram_percentile, total
 from reqsift.operators import feature_stats, metrics
 from reqsift.operators.rules import BUILT_IN_RULES, Rule
 from reqsift.operators.scaling import Scaling
+from reqsift.sources.schemas import is_continuous
 from reqsift.sources.tables import literal_table
 
 # Share of normal traffic, in percent, that stays at or below a calibrated threshold.
 NORMAL_PERCENTILE = 95
 
 
-def is_continuous(feature: str) -> bool:
-    """Whether a feature is a count or an entropy rather than a 0/1 flag."""
-    return "_num_" in feature or feature.endswith(("_length", "_depth", "_entropy"))
-
-
 def thresholds(
     train: DataFrame,
     scaler: Mapping[str, Scaling],

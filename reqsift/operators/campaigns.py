@@ -5,37 +5,25 @@ large-star and small-star steps of Kiveris et al., "Connected Components in MapR
 (2014), which never add links and need few iterations even for long chains.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.text import compact_key, is_absent
 from reqsift.operators import metrics
+from reqsift.operators.salting import with_group_values
 from reqsift.sources.workspace import materialize
 
 # Shorter texts coincide by chance.
 MIN_PAYLOAD_LENGTH = 20
-# The most parts into which the rows of one popular payload or busy session are split.
-SALTS = 4096
-
-
-def _with_group_value(rows: DataFrame, key: str, member: str, value: Column) -> DataFrame:
-    """Add an aggregate of each ``key`` group to its rows, without gathering the group.
-
-    Rows are salted by ``member``, and the aggregate is repeated for just the salts that occur.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(member), F.lit(SALTS)))
-    values = salted.groupBy(key).agg(value, F.collect_set("_salt").alias("_salt"))
-    return salted.join(values.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    ends = F.array(F.struct("node", "parent"), F.struct(F.col("parent").alias("node"), F.col("node").alias("parent")))
-    return links.select(F.inline(ends).alias("node", "other"))
+    return links.selectExpr("stack(2, node, parent, parent, node) AS (node, other)")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's higher neighbours to the lowest node of its neighbourhood."""
-    around = _with_group_value(_both_ways(links), "node", "other", F.min("other").alias("lowest"))
+    around = with_group_values(_both_ways(links), "node", "other", F.min("other").alias("lowest"))
     return around.where(F.col("other") > F.col("node")).select(
         F.col("other").alias("node"), F.least("node", "lowest").alias("parent")
     )
@@ -43,7 +31,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    below = _with_group_value(links, "node", "parent", F.min("parent").alias("lowest"))
+    below = with_group_values(links, "node", "parent", F.min("parent").alias("lowest"))
     node = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return below.select(node.alias("node"), F.col("lowest").alias("parent")).distinct()
 
@@ -65,7 +53,7 @@ def lowest_connected(links: DataFrame) -> DataFrame:
 
 
 def campaigns(requests: DataFrame, min_length: int = MIN_PAYLOAD_LENGTH) -> DataFrame:
-    """Each attacking cookie with its ``campaign``, named by its lowest cookie, and that one's size."""
+    """Each attacking cookie with the lowest cookie of its ``campaign`` and that one's size."""
     attacks = requests.where((F.col("label") == metrics.ATTACK) & ~is_absent("cookie"))
     sent = materialize(
         attacks.select("cookie", F.explode(F.array("query_string", "body")).alias("payload"))
@@ -74,12 +62,12 @@ def campaigns(requests: DataFrame, min_length: int = MIN_PAYLOAD_LENGTH) -> Data
         .distinct()
     )
     # Linking each sender to a payload's lowest sender connects them all without pairing them.
-    links = _with_group_value(sent, "payload", "node", F.min("node").alias("parent"))
+    links = with_group_values(sent, "payload", "node", F.min("node").alias("parent"))
     roots = lowest_connected(links.where(F.col("node") != F.col("parent")).drop("payload"))
     members = (
         roots.union(sent.select("node", F.col("node").alias("parent")))
         .groupBy(F.col("node").alias("cookie"))
         .agg(F.min("parent").alias("campaign"))
     )
-    sized = _with_group_value(members, "campaign", "cookie", F.count("*").alias("campaign_size"))
+    sized = with_group_values(members, "campaign", "cookie", F.count("*").alias("campaign_size"))
     return sized.select("cookie", "campaign", "campaign_size")

@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reqsift.operators.ranking import top_per_group
+
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The row with the highest ``version`` for each key, nulls in other columns included.
 
-    This is an aggregation rather than a window, so each task folds its own copies before the
-    shuffle and a heavily repeated key costs no more than any other.
+    Each task drops its own older copies before the shuffle, so a heavily repeated key costs no
+    more than any other.
     """
-    newest = [F.max_by(name, version).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*newest).select(rows.columns) if newest else rows.distinct()
+    return top_per_group(rows, key, [F.desc(version)], 1).drop("position")
 
 
 def latest_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:

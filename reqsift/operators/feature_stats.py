@@ -16,6 +16,17 @@ from reqsift.sources.schemas import FEATURES
 from reqsift.sources.tables import literal_table
 
 
+def feature_array(features: Sequence[str] = FEATURES) -> Column:
+    """The features of a row, by name, as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in features)})")
+
+
+def filled(vectors: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and the scaled features, with null and NaN as 0: the training mean."""
+    features = [f"coalesce(nanvl({name}, 0D), 0D) AS {name}" for name in FEATURES]
+    return vectors.selectExpr(*keep, *features)
+
+
 def feature_values(
     matrix: DataFrame, *keep: Column | str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
@@ -23,10 +34,14 @@ def feature_values(
 
     Null and NaN values are left out.
     """
-    pairs = matrix.select(*keep, F.posexplode(F.array(*features)).alias("position", "value"))
-    value = F.col("value").cast("double")
-    known = pairs.where(value.isNotNull() & ~F.isnan(value))
-    return known.withColumns({"position": F.col("position") + 1, "value": value})
+    pairs = matrix.select(*keep, F.posexplode(feature_array(features)).alias("position", "value"))
+    known = pairs.where(F.isnotnull("value") & ~F.isnan("value"))
+    return known.withColumn("position", F.col("position") + 1)
+
+
+def value_counts(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The ``count`` of rows for each feature's ``position`` and ``value``."""
+    return feature_values(matrix, features=features).groupBy("position", "value").count()
 
 
 def named(statistics: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -37,15 +52,22 @@ def named(statistics: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     return names.join(F.broadcast(statistics), "position", "left")
 
 
+def _sums_by_label(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each feature's sum as ``value``, by ``label`` and ``position``, with the label's ``rows``."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in features]
+    by_label = matrix.groupBy("label").agg(F.count("*").alias("rows"), *sums)
+    return feature_values(by_label, "label", "rows", features=features)
+
+
 def means_by_class(matrix: DataFrame) -> DataFrame:
-    """The mean of each feature over normal rows and over attack rows."""
-    label, value = F.col("label"), F.col("value")
+    """The mean of each feature over the normal and over the attack rows of a feature matrix."""
+    label, mean = F.col("label"), F.col("value") / F.col("rows")
     means = (
-        feature_values(metrics.labelled(matrix), label)
+        _sums_by_label(metrics.labelled(matrix), FEATURES)
         .groupBy("position")
         .agg(
-            F.avg(F.when(label == metrics.NORMAL, value)).alias("normal_mean"),
-            F.avg(F.when(label == metrics.ATTACK, value)).alias("attack_mean"),
+            F.max(F.when(label == metrics.NORMAL, mean)).alias("normal_mean"),
+            F.max(F.when(label == metrics.ATTACK, mean)).alias("attack_mean"),
         )
     )
     return named(means).drop("position")
@@ -53,9 +75,17 @@ def means_by_class(matrix: DataFrame) -> DataFrame:
 
 def flag_totals(matrix: DataFrame, flags: Sequence[str]) -> DataFrame:
     """How many rows raise each flag, overall and per class."""
-    raised = feature_values(matrix, "label", features=flags).where(F.col("value") == 1)
-    totals = named(raised.groupBy("position").agg(*metrics.row_counts()), flags)
-    return totals.drop("position").withColumnRenamed("feature", "flag").fillna(0)
+    label, raised = F.col("label"), F.col("value").cast("long")
+    totals = (
+        _sums_by_label(matrix, flags)
+        .groupBy("position")
+        .agg(
+            total(raised).alias("row_count"),
+            total(raised, label == metrics.NORMAL).alias("normal_rows"),
+            total(raised, label == metrics.ATTACK).alias("attack_rows"),
+        )
+    )
+    return named(totals, flags).drop("position").withColumnRenamed("feature", "flag").fillna(0)
 
 
 def variance_screen(vectors: DataFrame) -> DataFrame:
@@ -81,9 +111,8 @@ def separation(vectors: DataFrame) -> DataFrame:
 
 def exact_percentiles(vectors: DataFrame, features: Sequence[str], percent: int) -> DataFrame:
     """The exact ``percentile`` of each given feature, interpolated linearly."""
-    histogram = feature_values(vectors, features=features).groupBy("position", "value").count()
     percentiles = (
-        with_running_totals(histogram, ["position"], "value", ["count"])
+        with_running_totals(value_counts(vectors, features), ["position"], "value", ["count"])
         .groupBy("position")
         .agg(histogram_percentile("value", "count", percent).alias("percentile"))
     )

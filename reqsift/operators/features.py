@@ -77,7 +77,7 @@ def _payload_features(part: str, text: Column, special: str) -> dict[str, Column
         "num_percent": count_characters(text, "%"),
         "num_special": count_characters(decoded, special),
         **_flags(has_encoding=has_escape(text), is_empty=text == ""),
-        **_flags(**{f"has_{family}": has_attack_tokens(decoded, family) for family in ATTACK_TOKENS}),
+        **_flags(**{f"has_{kind}": has_attack_tokens(decoded, kind) for kind in ATTACK_TOKENS}),
     }
     return {f"{part}_{name}": measure for name, measure in measures.items()}
 

@@ -58,7 +58,8 @@ def patterns(vectors: DataFrame, rules: DataFrame, pooled: bool = False) -> Data
 
 
 def _few_rules(rules: DataFrame) -> list[Rule]:
-    return [Rule(*row) for row in rows_if_few(rules.select(*Rule._fields), MAX_COMPILED_RULES) or []]
+    rows = rows_if_few(rules.select(*Rule._fields), MAX_COMPILED_RULES)
+    return [Rule(*row) for row in rows or []]
 
 
 class _CompiledSets:

@@ -101,7 +101,7 @@ def class_report(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     entries = {
         "normal": (normal, normals),
         "attack": (attack, attacks),
-        "accuracy": ({"precision": undefined, "recall": undefined, "f1": ratio(tn + tp, rows)}, rows),
+        "accuracy": (dict.fromkeys(normal, undefined) | {"f1": ratio(tn + tp, rows)}, rows),
         "macro avg": ({m: (normal[m] + attack[m]) / 2 for m in normal}, rows),
         "weighted avg": (
             {m: ratio(normal[m] * normals + attack[m] * attacks, rows) for m in normal},

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsift.functions.clock import micros, time_slot, utc_date
+from reqsift.functions.numeric import total
 from reqsift.functions.text import is_absent
 from reqsift.operators import site_signatures
 from reqsift.operators.deliveries import latest_deliveries
@@ -26,23 +27,31 @@ def alerts(requests: DataFrame) -> DataFrame:
 
 
 def riskiest(raw: DataFrame, signatures: DataFrame, count: int) -> DataFrame:
-    """The ``count`` sessions with the most flagged requests; ties in cookie order."""
-    requests = latest_deliveries(site_signatures.with_hits(raw, signatures), "cookie", "host", "hits")
-    place = F.col("place")
-    matches = (
-        requests.where(~is_absent("cookie"))
-        .select("cookie", "host", F.posexplode_outer("hits").alias("place", "signature_id"))
-        .join(signatures.select("signature_id", "category"), "signature_id", "left")
-    )
-    sessions = matches.groupBy("cookie").agg(
-        F.count_if(place.isNull() | (place == 0)).alias("request_count"),
-        F.count_if(place == 0).alias("flagged_count"),
-        F.count_distinct(F.when(place == 0, F.lower("host"))).alias("attacked_hosts"),
-        F.sort_array(F.collect_set("category")).alias("categories"),
+    """The ``count`` sessions with the most flagged requests; ties in cookie order.
+
+    Sessions are ranked on plain counts. Hosts and categories are worked out for the winners only.
+    """
+    deliveries = site_signatures.with_hits(raw, signatures)
+    flagged = F.size("hits") > 0
+    deliveries = deliveries.withColumn("host", F.when(flagged, F.lower("host")))
+    requests = latest_deliveries(deliveries, "cookie", "host", "hits").where(~is_absent("cookie"))
+    activity = materialize(requests.groupBy("cookie", "host", "hits").count())
+    sessions = activity.groupBy("cookie").agg(
+        total("count").alias("request_count"), total("count", flagged).alias("flagged_count")
     )
     order = [F.desc("flagged_count"), "cookie"]
     top = sessions.where(F.col("flagged_count") > 0).orderBy(*order).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    top = top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    return (
+        activity.join(F.broadcast(top), "cookie")
+        .withColumn("signature_id", F.explode("hits"))
+        .join(signatures, "signature_id")
+        .groupBy(top.columns)
+        .agg(
+            F.count_distinct("host").alias("attacked_hosts"),
+            F.sort_array(F.collect_set("category")).alias("categories"),
+        )
+    )
 
 
 def bursts(session_alerts: DataFrame, gap: timedelta) -> DataFrame:

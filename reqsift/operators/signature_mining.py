@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from reqsift.functions.numeric import total
 from reqsift.functions.search import matching_ids
 from reqsift.operators import metrics
-from reqsift.sources.tables import literal_table
+from reqsift.sources.tables import literal_table, spread
 from reqsift.sources.workspace import materialize
 
 LONGEST_PHRASE = 4
+# No token of a shape reaches 40 bytes, so this many phrases take at most some 20 MB.
+MAX_BROADCAST_PHRASES = 50_000
 # Symbols of a shape with the text they stand for, in the order in which they are applied.
 # Shapes are lower-cased first, so the capitals are free.
 SHAPE_SYMBOLS = {"B": "[a-z0-9_-]{40,}", "L": "[0-9]{8,}", "N": "[0-9]+", "U": r"[^\x00-\x7f]+"}
@@ -57,7 +59,7 @@ def as_regex(phrase: str) -> str:
 
 def mine(texts: DataFrame, count: int, min_attacks: int, min_precision: float) -> dict[int, str]:
     """The ``count`` best patterns, by rank, for rows of ``text`` and ``label``."""
-    shapes = materialize(metrics.tally(texts, shape("text").alias("shape")))
+    shapes = materialize(spread(metrics.tally(texts, shape("text").alias("shape"))))
     attacks, normals = F.col("attack_rows"), F.col("normal_rows")
 
     def occurrences(rows: DataFrame) -> DataFrame:
@@ -69,9 +71,12 @@ def mine(texts: DataFrame, count: int, min_attacks: int, min_precision: float) -
         .where((attacks >= min_attacks) & (attacks >= min_precision * (attacks + normals)))
         .select("phrase", merit.alias("merit"))
     )
+    precise = materialize(precise)
+    # Left to its estimates, Spark would broadcast the exploded side. It splits hot phrases itself.
+    precise = precise.hint("broadcast" if precise.count() <= MAX_BROADCAST_PHRASES else "merge")
     votes = (
         occurrences(shapes.where(attacks > 0).withColumn("voter", F.sha2("shape", 256)))
-        .join(materialize(precise), "phrase")
+        .join(precise, "phrase")
         .groupBy("voter", attacks)
         .agg(F.max("merit")["phrase"].alias("phrase"))
         .groupBy("phrase")

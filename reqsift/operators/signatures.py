@@ -159,7 +159,8 @@ def category_totals(requests: DataFrame) -> DataFrame:
     totals = alerts.groupBy(keys).agg(
         total(repeats * F.col("count")).alias("alert_count"), total("count").alias("request_count")
     )
-    return metrics.zero_filled(catalogue(requests.sparkSession).select(keys).distinct(), totals, keys)
+    categories = catalogue(requests.sparkSession).select(keys).distinct()
+    return metrics.zero_filled(categories, totals, keys)
 
 
 def pattern_report(requests: DataFrame, version: int = 2) -> DataFrame:
@@ -191,7 +192,8 @@ def version_gains(requests: DataFrame) -> DataFrame:
     matched = _with_both_hits(metrics.labelled(requests), "label")
     names = zip(("v1", "new_pattern", "decoding", "unflagged"))
     outcomes = literal_table(requests.sparkSession, names, "outcome string")
-    return metrics.zero_filled(outcomes, metrics.tally(matched, outcome.alias("outcome")), ["outcome"])
+    counts = metrics.tally(matched, outcome.alias("outcome"))
+    return metrics.zero_filled(outcomes, counts, ["outcome"])
 
 
 def unwrapped(requests: DataFrame) -> DataFrame:

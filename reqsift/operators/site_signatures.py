@@ -53,7 +53,8 @@ def with_hits(raw: DataFrame, signatures: DataFrame, page_size: int = PAGE_SIZE)
             for text in SEARCHED
         }
 
-    unsearched = raw.withColumns({f"{text}_hits": F.array().cast("array<long>") for text in SEARCHED})
+    no_hits = F.array().cast("array<long>")
+    unsearched = raw.withColumns({f"{text}_hits": no_hits for text in SEARCHED})
     searched = _page_by_page(unsearched, signatures, update, page_size)
     return searched.withColumn("hits", F.array_union("url_hits", "content_hits"))
 
@@ -61,7 +62,8 @@ def with_hits(raw: DataFrame, signatures: DataFrame, page_size: int = PAGE_SIZE)
 def scan(raw: DataFrame, signatures: DataFrame) -> DataFrame:
     """One row per request, by its latest delivery, and signature that occurs in it."""
     requests = latest_deliveries(with_hits(raw, signatures), "url_hits", "content_hits")
-    matches = requests.withColumn("signature_id", F.explode(F.array_union("url_hits", "content_hits")))
+    hits = F.array_union("url_hits", "content_hits")
+    matches = requests.withColumn("signature_id", F.explode(hits))
     signature_id = F.col("signature_id")
     return matches.join(signatures, "signature_id").select(
         "request_id",

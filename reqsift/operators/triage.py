@@ -1,9 +1,11 @@
 """Where attacks and detector errors concentrate: by parameter, endpoint and site."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.functions.clock import utc_date
+from reqsift.functions.clock import on_dates, utc_date
 from reqsift.functions.text import or_empty, percent_decode
 from reqsift.operators import cleaning, metrics, signatures
 from reqsift.operators.deliveries import latest_deliveries
@@ -20,8 +22,8 @@ def attacked_parameters(requests: DataFrame) -> DataFrame:
         .where(F.col("piece").contains("="))
         .withColumn("piece", F.split("piece", "=", 2))
     )
-    piece = F.col("piece")
-    values = pieces.select("source", piece[0].alias("param"), percent_decode(piece[1]).alias("value"))
+    param, value = F.col("piece")[0], percent_decode(F.col("piece")[1])
+    values = pieces.select("source", param.alias("param"), value.alias("value"))
     flagged = values.withColumns({name: has_attack_tokens("value", name) for name in ATTACK_TOKENS})
     counts = flagged.groupBy("source", "param").agg(
         F.count("*").alias("value_count"),
@@ -50,16 +52,30 @@ def error_prone_endpoints(requests: DataFrame, count: int, version: int = 2) ->
     return worst.select("kind", "position", "endpoint", "error_count", "request_count")
 
 
-def daily_site_report(raw: DataFrame, version: int = 2) -> DataFrame:
-    """Requests, signature alarms and their outcomes per host and UTC capture date."""
+def _judged_deliveries(raw: DataFrame, version: int) -> DataFrame:
     cleaned = cleaning.clean(raw, keep=("request_id", "delivered_at", "captured_at", "host"))
-    judged = cleaned.withColumns(
+    return cleaned.withColumns(
         {
             "host": cleaning.site_name(),
             "capture_date": utc_date("captured_at"),
             "flagged": signatures.is_flagged(version),
         }
     )
+
+
+def daily_site_report(raw: DataFrame, dates: Sequence[str] = (), version: int = 2) -> DataFrame:
+    """Requests, signature alarms and their outcomes per host and UTC capture date.
+
+    Given ``dates``, only their texts are read. Other deliveries take part with just their id and
+    time, because one of them may have moved a request to another date.
+    """
+    if dates:
+        wanted = on_dates("captured_at", dates)
+        others = raw.where(~wanted | F.isnull("captured_at")).select("request_id", "delivered_at")
+        judged = _judged_deliveries(raw.where(wanted), version)
+        judged = judged.unionByName(others, allowMissingColumns=True)
+    else:
+        judged = _judged_deliveries(raw, version)
     requests = latest_deliveries(judged, "host", "capture_date", "flagged", "label")
     flagged, label = F.col("flagged"), F.col("label")
     return (

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reqsift.functions.clock import periods
 from reqsift.operators import cleaning, ingest, metrics, profiling
@@ -11,13 +10,14 @@ from reqsift.sources import csv_files
 from reqsift.sources.results import ResultFolder
 from reqsift.sources.schemas import CAPTURE_COLUMNS, EXPORTED_REQUESTS
 from reqsift.sources.tables import read_table
-from reqsift.sources.upserts import UpsertTable
 
 # The dates at which incremental jobs divide a backlog into loads, unless told otherwise.
 LOAD_BOUNDARIES = ("2025-03-08", "2025-03-13")
 
 
-def ingest_capture_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_capture_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse uploaded CSV records, so that one broken record cannot spoil a capture.
 
     Good records go to the table ``captures`` and rejected ones to ``quarantine``. Returns every
@@ -25,10 +25,10 @@ def ingest_capture_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     lines = read_table(spark, data_dir, "capture_lines")
     checked = ingest.with_status(lines)
-    results = ResultFolder(spark, output_dir)
-    good = results.write("captures", ingest.accepted(checked))
-    quarantined = results.write("quarantine", ingest.rejected(checked))
-    return ingest.outcomes(lines, good, quarantined).select("line_id", "status", *CAPTURE_COLUMNS)
+    tables = {"captures": ingest.accepted(checked), "quarantine": ingest.rejected(checked)}
+    stored = ResultFolder(spark, output_dir).write_all(tables)
+    outcomes = ingest.outcomes(lines, stored["captures"], stored["quarantine"])
+    return outcomes.select("line_id", "status", *CAPTURE_COLUMNS)
 
 
 def clean_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,8 @@ def clean_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     The report ``cleaning`` gives the rows per label and the nulls that remain.
     """
     cleaned = cleaning.clean(read_table(spark, data_dir, "raw_requests"))
-    checks = [*metrics.row_counts(), profiling.null_counts(cleaned.columns).alias("remaining_nulls")]
+    nulls = profiling.null_counts(cleaned.columns).alias("remaining_nulls")
+    checks = [*metrics.row_counts(), nulls]
     results = ResultFolder(spark, output_dir)
     stored, facts = results.write_counting("cleaned_requests", cleaned, checks)
     results.report("cleaning", facts)
@@ -62,7 +63,9 @@ def clean_requests_lowercased(
     return stored
 
 
-def export_requests_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_requests_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the requests to the folder ``requests.csv`` for other tools, and read them back.
 
     What comes back equals the input, except that CSV cannot tell empty text from null.
@@ -86,8 +89,8 @@ def upsert_cleaned_requests(
     """
     raw = read_table(spark, data_dir, "raw_requests")
     cleaned = cleaning.clean(raw, keep=("request_id", "delivered_at"))
-    path = ResultFolder(spark, output_dir).path("current_requests")
-    table = UpsertTable(spark, path, cleaned.schema, key=["request_id"], version="delivered_at")
+    results = ResultFolder(spark, output_dir)
+    table = results.upsert_table("current_requests", cleaned.schema, ["request_id"], "delivered_at")
     for in_batch in periods("delivered_at", boundaries):
         table.merge(cleaned.where(in_batch))
     return table.read()

@@ -49,7 +49,9 @@ def score_active_categories(
     return verdicts.select("request_id", *scoring.VERDICT)
 
 
-def verdict_summaries(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def verdict_summaries(
+    spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Each request's verdict as one readable line for an alert log."""
     line = scoring.verdict_line(threshold).alias("verdict")
     return _verdicts(spark, data_dir, threshold).select("request_id", line)
@@ -84,7 +86,9 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_histogram(_score_tally(spark, data_dir))
 
 
-def score_class_report(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def score_class_report(
+    spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Precision, recall, F1 and support of the engine for each class, with averages."""
     cells = metrics.confusion(_score_tally(spark, data_dir), F.col("score") >= threshold)
     return metrics.class_report(cells)
@@ -142,10 +146,8 @@ def evaluate_recalibrated_engine(
 ) -> DataFrame:
     """Built-in against recalibrated rule thresholds, on test rows that calibration never saw."""
     scaler = scaling.load(read_table(spark, data_dir, "saved_scaler"))
-    variants = {
-        "built_in": BUILT_IN_RULES,
-        "calibrated": calibration.recalibrated(read_table(spark, data_dir, "train_vectors"), scaler),
-    }
+    train = read_table(spark, data_dir, "train_vectors")
+    variants = {"built_in": BUILT_IN_RULES, "calibrated": calibration.recalibrated(train, scaler)}
     return scoring.compare(_test_set(spark, data_dir), variants, threshold)
 
 

@@ -63,7 +63,8 @@ SELECT {class_counts()},
     (sum(mid_rank) FILTER (label = 1) - attack_rows * (attack_rows + 1) / 2)
         / nullif(normal_rows * attack_rows, 0) AS roc_auc
 FROM (
-    SELECT label, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS mid_rank
+    SELECT label,
+        rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS mid_rank
     FROM {_VERDICTS})"""
 
 CALIBRATED_THRESHOLDS = f"""
@@ -74,7 +75,8 @@ WITH normal AS (
     SELECT *, sorted[hundredths // 100 + 1] AS low, sorted[(hundredths + 99) // 100 + 1] AS high
     FROM normal)
 SELECT feature, if(regexp_matches(feature, '_num_|entropy'), 'continuous', 'binary') AS kind,
-    if(kind = 'binary', (0.5 - mean) / scale, low + (high - low) * (hundredths % 100 / 100)) AS threshold
+    if(kind = 'binary', (0.5 - mean) / scale,
+        low + (high - low) * (hundredths % 100 / 100)) AS threshold
 FROM saved_scaler SEMI JOIN {ENGINE_RULES} USING (feature) LEFT JOIN neighbours USING (feature)"""
 
 _CALIBRATED_RULES = f"""(

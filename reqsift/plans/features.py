@@ -57,7 +57,9 @@ def header_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_matrix(_requests(spark, data_dir), ["header"], after=())
 
 
-def build_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store all 53 features of every request as ``feature_matrix``.
 
     The same pass counts the rows per label, for the report of that name, and checks that no

@@ -47,7 +47,8 @@ def raw_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text class against the numeric label, which shows whether the two always agree."""
     rows = metrics.labelled(_capture(spark, data_dir), "classification")
-    counts = metrics.tally(rows.where(F.isnotnull("class_text")), "class_text", label="classification")
+    rows = rows.where(F.isnotnull("class_text"))
+    counts = metrics.tally(rows, "class_text", label="classification")
     return counts.toDF("class_text", "label_0", "label_1")
 
 

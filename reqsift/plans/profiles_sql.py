@@ -58,7 +58,8 @@ FROM raw_requests WHERE class_text IS NOT NULL AND classification IN (0, 1) GROU
 
 FIRST_VALUES = f"""
 SELECT column_name,
-    (row_number() OVER (PARTITION BY column_name ORDER BY request_id, delivered_at))::INT AS position,
+    (row_number() OVER (PARTITION BY column_name ORDER BY request_id, delivered_at))::INT
+        AS position,
     value
 FROM {_cells(["url", "content"])} WHERE value IS NOT NULL QUALIFY position <= 5"""
 

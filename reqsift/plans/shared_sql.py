@@ -86,7 +86,8 @@ def half_even(numerator: str, denominator: str, decimals: int) -> str:
 def class_counts(label: str = "label") -> str:
     """The aggregates ``normal_rows`` and ``attack_rows``."""
     return (
-        f"count(*) FILTER ({label} = 0) AS normal_rows, count(*) FILTER ({label} = 1) AS attack_rows"
+        f"count(*) FILTER ({label} = 0) AS normal_rows, "
+        f"count(*) FILTER ({label} = 1) AS attack_rows"
     )
 
 
@@ -115,7 +116,8 @@ WITH cells AS (SELECT {CELLS} FROM {alarms}), sides AS (
     FROM sides)
 SELECT entry, p AS precision, r AS recall, f AS f1, support FROM classes
 UNION ALL
-SELECT 'accuracy', NULL, NULL, {ratio("sum(hits)", "sum(support)")}, sum(support)::BIGINT FROM classes
+SELECT 'accuracy', NULL, NULL, {ratio("sum(hits)", "sum(support)")}, sum(support)::BIGINT
+FROM classes
 UNION ALL
 SELECT 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM classes
 UNION ALL
@@ -253,7 +255,8 @@ def verdicts(vectors: str, rules: str = ENGINE_RULES) -> str:
 
 def _with_unicode_classes(regex: str) -> str:
     spaces = r"\t-\r\x85\pZ"
-    return regex.replace(r"[\s", f"[{spaces}").replace(r"\s", f"[{spaces}]").replace(r"\d", r"\p{Nd}")
+    regex = regex.replace(r"[\s", f"[{spaces}").replace(r"\s", f"[{spaces}]")
+    return regex.replace(r"\d", r"\p{Nd}")
 
 
 PATTERNS = values_table(
@@ -265,7 +268,8 @@ REQUEST_TEXT = "concat(url_path, '?', query_string, ' ', body)"
 
 def pattern_tests(text: str) -> str:
     """A list that tells for each built-in pattern whether it occurs in the text."""
-    tests = (f"regexp_matches({text}, {quoted(_with_unicode_classes(s.regex))})" for s in SIGNATURES)
+    regexes = (_with_unicode_classes(each.regex) for each in SIGNATURES)
+    tests = (f"regexp_matches({text}, {quoted(regex)})" for regex in regexes)
     return f"[{', '.join(tests)}]"
 
 
@@ -293,4 +297,5 @@ def site_flagged(raw: str) -> str:
     return f"""(
     SELECT *, coalesce(regexp_matches(url, any_regex) OR regexp_matches(content, any_regex), false)
         AS flagged
-    FROM {raw}, (SELECT string_agg('(?:' || regex || ')', '|') AS any_regex FROM site_signatures))"""
+    FROM {raw},
+        (SELECT string_agg('(?:' || regex || ')', '|') AS any_regex FROM site_signatures))"""

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsift.functions.text import percent_decode
-from reqsift.operators import metrics, scaling, scoring, signature_mining, signatures, splitting, triage
+from reqsift.operators import (
+    metrics,
+    scaling,
+    scoring,
+    signature_mining,
+    signatures,
+    splitting,
+    triage,
+)
 from reqsift.operators.features import feature_matrix
 from reqsift.sources.results import ResultFolder
 from reqsift.sources.tables import read_table
@@ -18,16 +26,23 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def _evaluate(requests: DataFrame, version: int, output_dir: str | None) -> DataFrame:
     cells = materialize(signatures.confusion(requests, version))
     matrix = f"confusion_v{version}"
-    tables = {matrix: metrics.with_rates(cells), f"class_report_v{version}": metrics.class_report(cells)}
+    tables = {
+        matrix: metrics.with_rates(cells),
+        f"class_report_v{version}": metrics.class_report(cells),
+    }
     return ResultFolder(requests.sparkSession, output_dir).write_all(tables)[matrix]
 
 
-def evaluate_signatures_v1(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_signatures_v1(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Measure version 1 against the labels; stores ``confusion_v1`` and ``class_report_v1``."""
     return _evaluate(_requests(spark, data_dir), 1, output_dir)
 
 
-def evaluate_signatures_v2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_signatures_v2(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Measure version 2 against the labels; stores ``confusion_v2`` and ``class_report_v2``."""
     return _evaluate(_requests(spark, data_dir), 2, output_dir)
 
@@ -85,7 +100,8 @@ def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler = scaling.load(read_table(spark, data_dir, "saved_scaler"))
     flags = {f"v{v}": signatures.is_flagged(v).cast("int") for v in signatures.VERSIONS}
     requests = metrics.labelled(_requests(spark, data_dir)).withColumns(flags)
-    judged = scoring.with_verdicts(scaling.apply(feature_matrix(requests, before=list(flags)), scaler))
+    matrix = feature_matrix(requests, before=list(flags))
+    judged = scoring.with_verdicts(scaling.apply(matrix, scaler))
     return metrics.tally(judged, *flags, F.col("predicted").alias("engine"))
 
 
@@ -104,5 +120,6 @@ def suggest_new_signatures(
     requests = splitting.stratified(_requests(spark, data_dir)).where(~signatures.is_flagged(2))
     text = percent_decode(signatures.request_text()).alias("text")
     passed = materialize(requests.select("request_id", "label", "split", text))
-    regexes = signature_mining.mine(splitting.side(passed, "train"), count, min_attacks, min_precision)
+    mined = splitting.side(passed, "train")
+    regexes = signature_mining.mine(mined, count, min_attacks, min_precision)
     return signature_mining.trial(passed, regexes)

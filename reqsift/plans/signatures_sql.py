@@ -93,7 +93,8 @@ WITH judged AS (
     SELECT if(v2, 'false_alarm', 'missed_attack') AS kind, endpoint, count(*) AS error_count,
         request_count
     FROM judged WHERE v2::INT <> label GROUP BY ALL)
-SELECT kind, (row_number() OVER (PARTITION BY kind ORDER BY error_count DESC, endpoint))::INT AS position,
+SELECT kind,
+    (row_number() OVER (PARTITION BY kind ORDER BY error_count DESC, endpoint))::INT AS position,
     endpoint, error_count, request_count
 FROM errors QUALIFY position <= 20"""
 

@@ -38,7 +38,9 @@ def threshold_for_alarm_budget(
     return rule_sets.thresholds_within_budget(vectors, rules, budget_percents)
 
 
-def rule_ablation(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def rule_ablation(
+    spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
     """For each rule, the attacks lost and the false alarms saved by switching it off."""
     vectors, rules = read_tables(spark, data_dir, "test_vectors", "site_rules")
     return rule_sets.ablation(vectors, rules, threshold)
@@ -63,11 +65,15 @@ def rule_change_impact(
 
 def greedy_rule_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short list of blocking rules, drawn from all sets in order of what each one adds."""
-    return rule_tuning.greedy_selection(*read_tables(spark, data_dir, "train_vectors", "site_rules"))
+    vectors, rules = read_tables(spark, data_dir, "train_vectors", "site_rules")
+    return rule_tuning.greedy_selection(vectors, rules)
 
 
 def tune_rule_weights(
-    spark: SparkSession, data_dir: str, rule_set: str = "standard", threshold: int = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    rule_set: str = "standard",
+    threshold: int = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Severity weights for a rule set that no single change can improve on the training rows."""
     vectors, rules = read_tables(spark, data_dir, "train_vectors", "site_rules")

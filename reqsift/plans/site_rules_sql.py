@@ -3,7 +3,8 @@
 from reqsift.plans.shared_sql import QUALITY, firings
 
 _RULES = """(
-    SELECT *, CASE severity WHEN 'CRITICAL' THEN 5 WHEN 'HIGH' THEN 3 WHEN 'MEDIUM' THEN 2 ELSE 1 END
+    SELECT *,
+        CASE severity WHEN 'CRITICAL' THEN 5 WHEN 'HIGH' THEN 3 WHEN 'MEDIUM' THEN 2 ELSE 1 END
         AS weight
     FROM site_rules)"""
 _TEST_FIRINGS = firings("test_vectors", _RULES)
@@ -25,7 +26,8 @@ def _scores(vectors: str) -> str:
 def _sweep(vectors: str) -> str:
     return f"""(
     WITH scored AS (FROM {_scores(vectors)}), steps AS (
-        SELECT rule_set, unnest(range(max(score) + 2))::INT AS threshold FROM scored GROUP BY rule_set)
+        SELECT rule_set, unnest(range(max(score) + 2))::INT AS threshold
+        FROM scored GROUP BY rule_set)
     SELECT rule_set, threshold, {QUALITY}
     FROM (SELECT *, score >= threshold AS alarm FROM scored JOIN steps USING (rule_set))
     GROUP BY rule_set, threshold)"""
@@ -48,7 +50,8 @@ WITH active AS (
 SELECT profile_id, active_rules, {QUALITY}
 FROM (
     SELECT *, coalesce(score, 0) >= coalesce(threshold, 5) AS alarm
-    FROM (FROM sizes LEFT JOIN test_vectors ON true) LEFT JOIN scores USING (profile_id, request_id))
+    FROM (FROM sizes LEFT JOIN test_vectors ON true)
+    LEFT JOIN scores USING (profile_id, request_id))
 GROUP BY profile_id, active_rules"""
 
 BEST_THRESHOLDS = f"""

@@ -4,10 +4,9 @@ Unless a job says otherwise, a request counts once, by its latest delivery.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reqsift.operators import calibration, campaigns, cleaning, sessions, site_signatures, triage
 from reqsift.operators.deliveries import latest_deliveries
@@ -38,16 +37,15 @@ def host_daily_detection_report(
     The table is divided by date, and a run replaces only the dates that it produces. Give ISO
     ``dates`` to redo just those. Returns the whole stored table.
     """
-    report = triage.daily_site_report(read_table(spark, data_dir, "raw_requests"))
-    if dates:
-        report = report.where(F.col("capture_date").isin([date.fromisoformat(day) for day in dates]))
-    return ResultFolder(spark, output_dir).replace_partitions("daily_report", report, "capture_date")
+    report = triage.daily_site_report(read_table(spark, data_dir, "raw_requests"), dates)
+    results = ResultFolder(spark, output_dir)
+    return results.replace_partitions("daily_report", report, "capture_date")
 
 
 def host_entropy_baselines(
     spark: SparkSession, data_dir: str, percent: int = calibration.NORMAL_PERCENTILE
 ) -> DataFrame:
-    """A URL entropy alarm for each site, set from its own normal traffic, and what it would flag."""
+    """Each site's URL entropy alarm, set from its own normal traffic, and what it would flag."""
     keep = ("request_id", "delivered_at", "host")
     cleaned = cleaning.clean(read_table(spark, data_dir, "raw_requests"), keep)
     measured = feature_matrix(cleaned.withColumn("host", cleaning.site_name()), ["url"], keep)

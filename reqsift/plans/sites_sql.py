@@ -33,7 +33,8 @@ DAILY_REPORT = f"""
 WITH requests AS (FROM {_REQUESTS} WHERE captured_at IS NOT NULL)
 SELECT host, make_timestamp(epoch_us(captured_at))::DATE AS capture_date,
     count(*) AS request_count, count(*) FILTER (v2) AS flagged_count,
-    count(*) FILTER (v2 AND requests.label = 1) AS tp, count(*) FILTER (v2 AND requests.label = 0) AS fp,
+    count(*) FILTER (v2 AND requests.label = 1) AS tp,
+    count(*) FILTER (v2 AND requests.label = 0) AS fp,
     count(*) FILTER (NOT v2 AND requests.label = 1) AS fn
 FROM requests JOIN {signature_flags("requests")} USING (request_id) GROUP BY host, capture_date"""
 
@@ -54,22 +55,27 @@ FROM baselines JOIN requests USING (host) GROUP BY host, normal_rows, threshold"
 RISKIEST_SESSIONS = f"""
 WITH flagged AS (
     SELECT cookie, count(DISTINCT request_id) AS flagged_count,
-        count(DISTINCT lower(host)) AS attacked_hosts, list_sort(list(DISTINCT category)) AS categories
+        count(DISTINCT lower(host)) AS attacked_hosts,
+        list_sort(list(DISTINCT category)) AS categories
     FROM {_HITS} WHERE {HAS_SESSION} GROUP BY cookie)
 SELECT (row_number() OVER (ORDER BY flagged_count DESC, cookie))::INT AS position, cookie,
     request_count, flagged_count, attacked_hosts, categories
 FROM flagged
-JOIN (SELECT cookie, count(*) AS request_count FROM {LATEST_DELIVERIES} GROUP BY cookie) USING (cookie)
+JOIN (SELECT cookie, count(*) AS request_count FROM {LATEST_DELIVERIES} GROUP BY cookie)
+    USING (cookie)
 QUALIFY position <= 100"""
 
 ATTACK_BURSTS = f"""
 WITH alerts AS (
     SELECT cookie, captured_at, host,
-        epoch_us(captured_at) - lag(epoch_us(captured_at)) OVER (PARTITION BY cookie ORDER BY captured_at)
+        epoch_us(captured_at)
+            - lag(epoch_us(captured_at)) OVER (PARTITION BY cookie ORDER BY captured_at)
             AS pause
-    FROM {site_flagged(LATEST_DELIVERIES)} WHERE flagged AND {HAS_SESSION} AND captured_at IS NOT NULL
+    FROM {site_flagged(LATEST_DELIVERIES)}
+    WHERE flagged AND {HAS_SESSION} AND captured_at IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 30 * 60e6) OVER (PARTITION BY cookie ORDER BY captured_at) AS burst
+    SELECT *,
+        count(*) FILTER (pause > 30 * 60e6) OVER (PARTITION BY cookie ORDER BY captured_at) AS burst
     FROM alerts)
 SELECT cookie, min(captured_at) AS started_at, max(captured_at) AS ended_at,
     count(*) AS flagged_count, count(DISTINCT lower(host)) AS attacked_hosts

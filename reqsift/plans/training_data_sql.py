@@ -75,7 +75,8 @@ WITH pooled AS (
             / nullif(count(*) FILTER (NOT is_train) OVER whole, 0) AS gap,
         min(value) FILTER (is_train) OVER whole AS lowest,
         max(value) FILTER (is_train) OVER whole AS highest
-    FROM pooled WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value))
+    FROM pooled
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value))
 SELECT feature, max(abs(gap)) AS ks_distance,
     if(ks_distance IS NULL, NULL, count(*) FILTER (value NOT BETWEEN lowest AND highest))
         AS outside_range

@@ -6,14 +6,21 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# HotSpot compiles large methods late, and never above 8,000 bytes. Fused stages over 53 features
-# or a rule table are that large, and then run several times slower than unfused operators.
-QUERY_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "4000"}
+QUERY_DEFAULTS = {
+    # HotSpot compiles large methods late, and never above 8,000 bytes. Fused stages over 53
+    # features or a rule table are that large, and then run slower than unfused operators.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
+    # This is also the smallest split, and the default of 4 MB holds some 200,000 feature vectors.
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Recording the call site of every column operation takes most of the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

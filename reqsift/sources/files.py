@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -25,22 +26,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, in text order, that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
-
-
-def describe(spark: SparkSession, path: str) -> dict:
-    """Location, size and modification time, which together tell whether an input has changed."""
-    file_system, location = _locate(spark, path)
-    status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
-    return {
-        "path": status.getPath().toString(),
-        "files": content.getFileCount(),
-        "bytes": content.getLength(),
-        "modified": status.getModificationTime(),
-    }
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
+def fingerprint(spark: SparkSession, path: str) -> dict:
+    """A digest of the names, sizes and times of a table's files, which shows when it changes."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    summary = listing.agg(
+        F.count("*").alias("files"),
+        F.sum("length").alias("bytes"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest"),
+    )
+    return summary.first().asDict()
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from reqsift.session import concurrently
 from reqsift.sources import files
 from reqsift.sources.tables import empty_table, table_path
+from reqsift.sources.upserts import UpsertTable
 from reqsift.sources.workspace import fresh_folder
 
 logger = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ class ResultFolder:
         return self.read(name, frame.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store independent tables side by side, as none of them fills the cluster alone."""
+        """Store independent tables side by side, so that one fills the cores another leaves."""
         stored = concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, stored, strict=True))
 
@@ -74,6 +75,17 @@ class ResultFolder:
         writer.mode("overwrite").parquet(self.table_path(name))
         return self.read(name, frame.schema)
 
+    def upsert_table(
+        self,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        version: str,
+        recall: Sequence[str] = (),
+    ) -> UpsertTable:
+        """A table of the folder that keeps each key's highest version across runs."""
+        return UpsertTable(self.spark, self.path(name), schema, key, version, recall)
+
     def report(self, name: str, facts: Mapping | Sequence) -> None:
         """Log a few facts about the run and keep them as JSON."""
         logger.info("%s: %s", name, facts)
@@ -81,26 +93,29 @@ class ResultFolder:
 
 
 class ResumableFolder(ResultFolder):
-    """A result folder whose stages are skipped if an equal run has finished them.
+    """A result folder for a chain of stages, which are skipped if an equal run has finished them.
 
-    A stage is finished once its marker holds the run's ``identity`` (input and parameters). The
-    marker is written after the data and lies inside the table, so rewriting a table voids it.
+    A stage is finished once its marker names the ``source`` and the parameters of all stages up
+    to it. The marker is voided before the table is written and set only afterwards.
     """
 
     MARKER = "_FINISHED"
 
-    def __init__(self, spark: SparkSession, folder: str | None, identity: Mapping):
+    def __init__(self, spark: SparkSession, folder: str | None, source: str):
         super().__init__(spark, folder)
-        self._identity = json.dumps(identity, sort_keys=True)
-        self._resuming = True
+        self._lineage = {"source": files.fingerprint(spark, source)}
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stage's table. Once one stage has to be built, all later ones are built too."""
+    def stage(self, name: str, build: Callable[[], DataFrame], **parameters) -> DataFrame:
+        """The stage's table. ``parameters`` are those that no earlier stage depends on."""
+        self._lineage[name] = parameters
+        lineage = json.dumps(self._lineage)
         marker = files.join(self.table_path(name), self.MARKER)
-        if self._resuming and files.read_text(self.spark, marker) == self._identity:
+        recorded = files.read_text(self.spark, marker)
+        if recorded == lineage:
             logger.info("Stage %s is already finished", name)
             return self.spark.read.parquet(self.table_path(name))
-        self._resuming = False
+        if recorded:
+            files.write_text(self.spark, marker, "")
         stored = self.write(name, build())
-        files.write_text(self.spark, marker, self._identity)
+        files.write_text(self.spark, marker, lineage)
         return stored

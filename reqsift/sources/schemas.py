@@ -65,6 +65,9 @@ RAW_REQUESTS = StructType(
 )
 PARSED_REQUESTS = StructType([*_schema(request_id=LongType, captured_at=TimestampType), *CLEANED])
 EXPORTED_REQUESTS = StructType([*_schema(request_id=LongType), *CLEANED])
+FOREST_PREDICTIONS = _schema(
+    request_id=LongType, label=IntegerType, attack_probability=DoubleType, predicted=IntegerType
+)
 
 # The feature columns by group, in the order of the feature matrix.
 FEATURE_GROUPS = {
@@ -93,3 +96,8 @@ FEATURE_GROUPS = {
 }
 FEATURES = tuple(name for group in FEATURE_GROUPS.values() for name in group)
 VECTORS = _schema(request_id=LongType, **dict.fromkeys(FEATURES, DoubleType), label=IntegerType)
+
+
+def is_continuous(feature: str) -> bool:
+    """Whether a feature is a count or an entropy rather than a 0/1 flag."""
+    return "_num_" in feature or feature.endswith(("_length", "_depth", "_entropy"))

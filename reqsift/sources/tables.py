@@ -37,11 +37,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores ahead of costly per-row work, unless the files already do."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or len(frame.inputFiles()) < cores:
-        return frame.repartition(cores)
-    return frame
+    """Deal rows out to all cores ahead of work that is costly for the few bytes that they hold."""
+    spark = frame.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(partitions, spark.sparkContext.defaultParallelism))
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None:
@@ -61,7 +60,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer can see is empty."""
-    return spark.range(1).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).limit(0).select(columns)
 
 
 def value_range(frame: DataFrame, low: Column, high: Column) -> tuple:

@@ -11,14 +11,25 @@ from reqsift.sources.tables import value_range
 from reqsift.sources.versions import NumberedFolders
 from reqsift.sources.workspace import materialize
 
+# Whenever this many folders of one size have piled up, they are compacted into one.
+FOLDERS_PER_COMPACTION = 16
+
+
+def _compaction_start(merge: int) -> int:
+    """The last merge that the compaction following ``merge`` leaves alone."""
+    span = 1
+    while merge % (span * FOLDERS_PER_COMPACTION) == 0:
+        span *= FOLDERS_PER_COMPACTION
+    return merge - span
+
 
 class UpsertTable:
     """Keeps, for each ``key``, the row with the highest ``version``; neither may be null.
 
     Every merge adds one folder with only the rows that are new or win over a stored row. Its
     ``replaced`` column holds the version and the ``recall`` columns of the row that lost, so
-    readers can drop that row and running totals can take it back. A stopped merge is invisible,
-    and merging the same rows again changes nothing.
+    running totals can take that row back. A stopped merge is invisible, and merging the same rows
+    again changes nothing. Compactions keep the folders to read logarithmic in the merges.
     """
 
     def __init__(
@@ -31,7 +42,7 @@ class UpsertTable:
         recall: Sequence[str] = (),
     ):
         self._merges = NumberedFolders(spark, path, "merge")
-        self._snapshots = NumberedFolders(spark, path, "snapshot")
+        self._compactions = NumberedFolders(spark, path, "compaction")
         self._columns, self._key, self._version = schema.names, list(key), version
         self._replaced = StructType([schema[name] for name in (version, *recall)]).toNullable()
         self._stored = StructType([*schema, StructField("replaced", self._replaced)])
@@ -42,11 +53,9 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
-        history = self._history()
-        if self._version in self._key or self.last_merge() <= 1:
-            return history.select(self._columns)
-        losers = history.where(F.isnotnull("replaced")).select(*self._key, f"replaced.{self._version}")
-        return history.join(losers, losers.columns, "anti").select(self._columns)
+        last = self.last_merge()
+        history = self._history(0, last)
+        return (self._without_losers(history) if last > 1 else history).select(self._columns)
 
     def changes(self, merge: int) -> DataFrame:
         """The rows that one merge wrote, with their ``replaced`` column."""
@@ -54,33 +63,53 @@ class UpsertTable:
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and replace the rows that it holds a higher version of."""
-        winners = newest_per_key(batch.select(self._columns), self._key, self._version)
+        newest = newest_per_key(batch.select(self._columns), self._key, self._version)
         last = self.last_merge()
-        self._merges.write(last + 1, self._beating_stored(winners) if last else self._as_new(winners))
-
-    def compact(self) -> None:
-        """Fold all merges into one snapshot, so that readers and later merges list few files."""
-        if (last := self.last_merge()) > self._snapshots.last():
-            self._snapshots.write(last, self._as_new(self.read()).orderBy(self._key))
+        if last:
+            changes = self._winners(newest, self._history(0, last))
+        else:
+            changes = newest.withColumn("replaced", F.lit(None).cast(self._replaced))
+        number = last + 1
+        self._merges.write(number, changes)
+        if number % FOLDERS_PER_COMPACTION == 0:
+            current = self._without_losers(self._history(_compaction_start(number), number))
+            self._compactions.write(number, current.orderBy(self._key))
 
-    def _as_new(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("replaced", F.lit(None).cast(self._replaced))
+    def _winners(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        """The batch's rows that beat all stored rows of their key.
 
-    def _beating_stored(self, winners: DataFrame) -> DataFrame:
-        """Reads only narrow columns of the stored rows, within the batch's range of the first key."""
-        winners = materialize(winners)
+        Of the stored rows it reads only narrow columns, within the batch's range of the first key.
+        """
+        batch = materialize(batch)
         lead = F.col(self._key[0])
-        in_range = self._history().where(lead.between(*value_range(winners, lead, lead)))
-        rivals = in_range.join(winners, self._key, "semi")
-        rivals = rivals.groupBy(self._key).agg(
-            F.max_by(F.struct(*self._replaced.names), self._version).alias("replaced")
+        rivals = (
+            stored.where(lead.between(*value_range(batch, lead, lead)))
+            .join(batch, self._key, "semi")
+            .groupBy(self._key)
+            .agg(F.max_by(F.struct(*self._replaced.names), self._version).alias("replaced"))
         )
         stored_version = F.col("replaced")[self._version]
-        return winners.join(rivals, self._key, "left").where(
+        return batch.join(rivals, self._key, "left").where(
             stored_version.isNull() | (stored_version < F.col(self._version))
         )
 
-    def _history(self) -> DataFrame:
-        snapshot = self._snapshots.last()
-        later = self._merges.read(range(snapshot + 1, self.last_merge() + 1), self._stored)
-        return later.union(self._snapshots.read([snapshot], self._stored)) if snapshot else later
+    def _without_losers(self, history: DataFrame) -> DataFrame:
+        if self._version in self._key:
+            return history
+        replacements = history.where(F.isnotnull("replaced"))
+        same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self._key]
+        older = F.col(f"old.{self._version}") < F.col(f"new.{self._version}")
+        return history.alias("old").join(replacements.alias("new"), [*same_key, older], "anti")
+
+    def _history(self, after: int, through: int) -> DataFrame:
+        """What a run of merges wrote, taken from finished compactions wherever there are any."""
+        merges, compactions, number = [], [], through
+        while number > after:
+            if number % FOLDERS_PER_COMPACTION == 0 and self._compactions.is_finished(number):
+                compactions.append(number)
+                number = _compaction_start(number)
+            else:
+                merges.append(number)
+                number -= 1
+        recent = self._merges.read(merges, self._stored)
+        return self._compactions.read(compactions, self._stored).union(recent)

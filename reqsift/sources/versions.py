@@ -19,12 +19,17 @@ class NumberedFolders:
     def __init__(self, spark: SparkSession, path: str, kind: str):
         self._spark, self._prefix = spark, files.join(path, f"{kind}-")
 
+    def is_finished(self, number: int) -> bool:
+        """Whether the folder of that number has been written completely."""
+        return files.exists(self._spark, files.join(self._folder(number), "_SUCCESS"))
+
     def last(self) -> int:
-        """The highest finished number, or 0 if there is none."""
-        for folder in reversed(files.glob(self._spark, f"{self._prefix}*")):
-            if files.exists(self._spark, files.join(folder, "_SUCCESS")):
-                return int(folder.rpartition("-")[2])
-        return 0
+        """The highest finished number of a series without gaps, or 0 if there is none."""
+        folder = files.last_match(self._spark, f"{self._prefix}*")
+        if folder is None:
+            return 0
+        number = int(folder.rpartition("-")[2])
+        return number if self.is_finished(number) else number - 1
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Write a folder, in place of whatever a stopped attempt left of it."""

@@ -1,15 +1,12 @@
 """Streams that judge live requests with the same operators as the batch jobs."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from reqsift.operators import cleaning, forest, scaling, scoring, signatures
 from reqsift.operators.features import feature_matrix
 from reqsift.operators.forest import ForestSettings
-from reqsift.sources import files
-from reqsift.sources.schemas import PARSED_REQUESTS, RAW_REQUESTS
+from reqsift.sources.schemas import FOREST_PREDICTIONS, PARSED_REQUESTS, RAW_REQUESTS
 from reqsift.sources.tables import read_table
-from reqsift.sources.upserts import UpsertTable
 from reqsift.streaming.runner import Pace, StreamJob
 
 
@@ -32,24 +29,11 @@ def stream_score_requests(
     cleaned = cleaning.clean(job.source(data_dir, "raw_requests", RAW_REQUESTS), delivery)
     vectors = scaling.apply(feature_matrix(cleaned, before=delivery), scaler)
     verdicts = scoring.with_verdicts(vectors).select(*delivery, "label", *scoring.VERDICT)
-    path = job.results.path("verdicts")
-    table = UpsertTable(spark, path, verdicts.schema, key=["request_id"], version="delivered_at")
+    table = job.results.upsert_table("verdicts", verdicts.schema, ["request_id"], "delivered_at")
     job.for_each_batch(verdicts, lambda batch, _: table.merge(batch))
     return table.read().drop("delivered_at")
 
 
-def _stored_forest(
-    spark: SparkSession, data_dir: str, path: str, settings: ForestSettings
-) -> PipelineModel:
-    """Load the forest at ``path``, after training it if no complete one is stored there."""
-    marker = files.join(path, "_FINISHED")
-    if not files.exists(spark, marker):
-        model = forest.train(read_table(spark, data_dir, "train_vectors"), settings)
-        model.write().overwrite().save(path)
-        files.write_text(spark, marker, "")
-    return PipelineModel.load(path)
-
-
 def stream_forest_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -59,12 +43,20 @@ def stream_forest_scoring(
 ) -> DataFrame:
     """Append the forest's verdict on each live request to ``forest_predictions``.
 
-    The first run trains the forest and stores it as ``forest_model``. Later runs load that model,
-    so equal requests get equal probabilities across restarts.
+    Unless ``output_dir`` holds a ``forest_model``, one is trained and stored first. Scoring always
+    uses the stored model, so equal requests get equal probabilities across restarts.
     """
     scaler = scaling.load(read_table(spark, data_dir, "saved_scaler"))
     job = StreamJob(spark, "forest_scoring", output_dir, pace)
     requests = job.source(data_dir, "parsed_requests", PARSED_REQUESTS)
-    model = _stored_forest(spark, data_dir, job.results.path("forest_model"), settings)
-    judged = forest.with_predictions(model, scaling.apply(feature_matrix(requests), scaler))
-    return job.append("forest_predictions", judged.select("request_id", "label", *forest.PREDICTION))
+    path = job.results.path("forest_model")
+    if not forest.is_stored(spark, path):
+        vectors = read_table(spark, data_dir, "train_vectors")
+        forest.save(spark, forest.train(vectors, settings), path)
+    model = forest.load(spark, path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        job.results.write_batch("forest_predictions", batch_id, forest.predictions(model, batch))
+
+    job.for_each_batch(scaling.apply(feature_matrix(requests), scaler), store)
+    return job.results.read("forest_predictions", FOREST_PREDICTIONS)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reqsift.operators import cleaning, ingest
 from reqsift.sources.schemas import CAPTURE_LINES, FILE_TALLIES, RAW_REQUESTS
-from reqsift.sources.upserts import UpsertTable
 from reqsift.streaming.runner import Pace, StreamJob
 
 
@@ -28,7 +27,8 @@ def stream_ingest_captures(
 
     job.for_each_batch(checked, store)
     tallies = job.results.read("file_tallies", FILE_TALLIES)
-    return tallies.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in tallies.columns[1:]])
+    sums = [F.sum(name).alias(name) for name in tallies.columns if name != "file_name"]
+    return tallies.groupBy("file_name").agg(*sums)
 
 
 def stream_clean_requests(
@@ -42,12 +42,7 @@ def stream_clean_requests(
     job = StreamJob(spark, "clean_requests", output_dir, pace)
     raw = job.source(data_dir, "raw_requests", RAW_REQUESTS)
     cleaned = cleaning.clean(raw, keep=("request_id", "delivered_at"))
-    table = UpsertTable(
-        spark,
-        job.results.path("cleaned_deliveries"),
-        cleaned.schema,
-        key=["delivered_at", "request_id"],
-        version="delivered_at",
-    )
+    key = ["delivered_at", "request_id"]
+    table = job.results.upsert_table("cleaned_deliveries", cleaned.schema, key, "delivered_at")
     job.for_each_batch(cleaned, lambda batch, _: table.merge(batch))
     return table.read()

@@ -1,4 +1,4 @@
-"""Streams that watch the site signatures. Late, repeated and corrected deliveries all count right."""
+"""Streams that watch the site signatures, under late, repeated and corrected deliveries."""
 
 from datetime import timedelta
 
@@ -11,7 +11,6 @@ from reqsift.operators import cleaning, metrics, sessions, site_signatures
 from reqsift.sources.schemas import RAW_REQUESTS
 from reqsift.sources.summaries import RunningSummary
 from reqsift.sources.tables import read_table
-from reqsift.sources.upserts import UpsertTable
 from reqsift.sources.workspace import materialize
 from reqsift.streaming.runner import Pace, StreamJob
 
@@ -47,20 +46,24 @@ def stream_hourly_alert_counts(
     counts = (
         facts.dropDuplicates()
         .groupBy(key)
-        .agg(F.count_if(~is_alert).alias("request_count"), F.count_if(is_alert).alias("flagged_count"))
+        .agg(
+            F.count_if(~is_alert).alias("request_count"),
+            F.count_if(is_alert).alias("flagged_count"),
+        )
     )
 
     def as_of(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
-    table = UpsertTable(spark, job.results.path("hourly_counts"), as_of(counts, 0).schema, key, "batch_id")
-    job.for_each_batch(counts, lambda batch, batch_id: table.merge(as_of(batch, batch_id)), "update")
+    table = job.results.upsert_table("hourly_counts", as_of(counts, 0).schema, key, "batch_id")
+    job.for_each_batch(counts, lambda batch, number: table.merge(as_of(batch, number)), "update")
     return table.read().select("host", "hour_start", "request_count", "flagged_count")
 
 
 def _net_tally(changes: DataFrame) -> DataFrame:
     """What a merge adds to the tally by ``flagged``: its rows, less the rows they replaced."""
-    taken_back = metrics.tally(changes.where(F.isnotnull("replaced")).select("replaced.*"), "flagged")
+    replaced = changes.where(F.isnotnull("replaced")).select("replaced.*")
+    taken_back = metrics.tally(replaced, "flagged")
     negated = taken_back.withColumns({name: -F.col(name) for name in metrics.CLASS_COUNTS})
     return metrics.tally(changes, "flagged").union(negated)
 
@@ -77,13 +80,8 @@ def stream_running_confusion(
     deliveries = _flagged_deliveries(spark, data_dir, job).select(
         "request_id", "delivered_at", F.col("classification").alias("label"), "flagged"
     )
-    outcomes = UpsertTable(
-        spark,
-        job.results.path("outcomes"),
-        deliveries.schema,
-        key=["request_id"],
-        version="delivered_at",
-        recall=["label", "flagged"],
+    outcomes = job.results.upsert_table(
+        "outcomes", deliveries.schema, ["request_id"], "delivered_at", recall=["label", "flagged"]
     )
     tally = RunningSummary(
         spark,
@@ -122,14 +120,15 @@ def stream_session_blocklist(
     job = StreamJob(spark, "session_blocklist", output_dir, pace)
     span, key = timedelta(minutes=minutes), ["captured_at", "cookie", "request_id"]
     incoming = sessions.alerts(_flagged_deliveries(spark, data_dir, job)).select(key)
-    remembered = UpsertTable(spark, job.results.path("session_alerts"), incoming.schema, key, key[0])
-    blocklist = UpsertTable(
-        spark, job.results.path("blocklist"), StructType.fromDDL(_BLOCKLIST), ["cookie"], "earliness"
+    remembered = job.results.upsert_table("session_alerts", incoming.schema, key, "captured_at")
+    blocklist = job.results.upsert_table(
+        "blocklist", StructType.fromDDL(_BLOCKLIST), ["cookie"], version="earliness"
     )
 
     def store(batch: DataFrame, _: int) -> None:
         in_time = F.isnull("blocked_at") | (F.col("captured_at") < F.col("blocked_at"))
-        fresh = sessions.decisive_alerts(batch, alerts, span).join(blocklist.read(), "cookie", "left")
+        fresh = sessions.decisive_alerts(batch, alerts, span)
+        fresh = fresh.join(blocklist.read(), "cookie", "left")
         fresh = materialize(fresh.where(in_time).select(key))
         known = fresh.union(sessions.alerts_near(remembered.read(), fresh, span))
         trips = sessions.first_trips(sessions.decisive_alerts(known, alerts, span), alerts, span)

@@ -16,6 +16,11 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run many short queries, which the optimising JIT compiler only slows down.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m "
+                "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # No job may depend on the session being in UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

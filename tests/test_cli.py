@@ -29,7 +29,8 @@ def test_parameters_become_options(small_data, tmp_path, capsys):
 
 def test_lists_and_grouped_settings_become_options(small_data, tmp_path):
     verdicts, shares = str(tmp_path / "verdicts"), str(tmp_path / "shares")
-    cli.main(["score_active_categories", small_data, "--categories", "Scanner", "--save-to", verdicts])
+    scanners = ["--categories", "Scanner"]
+    cli.main(["score_active_categories", small_data, *scanners, "--save-to", verdicts])
     assert set(pd.read_parquet(verdicts).attack_types) == {"Scanner", "clean"}
     stump = ["--trees", "1", "--max-depth", "1"]
     cli.main(["forest_feature_importance", small_data, *stump, "--save-to", shares])

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from reqsift.operators import signature_mining
@@ -27,7 +28,11 @@ def test_planted_families_are_recovered_with_their_rules(spark, tmp_path):
     caught = [vector(-n, 1, query_has_sqli=9.0) for n in range(1, 40)]
     data = add_rows(tmp_path, test_vectors=rows + caught)
     families = engine.cluster_missed_attacks(spark, data, tmp_path / "out", families=3).select(
-        "request_count", "suggested_feature", "caught_requests", "new_false_alarms", "feature_has_rule"
+        "request_count",
+        "suggested_feature",
+        "caught_requests",
+        "new_false_alarms",
+        "feature_has_rule",
     )
     assert tuples(families) == [
         (20, "url_entropy", 20, 0, True),
@@ -36,13 +41,16 @@ def test_planted_families_are_recovered_with_their_rules(spark, tmp_path):
     ]
 
 
-def test_families_cover_every_missed_attack_and_their_rules_do_as_stated(spark, sample_data, tmp_path):
+def test_families_cover_every_missed_attack_and_their_rules_do_as_stated(
+    spark, sample_data, tmp_path
+):
     families = engine.cluster_missed_attacks(spark, sample_data, tmp_path).collect()
     engine.score_requests(spark, sample_data, tmp_path)
     passed = pd.read_parquet(tmp_path / "predictions.parquet").query("predicted == 0")
     members = pd.read_parquet(tmp_path / "family_members.parquet")
     assert sorted(members.request_id) == sorted(passed.query("label == 1").request_id)
-    assert {row.family: row.request_count for row in families} == dict(members.family.value_counts())
+    sizes = {row.family: row.request_count for row in families}
+    assert sizes == dict(members.family.value_counts())
     with_rule = [row for row in families if row.suggested_feature]
     assert len(with_rule) >= 5
     for row in with_rule:
@@ -58,7 +66,7 @@ def test_nothing_is_proposed_without_traffic(spark, no_traffic):
 
 def test_a_single_missed_attack_is_one_family(spark, tmp_path):
     data = add_rows(tmp_path, test_vectors=[vector(1, 1)])
-    assert [row.request_count for row in engine.cluster_missed_attacks(spark, data).collect()] == [1]
+    assert tuples(engine.cluster_missed_attacks(spark, data).select("request_count")) == [(1,)]
 
 
 def test_every_phrase_gives_a_pattern_that_matches_its_text(spark):
@@ -66,11 +74,14 @@ def test_every_phrase_gives_a_pattern_that_matches_its_text(spark):
     pieces = [*FRAGMENTS, "\x00", "Ab3" * 20, "1234567890", "[", "^", "$"]
     texts = ["".join(draw.choices(pieces, k=4)) for _ in range(300)]
     phrases = F.explode(signature_mining.phrases(signature_mining.shape("text")))
-    for text, phrase in spark.createDataFrame(pa.table({"text": texts})).select("*", phrases).collect():
+    rows = spark.createDataFrame(pa.table({"text": texts}))
+    for text, phrase in rows.select("text", phrases).collect():
         assert re.search(signature_mining.as_regex(phrase), text), (phrase, text)
 
 
-def test_a_planted_payload_yields_one_signature(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, signature_mining.MAX_BROADCAST_PHRASES])
+def test_a_planted_payload_yields_one_signature(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(signature_mining, "MAX_BROADCAST_PHRASES", broadcast_limit)
     draw = random.Random(4)
     rows = [
         {

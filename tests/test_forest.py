@@ -2,6 +2,7 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reqsift.operators import forest
 from reqsift.operators.forest import ForestSettings
@@ -25,7 +26,8 @@ def separable(count):
 
 
 def test_the_default_forest_detects_attacks_in_unseen_traffic(spark, sample_data, tmp_path):
-    rows = {row.dataset: row for row in jobs.train_evaluate_forest(spark, sample_data, tmp_path).collect()}
+    quality = jobs.train_evaluate_forest(spark, sample_data, tmp_path)
+    rows = {row.dataset: row for row in quality.collect()}
     assert rows.keys() == {"validation", "test"}
     for row in rows.values():
         assert (row.tn + row.fp, row.fn + row.tp) == (row.normal_rows, row.attack_rows)
@@ -46,19 +48,17 @@ def test_the_stated_quality_is_that_of_the_predictions(spark, odd_data, tmp_path
     wins = [(a > n) + (a == n) / 2 for a in attack for n in normal]
     assert stated.roc_auc == pytest.approx(sum(wins) / len(wins))
     assert stated.tp == sum(probability > 0.5 for probability in attack)
-    assert set(report(tmp_path, "forest_training")["constant_features"]) == {"method_put", "body_entropy"}
+    constant = report(tmp_path, "forest_training")["constant_features"]
+    assert set(constant) == {"method_put", "body_entropy"}
 
 
 def test_training_does_not_depend_on_the_file_layout_or_column_order(spark, odd_data):
     vectors = read_table(spark, odd_data, "train_vectors")
     shuffled = vectors.repartition(5).select(sorted(vectors.columns))
     first, second = (forest.train(rows, FEW_TREES) for rows in (vectors, shuffled))
-    assert sum(grove.getNumTrees for grove in first.stages) == FEW_TREES.trees
-    assert len({str(grove.featureImportances) for grove in first.stages}) == len(first.stages)
-    assert_same_rows(
-        forest.with_predictions(first, vectors).select("request_id", *forest.PREDICTION),
-        forest.with_predictions(second, shuffled).select("request_id", *forest.PREDICTION),
-    )
+    assert sum(grove.getNumTrees for grove in first.groves) == FEW_TREES.trees
+    assert len({str(grove.featureImportances) for grove in first.groves}) == len(first.groves)
+    assert_same_rows(forest.predictions(first, vectors), forest.predictions(second, shuffled))
 
 
 def test_only_the_informative_feature_is_important(spark, tmp_path):
@@ -73,7 +73,7 @@ def test_only_the_informative_feature_is_important(spark, tmp_path):
 def test_a_single_class_gives_a_constant_forest(spark, label):
     vectors = frame(spark, "train_vectors", [vector(n, label, url_length=n) for n in range(30)])
     model = forest.train(vectors, FEW_TREES)
-    predictions = forest.with_predictions(model, vectors).select(*forest.PREDICTION)
+    predictions = forest.predictions(model, vectors).select(*forest.PREDICTION)
     assert tuples(predictions.distinct()) == [(float(label), label)]
     assert {row.importance for row in forest.importances(spark, model).collect()} == {0.0}
 
@@ -90,6 +90,32 @@ def test_rules_decide_the_clear_cases_and_the_forest_the_rest(spark, sample_data
     assert 2 * caught / (judged.predicted.sum() + judged.label.sum()) >= 0.7
 
 
+def test_a_kept_model_predicts_as_the_evaluated_one_did(spark, odd_data, tmp_path):
+    path = str(tmp_path / "forest_model")
+    with pytest.raises(FileNotFoundError, match="No complete forest"):
+        forest.load(spark, path)
+    jobs.train_evaluate_forest(spark, odd_data, tmp_path, FEW_TREES, keep_model=True)
+    assert_same_rows(
+        forest.predictions(forest.load(spark, path), read_table(spark, odd_data, "test_vectors")),
+        jobs.forest_test_predictions(spark, odd_data, FEW_TREES),
+    )
+
+
+def test_a_few_examples_carry_the_weight_of_any_number_of_equal_rows(spark):
+    rows = spark.range(100_003).selectExpr("array(1Y) AS cell", "int(id < 3) AS label")
+    examples = forest.weighted_examples(rows, {0: 0.5, 1: 4.0})
+    summed = examples.groupBy("label").agg(F.count("*"), F.sum("weight"))
+    assert tuples(summed) == [(0, 17, pytest.approx(50_000)), (1, 2, 12.0)]
+
+
+def test_a_few_wrong_labels_do_not_sway_a_common_request(spark):
+    normal = [vector(n, int(n < 10)) for n in range(1_000)]
+    attacks = [vector(n, 1, url_entropy=3.0) for n in range(1_000, 2_000)]
+    vectors = frame(spark, "train_vectors", normal + attacks)
+    model = forest.train(vectors, ForestSettings(trees=100))
+    assert forest.predictions(model, vectors).where("predicted = 1").count() == len(attacks)
+
+
 def test_unusable_inputs_are_refused(spark):
     vectors = frame(spark, "train_vectors", [])
     with pytest.raises(ValueError, match="test set lacks the columns: url_length"):

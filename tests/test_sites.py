@@ -22,7 +22,8 @@ def test_signatures_give_the_same_result_page_by_page(spark, odd_data, search):
 
 
 def test_only_the_latest_delivery_is_scanned(spark, tmp_path):
-    rows = [delivery(1, 0, url="evil"), delivery(1, 1), delivery(2, 0), delivery(2, 1, content="evil")]
+    rows = [delivery(1, 0, url="evil"), delivery(1, 1)]
+    rows += [delivery(2, 0), delivery(2, 1, content="evil")]
     data = add_rows(tmp_path, raw_requests=rows, site_signatures=EVIL)
     assert tuples(sites.site_signature_scan(spark, data)) == [(2, 1, "Test", False, True)]
 
@@ -49,6 +50,14 @@ def test_rerunning_a_date_replaces_that_date_only(spark, tmp_path):
     assert run(3, dates=["2025-03-08"]) == [(date(2025, 3, 7), 1), (date(2025, 3, 8), 2)]
 
 
+def test_a_single_date_leaves_out_requests_that_a_later_delivery_moved(spark, tmp_path):
+    rows = [delivery(1), delivery(2), delivery(3), delivery(4, captured_at=at(60))]
+    rows += [delivery(1, 1, captured_at=at(60)), delivery(2, 1, captured_at=None), delivery(4, 1)]
+    data = add_rows(tmp_path, raw_requests=rows)
+    report = sites.host_daily_detection_report(spark, data, dates=["2025-03-07"])
+    assert tuples(report.select("capture_date", "request_count")) == [(date(2025, 3, 7), 2)]
+
+
 def sharing(shape: str) -> list[tuple[int, int]]:
     """Pairs of a session and a payload that it sent."""
     draw = random.Random(3)

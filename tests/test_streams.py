@@ -4,7 +4,6 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.ml import PipelineModel
 
 from reqsift.operators import forest
 from reqsift.plans import training_data
@@ -102,10 +101,10 @@ def test_live_forest_scores_equal_batch_scores_of_the_stored_model(spark, tmp_pa
     feed, out = Feed(tmp_path / "in"), tmp_path / "out"
     settings = forest.ForestSettings(trees=4, max_depth=5)
     detection.stream_forest_scoring(spark, feed.deliver(2), out, FILE_BY_FILE, settings)
-    model = PipelineModel.load(str(out / "forest_model"))
+    model = forest.load(spark, str(out / "forest_model"))
     forget_last_commit(out)
     live = detection.stream_forest_scoring(spark, feed.deliver(1), out)
-    batch = forest.with_predictions(model, training_data.apply_saved_scaler(spark, feed.data))
+    batch = forest.predictions(model, training_data.apply_saved_scaler(spark, feed.data))
     assert_same_rows(live, batch.select(live.columns))
 
 

@@ -62,6 +62,11 @@ def test_entropy_of_trivial_texts_is_a_plain_zero(spark):
         assert set(map(repr, evaluate(spark, text.entropy, texts))) == {"0.0"}
 
 
+def test_entropy_keeps_texts_apart_in_a_batch_of_many_sorts():
+    texts = ["\U0010ffff\x00", None, "abcd"] * kernels.TEXTS_PER_SORT
+    assert kernels.entropy(pa.array(texts)).tolist() == [1.0, 0.0, 2.0] * kernels.TEXTS_PER_SORT
+
+
 def test_strip_blank_and_counts(spark):
     def all_four(column):
         counts = (text.count_characters(column, among) for among in ("%", "'\"(-\\"))

@@ -64,7 +64,8 @@ def test_prepared_sets_are_scaled_by_the_training_rows_alone(spark, odd_data, tm
 
     prepared = by_id(training_data.prepare_train_test(spark, odd_data, tmp_path))
     assert prepared.split.equals(by_id(training_data.stratified_split(spark, odd_data)).split)
-    plain = by_id(features.build_feature_matrix(spark, odd_data)).loc[prepared.index, list(FEATURES)]
+    matrix = by_id(features.build_feature_matrix(spark, odd_data))
+    plain = matrix.loc[prepared.index, list(FEATURES)]
     train = plain[prepared.split == "train"]
     expected = (plain - train.mean()) / train.std(ddof=0).where(train.nunique() > 1, 1)
     np.testing.assert_allclose(prepared[list(FEATURES)], expected, atol=1e-9)
@@ -113,7 +114,8 @@ def test_order_statistics_are_exact_across_many_ranges(spark, session_options):
     draw = random.Random(1)
     values = [draw.choice([0.25, draw.gauss(0, 1)]) for _ in range(3_000)]
     table = spark.createDataFrame([("all", value) for value in values], "group string, x double")
-    running = ranking.with_running_totals(table.groupBy("group", "x").count(), ["group"], "x", ["count"])
+    histogram = table.groupBy("group", "x").count()
+    running = ranking.with_running_totals(histogram, ["group"], "x", ["count"])
     in_order = sorted(values)
     assert tuples(running.select("x", "count_below", "count_total")) == [
         (value, in_order.index(value), len(values)) for value in sorted(set(values))

@@ -1,6 +1,7 @@
 """The upsert table against a dictionary."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsift.plans import capture, capture_sql
+from reqsift.sources import upserts
 from reqsift.sources.upserts import UpsertTable
 from tests.comparing import assert_matches_sql, tuples
 from tests.traffic import add_rows, odd_tables
@@ -21,18 +23,42 @@ def table(spark, tmp_path):
     return UpsertTable(spark, str(tmp_path), schema, ["key"], "version", recall=["value"])
 
 
-def test_the_highest_version_wins_through_merges_and_compactions(spark, table):
+@pytest.fixture
+def frequent_compactions(monkeypatch):
+    monkeypatch.setattr(upserts, "FOLDERS_PER_COMPACTION", 2)
+
+
+def folders_read(table) -> set[str]:
+    return {Path(file).parent.name for file in table.read().inputFiles()}
+
+
+def test_the_highest_version_wins_through_compactions(spark, table, frequent_compactions):
     draw, expected = random.Random(1), {}
     assert table.read().isEmpty()
     for step in range(6):
         pairs = [(draw.randrange(20), draw.randrange(9)) for _ in range(0 if step == 3 else 15)]
-        batch = [(key, version, f"{key}.{version}" if version % 2 else None) for key, version in pairs]
+        batch = [
+            (key, version, f"{key}.{version}" if version % 2 else None) for key, version in pairs
+        ]
         table.merge(spark.createDataFrame(batch, LAYOUT))
         for row in batch:
             expected[row[0]] = max(row, expected.get(row[0], row))
-        if step in (1, 2):
-            table.compact()
         assert tuples(table.read()) == sorted(expected.values())
+    assert folders_read(table) == {"compaction-000000004", "compaction-000000006"}
+
+
+def test_a_stopped_compaction_is_passed_over(spark, table, frequent_compactions, tmp_path):
+    def merge(version):
+        table.merge(spark.createDataFrame([(0, version, "all"), (version, 0, "own")], LAYOUT))
+
+    merge(1)
+    merge(2)
+    (tmp_path / "compaction-000000002/_SUCCESS").unlink()
+    assert folders_read(table) == {"merge-000000001", "merge-000000002"}
+    merge(3)
+    merge(4)
+    assert folders_read(table) == {"compaction-000000004"}
+    assert tuples(table.read()) == [(0, 4, "all"), *[(key, 0, "own") for key in (1, 2, 3, 4)]]
 
 
 def test_a_merge_stores_only_what_changed(spark, table):

@@ -78,15 +78,19 @@ def signature(signature_id: int, regex: str, category: str = "Test") -> dict:
 FRAGMENTS = (
     *("a", "id=7", "q=", "=", "&", "?", "/", ".php", ".PL", "-", "_", "+", ",", '"', "\\", "NA"),
     *(" ", "\t", "\n", "\r", "\r\n", "\xa0", "\u2003", "\ufeff", "\uffff", "é", "Я", "٣", "🌰"),
-    *("%", "%2", "%zz", "%27", "%2527", "%252527", "%ff", "%e2%82", "%c0%af", "%ED%A0%80", "%C3%A9"),
+    *("%", "%2", "%zz", "%27", "%2527", "%252527"),
+    *("%ff", "%e2%82", "%c0%af", "%ED%A0%80", "%C3%A9"),
     *("' OR 1=1", "or", "union select", "select x from", "exec(", "--", ";", "#", "<script>"),
-    *("<img ", "onerror=", "alert(", "%3Csvg", "../", "..\\", "%2e%2e%2f", "%0d%0aLocation:", ".*?"),
+    *("<img ", "onerror=", "alert(", "%3Csvg"),
+    *("../", "..\\", "%2e%2e%2f", "%0d%0aLocation:", ".*?"),
 )
 COOKIES = (None, "", "none", "MISSING", "hot", "hot", "hot", "hot", "a", "A", "é", "🌰", "x' or 1")
 METHODS = (None, "", "GET", "GET", "POST", "POST", " post ", "\xa0get", "PUT", "TRACE", "unknown")
 CONTENT_TYPES = (None, "", "none", "MISSING", "application/JSON", "multipart/form-data")
 CONNECTIONS = (None, "close", "Keep-Alive", "Connection: CLOSE")
-LENGTHS = (None, "", "0", "3", " 3 ", "3.0", "-1", "1e2", "NaN", "many", "Content-Length: 4", "9" * 30)
+LENGTHS = (
+    None, "", "0", "3", " 3 ", "3.0", "-1", "1e2", "NaN", "many", "Content-Length: 4", "9" * 30
+)
 LABELS = (0, 0, 0, 1, 1, None, 2)
 
 
@@ -122,7 +126,8 @@ def _captured(draw: random.Random) -> dict:
 
 
 def _raw_requests(draw: random.Random) -> list[dict]:
-    keys = sorted({(draw.randrange(300), draw.choice([0, 59, 60, 61, 7260, 9000])) for _ in range(500)})
+    minutes = [0, 59, 60, 61, 7260, 9000]
+    keys = sorted({(draw.randrange(300), draw.choice(minutes)) for _ in range(500)})
     rows = [delivery(*key, captured_at=_time(draw), **_captured(draw)) for key in keys]
     rows += draw.choices(rows, k=40) + rows[:1] * 200
     rows += [row | {"request_id": row["request_id"] + 1000} for row in rows[:10]]
@@ -153,11 +158,14 @@ def _record(draw: random.Random) -> str | None:
     values = _captured(draw)
     fields = ["" if values.get(name) is None else str(values[name]) for name in CAPTURE_COLUMNS]
     record = ",".join(
-        '"' + field.replace('"', '""') + '"' if set(field) & set(',"\r\n') or draw.random() < 0.1 else field
+        '"' + field.replace('"', '""') + '"'
+        if set(field) & set(',"\r\n') or draw.random() < 0.1
+        else field
         for field in fields
     )
     cut = draw.randrange(len(record))
-    spoiled = [None, "", record[:cut], record + ",x", record[:cut] + draw.choice('"\n') + record[cut:]]
+    stray = draw.choice('"\n')
+    spoiled = [None, "", record[:cut], record + ",x", record[:cut] + stray + record[cut:]]
     return record if draw.random() < 0.75 else draw.choice(spoiled)
 
 
@@ -197,7 +205,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "raw_requests": _raw_requests(draw),
         "parsed_requests": _parsed_requests(draw),
         "capture_lines": [
-            {"line_id": n, "file_name": f"{n % 3}.csv", "line_no": n // 3 + 1, "record": _record(draw)}
+            dict(line_id=n, file_name=f"{n % 3}.csv", line_no=n // 3 + 1, record=_record(draw))
             for n in range(400)
         ],
         "train_vectors": _vectors(draw),
@@ -207,7 +215,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             for name in reversed(FEATURES)
         ],
         "site_rules": [*rules, site_rule("999999", "no_such_feature", rule_set="dead")],
-        "site_signatures": [signature(-n, regex, f"kind {n % 3}") for n, regex in enumerate(regexes)],
+        "site_signatures": [signature(-n, each, f"kind {n % 3}") for n, each in enumerate(regexes)],
         "engine_profiles": [
             dict(zip(SCHEMAS["engine_profiles"].names, (number, *profile), strict=True))
             for number, profile in enumerate(profiles)
