@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from reqsift import plans, streaming
 from reqsift.session import build_session
+from reqsift.sources.csv_files import write_csv
 
 Job = Callable[..., DataFrame]
 
@@ -67,7 +68,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the tables")
-        command.add_argument("--save-to", help="new Parquet folder for the result; else a preview")
+        command.add_argument("--save-to", help="new folder for the result; else a preview")
+        command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         for option in _options(job):
             _add_option(command, option.name, option.default)
     return parser
@@ -84,7 +86,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = arguments.job(build_session(), arguments.data_dir, **options)
     except FileNotFoundError as missing:
         parser.exit(1, f"{missing}\n")
-    if arguments.save_to:
-        result.write.parquet(arguments.save_to)
-    else:
+    if not arguments.save_to:
         result.show(50, truncate=60)
+    elif arguments.format == "csv":
+        write_csv(result, arguments.save_to)
+    else:
+        result.write.parquet(arguments.save_to)

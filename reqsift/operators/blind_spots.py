@@ -14,7 +14,7 @@ from reqsift.operators.rules import BUILT_IN_RULES, Rule
 from reqsift.sources.schemas import FEATURES
 from reqsift.sources.workspace import materialize
 
-TELLING_FEATURES = 3
+TRAITS_PER_FAMILY = 3
 # Quantiles of normal traffic. Each leaves half as many rows above it as the one before.
 RARITY_QUANTILES = tuple(1 - 0.5**halvings for halvings in range(2, 10))
 
@@ -52,10 +52,10 @@ def with_families(missed: DataFrame, normal_values: DataFrame, count: int, seed:
     return assigned.select(*missed.columns, (F.col("prediction") + 1).alias("family"))
 
 
-def best_rules(members: DataFrame, normal_values: DataFrame, count: int) -> DataFrame:
-    """For each family and feature, the threshold that catches the most net of false alarms.
+def _threshold_trials(members: DataFrame, normal_values: DataFrame, count: int) -> DataFrame:
+    """What every value that occurs would do to each family as a threshold on its feature.
 
-    Every value that occurs is tried. Normal rows are counted as family 0.
+    ``lift`` is the share of the family above the threshold, less the share of normal rows.
     """
     columns = [f"family_{family}" for family in range(count + 1)]
     counts = feature_values(members, "family").groupBy("family", "position", "value").count()
@@ -63,43 +63,68 @@ def best_rules(members: DataFrame, normal_values: DataFrame, count: int) -> Data
     histogram = counts.groupBy("position", "value").agg(
         *[total("count", F.col("family") == no).alias(name) for no, name in enumerate(columns)]
     )
-    false_alarms, *caught = (F.expr(f"{name}_total - {name}_below - {name}") for name in columns)
+
+    def above(name: str) -> Column:
+        rows = F.expr(f"{name}_total - {name}_below - {name}")
+        return F.struct(rows.alias("rows"), F.try_divide(rows, f"{name}_total").alias("share"))
+
+    # Normal rows were counted as family 0, so places in the array are family numbers.
     trials = with_running_totals(histogram, ["position"], "value", columns).select(
+        "position",
+        "value",
+        above(columns[0]).alias("normal"),
+        F.posexplode(F.array(*map(above, columns))).alias("family", "own"),
+    )
+    return trials.where(F.col("family") > 0).select(
+        "family",
         F.element_at(constant(FEATURES, "array<string>"), F.col("position")).alias("feature"),
         F.col("value").alias("threshold"),
-        false_alarms.alias("false_alarms"),
-        F.posexplode(F.array(F.lit(0), *caught)).alias("family", "caught"),
+        F.col("own.rows").alias("caught"),
+        F.col("normal.rows").alias("false_alarms"),
+        (F.col("own.share") - F.col("normal.share")).alias("lift"),
     )
-    gain = F.col("caught") - F.col("false_alarms")
-    useful = trials.withColumn("gain", gain).where(gain > 0)
-    order = [F.desc("gain"), F.desc("threshold")]
-    return top_per_group(useful, ["family", "feature"], order, 1).drop("position")
+
+
+def _traits(per_feature: DataFrame) -> DataFrame:
+    """Each family's most distinctive features, worded like 'high url_entropy'."""
+    lift = F.col("lift")
+    order = [F.abs(lift).desc(), "feature"]
+    strongest = top_per_group(per_feature.where(lift != 0), ["family"], order, TRAITS_PER_FAMILY)
+    trait = F.concat(F.when(lift > 0, "high ").otherwise("low "), "feature").alias("trait")
+    ranked = F.sort_array(F.collect_list(F.struct("position", trait)))
+    return strongest.groupBy("family").agg(ranked["trait"].alias("traits"))
 
 
 def describe(
     members: DataFrame, normal_values: DataFrame, count: int, rules: Sequence[Rule] = BUILT_IN_RULES
 ) -> DataFrame:
-    """One row per family: its size, what sets it apart and the best single rule against it.
+    """One row per family: its size, its ``traits`` and the best single rule against it.
 
-    The rule is null if no threshold would do more good than harm. ``feature_has_rule`` tells
-    whether an existing rule tests that feature and so only needs another threshold or weight.
+    That rule catches the most members net of false alarms; it is null if none does more good than
+    harm. ``feature_has_rule`` tells whether an existing rule tests the same feature and so only
+    needs another threshold or weight.
     """
-    order = [F.desc("gain"), "feature"]
-    candidates = best_rules(members, normal_values, count)
-    telling = top_per_group(candidates, ["family"], order, TELLING_FEATURES)
-    ranked = F.sort_array(F.collect_list(F.struct("position", "feature")))
-    remedies = telling.groupBy("family").agg(
-        ranked["feature"].alias("telling_features"),
-        F.min_by("feature", "position").alias("suggested_feature"),
-        F.min_by("threshold", "position").alias("suggested_threshold"),
-        F.min_by("caught", "position").alias("caught_requests"),
-        F.min_by("false_alarms", "position").alias("new_false_alarms"),
+    gain = F.col("caught") - F.col("false_alarms")
+    rule = F.when(gain > 0, F.struct(gain, "feature", "threshold", "caught", "false_alarms"))
+    per_feature = materialize(
+        _threshold_trials(members, normal_values, count)
+        .groupBy("family", "feature")
+        .agg(F.max(rule).alias("rule"), F.max_by("lift", F.abs("lift")).alias("lift"))
     )
+    remedies = per_feature.groupBy("family").agg(F.max("rule").alias("rule"))
     sizes = members.groupBy("family").agg(
         F.count("*").alias("request_count"),
         F.avg("score").alias("mean_score"),
         F.min("request_id").alias("example_request_id"),
     )
-    has_rule = F.col("suggested_feature").isin([rule.feature for rule in rules])
-    families = sizes.join(remedies, "family", "left").withColumn("feature_has_rule", has_rule)
-    return families.orderBy(F.desc("request_count"), "family").limit(count)
+    families = sizes.join(_traits(per_feature), "family", "left").join(remedies, "family", "left")
+    described = families.select(
+        *sizes.columns,
+        "traits",
+        F.col("rule.feature").alias("suggested_feature"),
+        F.col("rule.threshold").alias("suggested_threshold"),
+        F.col("rule.caught").alias("caught_requests"),
+        F.col("rule.false_alarms").alias("new_false_alarms"),
+        F.col("rule.feature").isin([each.feature for each in rules]).alias("feature_has_rule"),
+    )
+    return described.orderBy(F.desc("request_count"), "family").limit(count)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reqsift.operators.ranking import top_per_group
 
+# The columns that identify a delivery. Rows that are equal in them are copies.
+DELIVERY = ("request_id", "delivered_at")
+
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The row with the highest ``version`` for each key, nulls in other columns included.
@@ -22,5 +25,5 @@ def latest_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
 
     Derive flags and counts from the texts first, so that only narrow columns are shuffled.
     """
-    narrow = deliveries.select("request_id", "delivered_at", *columns)
+    narrow = deliveries.select(*DELIVERY, *columns)
     return newest_per_key(narrow, ["request_id"], "delivered_at").drop("delivered_at")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reqsift.functions.numeric import rounded_ratio, total
 from reqsift.functions.text import compact_key, or_empty
-from reqsift.operators.metrics import class_counts, row_counts, zero_filled
+from reqsift.operators.deliveries import latest_deliveries
+from reqsift.operators.metrics import ATTACK, NORMAL, class_counts, row_counts, zero_filled
 from reqsift.operators.ranking import top_per_group
 from reqsift.sources.tables import literal_table
 
@@ -120,6 +121,22 @@ def duplicate_rows(table: DataFrame, columns: Sequence[str], id_column: str) ->
     )
 
 
+def label_conflicts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The groups of requests, equal in ``columns``, that have both labels; with an id of each."""
+    digests = raw.withColumn("digest", row_digest(columns))
+    requests = latest_deliveries(digests, "digest", "classification")
+
+    def first_with(label: int) -> Column:
+        return F.min(F.when(F.col("classification") == label, F.col("request_id")))
+
+    groups = requests.groupBy("digest").agg(
+        first_with(NORMAL).alias("normal_request_id"),
+        first_with(ATTACK).alias("attack_request_id"),
+        *class_counts("classification"),
+    )
+    return groups.where((F.col("normal_rows") > 0) & (F.col("attack_rows") > 0)).drop("digest")
+
+
 def body_lengths(raw: DataFrame) -> DataFrame:
     """One row with the class counts and the largest, mean and zero body sizes, in code points."""
     length = F.col("length")

@@ -11,7 +11,7 @@ from reqsift.functions.numeric import ratio, total
 from reqsift.operators import firings, metrics, scoring
 from reqsift.operators.firings import score_of
 from reqsift.operators.ranking import top_per_group
-from reqsift.operators.rules import DEFAULT_THRESHOLD
+from reqsift.operators.rules import DEFAULT_THRESHOLD, SEVERITY_WEIGHTS, feature_columns
 
 
 def verdicts(vectors: DataFrame, rules: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -112,6 +112,29 @@ def ablation(vectors: DataFrame, rules: DataFrame, threshold: int = DEFAULT_THRE
     return metrics.zero_filled(rules.select("rule_id", "rule_set"), effects, ["rule_id"])
 
 
+def health(vectors: DataFrame, rules: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Each rule's threshold in the feature's own unit, its hits, and ``findings`` against it."""
+    fired = firings.patterns(vectors, rules).withColumn("rule_id", F.explode("fired.rule_id"))
+    measured = metrics.zero_filled(rules, metrics.retally(fired, "rule_id"), ["rule_id"])
+    normal, attack = map(F.col, metrics.CLASS_COUNTS)
+    checks = {
+        "unknown_feature": ~F.col("feature").isin(feature_columns(vectors)),
+        "unknown_severity": ~F.col("severity").isin(*SEVERITY_WEIGHTS),
+        "never_fires": normal + attack == 0,
+        "mostly_false_alarms": normal > attack,
+    }
+    findings = F.array_compact(F.array(*[F.when(found, name) for name, found in checks.items()]))
+    return measured.join(scaler, "feature", "left").select(
+        "rule_id",
+        "rule_set",
+        "feature",
+        (F.col("threshold") * F.col("scale") + F.col("mean")).alias("unscaled_threshold"),
+        normal.alias("normal_hits"),
+        attack.alias("attack_hits"),
+        findings.alias("findings"),
+    )
+
+
 def _co_occurrences(vectors: DataFrame, rules: DataFrame) -> DataFrame:
     """The non-zero entries ``rule_a``, ``rule_b``, ``both_rows`` of each set's co-firing matrix.
 

@@ -6,7 +6,7 @@ therefore reduced per time slot or per host before anything is ordered within a
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsift.functions.clock import micros, time_slot, utc_date
@@ -20,10 +20,23 @@ from reqsift.sources.tables import value_range
 from reqsift.sources.workspace import materialize
 
 
-def alerts(requests: DataFrame) -> DataFrame:
+def _is_alert() -> Column:
+    return ~is_absent("cookie") & F.isnotnull("captured_at") & F.col("flagged")
+
+
+def alerts(deliveries: DataFrame) -> DataFrame:
     """The ``flagged`` rows that have a session and a capture time."""
-    timed = requests.where(~is_absent("cookie") & F.col("captured_at").isNotNull())
-    return timed.where("flagged")
+    return deliveries.where(_is_alert())
+
+
+def latest_alerts(deliveries: DataFrame) -> DataFrame:
+    """Cookie, capture time and host of the requests whose latest delivery is an alert.
+
+    Other deliveries are shuffled without these columns, as they can only withdraw an alert.
+    """
+    alert = F.when(_is_alert(), F.struct("cookie", "captured_at", "host"))
+    latest = latest_deliveries(deliveries.withColumn("alert", alert), "alert")
+    return latest.where(F.isnotnull("alert")).select("alert.*")
 
 
 def riskiest(raw: DataFrame, signatures: DataFrame, count: int) -> DataFrame:

@@ -90,16 +90,19 @@ def trial(texts: DataFrame, regexes: Mapping[int, str]) -> DataFrame:
     """Run the patterns on rows of ``request_id``, ``text``, ``label`` and ``split``.
 
     Hits outside the 'train' split are reported apart: they show how a pattern does on traffic
-    that it was not mined from.
+    that it was not mined from. ``added_attacks`` are those that no earlier pattern catches.
     """
-    label, unseen = F.col("label"), F.col("split") != "train"
-    hits = texts.withColumn("position", F.explode_outer(matching_ids("text", regexes)))
+    is_attack, is_normal = F.col("label") == metrics.ATTACK, F.col("label") == metrics.NORMAL
+    unseen = F.col("split") != "train"
+    found = F.posexplode_outer(matching_ids("text", regexes)).alias("earlier_hits", "position")
+    hits = texts.select("*", found)
     counts = hits.groupBy(F.col("position").cast("int").alias("position")).agg(
-        F.count_if(label == metrics.ATTACK).alias("new_attacks"),
-        F.count_if(label == metrics.NORMAL).alias("new_false_alarms"),
-        F.count_if(unseen & (label == metrics.ATTACK)).alias("held_out_attacks"),
-        F.count_if(unseen & (label == metrics.NORMAL)).alias("held_out_false_alarms"),
-        F.min(F.when(label == metrics.ATTACK, F.col("request_id"))).alias("example_request_id"),
+        F.count_if(is_attack).alias("new_attacks"),
+        F.count_if(is_normal).alias("new_false_alarms"),
+        F.count_if(is_attack & (F.col("earlier_hits") == 0)).alias("added_attacks"),
+        F.count_if(is_attack & unseen).alias("held_out_attacks"),
+        F.count_if(is_normal & unseen).alias("held_out_false_alarms"),
+        F.min(F.when(is_attack, F.col("request_id"))).alias("example_request_id"),
     )
     suggestions = literal_table(texts.sparkSession, regexes.items(), "position int, regex string")
     attacks = F.col("new_attacks")

@@ -63,13 +63,18 @@ def request_text() -> Column:
     return F.concat(path, F.lit("?"), query, F.lit(" "), body)
 
 
+def _decoded_if_escaped() -> Column:
+    """The decoded text, or null where it would only be searched a second time."""
+    text = request_text()
+    return F.when(text.contains("%"), percent_decode(text))
+
+
 def is_flagged(version: int) -> Column:
     """Whether a signature version takes the request for an attack."""
     text, regexes = request_text(), patterns(version).values()
     if version == 1:
         return matches_any(text, regexes)
-    decoded_if_escaped = F.when(text.contains("%"), percent_decode(text))
-    return matches_any(text, regexes) | matches_any(decoded_if_escaped, regexes)
+    return matches_any(text, regexes) | matches_any(_decoded_if_escaped(), regexes)
 
 
 def raw_hits(version: int = 2) -> Column:
@@ -79,7 +84,8 @@ def raw_hits(version: int = 2) -> Column:
 
 def decoded_hits() -> Column:
     """The numbers of the version 2 patterns that match the decoded text, ascending."""
-    return matching_ids(percent_decode(request_text()), patterns(2)).cast("array<int>")
+    found = matching_ids(_decoded_if_escaped(), patterns(2)).cast("array<int>")
+    return F.when(request_text().contains("%"), found).otherwise(raw_hits())
 
 
 def hits(version: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reqsift.functions.clock import on_dates, utc_date
 from reqsift.functions.text import or_empty, percent_decode
 from reqsift.operators import cleaning, metrics, signatures
-from reqsift.operators.deliveries import latest_deliveries
+from reqsift.operators.deliveries import DELIVERY, latest_deliveries
 from reqsift.operators.features import ATTACK_TOKENS, has_attack_tokens
 from reqsift.operators.ranking import top_per_group
 
@@ -53,7 +53,7 @@ def error_prone_endpoints(requests: DataFrame, count: int, version: int = 2) ->
 
 
 def _judged_deliveries(raw: DataFrame, version: int) -> DataFrame:
-    cleaned = cleaning.clean(raw, keep=("request_id", "delivered_at", "captured_at", "host"))
+    cleaned = cleaning.clean(raw, keep=(*DELIVERY, "captured_at", "host"))
     return cleaned.withColumns(
         {
             "host": cleaning.site_name(),

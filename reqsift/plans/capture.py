@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reqsift.functions.clock import periods
 from reqsift.operators import cleaning, ingest, metrics, profiling
+from reqsift.operators.deliveries import DELIVERY
 from reqsift.sources import csv_files
 from reqsift.sources.results import ResultFolder
 from reqsift.sources.schemas import CAPTURE_COLUMNS, EXPORTED_REQUESTS
@@ -31,12 +32,16 @@ def ingest_capture_csv(
     return outcomes.select("line_id", "status", *CAPTURE_COLUMNS)
 
 
-def clean_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, declared_length: bool = False
+) -> DataFrame:
     """Store the capture in the layout that features and detectors read, as ``cleaned_requests``.
 
-    The report ``cleaning`` gives the rows per label and the nulls that remain.
+    The report ``cleaning`` gives the rows per label and the nulls that remain. With
+    ``declared_length`` the table keeps the body size that the client claimed, not the real one.
     """
-    cleaned = cleaning.clean(read_table(spark, data_dir, "raw_requests"))
+    raw = read_table(spark, data_dir, "raw_requests")
+    cleaned = cleaning.clean(raw, declared_length=declared_length)
     nulls = profiling.null_counts(cleaned.columns).alias("remaining_nulls")
     checks = [*metrics.row_counts(), nulls]
     results = ResultFolder(spark, output_dir)
@@ -72,7 +77,7 @@ def export_requests_csv(
     """
     path = ResultFolder(spark, output_dir).path("requests.csv")
     requests = read_table(spark, data_dir, "parsed_requests")
-    csv_files.write_csv(requests.select(EXPORTED_REQUESTS.names), path)
+    csv_files.write_csv(requests.select(EXPORTED_REQUESTS.names), path, "overwrite")
     return csv_files.read_csv(spark, path, EXPORTED_REQUESTS)
 
 
@@ -88,7 +93,7 @@ def upsert_cleaned_requests(
     repeated or come in any order, also in later runs on the same ``output_dir``.
     """
     raw = read_table(spark, data_dir, "raw_requests")
-    cleaned = cleaning.clean(raw, keep=("request_id", "delivered_at"))
+    cleaned = cleaning.clean(raw, DELIVERY)
     results = ResultFolder(spark, output_dir)
     table = results.upsert_table("current_requests", cleaned.schema, ["request_id"], "delivered_at")
     for in_batch in periods("delivered_at", boundaries):

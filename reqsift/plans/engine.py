@@ -161,8 +161,8 @@ def cluster_missed_attacks(
 ) -> DataFrame:
     """Group the attacks that the engine lets through into families, and propose a rule for each.
 
-    Returns one row per family, with what the proposed rule would catch and what it would cost in
-    false alarms. Which request is in which family is stored as ``family_members``.
+    Returns one row per family: what sets it apart from normal traffic, what the proposed rule would
+    catch and what it would cost in false alarms. The requests are stored as ``family_members``.
     """
     passed = _verdicts(spark, data_dir, threshold).where(F.col("predicted") == 0)
     missed = passed.where(F.col("label") == metrics.ATTACK)

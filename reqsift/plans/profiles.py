@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsift.operators import cleaning, metrics, profiling
+from reqsift.operators.deliveries import DELIVERY
 from reqsift.sources.schemas import CAPTURE_COLUMNS
 from reqsift.sources.tables import read_table
 
 CATEGORICAL_COLUMNS = ("method", "class_text", "classification", "content_type", "connection")
 VARIED_COLUMNS = ("url", "content", "cookie", "host", "user_agent", "lenght")
+REQUEST_CONTENT = ("method", "url", "cookie", "content")
 
 
 def _capture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +54,20 @@ def class_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.toDF("class_text", "label_0", "label_1")
 
 
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of requests that are equal in method, URL, cookie and body but differ in label.
+
+    No detector can get all of them right, so these labels are the ones to review first. Here a
+    request counts once, by its latest delivery, because a corrected label is no conflict.
+    """
+    return profiling.label_conflicts(_capture(spark, data_dir), REQUEST_CONTENT)
+
+
 def first_value_samples(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ("url", "content"), count: int = 5
 ) -> DataFrame:
     """A preview of the first URLs and bodies, in order of request id and delivery."""
-    order = ("request_id", "delivered_at")
-    return profiling.first_values(_capture(spark, data_dir), columns, order, count)
+    return profiling.first_values(_capture(spark, data_dir), columns, DELIVERY, count)
 
 
 def top_values_per_column(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from reqsift.plans.profiles import CATEGORICAL_COLUMNS, VARIED_COLUMNS
-from reqsift.plans.shared_sql import class_counts, cleaned, half_even
+from reqsift.plans.shared_sql import LATEST_DELIVERIES, class_counts, cleaned, half_even
 from reqsift.sources.schemas import CAPTURE_COLUMNS
 
 
@@ -87,3 +87,10 @@ FROM (
         coalesce(strlen(content), 0) AS actual
     FROM raw_requests)
 GROUP BY status"""
+
+LABEL_CONFLICTS = f"""
+SELECT min(request_id) FILTER (classification = 0) AS normal_request_id,
+    min(request_id) FILTER (classification = 1) AS attack_request_id,
+    {class_counts("classification")}
+FROM {LATEST_DELIVERIES} GROUP BY method, url, cookie, content
+HAVING normal_rows > 0 AND attack_rows > 0"""

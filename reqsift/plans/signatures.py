@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from reqsift.functions.text import percent_decode
 from reqsift.operators import (
+    detectors,
     metrics,
     scaling,
-    scoring,
     signature_mining,
     signatures,
     splitting,
     triage,
 )
-from reqsift.operators.features import feature_matrix
 from reqsift.sources.results import ResultFolder
 from reqsift.sources.tables import read_table
 from reqsift.sources.workspace import materialize
@@ -98,11 +97,7 @@ def endpoint_error_ranking(spark: SparkSession, data_dir: str, count: int = 20)
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per class for each combination of the verdicts of v1, v2 and the anomaly engine."""
     scaler = scaling.load(read_table(spark, data_dir, "saved_scaler"))
-    flags = {f"v{v}": signatures.is_flagged(v).cast("int") for v in signatures.VERSIONS}
-    requests = metrics.labelled(_requests(spark, data_dir)).withColumns(flags)
-    matrix = feature_matrix(requests, before=list(flags))
-    judged = scoring.with_verdicts(scaling.apply(matrix, scaler))
-    return metrics.tally(judged, *flags, F.col("predicted").alias("engine"))
+    return detectors.agreement(_requests(spark, data_dir), scaler)
 
 
 def suggest_new_signatures(

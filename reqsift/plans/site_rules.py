@@ -46,6 +46,12 @@ def rule_ablation(
     return rule_sets.ablation(vectors, rules, threshold)
 
 
+def site_rule_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules that are misspelt, dead or noisy, all of which the engine would run without a word."""
+    tables = read_tables(spark, data_dir, "test_vectors", "site_rules", "saved_scaler")
+    return rule_sets.health(*tables)
+
+
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of one set that fire on the same requests, and so count one piece of evidence twice."""
     return rule_sets.overlap(*read_tables(spark, data_dir, "test_vectors", "site_rules"))

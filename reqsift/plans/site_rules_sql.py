@@ -82,6 +82,21 @@ SELECT rule_id, rule_set, count(request_id) AS hits,
     count(*) FILTER (decisive AND label = 0) AS saved_false_alarms
 FROM site_rules LEFT JOIN fired USING (rule_id) GROUP BY rule_id, rule_set"""
 
+RULE_HEALTH = f"""
+WITH hits AS (
+    SELECT rule_id, count(*) FILTER (label = 0) AS normal_hits,
+        count(*) FILTER (label = 1) AS attack_hits
+    FROM site_rules LEFT JOIN {_TEST_FIRINGS} USING (rule_id) GROUP BY rule_id)
+SELECT rule_id, rule_set, feature, threshold * scale + mean AS unscaled_threshold,
+    normal_hits, attack_hits,
+    list_filter([
+        if(scale IS NULL, 'unknown_feature', NULL),
+        if(severity IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW'), NULL, 'unknown_severity'),
+        if(normal_hits + attack_hits = 0, 'never_fires', NULL),
+        if(normal_hits > attack_hits, 'mostly_false_alarms', NULL)
+    ], lambda finding: finding IS NOT NULL) AS findings
+FROM site_rules JOIN hits USING (rule_id) LEFT JOIN saved_scaler USING (feature)"""
+
 RULE_OVERLAP = f"""
 WITH fired AS (
     SELECT request_id, rule_set, rule_id, count(*) OVER (PARTITION BY rule_id) AS hits

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from reqsift.operators import calibration, campaigns, cleaning, sessions, site_signatures, triage
-from reqsift.operators.deliveries import latest_deliveries
+from reqsift.operators.deliveries import DELIVERY, latest_deliveries
 from reqsift.operators.features import feature_matrix
 from reqsift.sources.results import ResultFolder
 from reqsift.sources.tables import read_table, read_tables
@@ -46,7 +46,7 @@ def host_entropy_baselines(
     spark: SparkSession, data_dir: str, percent: int = calibration.NORMAL_PERCENTILE
 ) -> DataFrame:
     """Each site's URL entropy alarm, set from its own normal traffic, and what it would flag."""
-    keep = ("request_id", "delivered_at", "host")
+    keep = (*DELIVERY, "host")
     cleaned = cleaning.clean(read_table(spark, data_dir, "raw_requests"), keep)
     measured = feature_matrix(cleaned.withColumn("host", cleaning.site_name()), ["url"], keep)
     requests = latest_deliveries(measured, "host", "url_entropy", "label")
@@ -61,8 +61,7 @@ def session_risk_ranking(spark: SparkSession, data_dir: str, count: int = 100) -
 def session_attack_bursts(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each session's alerts folded into incidents, so that a scan opens one ticket."""
     deliveries = site_signatures.with_flag(*_capture_and_signatures(spark, data_dir))
-    requests = latest_deliveries(deliveries, "cookie", "captured_at", "host", "flagged")
-    return sessions.bursts(sessions.alerts(requests), timedelta(minutes=gap_minutes))
+    return sessions.bursts(sessions.latest_alerts(deliveries), timedelta(minutes=gap_minutes))
 
 
 def approx_attacking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

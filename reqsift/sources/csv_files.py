@@ -1,6 +1,7 @@
 """CSV files, read and written so that hostile text survives unchanged."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spark's defaults trim values, escape with backslashes and drop NUL characters inside quotes.
@@ -14,9 +15,14 @@ LOSSLESS = {
 }
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of CSV files with header lines. Null and empty both give an empty field."""
-    frame.write.options(**LOSSLESS, lineSep="\n", emptyValue="").mode("overwrite").csv(path)
+def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV files with header lines.
+
+    Null and empty both give an empty field, and arrays are written as JSON.
+    """
+    arrays = [name for name, kind in frame.dtypes if kind.startswith("array")]
+    flat = frame.withColumns({name: F.to_json(name) for name in arrays})
+    flat.write.options(**LOSSLESS, lineSep="\n", emptyValue="").mode(mode).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

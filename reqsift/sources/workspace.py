@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +33,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a reliable checkpoint, cutting its lineage."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for the few actions of a block. Lost parts are recomputed from its lineage."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reqsift.operators import cleaning, forest, scaling, scoring, signatures
-from reqsift.operators.features import feature_matrix
+from reqsift.operators import detectors, forest, scaling, signatures
 from reqsift.operators.forest import ForestSettings
+from reqsift.operators.rules import DEFAULT_THRESHOLD
 from reqsift.sources.schemas import FOREST_PREDICTIONS, PARSED_REQUESTS, RAW_REQUESTS
 from reqsift.sources.tables import read_table
 from reqsift.streaming.runner import Pace, StreamJob
@@ -20,15 +20,17 @@ def stream_signature_alerts(
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    threshold: int = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Score raw deliveries with the stored scaler; ``verdicts`` keeps each request's latest."""
     scaler = scaling.load(read_table(spark, data_dir, "saved_scaler"))
     job = StreamJob(spark, "score_requests", output_dir, pace)
-    delivery = ("request_id", "delivered_at")
-    cleaned = cleaning.clean(job.source(data_dir, "raw_requests", RAW_REQUESTS), delivery)
-    vectors = scaling.apply(feature_matrix(cleaned, before=delivery), scaler)
-    verdicts = scoring.with_verdicts(vectors).select(*delivery, "label", *scoring.VERDICT)
+    raw = job.source(data_dir, "raw_requests", RAW_REQUESTS)
+    verdicts = detectors.delivery_verdicts(raw, scaler, threshold)
     table = job.results.upsert_table("verdicts", verdicts.schema, ["request_id"], "delivered_at")
     job.for_each_batch(verdicts, lambda batch, _: table.merge(batch))
     return table.read().drop("delivered_at")
@@ -58,5 +60,5 @@ def stream_forest_scoring(
     def store(batch: DataFrame, batch_id: int) -> None:
         job.results.write_batch("forest_predictions", batch_id, forest.predictions(model, batch))
 
-    job.for_each_batch(scaling.apply(feature_matrix(requests), scaler), store)
+    job.for_each_batch(detectors.vectors(requests, scaler), store)
     return job.results.read("forest_predictions", FOREST_PREDICTIONS)

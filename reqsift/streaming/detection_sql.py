@@ -1,13 +1,7 @@
 """What the detection streams end up with, in DuckDB SQL."""
 
-from reqsift.plans.shared_sql import (
-    LATEST_DELIVERIES,
-    cleaned,
-    feature_matrix,
-    pattern_matches,
-    scaled,
-    verdicts,
-)
+from reqsift.plans import end_to_end_sql
+from reqsift.plans.shared_sql import pattern_matches
 
 SIGNATURE_ALERTS = f"""
 SELECT request_id, sum(patterns)::INT AS pattern_count, list(category ORDER BY place) AS categories
@@ -16,4 +10,4 @@ FROM (
     FROM {pattern_matches("parsed_requests")} WHERE hit_v2 GROUP BY request_id, category)
 GROUP BY request_id"""
 
-LATEST_VERDICTS = f"SELECT * FROM {verdicts(scaled(feature_matrix(cleaned(LATEST_DELIVERIES))))}"
+LATEST_VERDICTS = end_to_end_sql.LATEST_VERDICTS

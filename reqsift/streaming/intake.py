@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsift.operators import cleaning, ingest
+from reqsift.operators.deliveries import DELIVERY
 from reqsift.sources.schemas import CAPTURE_LINES, FILE_TALLIES, RAW_REQUESTS
+from reqsift.sources.workspace import cached
 from reqsift.streaming.runner import Pace, StreamJob
 
 
@@ -20,10 +22,11 @@ def stream_ingest_captures(
     checked = ingest.with_status(job.source(data_dir, "capture_lines", CAPTURE_LINES))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        good = job.results.write_batch("captures", batch_id, ingest.accepted(batch))
-        quarantined = job.results.write_batch("quarantine", batch_id, ingest.rejected(batch))
-        tallies = ingest.file_tallies(ingest.outcomes(batch, good, quarantined))
-        job.results.write_batch("file_tallies", batch_id, tallies)
+        with cached(batch):
+            good = job.results.write_batch("captures", batch_id, ingest.accepted(batch))
+            quarantined = job.results.write_batch("quarantine", batch_id, ingest.rejected(batch))
+            tallies = ingest.file_tallies(ingest.outcomes(batch, good, quarantined))
+            job.results.write_batch("file_tallies", batch_id, tallies)
 
     job.for_each_batch(checked, store)
     tallies = job.results.read("file_tallies", FILE_TALLIES)
@@ -41,7 +44,7 @@ def stream_clean_requests(
     """
     job = StreamJob(spark, "clean_requests", output_dir, pace)
     raw = job.source(data_dir, "raw_requests", RAW_REQUESTS)
-    cleaned = cleaning.clean(raw, keep=("request_id", "delivered_at"))
+    cleaned = cleaning.clean(raw, DELIVERY)
     key = ["delivered_at", "request_id"]
     table = job.results.upsert_table("cleaned_deliveries", cleaned.schema, key, "delivered_at")
     job.for_each_batch(cleaned, lambda batch, _: table.merge(batch))

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
                 "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
             ),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             # No job may depend on the session being in UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -19,6 +22,11 @@ def test_help_lists_every_job(capsys):
     assert all(name in listing for name in cli.jobs())
 
 
+def test_the_catalogue_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == cli.jobs().keys()
+
+
 def test_parameters_become_options(small_data, tmp_path, capsys):
     options = ["--threshold", "7", "--sweep-only", "--output-dir", str(tmp_path)]
     cli.main(["evaluate_score_engine", small_data, *options])
@@ -37,6 +45,13 @@ def test_lists_and_grouped_settings_become_options(small_data, tmp_path):
     assert pd.read_parquet(shares).importance.max() == 1
 
 
+def test_results_with_lists_can_be_saved_as_csv(small_data, tmp_path):
+    saving = ["--save-to", str(tmp_path / "alerts"), "--format", "csv"]
+    cli.main(["signature_alerts_v1", small_data, *saving])
+    alerts = pd.concat(map(pd.read_csv, tmp_path.glob("alerts/*.csv"))).alerts
+    assert {"[]", '["SQL Injection"]'} <= set(alerts)
+
+
 def test_a_missing_input_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["clean_requests", str(tmp_path)])

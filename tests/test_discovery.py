@@ -27,7 +27,9 @@ def test_planted_families_are_recovered_with_their_rules(spark, tmp_path):
     ]
     caught = [vector(-n, 1, query_has_sqli=9.0) for n in range(1, 40)]
     data = add_rows(tmp_path, test_vectors=rows + caught)
-    families = engine.cluster_missed_attacks(spark, data, tmp_path / "out", families=3).select(
+    described = engine.cluster_missed_attacks(spark, data, tmp_path / "out", families=3)
+    assert all(row.traits[0] == f"high {row.suggested_feature}" for row in described.collect())
+    families = described.select(
         "request_count",
         "suggested_feature",
         "caught_requests",
@@ -112,6 +114,7 @@ def test_suggested_signatures_do_as_stated_and_hold_up_on_unseen_rows(spark, sam
         labels = [label for text, label in passed if re.search(row.regex, text)]
         assert (row.new_attacks, row.new_false_alarms) == (labels.count(1), labels.count(0))
     hit = [label for text, label in passed if any(re.search(r.regex, text) for r in suggestions)]
+    assert hit.count(1) == sum(row.added_attacks for row in suggestions)
     assert hit.count(1) > 0.5 * sum(label == 1 for _, label in passed)
     unseen_attacks = sum(row.held_out_attacks for row in suggestions)
     assert unseen_attacks > 9 * sum(row.held_out_false_alarms for row in suggestions)
