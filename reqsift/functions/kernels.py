@@ -5,7 +5,7 @@ The module travels to executors by value, so it must import nothing from this pa
 
 import re
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import batched
 from urllib.parse import unquote
 
@@ -83,6 +83,17 @@ def _entropy_by_sorting(texts: pa.Array) -> np.ndarray:
     return np.bincount(owners, -shares * np.log2(shares), len(texts))
 
 
+def frequent_values(batches: Iterable[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    """Count the values that hold at least ``share`` of a batch's non-null rows, by column."""
+    for batch in batches:
+        for name in batch.column_names:
+            filled = batch[name].drop_null()
+            values, rows = filled.value_counts().flatten()
+            names = pa.repeat(pa.scalar(name, values.type), len(values))
+            counts = pa.record_batch({"column_name": names, "value": values, "rows": rows})
+            yield counts.filter(pc.greater_equal(rows, int(share * len(filled))))
+
+
 def peel_escapes(
     texts: pa.Array, patterns: Sequence[str], stand_ins: Mapping[str, str]
 ) -> pa.Array:

@@ -15,6 +15,9 @@ from reqsift.operators.ranking import with_running_totals
 from reqsift.sources.schemas import FEATURES
 from reqsift.sources.tables import literal_table
 
+# The size of a KLL sketch: about 200 kB, with ranks off by less than 0.04% in 99 of 100 cases.
+QUANTILE_SKETCH_SIZE = 8_192
+
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
     """The features of a row, by name, as one array of doubles."""
@@ -119,21 +122,26 @@ def exact_percentiles(vectors: DataFrame, features: Sequence[str], percent: int)
     return named(percentiles, features).drop("position")
 
 
-def estimated_percentiles(
-    vectors: DataFrame, percents: Sequence[int], accuracy: int = 10_000
-) -> DataFrame:
-    """Percentiles of each feature from mergeable sketches; ranks are off by 1/accuracy at most."""
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
-    sketched = (
-        feature_values(vectors)
-        .groupBy("position")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-    )
-    spread = named(sketched).select(
-        "*", F.posexplode(F.lit(list(percents))).alias("place", "percent")
+def estimated_percentiles(vectors: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Percentiles of each feature from sketches, which skip null and NaN.
+
+    The tasks' sketches are merged in two steps, as a single task could not take them all.
+    """
+    sketches = [f"kll_sketch_agg_double({name}, {QUANTILE_SKETCH_SIZE})" for name in FEATURES]
+    merged = (
+        vectors.groupBy(F.spark_partition_id())
+        .agg(F.array(*map(F.expr, sketches)).alias("sketches"))
+        .select(F.posexplode("sketches").alias("place", "sketch"))
+        .groupBy((F.col("place") + 1).alias("position"))
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
-    estimate = F.get("estimates", "place").alias("estimate")
-    return spread.select("feature", "percent", "value_count", estimate).fillna(0, "value_count")
+    count = F.kll_sketch_get_n_double("sketch")
+    ranks = F.lit([percent / 100 for percent in percents])
+    estimates = F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", ranks))
+    estimated = merged.select("position", count.alias("value_count"), estimates.alias("estimates"))
+    rows = named(estimated).select("*", F.posexplode(F.lit(list(percents))).alias("at", "percent"))
+    estimate = F.get("estimates", "at").alias("estimate")
+    return rows.select("feature", "percent", "value_count", estimate).fillna(0, "value_count")
 
 
 def drift(earlier: DataFrame, later: DataFrame) -> DataFrame:

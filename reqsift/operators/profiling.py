@@ -1,11 +1,13 @@
 """Column profiles. Each covers any number of columns with one scan of the table."""
 
+import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reqsift.functions import kernels
 from reqsift.functions.numeric import rounded_ratio, total
 from reqsift.functions.text import compact_key, or_empty
 from reqsift.operators.deliveries import latest_deliveries
@@ -28,6 +30,11 @@ def _frequencies(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return filled.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
+def _for_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    names = literal_table(counts.sparkSession, zip(columns), "column_name string")
+    return zero_filled(names, counts, ["column_name"])
+
+
 def null_counts(columns: Sequence[str]) -> Column:
     """Aggregate: a struct with the number of nulls in each column."""
     return F.struct(*[F.count_if(F.isnull(name)).alias(name) for name in columns])
@@ -54,8 +61,7 @@ def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         total("count", value.isNull()).alias("null_count"),
         F.count(value).alias("distinct_count"),
     )
-    names = literal_table(table.sparkSession, zip(columns), "column_name string")
-    return zero_filled(names, counts, ["column_name"]).select(
+    return _for_every_column(counts, columns).select(
         "column_name",
         "total_rows",
         "null_count",
@@ -166,30 +172,51 @@ def declared_lengths(raw: DataFrame) -> DataFrame:
 
 
 def estimated_distinct(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Non-null rows and a HyperLogLog estimate of the distinct values of each column."""
+    """Non-null rows and a HyperLogLog estimate of the distinct values of each column.
+
+    The tasks' sketches are merged in two steps, as a single task could not take them all.
+    """
 
     def profile(name: str) -> Column:
         # Sketches skip empty strings, so they are fed hashes.
-        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), SKETCH_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null_rows"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
+        rows = F.count(name).alias("rows")
+        return F.struct(F.lit(name).alias("column_name"), rows, sketch.alias("sketch"))
+
+    merged = (
+        table.groupBy(F.spark_partition_id())
+        .agg(F.array(*map(profile, columns)).alias("profiles"))
+        .select(F.inline("profiles"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("rows").alias("non_null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
+    )
+    return _for_every_column(merged, columns)
 
-    profiles = table.agg(F.array(*map(profile, columns)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+
+def _heavy_candidates(table: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
+    """At most ``2 / share`` values per column, among them all that hold ``share`` of its rows.
+
+    A value is counted only in batches of which it holds half that share. This overlooks less than
+    half of a heavy value's rows, and no more values than that can reach the other half.
+    """
+    counted = table.select(*[F.col(name).cast("string") for name in columns]).mapInArrow(
+        partial(kernels.frequent_values, share=share / 2),
+        "column_name string, value string, rows bigint",
+    )
+    summed = counted.groupBy("column_name", "value").agg(F.sum("rows").alias("rows"))
+    return top_per_group(summed, ["column_name"], [F.desc("rows"), "value"], math.ceil(2 / share))
 
 
 def heavy_hitters(table: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values of text columns that hold at least ``share`` of the non-null rows.
 
-    A first scan keeps ``2 / share`` Misra-Gries counters per column, which cannot lose such a
-    value. A second scan counts only these candidates, so rare values are never shuffled.
+    One scan finds candidates and a second counts only these, so rare values are never shuffled.
     """
-    sketches = table.select(*columns).freqItems(list(columns), share / 2).toDF(*columns)
-    candidates = sketches.unpivot([], list(columns), "column_name", "values").select(
-        "column_name", F.explode("values").alias("value"), F.lit(True).alias("is_candidate")
+    candidates = _heavy_candidates(table, columns, share).select(
+        "column_name", "value", F.lit(True).alias("is_candidate")
     )
     counts = (
         cells(table, columns)
