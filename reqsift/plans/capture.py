@@ -97,5 +97,5 @@ def upsert_cleaned_requests(
     results = ResultFolder(spark, output_dir)
     table = results.upsert_table("current_requests", cleaned.schema, ["request_id"], "delivered_at")
     for in_batch in periods("delivered_at", boundaries):
-        table.merge(cleaned.where(in_batch))
+        table.merge(cleaned.where(in_batch), rereadable=True)
     return table.read()

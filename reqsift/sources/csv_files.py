@@ -13,6 +13,8 @@ LOSSLESS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A file whose fields hold line breaks cannot be split, so each must suit one reading task.
+RECORDS_PER_FILE = 1_000_000
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -22,7 +24,8 @@ def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """
     arrays = [name for name, kind in frame.dtypes if kind.startswith("array")]
     flat = frame.withColumns({name: F.to_json(name) for name in arrays})
-    flat.write.options(**LOSSLESS, lineSep="\n", emptyValue="").mode(mode).csv(path)
+    writer = flat.write.option("maxRecordsPerFile", RECORDS_PER_FILE).mode(mode)
+    writer.options(**LOSSLESS, lineSep="\n", emptyValue="").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from reqsift.session import concurrently
 from reqsift.sources import files
-from reqsift.sources.tables import empty_table, table_path
+from reqsift.sources.tables import literal_table, table_path
 from reqsift.sources.upserts import UpsertTable
 from reqsift.sources.workspace import fresh_folder
 
@@ -40,13 +40,12 @@ class ResultFolder:
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A stored table; empty if nothing has been written to it yet."""
         if not files.exists(self.spark, self.table_path(name)):
-            return empty_table(self.spark, schema)
+            return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.table_path(name)).select(schema.names)
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a table and return the stored copy, which later steps need not recompute."""
-        frame.write.mode("overwrite").parquet(self.table_path(name))
-        return self.read(name, frame.schema)
+        return self._replace(self.table_path(name), frame)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store independent tables side by side, so that one fills the cores another leaves."""
@@ -55,9 +54,7 @@ class ResultFolder:
 
     def write_batch(self, name: str, batch_id: int, frame: DataFrame) -> DataFrame:
         """Store one batch as its own partition of a table, and return that partition."""
-        path = files.join(self.table_path(name), f"batch_id={batch_id}")
-        frame.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(path)
+        return self._replace(files.join(self.table_path(name), f"batch_id={batch_id}"), frame)
 
     def write_counting(
         self, name: str, frame: DataFrame, counts: Sequence[Column]
@@ -91,6 +88,10 @@ class ResultFolder:
         logger.info("%s: %s", name, facts)
         files.write_text(self.spark, self.path(f"{name}.json"), json.dumps(facts, indent=2) + "\n")
 
+    def _replace(self, path: str, frame: DataFrame) -> DataFrame:
+        frame.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
 
 class ResumableFolder(ResultFolder):
     """A result folder for a chain of stages, which are skipped if an equal run has finished them.

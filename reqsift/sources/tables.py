@@ -51,19 +51,15 @@ def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None
         raise ValueError(f"{what} lacks the columns: {', '.join(missing)}")
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A small table that is part of the query plan, so its size is known and it costs no job."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer can see is empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).limit(0).select(columns)
-
-
 def value_range(frame: DataFrame, low: Column, high: Column) -> tuple:
     """The least ``low`` and greatest ``high``, for a filter that lets a scan skip row groups.
 

@@ -61,37 +61,41 @@ class UpsertTable:
         """The rows that one merge wrote, with their ``replaced`` column."""
         return self._merges.read([merge], self._stored)
 
-    def merge(self, batch: DataFrame) -> None:
-        """Insert the batch's new keys and replace the rows that it holds a higher version of."""
-        newest = newest_per_key(batch.select(self._columns), self._key, self._version)
-        last = self.last_merge()
-        if last:
-            changes = self._winners(newest, self._history(0, last))
+    def merge(self, batch: DataFrame, rereadable: bool = False) -> None:
+        """Insert the batch's new keys and replace the rows that it holds a higher version of.
+
+        Comparing it with stored rows reads the batch's keys twice more. It is checkpointed for
+        that unless it is ``rereadable``, as rows that come straight from files are.
+        """
+        number, batch = self.last_merge() + 1, batch.select(self._columns)
+        if number == 1:
+            changes = self._newest(batch).withColumn("replaced", F.lit(None).cast(self._replaced))
         else:
-            changes = newest.withColumn("replaced", F.lit(None).cast(self._replaced))
-        number = last + 1
+            batch = batch if rereadable else materialize(batch)
+            changes = self._winners(batch, self._history(0, number - 1))
         self._merges.write(number, changes)
         if number % FOLDERS_PER_COMPACTION == 0:
             current = self._without_losers(self._history(_compaction_start(number), number))
             self._compactions.write(number, current.orderBy(self._key))
 
+    def _newest(self, batch: DataFrame) -> DataFrame:
+        return newest_per_key(batch, self._key, self._version)
+
     def _winners(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        """The batch's rows that beat all stored rows of their key.
+        """The batch's rows that beat all other rows of their key, stored or new.
 
         Of the stored rows it reads only narrow columns, within the batch's range of the first key.
         """
-        batch = materialize(batch)
         lead = F.col(self._key[0])
         rivals = (
             stored.where(lead.between(*value_range(batch, lead, lead)))
-            .join(batch, self._key, "semi")
+            .join(batch.select(self._key).distinct(), self._key, "semi")
             .groupBy(self._key)
             .agg(F.max_by(F.struct(*self._replaced.names), self._version).alias("replaced"))
         )
         stored_version = F.col("replaced")[self._version]
-        return batch.join(rivals, self._key, "left").where(
-            stored_version.isNull() | (stored_version < F.col(self._version))
-        )
+        wins = stored_version.isNull() | (stored_version < F.col(self._version))
+        return self._newest(batch).join(rivals, self._key, "left").where(wins)
 
     def _without_losers(self, history: DataFrame) -> DataFrame:
         if self._version in self._key:

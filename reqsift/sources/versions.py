@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reqsift.sources import files
-from reqsift.sources.tables import empty_table
+from reqsift.sources.tables import literal_table
 
 
 class NumberedFolders:
@@ -39,7 +39,7 @@ class NumberedFolders:
     def read(self, numbers: Sequence[int], schema: StructType) -> DataFrame:
         """The rows of the given folders."""
         if not numbers:
-            return empty_table(self._spark, schema)
+            return literal_table(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*map(self._folder, numbers))
 
     def _folder(self, number: int) -> str:

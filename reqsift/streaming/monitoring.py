@@ -132,7 +132,7 @@ def stream_session_blocklist(
         fresh = materialize(fresh.where(in_time).select(key))
         known = fresh.union(sessions.alerts_near(remembered.read(), fresh, span))
         trips = sessions.first_trips(sessions.decisive_alerts(known, alerts, span), alerts, span)
-        remembered.merge(fresh)
+        remembered.merge(fresh, rereadable=True)
         blocklist.merge(trips.withColumn("earliness", -F.unix_micros("blocked_at")))
 
     job.for_each_batch(incoming, store)

@@ -69,6 +69,13 @@ def test_only_the_informative_feature_is_important(spark, tmp_path):
     assert list(map(tuple, ranked[1:])) == [(name, 0.0, n) for n, name in enumerate(others, 2)]
 
 
+def test_url_entropy_matters_more_than_the_connection_header(spark, sample_data):
+    ranked = jobs.forest_feature_importance(spark, sample_data, ForestSettings(trees=40))
+    positions = dict(ranked.select("feature", "position").collect())
+    assert positions["url_entropy"] < positions["connection_is_close"]
+    assert positions["url_entropy"] < positions["connection_keep_alive"]
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_gives_a_constant_forest(spark, label):
     vectors = frame(spark, "train_vectors", [vector(n, label, url_length=n) for n in range(30)])
