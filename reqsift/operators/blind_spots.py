@@ -8,27 +8,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.numeric import constant, total
-from reqsift.operators.feature_stats import feature_array, feature_values, value_counts
+from reqsift.operators.feature_stats import feature_array, feature_values
 from reqsift.operators.ranking import top_per_group, with_running_totals
-from reqsift.operators.rules import BUILT_IN_RULES, Rule
+from reqsift.operators.rules import BUILT_IN_RULES, SEVERITY_WEIGHTS, Rule, weight_of
 from reqsift.sources.schemas import FEATURES
 from reqsift.sources.workspace import materialize
 
 TRAITS_PER_FAMILY = 3
 # Quantiles of normal traffic. Each leaves half as many rows above it as the one before.
 RARITY_QUANTILES = tuple(1 - 0.5**halvings for halvings in range(2, 10))
+# Families are numbered from 1, which leaves 0 for the normal rows that they are compared with.
+NORMAL_FAMILY = 0
+# In place of a severity, marks the trials that count rows whatever their score.
+ALL_ROWS = "all rows"
 
 
-def value_histogram(normal: DataFrame) -> DataFrame:
-    """How many normal rows have each value of each feature, with running totals."""
-    return with_running_totals(value_counts(normal), ["position"], "value", ["count"])
+def histogram(rows: DataFrame) -> DataFrame:
+    """The ``count`` of scored rows by ``family``, ``score`` and each value of each feature."""
+    values = feature_values(rows, "family", "score")
+    return materialize(values.groupBy("family", "score", "position", "value").count())
 
 
 def _rarities(normal_values: DataFrame) -> Column:
     """For each feature of a row, how many ``RARITY_QUANTILES`` of the normal rows it exceeds."""
+    counts = normal_values.groupBy("position", "value").agg(total("count").alias("count"))
+    running = with_running_totals(counts, ["position"], "value", ["count"])
     reached = (F.col("count_below") + F.col("count")) / F.col("count_total")
     cuts = F.array(*[F.min(F.when(reached >= share, F.col("value"))) for share in RARITY_QUANTILES])
-    by_position = dict(normal_values.groupBy("position").agg(cuts).collect())
+    by_position = dict(running.groupBy("position").agg(cuts).collect())
     ladders = [by_position.get(position, []) for position in range(1, len(FEATURES) + 1)]
     return F.zip_with(
         F.transform(feature_array(), lambda value: F.nanvl(value, F.lit(None))),
@@ -52,79 +59,85 @@ def with_families(missed: DataFrame, normal_values: DataFrame, count: int, seed:
     return assigned.select(*missed.columns, (F.col("prediction") + 1).alias("family"))
 
 
-def _threshold_trials(members: DataFrame, normal_values: DataFrame, count: int) -> DataFrame:
-    """What every value that occurs would do to each family as a threshold on its feature.
+def rule_trials(values: DataFrame, families: int, alarm_score: int) -> DataFrame:
+    """What a new rule would do to each family, for every severity and threshold of a histogram.
 
-    ``lift`` is the share of the family above the threshold, less the share of normal rows.
+    A rule turns only those rows into alarms that its weight lifts to ``alarm_score``, so a light
+    rule acts together with the rules that already fire. ``lift`` is the share of the family above
+    the threshold, less that of normal rows.
     """
-    columns = [f"family_{family}" for family in range(count + 1)]
-    counts = feature_values(members, "family").groupBy("family", "position", "value").count()
-    counts = counts.union(normal_values.select(F.lit(0), "position", "value", "count"))
-    histogram = counts.groupBy("position", "value").agg(
-        *[total("count", F.col("family") == no).alias(name) for no, name in enumerate(columns)]
+    in_reach = F.col("score") + weight_of("severity") >= alarm_score
+    names = [f"family_{family}" for family in range(families + 1)]
+    by_family = (
+        values.withColumn("severity", F.explode(F.lit([ALL_ROWS, *SEVERITY_WEIGHTS])))
+        .where(in_reach | (F.col("severity") == ALL_ROWS))
+        .groupBy("position", "severity", "value")
+        .agg(*[total("count", F.col("family") == no).alias(name) for no, name in enumerate(names)])
     )
 
     def above(name: str) -> Column:
         rows = F.expr(f"{name}_total - {name}_below - {name}")
         return F.struct(rows.alias("rows"), F.try_divide(rows, f"{name}_total").alias("share"))
 
-    # Normal rows were counted as family 0, so places in the array are family numbers.
-    trials = with_running_totals(histogram, ["position"], "value", columns).select(
+    trials = with_running_totals(by_family, ["position", "severity"], "value", names).select(
         "position",
+        "severity",
         "value",
-        above(columns[0]).alias("normal"),
-        F.posexplode(F.array(*map(above, columns))).alias("family", "own"),
+        above(names[NORMAL_FAMILY]).alias("normal"),
+        F.posexplode(F.array(*map(above, names))).alias("family", "own"),
     )
-    return trials.where(F.col("family") > 0).select(
+    return trials.where(F.col("family") != NORMAL_FAMILY).select(
         "family",
         F.element_at(constant(FEATURES, "array<string>"), F.col("position")).alias("feature"),
         F.col("value").alias("threshold"),
+        "severity",
         F.col("own.rows").alias("caught"),
         F.col("normal.rows").alias("false_alarms"),
         (F.col("own.share") - F.col("normal.share")).alias("lift"),
     )
 
 
-def _traits(per_feature: DataFrame) -> DataFrame:
+def _traits(trials: DataFrame) -> DataFrame:
     """Each family's most distinctive features, worded like 'high url_entropy'."""
     lift = F.col("lift")
+    per_feature = (
+        trials.where((F.col("severity") == ALL_ROWS) & (lift != 0))
+        .groupBy("family", "feature")
+        .agg(F.max_by(lift, F.abs(lift)).alias("lift"))
+    )
     order = [F.abs(lift).desc(), "feature"]
-    strongest = top_per_group(per_feature.where(lift != 0), ["family"], order, TRAITS_PER_FAMILY)
+    strongest = top_per_group(per_feature, ["family"], order, TRAITS_PER_FAMILY)
     trait = F.concat(F.when(lift > 0, "high ").otherwise("low "), "feature").alias("trait")
     ranked = F.sort_array(F.collect_list(F.struct("position", trait)))
     return strongest.groupBy("family").agg(ranked["trait"].alias("traits"))
 
 
+def _best_rules(trials: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each family's rule with the most catches net of false alarms; the mildest of equals."""
+    gain = F.col("caught") - F.col("false_alarms")
+    useful = trials.where((F.col("severity") != ALL_ROWS) & (gain > 0))
+    order = [gain.desc(), weight_of("severity"), "feature", F.desc("threshold")]
+    return top_per_group(useful, ["family"], order, 1).select(
+        "family",
+        *[F.col(name).alias(f"suggested_{name}") for name in ("feature", "threshold", "severity")],
+        F.col("caught").alias("caught_requests"),
+        F.col("false_alarms").alias("new_false_alarms"),
+        F.col("feature").isin([rule.feature for rule in rules]).alias("feature_has_rule"),
+    )
+
+
 def describe(
-    members: DataFrame, normal_values: DataFrame, count: int, rules: Sequence[Rule] = BUILT_IN_RULES
+    members: DataFrame, trials: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES
 ) -> DataFrame:
-    """One row per family: its size, its ``traits`` and the best single rule against it.
+    """One row per family: its size, its ``traits`` and the best single rule to add against it.
 
-    That rule catches the most members net of false alarms; it is null if none does more good than
-    harm. ``feature_has_rule`` tells whether an existing rule tests the same feature and so only
-    needs another threshold or weight.
+    The rule is null if none does more good than harm. ``feature_has_rule`` tells whether one of
+    the existing ``rules`` tests the same feature, and so could be adjusted instead.
     """
-    gain = F.col("caught") - F.col("false_alarms")
-    rule = F.when(gain > 0, F.struct(gain, "feature", "threshold", "caught", "false_alarms"))
-    per_feature = materialize(
-        _threshold_trials(members, normal_values, count)
-        .groupBy("family", "feature")
-        .agg(F.max(rule).alias("rule"), F.max_by("lift", F.abs("lift")).alias("lift"))
-    )
-    remedies = per_feature.groupBy("family").agg(F.max("rule").alias("rule"))
     sizes = members.groupBy("family").agg(
         F.count("*").alias("request_count"),
         F.avg("score").alias("mean_score"),
         F.min("request_id").alias("example_request_id"),
     )
-    families = sizes.join(_traits(per_feature), "family", "left").join(remedies, "family", "left")
-    described = families.select(
-        *sizes.columns,
-        "traits",
-        F.col("rule.feature").alias("suggested_feature"),
-        F.col("rule.threshold").alias("suggested_threshold"),
-        F.col("rule.caught").alias("caught_requests"),
-        F.col("rule.false_alarms").alias("new_false_alarms"),
-        F.col("rule.feature").isin([each.feature for each in rules]).alias("feature_has_rule"),
-    )
-    return described.orderBy(F.desc("request_count"), "family").limit(count)
+    described = sizes.join(_traits(trials), "family", "left")
+    return described.join(_best_rules(trials, rules), "family", "left")

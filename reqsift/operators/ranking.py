@@ -13,8 +13,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``position``.
 
-    Spark applies the limit in every task before the shuffle, so a group arrives as at most
-    ``count`` rows per task however large it is.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a group arrives as at
+    most ``count`` rows per task however large it is.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)

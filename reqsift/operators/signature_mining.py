@@ -108,4 +108,4 @@ def trial(texts: DataFrame, regexes: Mapping[int, str]) -> DataFrame:
     attacks = F.col("new_attacks")
     precision = attacks / (attacks + F.col("new_false_alarms"))
     measured = suggestions.join(counts, "position").withColumn("precision", precision)
-    return measured.orderBy("position").limit(len(regexes))
+    return measured.orderBy("position")

@@ -166,8 +166,10 @@ def cluster_missed_attacks(
     """
     passed = _verdicts(spark, data_dir, threshold).where(F.col("predicted") == 0)
     missed = passed.where(F.col("label") == metrics.ATTACK)
-    normal = blind_spots.value_histogram(passed.where(F.col("label") == metrics.NORMAL))
-    members = ResultFolder(spark, output_dir).write(
-        "family_members", blind_spots.with_families(missed, normal, families, seed)
-    )
-    return blind_spots.describe(members, normal, families)
+    normal = passed.where(F.col("label") == metrics.NORMAL)
+    usual = blind_spots.histogram(normal.withColumn("family", F.lit(blind_spots.NORMAL_FAMILY)))
+    members = blind_spots.with_families(missed, usual, families, seed)
+    members = ResultFolder(spark, output_dir).write("family_members", members)
+    values = usual.union(blind_spots.histogram(members))
+    described = blind_spots.describe(members, blind_spots.rule_trials(values, families, threshold))
+    return described.orderBy(F.desc("request_count"), "family")

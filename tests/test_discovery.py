@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reqsift.operators import signature_mining
+from reqsift.operators.rules import SEVERITY_WEIGHTS
 from reqsift.operators.signatures import SIGNATURES
 from reqsift.plans import engine, signatures
 from tests.comparing import tuples
@@ -43,6 +44,16 @@ def test_planted_families_are_recovered_with_their_rules(spark, tmp_path):
     ]
 
 
+def test_a_light_rule_is_proposed_where_only_a_combination_is_telling(spark, tmp_path):
+    script, dots = {"url_has_risky_ext": 2.0}, {"url_num_dots": 2.0}
+    kinds = [(0, script), (0, dots), (0, {}), (1, script | dots)]
+    rows = [vector(n, label, **features) for n, (label, features) in enumerate(kinds * 20)]
+    data = add_rows(tmp_path, test_vectors=rows)
+    (family,) = engine.cluster_missed_attacks(spark, data).collect()
+    assert (family.suggested_feature, family.suggested_severity) == ("url_num_dots", "MEDIUM")
+    assert (family.caught_requests, family.new_false_alarms) == (20, 0)
+
+
 def test_families_cover_every_missed_attack_and_their_rules_do_as_stated(
     spark, sample_data, tmp_path
 ):
@@ -56,7 +67,8 @@ def test_families_cover_every_missed_attack_and_their_rules_do_as_stated(
     with_rule = [row for row in families if row.suggested_feature]
     assert len(with_rule) >= 5
     for row in with_rule:
-        fires = f"{row.suggested_feature} > {row.suggested_threshold!r}"
+        weight = SEVERITY_WEIGHTS[row.suggested_severity]
+        fires = f"{row.suggested_feature} > {row.suggested_threshold!r} and score + {weight} >= 5"
         assert len(members.query(f"family == {row.family} and {fires}")) == row.caught_requests
         assert len(passed.query(f"label == 0 and {fires}")) == row.new_false_alarms
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from reqsift.operators import forest
 from reqsift.plans import training_data
 from reqsift.sources.versions import NumberedFolders
-from reqsift.streaming import detection, monitoring
+from reqsift.streaming import detection, intake, monitoring
 from reqsift.streaming.runner import Pace
 from tests.comparing import assert_matches_sql, assert_same_rows, report
 from tests.stated_jobs import STATED_JOBS
@@ -69,6 +69,16 @@ def test_a_crash_between_the_two_writes_of_a_batch_is_repaired(spark, tmp_path,
     assert_matches_sql(job(spark, data, out, FILE_BY_FILE), STATED_JOBS[job], data)
 
 
+def test_file_tallies_agree_with_the_stored_rows_after_a_replay(spark, tmp_path):
+    feed, out = Feed(tmp_path / "in"), tmp_path / "out"
+    intake.stream_ingest_captures(spark, feed.deliver(1), out)
+    forget_last_commit(out)
+    tallies = intake.stream_ingest_captures(spark, feed.deliver(2), out)
+    for table, count in {"captures": "ok_count", "quarantine": "rejected_count"}.items():
+        stored = spark.read.parquet(str(out / f"{table}.parquet")).groupBy("file_name").count()
+        assert tuples(stored) == tuples(tallies.select("file_name", count))
+
+
 def test_a_corrected_label_takes_its_count_back(spark, tmp_path):
     def cells_after(row):
         data = add_rows(tmp_path, raw_requests=[row])
