@@ -18,7 +18,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # One batch of a stream can need more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column operation takes most of the time to build a plan.

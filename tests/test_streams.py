@@ -10,7 +10,7 @@ from reqsift.plans import training_data
 from reqsift.sources.versions import NumberedFolders
 from reqsift.streaming import detection, intake, monitoring
 from reqsift.streaming.runner import Pace
-from tests.comparing import assert_matches_sql, assert_same_rows, report
+from tests.comparing import assert_matches_sql, assert_same_rows, report, tuples
 from tests.stated_jobs import STATED_JOBS
 from tests.traffic import add_rows, at, delivery, odd_tables, signature
 
