@@ -26,17 +26,17 @@ ALL_ROWS = "all rows"
 def histogram(rows: DataFrame) -> DataFrame:
     """The ``count`` of scored rows by ``family``, ``score`` and each value of each feature."""
     values = feature_values(rows, "family", "score")
-    return materialize(values.groupBy("family", "score", "position", "value").count())
+    return materialize(values.groupBy("family", "score", "feature_no", "value").count())
 
 
 def _rarities(normal_values: DataFrame) -> Column:
     """For each feature of a row, how many ``RARITY_QUANTILES`` of the normal rows it exceeds."""
-    counts = normal_values.groupBy("position", "value").agg(total("count").alias("count"))
-    running = with_running_totals(counts, ["position"], "value", ["count"])
+    counts = normal_values.groupBy("feature_no", "value").agg(total("count").alias("count"))
+    running = with_running_totals(counts, ["feature_no"], "value", ["count"])
     reached = (F.col("count_below") + F.col("count")) / F.col("count_total")
     cuts = F.array(*[F.min(F.when(reached >= share, F.col("value"))) for share in RARITY_QUANTILES])
-    by_position = dict(running.groupBy("position").agg(cuts).collect())
-    ladders = [by_position.get(position, []) for position in range(1, len(FEATURES) + 1)]
+    by_feature = dict(running.groupBy("feature_no").agg(cuts).collect())
+    ladders = [by_feature.get(number, []) for number in range(len(FEATURES))]
     return F.zip_with(
         F.transform(feature_array(), lambda value: F.nanvl(value, F.lit(None))),
         constant(ladders, "array<array<double>>"),
@@ -71,7 +71,7 @@ def rule_trials(values: DataFrame, families: int, alarm_score: int) -> DataFrame
     by_family = (
         values.withColumn("severity", F.explode(F.lit([ALL_ROWS, *SEVERITY_WEIGHTS])))
         .where(in_reach | (F.col("severity") == ALL_ROWS))
-        .groupBy("position", "severity", "value")
+        .groupBy("feature_no", "severity", "value")
         .agg(*[total("count", F.col("family") == no).alias(name) for no, name in enumerate(names)])
     )
 
@@ -79,8 +79,8 @@ def rule_trials(values: DataFrame, families: int, alarm_score: int) -> DataFrame
         rows = F.expr(f"{name}_total - {name}_below - {name}")
         return F.struct(rows.alias("rows"), F.try_divide(rows, f"{name}_total").alias("share"))
 
-    trials = with_running_totals(by_family, ["position", "severity"], "value", names).select(
-        "position",
+    trials = with_running_totals(by_family, ["feature_no", "severity"], "value", names).select(
+        "feature_no",
         "severity",
         "value",
         above(names[NORMAL_FAMILY]).alias("normal"),
@@ -88,7 +88,7 @@ def rule_trials(values: DataFrame, families: int, alarm_score: int) -> DataFrame
     )
     return trials.where(F.col("family") != NORMAL_FAMILY).select(
         "family",
-        F.element_at(constant(FEATURES, "array<string>"), F.col("position")).alias("feature"),
+        F.get(constant(FEATURES, "array<string>"), "feature_no").alias("feature"),
         F.col("value").alias("threshold"),
         "severity",
         F.col("own.rows").alias("caught"),

@@ -1,6 +1,6 @@
 """Statistics of all features at once.
 
-Rows are turned into (position, value) pairs inside the scan stage and folded again by the partial
+Rows are turned into (feature, value) pairs inside the scan stage and folded again by the partial
 aggregation, so a task emits one row per feature, or per distinct value for order statistics.
 """
 
@@ -33,30 +33,29 @@ def filled(vectors: DataFrame, *keep: str) -> DataFrame:
 def feature_values(
     matrix: DataFrame, *keep: Column | str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """The ``keep`` columns with each feature's ``position``, from 1, and ``value``.
+    """The ``keep`` columns with each ``feature_no``, from 0, and its ``value``.
 
     Null and NaN values are left out.
     """
-    pairs = matrix.select(*keep, F.posexplode(feature_array(features)).alias("position", "value"))
-    known = pairs.where(F.isnotnull("value") & ~F.isnan("value"))
-    return known.withColumn("position", F.col("position") + 1)
+    pairs = matrix.select(*keep, F.posexplode(feature_array(features)).alias("feature_no", "value"))
+    return pairs.where(F.isnotnull("value") & ~F.isnan("value"))
 
 
 def value_counts(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The ``count`` of rows for each feature's ``position`` and ``value``."""
-    return feature_values(matrix, features=features).groupBy("position", "value").count()
+    """The ``count`` of rows for each ``feature_no`` and ``value``."""
+    return feature_values(matrix, features=features).groupBy("feature_no", "value").count()
 
 
 def named(statistics: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Name the rows of a table that has at most one per position; other features get nulls."""
+    """Name the rows of a table that has at most one per feature; other features get nulls."""
     names = literal_table(
-        statistics.sparkSession, enumerate(features, 1), "position int, feature string"
+        statistics.sparkSession, enumerate(features), "feature_no int, feature string"
     )
-    return names.join(F.broadcast(statistics), "position", "left")
+    return names.join(F.broadcast(statistics), "feature_no", "left")
 
 
 def _sums_by_label(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's sum as ``value``, by ``label`` and ``position``, with the label's ``rows``."""
+    """The sum as ``value``, by ``label`` and ``feature_no``, with the label's ``rows``."""
     sums = [F.expr(f"sum({name}) AS {name}") for name in features]
     by_label = matrix.groupBy("label").agg(F.count("*").alias("rows"), *sums)
     return feature_values(by_label, "label", "rows", features=features)
@@ -67,13 +66,13 @@ def means_by_class(matrix: DataFrame) -> DataFrame:
     label, mean = F.col("label"), F.col("value") / F.col("rows")
     means = (
         _sums_by_label(metrics.labelled(matrix), FEATURES)
-        .groupBy("position")
+        .groupBy("feature_no")
         .agg(
             F.max(F.when(label == metrics.NORMAL, mean)).alias("normal_mean"),
             F.max(F.when(label == metrics.ATTACK, mean)).alias("attack_mean"),
         )
     )
-    return named(means).drop("position")
+    return named(means).drop("feature_no")
 
 
 def flag_totals(matrix: DataFrame, flags: Sequence[str]) -> DataFrame:
@@ -81,14 +80,14 @@ def flag_totals(matrix: DataFrame, flags: Sequence[str]) -> DataFrame:
     label, raised = F.col("label"), F.col("value").cast("long")
     totals = (
         _sums_by_label(matrix, flags)
-        .groupBy("position")
+        .groupBy("feature_no")
         .agg(
             total(raised).alias("row_count"),
             total(raised, label == metrics.NORMAL).alias("normal_rows"),
             total(raised, label == metrics.ATTACK).alias("attack_rows"),
         )
     )
-    return named(totals, flags).drop("position").withColumnRenamed("feature", "flag").fillna(0)
+    return named(totals, flags).drop("feature_no").withColumnRenamed("feature", "flag").fillna(0)
 
 
 def variance_screen(vectors: DataFrame) -> DataFrame:
@@ -97,17 +96,17 @@ def variance_screen(vectors: DataFrame) -> DataFrame:
     variance = F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.var_samp("value"))
     spread = (
         feature_values(vectors)
-        .groupBy("position")
+        .groupBy("feature_no")
         .agg(count.alias("value_count"), F.when(count > 1, variance).alias("variance"))
     )
-    screened = named(spread).drop("position").withColumn("is_useful", F.col("variance") > 0)
+    screened = named(spread).drop("feature_no").withColumn("is_useful", F.col("variance") > 0)
     return screened.fillna({"value_count": 0, "is_useful": False})
 
 
 def separation(vectors: DataFrame) -> DataFrame:
     """The exact ROC area of each feature taken as a score, and its ``strength`` either way."""
-    histogram = metrics.tally(feature_values(vectors, "label"), "position", "value")
-    areas = named(metrics.roc_auc(histogram, "value", ["position"])).drop("position")
+    histogram = metrics.tally(feature_values(vectors, "label"), "feature_no", "value")
+    areas = named(metrics.roc_auc(histogram, "value", ["feature_no"])).drop("feature_no")
     strength = F.greatest("roc_auc", 1 - F.col("roc_auc"))
     return areas.fillna(0, metrics.CLASS_COUNTS).withColumn("strength", strength)
 
@@ -115,11 +114,11 @@ def separation(vectors: DataFrame) -> DataFrame:
 def exact_percentiles(vectors: DataFrame, features: Sequence[str], percent: int) -> DataFrame:
     """The exact ``percentile`` of each given feature, interpolated linearly."""
     percentiles = (
-        with_running_totals(value_counts(vectors, features), ["position"], "value", ["count"])
-        .groupBy("position")
+        with_running_totals(value_counts(vectors, features), ["feature_no"], "value", ["count"])
+        .groupBy("feature_no")
         .agg(histogram_percentile("value", "count", percent).alias("percentile"))
     )
-    return named(percentiles, features).drop("position")
+    return named(percentiles, features).drop("feature_no")
 
 
 def estimated_percentiles(vectors: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -131,14 +130,14 @@ def estimated_percentiles(vectors: DataFrame, percents: Sequence[int]) -> DataFr
     merged = (
         vectors.groupBy(F.spark_partition_id())
         .agg(F.array(*map(F.expr, sketches)).alias("sketches"))
-        .select(F.posexplode("sketches").alias("place", "sketch"))
-        .groupBy((F.col("place") + 1).alias("position"))
+        .select(F.posexplode("sketches").alias("feature_no", "sketch"))
+        .groupBy("feature_no")
         .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
     count = F.kll_sketch_get_n_double("sketch")
     ranks = F.lit([percent / 100 for percent in percents])
     estimates = F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", ranks))
-    estimated = merged.select("position", count.alias("value_count"), estimates.alias("estimates"))
+    estimated = merged.withColumns({"value_count": count, "estimates": estimates})
     rows = named(estimated).select("*", F.posexplode(F.lit(list(percents))).alias("at", "percent"))
     estimate = F.get("estimates", "at").alias("estimate")
     return rows.select("feature", "percent", "value_count", estimate).fillna(0, "value_count")
@@ -150,10 +149,10 @@ def drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
     values = feature_values(earlier, F.lit(False).alias("is_later")).union(
         feature_values(later, F.lit(True).alias("is_later"))
     )
-    histogram = values.groupBy("position", "value").agg(
+    histogram = values.groupBy("feature_no", "value").agg(
         F.count_if(~is_later).alias("earlier"), F.count_if(is_later).alias("later")
     )
-    running = with_running_totals(histogram, ["position"], "value", ["earlier", "later"])
+    running = with_running_totals(histogram, ["feature_no"], "value", ["earlier", "later"])
 
     def up_to(side: str) -> Column:
         return F.col(f"{side}_below") + F.col(side)
@@ -162,7 +161,7 @@ def drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
     outside = (up_to("earlier") == 0) | (F.col("earlier_below") == F.col("earlier_total"))
     distances = (
         running.where((F.col("earlier_total") > 0) & (F.col("later_total") > 0))
-        .groupBy("position")
+        .groupBy("feature_no")
         .agg(F.max(F.abs(gap)).alias("ks_distance"), total("later", outside).alias("outside_range"))
     )
-    return named(distances).drop("position")
+    return named(distances).drop("feature_no")

@@ -24,7 +24,7 @@ def moments(matrix: DataFrame) -> DataFrame:
     """Count, mean, population variance and range of each feature: all that a fit needs."""
     return (
         feature_values(matrix)
-        .groupBy("position")
+        .groupBy("feature_no")
         .agg(
             F.count("*").alias("row_count"),
             F.avg("value").alias("mean"),
@@ -37,14 +37,14 @@ def moments(matrix: DataFrame) -> DataFrame:
 
 def merge_moments(first: DataFrame, second: DataFrame) -> DataFrame:
     """The moments of two sets of rows taken together, by the law of total variance."""
-    feature = Window.partitionBy("position")
+    feature = Window.partitionBy("feature_no")
     share, mean = F.col("share"), F.col("mean")
     parts = (
         first.unionByName(second)
         .withColumn("share", F.col("row_count") / F.sum("row_count").over(feature))
         .withColumn("offset", mean - F.sum(share * mean).over(feature))
     )
-    return parts.groupBy("position").agg(
+    return parts.groupBy("feature_no").agg(
         F.sum("row_count").alias("row_count"),
         F.sum(share * mean).alias("mean"),
         F.sum(share * (F.col("variance") + F.col("offset") ** 2)).alias("variance"),
@@ -58,7 +58,7 @@ def scaler_from_moments(statistics: DataFrame) -> DataFrame:
     constant = F.col("lowest") == F.col("highest")
     return named(statistics).select(
         "feature",
-        "position",
+        (F.col("feature_no") + 1).alias("position"),
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
         F.when(constant, F.col("lowest")).otherwise(F.col("mean")).alias("mean"),
         F.when(constant, 1.0).otherwise(F.sqrt("variance")).alias("scale"),

@@ -38,9 +38,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def spread(frame: DataFrame) -> DataFrame:
     """Deal rows out to all cores ahead of work that is costly for the few bytes that they hold."""
-    spark = frame.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(partitions, spark.sparkContext.defaultParallelism))
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None:

@@ -1,4 +1,4 @@
-"""Streams that judge live requests with the same operators as the batch jobs."""
+"""Streams that inspect live requests with the same operators as the batch jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
