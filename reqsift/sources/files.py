@@ -26,11 +26,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in text order."""
+    file_system, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in text order, that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+    found = file_system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is still free."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def fingerprint(spark: SparkSession, path: str) -> dict:
