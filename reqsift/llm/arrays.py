@@ -8,12 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 21
+# Counted on top of each text, which bounds the number of texts in a chunk too.
+BYTES_PER_TEXT = 64
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, about ``size`` bytes each, with null as empty."""
     texts = texts.fill_null("")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    ends = np.cumsum(pc.binary_length(texts).to_numpy() + BYTES_PER_TEXT, dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, end in pairwise([0, *cuts, len(texts)]):
         yield texts[start:end]
@@ -62,6 +64,12 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def spans(values: pa.Array) -> list[slice]:
+    """The runs of equal integers in a column."""
+    starts, sizes = runs(values.to_numpy())
+    return list(map(slice, starts.tolist(), (starts + sizes).tolist()))
+
+
 def scramble(keys: np.ndarray) -> np.ndarray:
     """Well-mixed 64-bit hashes of unsigned 64-bit keys (the SplitMix64 finaliser)."""
     keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -96,14 +96,14 @@ def settle(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
-def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Column, how: str = "inner"
-) -> DataFrame:
-    """Join rows to the one row of their group, however many of them a group has.
-
-    ``groups[size]`` counts the rows of each group. The keys of the ``HOT_KEYS`` largest groups are
-    broadcast, and the rows of these groups are salted by ``spread_by``. No other group can hold
-    more than a ``HOT_KEYS``-th of all rows.
+def salt_hot_groups(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """Both frames with a ``_salt``: rows get one by ``spread_by``, and groups each of theirs.
+
+    ``groups`` has one row per key, whose ``size`` counts its rows. Only the ``HOT_KEYS`` largest
+    groups, whose keys are broadcast, have several salts. No other group can hold more than a
+    ``HOT_KEYS``-th of all rows.
     """
     salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
     largest = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), key).limit(HOT_KEYS)
@@ -113,8 +113,20 @@ def join_groups(
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         return frame.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
 
-    left = salted(rows, F.pmod(F.xxhash64(spread_by), count))
-    right = salted(groups, F.explode(F.sequence(F.lit(0), count - 1)))
+    one, each = F.pmod(F.xxhash64(spread_by), count), F.explode(F.sequence(F.lit(0), count - 1))
+    return salted(rows, one), salted(groups, each)
+
+
+def join_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    size: str,
+    spread_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to the one row of their group, however many of them a group has."""
+    left, right = salt_hot_groups(rows, groups, key, size, spread_by)
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 

@@ -5,10 +5,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqsift.llm import exact_dedup, language, licenses, packing, quality
-from reqsift.llm.frames import is_held_out
+from reqsift.llm import (
+    domains,
+    exact_dedup,
+    language,
+    licenses,
+    main_text,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    quality,
+    warc,
+)
+from reqsift.llm.frames import is_held_out, settle
+from reqsift.llm.html_examples import example_pages
 from reqsift.llm.license_templates import BASE_TEMPLATES
 from reqsift.sources.tables import read_table, read_tables
+from reqsift.sources.workspace import fresh_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -34,6 +48,24 @@ def score_quality(
     )
 
 
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages as deduplicated web archives, and list what reading them back yields.
+
+    ``output_dir`` must not exist yet; by default it is a new folder in the shared one. The size and
+    digest of a revisit are those of the payload that its response holds in the archives.
+    """
+    folder = output_dir or fresh_folder(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    records = warc.read_archives(spark, folder).withColumns(measures)
+    headers = settle(records.drop("payload", "archive", "date"))
+    resolved = warc.resolve_revisits(headers, tuple(measures))
+    return resolved.select("page_id", *measures, "record_type", "refers_to", "record_id")
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, having learned from all but the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
@@ -83,6 +115,61 @@ def pack_sequences(
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, with a tree trained on the built-in example pages."""
+    tree = main_text.train(main_text.label_blocks(example_pages(spark)))
+    extracted = main_text.extract(read_table(spark, data_dir, "pages"), tree)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def plan_mixture(
+    spark: SparkSession,
+    data_dir: str,
+    domain_column: str = "lang",
+    targets: mixing.Targets = mixing.Targets(),
+) -> DataFrame:
+    """Give every document the rate and copies that bring domains and sources to their targets.
+
+    By default the domains are the languages, the mixture is as large as the corpus, and weights
+    follow the square root of present sizes. ``domain`` is a document's likeliest one.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = domains.train(docs.where(~is_held_out()), domain_column)
+    names = F.lit(list(model.domains))
+    likeliest = F.get(names, F.array_position("posteriors", F.array_max("posteriors")) - 1)
+    return mixing.plan(docs, model, targets).select(
+        "doc_id",
+        "source",
+        likeliest.alias("domain"),
+        F.array_max("posteriors").alias("posterior"),
+        "tokens",
+        "rate",
+        "copies",
+    )
+
+
+def find_near_copies(
+    spark: SparkSession,
+    data_dir: str,
+    settings: near_dedup.NearSettings = near_dedup.NearSettings(),
+) -> DataFrame:
+    """Give every document its class of near copies, and say which one of each class stays."""
+    return near_dedup.mark_near_copies(read_table(spark, data_dir, "documents"), settings)
+
+
+def find_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20
+) -> DataFrame:
+    """Index all embeddings, and list the ``k`` nearest by inner product for each query.
+
+    The queries are the rows whose ``vec_id`` is divisible by ``query_every``.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return neighbours.search(neighbours.build_graph(vectors), queries, k)
+
+
 def find_exact_copies(spark: SparkSession, data_dir: str, keep: str = "largest") -> DataFrame:
     """Group the documents with identical texts, and say which one of each group stays."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
