@@ -2,7 +2,7 @@
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
+from pyspark import SparkContext
 
 from reqsift.operators import forest
 from reqsift.operators.forest import ForestSettings
@@ -11,7 +11,7 @@ from reqsift.plans import forest as jobs
 from reqsift.sources.schemas import FEATURES
 from reqsift.sources.tables import read_table
 from tests.comparing import assert_same_rows, report, tuples
-from tests.traffic import add_rows, frame, vector
+from tests.traffic import add_rows, frame, odd_tables, vector
 
 FEW_TREES = ForestSettings(trees=10, max_depth=12)
 
@@ -25,6 +25,12 @@ def separable(count):
     ]
 
 
+def generated(spark, count, is_attack, **features):
+    """Vectors whose label and named features are SQL expressions of ``id``; the others are 0."""
+    columns = [f"double({features.get(name, 0)}) AS {name}" for name in FEATURES]
+    return spark.range(count).selectExpr("id AS request_id", f"int({is_attack}) AS label", *columns)
+
+
 def test_the_default_forest_detects_attacks_in_unseen_traffic(spark, sample_data, tmp_path):
     quality = jobs.train_evaluate_forest(spark, sample_data, tmp_path)
     rows = {row.dataset: row for row in quality.collect()}
@@ -102,17 +108,48 @@ def test_a_kept_model_predicts_as_the_evaluated_one_did(spark, odd_data, tmp_pat
     with pytest.raises(FileNotFoundError, match="No complete forest"):
         forest.load(spark, path)
     jobs.train_evaluate_forest(spark, odd_data, tmp_path, FEW_TREES, keep_model=True)
-    assert_same_rows(
-        forest.predictions(forest.load(spark, path), read_table(spark, odd_data, "test_vectors")),
-        jobs.forest_test_predictions(spark, odd_data, FEW_TREES),
-    )
-
-
-def test_a_few_examples_carry_the_weight_of_any_number_of_equal_rows(spark):
-    rows = spark.range(100_003).selectExpr("array(1Y) AS cell", "int(id < 3) AS label")
-    examples = forest.weighted_examples(rows, {0: 0.5, 1: 4.0})
-    summed = examples.groupBy("label").agg(F.count("*"), F.sum("weight"))
-    assert tuples(summed) == [(0, 17, pytest.approx(50_000)), (1, 2, 12.0)]
+    new_traffic = add_rows(tmp_path / "new", test_vectors=odd_tables()["test_vectors"])
+    stored = jobs.forest_test_predictions(spark, new_traffic, model_dir=path)
+    assert_same_rows(stored, jobs.forest_test_predictions(spark, odd_data, FEW_TREES))
+    unblocked = jobs.hybrid_rules_forest(spark, new_traffic, block_score=999, model_dir=path)
+    assert_same_rows(unblocked.select(stored.columns), stored)
+    shares = jobs.forest_feature_importance(spark, new_traffic, model_dir=path).collect()
+    assert sum(row.importance for row in shares) == pytest.approx(1)
+
+
+def test_ten_attacks_among_300_000_rows_are_learned(spark):
+    entropy = "if(id < 10, 5, 0) + id % 9973 / 9973"
+    vectors = generated(spark, 300_000, "id < 10", url_entropy=entropy, url_length="id % 41")
+    model = forest.train(vectors, ForestSettings(trees=20))
+    flagged = forest.predictions(model, vectors).where("predicted = 1")
+    assert tuples(flagged.select("request_id")) == [(n,) for n in range(10)]
+
+
+def test_constant_features_do_not_end_the_trees(spark):
+    both = {"url_length": "id % 10 = 0", "body_length": "id < 200"}
+    vectors = generated(spark, 3_000, "id % 10 = 0 AND id < 200", **both)
+    judged = forest.predictions(forest.train(vectors, FEW_TREES), vectors)
+    assert tuples(judged.select("label", "attack_probability").distinct()) == [(0, 0.0), (1, 1.0)]
+
+
+def test_the_forest_does_not_depend_on_the_size_of_the_cluster(
+    spark, sample_data, monkeypatch, session_options
+):
+    def predictions(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session_options({"spark.sql.shuffle.partitions": str(cores)})
+        vectors = read_table(spark, sample_data, "train_vectors").repartition(cores)
+        return forest.predictions(forest.train(vectors, FEW_TREES), vectors)
+
+    monkeypatch.setattr(forest, "EXAMPLES_PER_TASK", 1_000)
+    assert_same_rows(predictions(4), predictions(8))
+
+
+@pytest.mark.parametrize(("attacks", "taken"), [(30, 30), (4_000, 500), (9_900, 900)])
+def test_a_bounded_fit_keeps_all_it_can_of_the_rarer_class(spark, attacks, taken):
+    vectors = generated(spark, 10_000, f"id < {attacks}")
+    rows, counts = forest.fitting_rows(vectors, ForestSettings(max_rows=1_000))
+    assert dict(tuples(rows.groupBy("label").count())) == counts == {0: 1_000 - taken, 1: taken}
 
 
 def test_a_few_wrong_labels_do_not_sway_a_common_request(spark):
