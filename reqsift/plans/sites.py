@@ -4,7 +4,7 @@ Unless a job says otherwise, a request counts once, by its latest delivery.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +34,16 @@ def host_daily_detection_report(
 ) -> DataFrame:
     """Traffic, version 2 alarms and their accuracy per site and day, stored as ``daily_report``.
 
-    The table is divided by date, and a run replaces only the dates that it produces. Give ISO
-    ``dates`` to redo just those. Returns the whole stored table.
+    The table is divided by date, and a run replaces all of it. Give ISO ``dates`` to replace just
+    those, also if no request is left on them. Returns the whole stored table.
     """
     report = triage.daily_site_report(read_table(spark, data_dir, "raw_requests"), dates)
     results = ResultFolder(spark, output_dir)
-    return results.replace_partitions("daily_report", report, "capture_date")
+    if dates:
+        days = set(map(date.fromisoformat, dates))
+        return results.replace_dates("daily_report", report, "capture_date", days)
+    by_date = report.hint("rebalance", "capture_date")
+    return results.write_divided("daily_report", by_date, "capture_date")
 
 
 def host_entropy_baselines(

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from reqsift.session import concurrently
 from reqsift.sources import files
 from reqsift.sources.tables import literal_table, table_path
 from reqsift.sources.upserts import UpsertTable
-from reqsift.sources.workspace import fresh_folder
+from reqsift.sources.workspace import fresh_folder, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -65,11 +66,23 @@ class ResultFolder:
         stored = self.write(name, frame.observe(observation, facts))
         return stored, json.loads(observation.get["facts"])
 
-    def replace_partitions(self, name: str, frame: DataFrame, column: str) -> DataFrame:
-        """Store a table divided by ``column``, replacing only the partitions that occur in it."""
-        writer = frame.hint("rebalance", column).write.partitionBy(column)
-        writer.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.table_path(name))
+    def write_divided(self, name: str, frame: DataFrame, column: str) -> DataFrame:
+        """Store a whole table with a folder for each value of ``column``."""
+        writer = frame.write.partitionBy(column).option("partitionOverwriteMode", "static")
+        writer.parquet(self.table_path(name), "overwrite")
+        return self.read(name, frame.schema)
+
+    def replace_dates(
+        self, name: str, frame: DataFrame, column: str, dates: Collection[date]
+    ) -> DataFrame:
+        """Replace these dates of a table divided by ``column``, even those that have no row left."""
+        frame = materialize(frame.hint("rebalance", column))
+        writer = frame.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.table_path(name), "overwrite")
+        filled = {row[column] for row in frame.select(column).distinct().collect()}
+        for emptied in set(dates) - filled:
+            folder = files.join(self.table_path(name), f"{column}={emptied}")
+            self._replace(folder, frame.drop(column).limit(0))
         return self.read(name, frame.schema)
 
     def upsert_table(

@@ -50,6 +50,16 @@ def test_rerunning_a_date_replaces_that_date_only(spark, tmp_path):
     assert run(3, dates=["2025-03-08"]) == [(date(2025, 3, 7), 1), (date(2025, 3, 8), 2)]
 
 
+@pytest.mark.parametrize(("dates", "on_the_eighth"), [((), 2), (["2025-03-07"], 1)])
+def test_a_rerun_clears_a_date_that_a_redelivery_emptied(spark, tmp_path, dates, on_the_eighth):
+    data = add_rows(tmp_path, raw_requests=[delivery(1), delivery(2, captured_at=at(60))])
+    sites.host_daily_detection_report(spark, data, tmp_path / "out")
+    add_rows(tmp_path, raw_requests=[delivery(1, 5, captured_at=at(60))])
+    report = sites.host_daily_detection_report(spark, data, tmp_path / "out", dates)
+    counts = report.select("capture_date", "request_count")
+    assert tuples(counts) == [(date(2025, 3, 8), on_the_eighth)]
+
+
 def test_a_single_date_leaves_out_requests_that_a_later_delivery_moved(spark, tmp_path):
     rows = [delivery(1), delivery(2), delivery(3), delivery(4, captured_at=at(60))]
     rows += [delivery(1, 1, captured_at=at(60)), delivery(2, 1, captured_at=None), delivery(4, 1)]
