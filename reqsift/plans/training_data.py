@@ -12,8 +12,8 @@ from reqsift.operators.features import feature_matrix
 from reqsift.operators.splitting import DEFAULT_SEED, DEFAULT_SHARE
 from reqsift.plans.capture import LOAD_BOUNDARIES
 from reqsift.sources.results import ResultFolder
-from reqsift.sources.schemas import FEATURES
-from reqsift.sources.summaries import RunningSummary
+from reqsift.sources.schemas import FEATURES, PARSED_REQUESTS
+from reqsift.sources.summaries import RunningSummary, fingerprints
 from reqsift.sources.tables import read_table
 
 
@@ -92,16 +92,18 @@ def incremental_scaler_update(
 ) -> DataFrame:
     """Refresh the scaler batch by batch, from the stored ``moments`` and the new rows alone.
 
-    The input is divided by capture time at ``boundaries``. A batch number that is already stored
-    is not counted again; continue an earlier run with ``first_batch_no``. Returns the scaler as
-    it stood after each batch.
+    The input is divided by capture time at ``boundaries``. A batch that is already stored is not
+    counted again, and the job fails if its rows have changed since; add new traffic to an earlier
+    run with ``first_batch_no``. Returns the scaler as it stood after each batch.
     """
-    matrix = feature_matrix(read_table(spark, data_dir, "parsed_requests"), before=["captured_at"])
+    requests = read_table(spark, data_dir, "parsed_requests").select(PARSED_REQUESTS.names)
+    matrix = feature_matrix(requests, before=["captured_at"])
     path = ResultFolder(spark, output_dir).path("moments")
     running = RunningSummary(spark, path, scaling.merge_moments)
-    scalers = []
-    for number, in_batch in enumerate(periods("captured_at", boundaries), first_batch_no):
-        moments = running.add(number, scaling.moments(matrix.where(in_batch)))
+    conditions, scalers = periods("captured_at", boundaries), []
+    batches = zip(conditions, fingerprints(requests, conditions), strict=True)
+    for number, (in_batch, fingerprint) in enumerate(batches, first_batch_no):
+        moments = running.add(number, scaling.moments(matrix.where(in_batch)), fingerprint)
         scaler = scaling.scaler_from_moments(moments).drop("position")
         scalers.append(scaler.select(F.lit(number).alias("batch_no"), "*"))
     return reduce(DataFrame.union, scalers)

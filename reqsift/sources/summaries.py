@@ -1,13 +1,21 @@
 """A stored aggregate that grows batch by batch without rereading earlier batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsift.sources.versions import NumberedFolders
 
 
+def fingerprints(rows: DataFrame, batches: Sequence[Column]) -> list[str]:
+    """A digest of the rows that meet each condition, in whatever order; empty if there are none."""
+    digest = F.xxhash64(*rows.columns).cast("decimal(28)")
+    sums = rows.agg(*(F.sum(F.when(in_batch, digest)) for in_batch in batches)).first()
+    return ["" if total is None else str(total) for total in sums]
+
+
 class RunningSummary:
     """Keeps the summary as it stood after each batch. ``combine`` merges two summaries."""
 
@@ -20,20 +28,30 @@ class RunningSummary:
         """The number of batches counted so far."""
         return self._folders.last()
 
-    def add(self, number: int, summary: DataFrame) -> DataFrame:
+    def add(self, number: int, summary: DataFrame, fingerprint: str = "") -> DataFrame:
         """Count batch ``number``, from 1, unless it is counted already.
 
+        A batch that comes again with another ``fingerprint`` has changed, which is an error.
         Returns the summary of all batches up to that one.
         """
         last, schema = self.last_batch(), summary.schema
         if not 1 <= number <= last + 1:
             raise ValueError(f"Batch {number} is out of turn: {last} batches have been counted")
         if number > last:
-            earlier = self._folders.read([last] if last else [], schema)
-            self._folders.write(number, self._combine(earlier, summary))
+            combined = self._combine(self._folders.read([last] if last else [], schema), summary)
+            self._folders.write(number, combined.withColumn("fingerprint", F.lit(fingerprint)))
+        elif self._fingerprint(number) != fingerprint:
+            raise ValueError(
+                f"Batch {number} has changed since it was counted. Add new rows as batch "
+                f"{last + 1}, or count all batches again in a new folder."
+            )
         return self._folders.read([number], schema)
 
     def current(self, schema: StructType) -> DataFrame:
         """The summary of all batches so far; empty before the first."""
         last = self.last_batch()
         return self._folders.read([last] if last else [], schema)
+
+    def _fingerprint(self, number: int) -> str:
+        stored = self._folders.read([number], StructType().add("fingerprint", "string")).first()
+        return (stored and stored.fingerprint) or ""

@@ -109,6 +109,18 @@ def test_the_scaler_is_updated_from_new_batches_alone_and_only_once(spark, odd_d
         update("gap", [], 4)
 
 
+@pytest.mark.parametrize("rows_at_first", [0, 5])
+def test_a_batch_that_has_grown_is_not_taken_for_a_repeat(spark, tmp_path, rows_at_first):
+    def update(rows):
+        data = add_rows(tmp_path, parsed_requests=rows)
+        return tuples(training_data.incremental_scaler_update(spark, data, tmp_path / "out"))
+
+    requests = odd_tables()["parsed_requests"]
+    assert update(requests[:rows_at_first]) == update([])
+    with pytest.raises(ValueError, match="has changed since it was counted"):
+        update(requests[5:10])
+
+
 def test_order_statistics_are_exact_across_many_ranges(spark, session_options):
     session_options({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(1)
