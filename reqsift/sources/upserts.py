@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reqsift.operators.deliveries import newest_per_key
-from reqsift.sources.tables import value_range
+from reqsift.sources.key_ranges import within_ranges_of
 from reqsift.sources.versions import NumberedFolders
 from reqsift.sources.workspace import materialize
 
@@ -30,6 +30,9 @@ class UpsertTable:
     ``replaced`` column holds the version and the ``recall`` columns of the row that lost, so
     running totals can take that row back. A stopped merge is invisible, and merging the same rows
     again changes nothing. Compactions keep the folders to read logarithmic in the merges.
+
+    Files are sorted by key. Lookups filter on the ranges of the first key column that they touch,
+    so Parquet skips the row groups and pages of all other ranges.
     """
 
     def __init__(
@@ -51,11 +54,10 @@ class UpsertTable:
         """The number of the last finished merge, counted from 1; 0 for a new table."""
         return self._merges.last()
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished merge."""
-        last = self.last_merge()
-        history = self._history(0, last)
-        return (self._without_losers(history) if last > 1 else history).select(self._columns)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of the last finished merge, or only the key ranges that ``near`` touches."""
+        wanted = F.lit(True) if near is None else within_ranges_of(near, self._key[0])
+        return self._current(0, self.last_merge(), wanted).select(self._columns)
 
     def changes(self, merge: int) -> DataFrame:
         """The rows that one merge wrote, with their ``replaced`` column."""
@@ -64,7 +66,7 @@ class UpsertTable:
     def merge(self, batch: DataFrame, rereadable: bool = False) -> None:
         """Insert the batch's new keys and replace the rows that it holds a higher version of.
 
-        Comparing it with stored rows reads the batch's keys twice more. It is checkpointed for
+        Comparing it with stored rows reads the batch's keys again. It is checkpointed for
         that unless it is ``rereadable``, as rows that come straight from files are.
         """
         number, batch = self.last_merge() + 1, batch.select(self._columns)
@@ -72,10 +74,10 @@ class UpsertTable:
             changes = self._newest(batch).withColumn("replaced", F.lit(None).cast(self._replaced))
         else:
             batch = batch if rereadable else materialize(batch)
-            changes = self._winners(batch, self._history(0, number - 1))
-        self._merges.write(number, changes)
+            changes = self._winners(batch, self._history(self._folders(0, number - 1)))
+        self._merges.write(number, changes.sortWithinPartitions(self._key))
         if number % FOLDERS_PER_COMPACTION == 0:
-            current = self._without_losers(self._history(_compaction_start(number), number))
+            current = self._current(_compaction_start(number), number, F.lit(True))
             self._compactions.write(number, current.orderBy(self._key))
 
     def _newest(self, batch: DataFrame) -> DataFrame:
@@ -84,11 +86,10 @@ class UpsertTable:
     def _winners(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         """The batch's rows that beat all other rows of their key, stored or new.
 
-        Of the stored rows it reads only narrow columns, within the batch's range of the first key.
+        Of the stored rows it reads only narrow columns, within the key ranges of the batch.
         """
-        lead = F.col(self._key[0])
         rivals = (
-            stored.where(lead.between(*value_range(batch, lead, lead)))
+            stored.where(within_ranges_of(batch, self._key[0]))
             .join(batch.select(self._key).distinct(), self._key, "semi")
             .groupBy(self._key)
             .agg(F.max_by(F.struct(*self._replaced.names), self._version).alias("replaced"))
@@ -97,23 +98,39 @@ class UpsertTable:
         wins = stored_version.isNull() | (stored_version < F.col(self._version))
         return self._newest(batch).join(rivals, self._key, "left").where(wins)
 
-    def _without_losers(self, history: DataFrame) -> DataFrame:
-        if self._version in self._key:
+    def _current(self, after: int, through: int, wanted: Column) -> DataFrame:
+        """The ``wanted`` rows that a run of merges wrote and did not replace again.
+
+        Only the key ranges in which something was replaced go through a join.
+        """
+        folders = self._folders(after, through)
+        history = self._history(folders).where(wanted)
+        if self._version in self._key or len(folders) < 2:
             return history
-        replacements = history.where(F.isnotnull("replaced"))
+        # What the rows of the oldest folder replaced is not among these folders.
+        replacements = self._history(folders[:-1]).where(wanted & F.isnotnull("replaced"))
+        is_affected = within_ranges_of(replacements, self._key[0])
         same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self._key]
         older = F.col(f"old.{self._version}") < F.col(f"new.{self._version}")
-        return history.alias("old").join(replacements.alias("new"), [*same_key, older], "anti")
+        affected = history.where(is_affected).alias("old")
+        survivors = affected.join(replacements.alias("new"), [*same_key, older], "anti")
+        return history.where(~is_affected).union(survivors)
 
-    def _history(self, after: int, through: int) -> DataFrame:
-        """What a run of merges wrote, taken from finished compactions wherever there are any."""
-        merges, compactions, number = [], [], through
+    def _folders(self, after: int, through: int) -> list[tuple[NumberedFolders, int]]:
+        """Where a run of merges is stored, newest first, in finished compactions if there are any."""
+        folders, number = [], through
         while number > after:
             if number % FOLDERS_PER_COMPACTION == 0 and self._compactions.is_finished(number):
-                compactions.append(number)
+                folders.append((self._compactions, number))
                 number = _compaction_start(number)
             else:
-                merges.append(number)
+                folders.append((self._merges, number))
                 number -= 1
-        recent = self._merges.read(merges, self._stored)
-        return self._compactions.read(compactions, self._stored).union(recent)
+        return folders
+
+    def _history(self, folders: Sequence[tuple[NumberedFolders, int]]) -> DataFrame:
+        compacted, recent = (
+            series.read([number for kind, number in folders if kind is series], self._stored)
+            for series in (self._compactions, self._merges)
+        )
+        return compacted.union(recent)

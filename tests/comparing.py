@@ -49,5 +49,20 @@ def tuples(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(c is None, c) for c in row])
 
 
+def rows_through(frame: DataFrame, step: str, metric: str) -> int:
+    """Run a frame, and add up a row count over the steps of its plan that have this name."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(step) else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def report(folder: Path, name: str):
     return json.loads((folder / f"{name}.json").read_text())

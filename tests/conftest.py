@@ -34,14 +34,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -71,9 +77,12 @@ def session_options(spark):
 
     def apply(options):
         for option, value in options.items():
-            before.setdefault(option, spark.conf.get(option))
+            before.setdefault(option, spark.conf.get(option, None))
             spark.conf.set(option, value)
 
     yield apply
     for option, value in before.items():
-        spark.conf.set(option, value)
+        if value is None:
+            spark.conf.unset(option)
+        else:
+            spark.conf.set(option, value)

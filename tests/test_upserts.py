@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from reqsift.plans import capture, capture_sql
 from reqsift.sources import upserts
+from reqsift.sources.key_ranges import within_ranges_of
 from reqsift.sources.upserts import UpsertTable
-from tests.comparing import assert_matches_sql, tuples
+from reqsift.sources.versions import NumberedFolders
+from tests.comparing import assert_matches_sql, rows_through, tuples
 from tests.traffic import add_rows, odd_tables
 
 LAYOUT = "key long, version long, value string"
@@ -82,6 +84,32 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, table, tmp_path):
     assert tuples(table.read()) == [(1, 2, "new")]
 
 
+def test_an_old_and_a_new_key_cost_only_their_own_ranges(
+    spark, table, monkeypatch, session_options
+):
+    small_pages = {"parquet.page.row.count.limit": "100"}
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1", **small_pages})
+    table.merge(spark.range(50_000).selectExpr("id AS key", "1L AS version", "'old' AS value"))
+
+    write, scanned = NumberedFolders.write, []
+
+    def measured_write(folders, number, rows):
+        scanned.append(rows_through(rows, "Scan parquet", "numOutputRows"))
+        write(folders, number, rows)
+
+    monkeypatch.setattr(NumberedFolders, "write", measured_write)
+    table.merge(spark.createDataFrame([(3, 2, "new"), (49_998, 2, "new"), (60_000, 1, "")], LAYOUT))
+    assert 0 < scanned[0] < 2_000
+    assert rows_through(table.read(), "Exchange", "shuffleRecordsWritten") < 10
+    assert tuples(table.read().groupBy("value").count()) == [("", 1), ("new", 2), ("old", 49_998)]
+
+
+@pytest.mark.parametrize("keys", [[], [7], [-(2**63), 2**63 - 2, 2**63 - 1], range(0, 9_000, 9)])
+def test_key_ranges_hold_every_key(spark, keys):
+    rows = spark.createDataFrame(zip(keys), "key long")
+    assert rows.where(within_ranges_of(rows, "key")).count() == len(keys)
+
+
 def test_deliveries_may_be_loaded_in_any_order_and_again(spark, odd_data, tmp_path):
     rows = sorted(odd_tables()["raw_requests"], key=lambda row: row["delivered_at"])
     for number, load in enumerate([rows[400:], rows[:400], rows[300:500]]):
