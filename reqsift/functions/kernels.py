@@ -17,13 +17,20 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PATTERNS_PER_AUTOMATON = 32
+MAX_UNROLLED_CHARACTERS = 100_000
+CHARACTERS_PER_SEARCH = 1 << 22
 CODE_POINT_BITS = 21
 # As many as can be numbered in the bits that a code point leaves of a 32-bit sort key.
 TEXTS_PER_SORT = 1 << (32 - CODE_POINT_BITS)
 
+_PATTERN_PART = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*\]|\\.|{(\d+)(,?)(\d*)}\??|.", re.DOTALL)
+_ESCAPE = "%[0-9a-fA-F]{2}"
+
 
 def substitute(texts: pa.Array, stand_ins: Mapping[str, str]) -> pa.Array:
-    """Replace single characters."""
+    """Replace single characters, none of which is ASCII."""
+    if pc.all(pc.string_is_ascii(texts), min_count=0).as_py():
+        return texts
     for character, stand_in in stand_ins.items():
         texts = pc.replace_substring(texts, character, stand_in)
     return texts
@@ -53,14 +60,33 @@ def search_each(texts: pa.Array, patterns: Mapping[int, str]) -> pa.Array:
 def _search_together(texts: pa.Array, patterns: Sequence[str]) -> np.ndarray:
     try:
         found = pc.match_substring_regex(texts, "|".join(f"(?:{each})" for each in patterns))
-        return found.fill_null(False).to_numpy(zero_copy_only=False)
-    except pa.ArrowInvalid:
-        # RE2 refuses a few valid forms, such as repeat counts above 1,000.
+    except pa.ArrowInvalid as refusal:
         if len(patterns) > 1:
             return np.any([_search_together(texts, [each]) for each in patterns], axis=0)
-        search = re.compile(patterns[0], re.ASCII).search
-        found = [text is not None and search(text) is not None for text in texts.to_pylist()]
-        return np.array(found, dtype=bool)
+        if "repetition" not in str(refusal):
+            raise
+        found = pc.match_substring_regex(texts, _unroll(patterns[0]))
+    return found.fill_null(False).to_numpy(zero_copy_only=False)
+
+
+def _unroll(pattern: str) -> str:
+    """The pattern with its counted repeats written out, since RE2 counts only up to 1,000."""
+    groups = [[]]
+    for part in _PATTERN_PART.finditer(pattern):
+        if part[1]:
+            atom, fewest, most = f"(?:{groups[-1].pop()})", int(part[1]), int(part[3] or part[1])
+            if sum(map(len, groups[-1])) + len(atom) * most > MAX_UNROLLED_CHARACTERS:
+                raise ValueError("its repeat counts are too large")
+            more = f"{atom}*" if part[2] and not part[3] else f"{atom}?" * (most - fewest)
+            groups[-1].append(f"(?:{atom * fewest}{more})")
+        elif part[0] == "(":
+            groups.append(["("])
+        elif part[0] == ")":
+            closed = "".join(groups.pop())
+            groups[-1].append(f"{closed})")
+        else:
+            groups[-1].append(part[0])
+    return "".join(groups[0])
 
 
 def entropy(texts: pa.Array) -> np.ndarray:
@@ -95,24 +121,50 @@ def frequent_values(batches: Iterable[pa.RecordBatch], share: float) -> Iterator
 
 
 def peel_escapes(
-    texts: pa.Array, patterns: Sequence[str], stand_ins: Mapping[str, str]
+    texts: pa.Array, decoded_once: pa.Array, patterns: Sequence[str], stand_ins: Mapping[str, str]
 ) -> pa.Array:
-    """Percent-decode each text until it is stable, noting the first pass that shows a pattern."""
-    current = texts.to_numpy(zero_copy_only=False, writable=True)
-    passes = np.zeros(len(texts), dtype=np.int32)
-    first_hit = np.where(search_any(substitute(texts, stand_ins), patterns), 0, -1)
-    active = np.flatnonzero(search_any(texts, ["%"]))
-    while len(active):
-        decoded = np.array([unquote(text) for text in current[active]], dtype=object)
-        changed = decoded != current[active]
-        active = active[changed]
-        current[active] = decoded[changed]
-        passes[active] += 1
-        unseen = active[first_hit[active] < 0]
-        exposed = substitute(pa.array(current[unseen], texts.type), stand_ins)
-        hit = unseen[search_any(exposed, patterns)]
-        first_hit[hit] = passes[hit]
+    """Percent-decode each text until it is stable, noting the first pass that shows a pattern.
+
+    ``decoded_once`` is null for texts without an escape. Only texts that still have one after that
+    pass are decoded here, and the results of many passes are searched together.
+    """
+    never = np.iinfo(np.int32).max
+    passes = decoded_once.is_valid().to_numpy(zero_copy_only=False).astype(np.int32)
+
+    def shows_pattern(candidates: pa.Array) -> np.ndarray:
+        return search_any(substitute(candidates, stand_ins), patterns)
+
+    first_hit = np.select([shows_pattern(texts), shows_pattern(decoded_once)], [0, 1], never)
+    is_nested, finals = search_any(decoded_once, [_ESCAPE]), []
+
+    def unsearched_passes() -> Iterator[tuple[int, int, str]]:
+        for row in np.flatnonzero(is_nested):
+            text = decoded_once[row].as_py()
+            while (decoded := unquote(text)) != text:
+                text, passes[row] = decoded, passes[row] + 1
+                if first_hit[row] == never:
+                    yield row, passes[row], text
+            finals.append(text)
+
+    for chunk in _bounded(unsearched_passes()):
+        rows, numbers, candidates = zip(*chunk, strict=True)
+        hits = shows_pattern(pa.array(candidates, texts.type))
+        np.minimum.at(first_hit, np.array(rows)[hits], np.array(numbers)[hits])
+    stable = pc.coalesce(decoded_once, texts)
+    stable = pc.replace_with_mask(stable, pa.array(is_nested), pa.array(finals, texts.type))
     return pa.StructArray.from_arrays(
-        [passes, pa.array(current, texts.type), pa.array(first_hit, pa.int32(), first_hit < 0)],
+        [passes, stable, pa.array(first_hit, pa.int32(), first_hit == never)],
         names=["rounds", "decoded_text", "first_hit_round"],
     )
+
+
+def _bounded(passes: Iterable[tuple[int, int, str]]) -> Iterator[list[tuple[int, int, str]]]:
+    chunk, characters = [], 0
+    for each in passes:
+        chunk.append(each)
+        characters += len(each[-1])
+        if characters >= CHARACTERS_PER_SEARCH:
+            yield chunk
+            chunk, characters = [], 0
+    if chunk:
+        yield chunk

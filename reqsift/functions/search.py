@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reqsift.functions import kernels
-from reqsift.functions.text import WHITE_SPACE
+from reqsift.functions.text import WHITE_SPACE, has_escape, percent_decode
 
 _BRACKET_CLASS_OR_ESCAPE = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*\]|\\.")
 _ESCAPE = re.compile(r"\\.")
@@ -54,6 +54,15 @@ def whole_word(pattern: str) -> str:
     return rf"(?:^|[^\pL\pN_])(?:{pattern})(?:$|[^\pL\pN_])"
 
 
+def require_searchable(patterns: Mapping[int, str], what: str) -> None:
+    """Fail with the id of the first pattern that cannot be searched in linear time."""
+    for key, pattern in patterns.items():
+        try:
+            kernels.search_any(pa.array([""]), [pattern])
+        except ValueError as reason:
+            raise ValueError(f"{what} {key} cannot be searched: {reason}") from reason
+
+
 def matches_any(text: Column | str, patterns: Iterable[str], dialect: Dialect = UNICODE) -> Column:
     """Whether any pattern occurs in the text; false for null."""
     expanded = [dialect.spell_out(pattern) for pattern in patterns]
@@ -80,7 +89,7 @@ def matching_ids(
     return each_pattern(text)
 
 
-def decode_fully(text: Column | str, patterns: Iterable[str], dialect: Dialect = UNICODE) -> Column:
+def decode_fully(text: Column, patterns: Iterable[str], dialect: Dialect = UNICODE) -> Column:
     """Undo percent-encoding of any depth in a non-null text.
 
     Gives a struct of ``rounds`` (passes that changed the text), ``decoded_text`` and
@@ -90,7 +99,7 @@ def decode_fully(text: Column | str, patterns: Iterable[str], dialect: Dialect =
     stand_ins = dialect.stand_ins
 
     @F.arrow_udf("rounds int, decoded_text string, first_hit_round int")
-    def peeled(texts: pa.Array) -> pa.Array:
-        return kernels.peel_escapes(texts, expanded, stand_ins)
+    def peeled(texts: pa.Array, decoded_once: pa.Array) -> pa.Array:
+        return kernels.peel_escapes(texts, decoded_once, expanded, stand_ins)
 
-    return peeled(text)
+    return peeled(text, F.when(has_escape(text), percent_decode(text)))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.numeric import ratio, total
-from reqsift.functions.search import ASCII, matches_any, matching_ids
+from reqsift.functions.search import ASCII, matches_any, matching_ids, require_searchable
 from reqsift.operators import metrics
 from reqsift.operators.deliveries import latest_deliveries
 from reqsift.sources.tables import pages
@@ -28,6 +28,7 @@ def _page_by_page(
 ) -> DataFrame:
     regexes = signatures.select("signature_id", "regex")
     for number, page in enumerate(pages(regexes, "signature_id", page_size)):
+        require_searchable(dict(page), "The pattern of signature_id")
         if number and not deliveries.isStreaming:
             deliveries = materialize(deliveries)
         deliveries = deliveries.withColumns(update(dict(page)))

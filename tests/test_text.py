@@ -13,8 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reqsift.functions import kernels, search, text
-from reqsift.operators import features, signatures
-from tests.traffic import FRAGMENTS
+from reqsift.operators import features, signatures, site_signatures
+from tests.traffic import FRAGMENTS, frame, signature
 
 TRICKY = (*FRAGMENTS, "\x00", "ſ", "K", "İ", "ı", "\u0301", "𝐀", "²", "unıon ſelect", "and", "1=1")
 hostile_texts = st.lists(
@@ -116,6 +116,35 @@ def test_patterns_that_re2_refuses_still_work():
     assert hits.to_pylist() == [[7], [9], []]
 
 
+@pytest.mark.parametrize(
+    "pattern", ["x(a|bb){1001,}y", "x[a{]{999,1002}?y", r"x(a{40}){25,26}\{?y", "(?i)xA{0,1001}y"]
+)
+def test_large_repeat_counts_match_as_in_python(pattern):
+    texts = [f"x{'a' * count}y" for count in (0, 998, 999, 1000, 1001, 1002, 1003, 1040)]
+    expected = [re.search(pattern, each) is not None for each in texts]
+    assert kernels.search_any(pa.array(texts), [pattern]).tolist() == expected
+
+
+def test_a_large_repeat_count_never_backtracks():
+    texts = pa.array(["a" * 5_000 + "c" * 1_100, "aa" + "b" * 1_001])
+    assert kernels.search_any(texts, ["(a+)+b{1001}"]).tolist() == [False, True]
+
+
+@pytest.mark.parametrize("pattern", ["((a{999}){999}){999}", "a(?=b)"])
+def test_a_pattern_that_cannot_be_searched_is_refused_by_its_id(spark, pattern):
+    patterns = frame(spark, "site_signatures", [signature(1, "fine"), signature(77, pattern)])
+    with pytest.raises(ValueError, match="signature_id 77"):
+        site_signatures.with_flag(frame(spark, "raw_requests", []), patterns)
+
+
+def test_the_passes_of_a_deeply_nested_text_are_searched_together(monkeypatch):
+    searches, search_any = [], kernels.search_any
+    monkeypatch.setattr(kernels, "search_any", lambda *a: searches.append(1) or search_any(*a))
+    texts, once = (pa.array(["%" + "25" * depth + "41"]) for depth in (15_000, 14_999))
+    (peeled,) = kernels.peel_escapes(texts, once, ["%2541"], {}).to_pylist()
+    assert tuple(peeled.values()) == (15_001, "A", 14_999) and len(searches) < 100
+
+
 def test_more_patterns_than_one_automaton_takes():
     patterns = {number: f"<{number}>" for number in range(100)}
     assert kernels.search_each(pa.array(["<99><3>", ""]), patterns).to_pylist() == [[3, 99], []]
