@@ -121,7 +121,10 @@ def alert_lists(requests: DataFrame, version: int) -> DataFrame:
 
 def alerted_requests(requests: DataFrame, version: int) -> DataFrame:
     """Only the requests with alerts: how many patterns hit, and their distinct categories."""
-    return alert_lists(requests.where(is_flagged(version)), version).select(
+    # A plain filter on the hits would be pushed down, and search the flagged texts a second time.
+    if_any = F.explode(F.filter(F.array(hits(version)), lambda found: F.size(found) > 0))
+    alerted = requests.select("request_id", if_any.alias("alerts"))
+    return alerted.withColumn("alerts", F.transform("alerts", category_of)).select(
         "request_id",
         F.size("alerts").alias("pattern_count"),
         F.array_distinct("alerts").alias("categories"),

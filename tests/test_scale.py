@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reqsift.operators import triage
 from reqsift.operators.deliveries import latest_deliveries
 from reqsift.operators.salting import with_group_values
+from reqsift.operators.signatures import alerted_requests
 from reqsift.plans import engine, features, signatures, site_rules, training_data
 from reqsift.sources import workspace
 from reqsift.sources.tables import read_table
@@ -52,6 +53,11 @@ def test_all_features_cross_to_python_together(spark, small_data):
     assert plan(training_data.apply_saved_scaler(spark, small_data)).count(") ArrowEvalPython") == 1
 
 
+def test_alerts_are_searched_for_once(spark, small_data):
+    alerted = alerted_requests(read_table(spark, small_data, "parsed_requests"), 2)
+    assert plan(alerted).count(") ArrowEvalPython") == 1
+
+
 def test_scans_read_only_the_columns_in_use(spark, small_data):
     assert columns_read(features.url_features(spark, small_data)) == [{"request_id", "url_path"}]
     assert columns_read(engine.score_active_categories(spark, small_data, ["Scanner"])) == [
