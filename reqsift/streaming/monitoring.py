@@ -15,6 +15,9 @@ from reqsift.sources.workspace import materialize
 from reqsift.streaming.runner import Pace, StreamJob
 
 _FLAG_TALLY = "flagged boolean, normal_rows bigint, attack_rows bigint"
+_HOURLY_COUNTS = (
+    "hour_start timestamp, host string, request_count bigint, flagged_count bigint, merge int"
+)
 _BLOCKLIST = "cookie string, blocked_at timestamp, earliness bigint"
 
 
@@ -28,36 +31,41 @@ def stream_hourly_alert_counts(
 ) -> DataFrame:
     """Keep ``hourly_counts`` current: the distinct requests and flagged ones per site and hour.
 
-    A delivery says that its request was seen and perhaps that it was flagged. Streaming state
-    lets each such fact through once, and a batch stores only the counts that it changed.
+    ``hourly_requests`` remembers each request of an hour and whether it was flagged, sorted by hour.
+    A batch reads back only the hours that it touches, however old, and the counts move by what it
+    changed there. The stream itself keeps no state.
     """
     job = StreamJob(spark, "hourly_alert_counts", output_dir, pace)
-    key, is_alert = ["hour_start", "host"], F.col("is_alert")
-    facts = (
+    key, counted = ["hour_start", "host"], ["request_count", "flagged_count"]
+    sightings = (
         _flagged_deliveries(spark, data_dir, job)
         .where(F.isnotnull("captured_at"))
         .select(
             utc_hour("captured_at").alias("hour_start"),
             cleaning.site_name().alias("host"),
             "request_id",
-            F.explode(F.array_distinct(F.array(F.lit(False), "flagged"))).alias("is_alert"),
+            "flagged",
         )
     )
-    counts = (
-        facts.dropDuplicates()
-        .groupBy(key)
-        .agg(
-            F.count_if(~is_alert).alias("request_count"),
-            F.count_if(is_alert).alias("flagged_count"),
-        )
+    seen = job.results.upsert_table(
+        "hourly_requests", sightings.schema, [*key, "request_id"], version="flagged"
+    )
+    counts = job.results.upsert_table(
+        "hourly_counts", StructType.fromDDL(_HOURLY_COUNTS), key, version="merge"
     )
 
-    def as_of(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-    table = job.results.upsert_table("hourly_counts", as_of(counts, 0).schema, key, "batch_id")
-    job.for_each_batch(counts, lambda batch, number: table.merge(as_of(batch, number)), "update")
-    return table.read().select("host", "hour_start", "request_count", "flagged_count")
+    def store(batch: DataFrame, _: int) -> None:
+        seen.merge(batch)
+        # More than one merge is pending if the last run stopped between these two steps.
+        for merge in range(counts.last_merge() + 1, seen.last_merge() + 1):
+            news = seen.changes(merge)
+            gains = news.groupBy(key).agg(F.count_if(F.isnull("replaced")), F.count_if("flagged"))
+            before = counts.read(near=news).join(gains, key, "semi").drop("merge")
+            sums = before.union(gains).groupBy(key).agg(*(F.sum(c).alias(c) for c in counted))
+            counts.merge(sums.withColumn("merge", F.lit(merge)))
+
+    job.for_each_batch(sightings, store)
+    return counts.read().select("host", "hour_start", *counted)
 
 
 def _net_tally(changes: DataFrame) -> DataFrame:

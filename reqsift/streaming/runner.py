@@ -1,8 +1,7 @@
 """Reading a table as a stream and running a stream to its sink."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +13,6 @@ from reqsift.sources import files
 from reqsift.sources.results import ResultFolder
 from reqsift.sources.tables import locate_table
 
-# No watermark may drop late rows here, so state is kept on disk rather than on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -58,32 +48,16 @@ class StreamJob:
         self._run(rows.writeStream.format("parquet").option("path", self.results.table_path(table)))
         return self.results.read(table, rows.schema)
 
-    def for_each_batch(
-        self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
+    def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         """Hand every batch to ``store``, which must be safe to repeat after a restart."""
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(store))
+        self._run(rows.writeStream.foreachBatch(store))
 
     def _run(self, writer: DataStreamWriter) -> None:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = self.results.path(f"checkpoints/{self._name}")
-        with _unless_set(self._spark, STATE_ON_DISK):
-            query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Supply the options that the session leaves open. A query copies them when it starts."""
-    supplied = [option for option in options if spark.conf.get(option, None) is None]
-    for option in supplied:
-        spark.conf.set(option, options[option])
-    try:
-        yield
-    finally:
-        for option in supplied:
-            spark.conf.unset(option)

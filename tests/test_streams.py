@@ -52,7 +52,12 @@ def test_a_restart_with_a_replayed_batch_neither_loses_nor_doubles(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "job", [monitoring.stream_running_confusion, monitoring.stream_session_blocklist]
+    "job",
+    [
+        monitoring.stream_hourly_alert_counts,
+        monitoring.stream_running_confusion,
+        monitoring.stream_session_blocklist,
+    ],
 )
 def test_a_crash_between_the_two_writes_of_a_batch_is_repaired(spark, tmp_path, monkeypatch, job):
     data, out = Feed(tmp_path / "in").deliver(2), tmp_path / "out"
@@ -93,6 +98,22 @@ def test_a_corrected_label_takes_its_count_back(spark, tmp_path):
     assert cells_after(delivery(1, 10, url="evil", classification=None)) == [0, 0, 0, 0]
 
 
+def test_hourly_counts_take_late_rows_and_redeliveries_without_stream_state(spark, tmp_path):
+    def counts_after(*rows):
+        data = add_rows(tmp_path, raw_requests=list(rows))
+        counts = monitoring.stream_hourly_alert_counts(spark, data, tmp_path / "out")
+        return [row[2:] for row in tuples(counts)]
+
+    add_rows(tmp_path, site_signatures=[signature(1, "evil")])
+    week = 7 * 24 * 60
+    assert counts_after(delivery(1), delivery(2, url="evil")) == [(2, 1)]
+    assert counts_after(delivery(3, week, captured_at=at(week))) == [(2, 1), (1, 0)]
+    assert counts_after(delivery(4, week), delivery(2, week)) == [(3, 1), (1, 0)]
+    forget_last_commit(tmp_path / "out")
+    assert counts_after(delivery(1, week, url="evil")) == [(3, 2), (1, 0)]
+    assert not list(tmp_path.glob("out/checkpoints/*/state"))
+
+
 def test_a_late_alert_moves_a_block_earlier(spark, tmp_path):
     def blocks_after(*minutes):
         rows = [delivery(m, url="evil", cookie="c", captured_at=at(m)) for m in minutes]
