@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.operators.metrics import ATTACK
-from reqsift.sources.schemas import CAPTURE, CAPTURE_COLUMNS
+from reqsift.sources.schemas import CAPTURE, CAPTURE_COLUMNS, ID_AND_TIMES
 
 REJECTIONS = ("blank", "bad_shape", "bad_label")
 ORIGIN = ("line_id", "file_name", "line_no")
@@ -44,17 +44,40 @@ def with_status(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The good records under the capture schema, with their origin. Empty fields are null."""
+def as_deliveries(lines: DataFrame) -> DataFrame:
+    """Give lines that come straight from files the id and times that they lack as raw requests.
+
+    The request id is the line's, delivery is the time of the file, and capture time is unknown.
+    """
+    stand_ins = {
+        "request_id": F.col("line_id"),
+        "captured_at": F.lit(None).cast("timestamp"),
+        "delivered_at": F.col("_metadata.file_modification_time"),
+    }
+    return lines.withColumns({k: value for k, value in stand_ins.items() if k not in lines.columns})
+
+
+def parsed(checked: DataFrame) -> DataFrame:
+    """Each delivery's origin and status, with a good record's fields or a bad one's ``record``.
+
+    The fields follow the capture schema, and empty ones are null.
+    """
+    is_good = F.col("status") == "ok"
     texts = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_FIELD_TEXT))
-    split = checked.where(F.col("status") == "ok").select(*ORIGIN, texts.alias("texts"))
+    split = checked.withColumn("texts", F.when(is_good, texts))
     typed = [
         F.expr(f"""nullif(replace(texts[{place}], '""', '"'), '')""")
         .cast(field.dataType)
         .alias(field.name)
         for place, field in enumerate(CAPTURE)
     ]
-    return split.select(*ORIGIN, *typed)
+    unparsed = F.when(~is_good, F.col("record")).alias("record")
+    return split.select(*ORIGIN, *ID_AND_TIMES, *typed, unparsed, "status")
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The good records as raw requests, with their origin."""
+    return parsed(checked.where(F.col("status") == "ok")).drop("record", "status")
 
 
 def rejected(checked: DataFrame) -> DataFrame:

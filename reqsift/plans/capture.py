@@ -8,8 +8,9 @@ from reqsift.functions.clock import periods
 from reqsift.operators import cleaning, ingest, metrics, profiling
 from reqsift.operators.deliveries import DELIVERY
 from reqsift.sources import csv_files
+from reqsift.sources.requests import read_requests
 from reqsift.sources.results import ResultFolder
-from reqsift.sources.schemas import CAPTURE_COLUMNS, EXPORTED_REQUESTS
+from reqsift.sources.schemas import CAPTURE_COLUMNS, EXPORTED_REQUESTS, ID_AND_TIMES
 from reqsift.sources.tables import read_table
 
 # The dates at which incremental jobs divide a backlog into loads, unless told otherwise.
@@ -21,15 +22,15 @@ def ingest_capture_csv(
 ) -> DataFrame:
     """Parse uploaded CSV records, so that one broken record cannot spoil a capture.
 
-    Good records go to the table ``captures`` and rejected ones to ``quarantine``. Returns every
-    uploaded line with its status and, if it is good, its fields.
+    All lines are stored in one pass as ``checked_lines``, divided by status. Its part ``status=ok``
+    is a typed table of raw requests, which later jobs read from ``output_dir``. The few rejected
+    records are copied to ``quarantine``. Returns every line with its status and its fields.
     """
-    lines = read_table(spark, data_dir, "capture_lines")
-    checked = ingest.with_status(lines)
-    tables = {"captures": ingest.accepted(checked), "quarantine": ingest.rejected(checked)}
-    stored = ResultFolder(spark, output_dir).write_all(tables)
-    outcomes = ingest.outcomes(lines, stored["captures"], stored["quarantine"])
-    return outcomes.select("line_id", "status", *CAPTURE_COLUMNS)
+    lines = ingest.as_deliveries(read_table(spark, data_dir, "capture_lines"))
+    results, checked = ResultFolder(spark, output_dir), ingest.parsed(ingest.with_status(lines))
+    stored = results.write_divided("checked_lines", checked, "status")
+    results.write("quarantine", ingest.rejected(stored))
+    return stored.select("line_id", "status", *CAPTURE_COLUMNS)
 
 
 def clean_requests(
@@ -39,15 +40,16 @@ def clean_requests(
 
     The report ``cleaning`` gives the rows per label and the nulls that remain. With
     ``declared_length`` the table keeps the body size that the client claimed, not the real one.
+    It also keeps the times of every delivery, so that later jobs can take each request's latest.
     """
     raw = read_table(spark, data_dir, "raw_requests")
-    cleaned = cleaning.clean(raw, declared_length=declared_length)
-    nulls = profiling.null_counts(cleaned.columns).alias("remaining_nulls")
+    cleaned = cleaning.clean(raw, ID_AND_TIMES, declared_length)
+    nulls = profiling.null_counts(EXPORTED_REQUESTS.names).alias("remaining_nulls")
     checks = [*metrics.row_counts(), nulls]
     results = ResultFolder(spark, output_dir)
     stored, facts = results.write_counting("cleaned_requests", cleaned, checks)
     results.report("cleaning", facts)
-    return stored
+    return stored.select(EXPORTED_REQUESTS.names)
 
 
 def clean_requests_lowercased(
@@ -76,7 +78,7 @@ def export_requests_csv(
     What comes back equals the input, except that CSV cannot tell empty text from null.
     """
     path = ResultFolder(spark, output_dir).path("requests.csv")
-    requests = read_table(spark, data_dir, "parsed_requests")
+    requests = read_requests(spark, data_dir)
     csv_files.write_csv(requests.select(EXPORTED_REQUESTS.names), path, "overwrite")
     return csv_files.read_csv(spark, path, EXPORTED_REQUESTS)
 

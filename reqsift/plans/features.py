@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reqsift.operators import feature_stats, metrics
 from reqsift.operators.features import feature_matrix, with_decoded_payloads
+from reqsift.sources.requests import read_requests
 from reqsift.sources.results import ResultFolder
 from reqsift.sources.schemas import FEATURE_GROUPS, FEATURES
-from reqsift.sources.tables import read_table
 
 _PAYLOAD_FLAGS = ("has_sqli", "has_xss", "has_traversal", "has_encoding", "is_empty")
 REPORTED_FLAGS = (
@@ -22,39 +22,35 @@ REPORTED_FLAGS = (
 )
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "parsed_requests")
-
-
 def percent_decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query strings and bodies after one decoding pass, as the attack flags see them."""
-    decoded = with_decoded_payloads(_requests(spark, data_dir))
+    decoded = with_decoded_payloads(read_requests(spark, data_dir))
     return decoded.select("request_id", "query_decoded", "body_decoded")
 
 
 def url_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, punctuation, entropy and warning signs of each request's URL."""
-    return feature_matrix(_requests(spark, data_dir), ["url"], after=())
+    return feature_matrix(read_requests(spark, data_dir), ["url"], after=())
 
 
 def query_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, entropy and attack flags of each request's query string."""
-    return feature_matrix(_requests(spark, data_dir), ["query"], after=())
+    return feature_matrix(read_requests(spark, data_dir), ["query"], after=())
 
 
 def body_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, entropy, punctuation and attack flags of each request's body."""
-    return feature_matrix(_requests(spark, data_dir), ["body"], after=())
+    return feature_matrix(read_requests(spark, data_dir), ["body"], after=())
 
 
 def method_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's method is GET, POST, PUT or a suspicious one."""
-    return feature_matrix(_requests(spark, data_dir), ["method"], after=())
+    return feature_matrix(read_requests(spark, data_dir), ["method"], after=())
 
 
 def header_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cookie and header features, and whether method, headers and body fit together."""
-    return feature_matrix(_requests(spark, data_dir), ["header"], after=())
+    return feature_matrix(read_requests(spark, data_dir), ["header"], after=())
 
 
 def build_feature_matrix(
@@ -65,7 +61,7 @@ def build_feature_matrix(
     The same pass counts the rows per label, for the report of that name, and checks that no
     feature is null.
     """
-    matrix = feature_matrix(_requests(spark, data_dir))
+    matrix = feature_matrix(read_requests(spark, data_dir))
     incomplete = F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in FEATURES)))
     results = ResultFolder(spark, output_dir)
     stored, facts = results.write_counting(
@@ -79,9 +75,9 @@ def build_feature_matrix(
 
 def feature_means_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of every feature in normal and in attack traffic."""
-    return feature_stats.means_by_class(feature_matrix(_requests(spark, data_dir)))
+    return feature_stats.means_by_class(feature_matrix(read_requests(spark, data_dir)))
 
 
 def flag_totals_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests raise each attack, method and consistency flag, in all and per class."""
-    return feature_stats.flag_totals(feature_matrix(_requests(spark, data_dir)), REPORTED_FLAGS)
+    return feature_stats.flag_totals(feature_matrix(read_requests(spark, data_dir)), REPORTED_FLAGS)

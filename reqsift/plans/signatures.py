@@ -13,15 +13,12 @@ from reqsift.operators import (
     splitting,
     triage,
 )
+from reqsift.sources.requests import read_requests
 from reqsift.sources.results import ResultFolder
 from reqsift.sources.tables import read_table
 from reqsift.sources.workspace import materialize
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "parsed_requests")
-
-
 def _evaluate(requests: DataFrame, version: int, output_dir: str | None) -> DataFrame:
     cells = materialize(signatures.confusion(requests, version))
     matrix = f"confusion_v{version}"
@@ -36,19 +33,19 @@ def evaluate_signatures_v1(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Measure version 1 against the labels; stores ``confusion_v1`` and ``class_report_v1``."""
-    return _evaluate(_requests(spark, data_dir), 1, output_dir)
+    return _evaluate(read_requests(spark, data_dir), 1, output_dir)
 
 
 def evaluate_signatures_v2(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Measure version 2 against the labels; stores ``confusion_v2`` and ``class_report_v2``."""
-    return _evaluate(_requests(spark, data_dir), 2, output_dir)
+    return _evaluate(read_requests(spark, data_dir), 2, output_dir)
 
 
 def signature_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class for both versions, side by side."""
-    requests = metrics.labelled(_requests(spark, data_dir))
+    requests = metrics.labelled(read_requests(spark, data_dir))
     alarms = {str(version): signatures.is_flagged(version) for version in signatures.VERSIONS}
     report = metrics.class_report(metrics.compare(requests, alarms, "version"), ["version"])
     return report.withColumn("version", F.col("version").cast("int"))
@@ -56,48 +53,48 @@ def signature_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signature_alerts_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the category of each version 1 pattern that it matches."""
-    return signatures.alert_lists(_requests(spark, data_dir), 1)
+    return signatures.alert_lists(read_requests(spark, data_dir), 1)
 
 
 def signature_matches_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which version 2 pattern matched which request, before or after decoding."""
-    return signatures.match_audit(_requests(spark, data_dir))
+    return signatures.match_audit(read_requests(spark, data_dir))
 
 
 def signature_hits_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert volume of each attack category, under both versions."""
-    return signatures.category_totals(_requests(spark, data_dir))
+    return signatures.category_totals(read_requests(spark, data_dir))
 
 
 def signature_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version 2 pattern's catches and false alarms, and those that are its alone."""
-    return signatures.pattern_report(_requests(spark, data_dir))
+    return signatures.pattern_report(read_requests(spark, data_dir))
 
 
 def signature_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What new patterns and decoding each add to version 1, in attacks and in false alarms."""
-    return signatures.version_gains(_requests(spark, data_dir))
+    return signatures.version_gains(read_requests(spark, data_dir))
 
 
 def decode_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo nested percent-encoding, showing how deep each request hid a signature match."""
-    return signatures.unwrapped(_requests(spark, data_dir))
+    return signatures.unwrapped(read_requests(spark, data_dir))
 
 
 def attacked_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The query and form parameters through which payloads arrive: where to validate input."""
-    return triage.attacked_parameters(_requests(spark, data_dir))
+    return triage.attacked_parameters(read_requests(spark, data_dir))
 
 
 def endpoint_error_ranking(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The endpoints where version 2 raises the most false alarms and misses the most attacks."""
-    return triage.error_prone_endpoints(_requests(spark, data_dir), count)
+    return triage.error_prone_endpoints(read_requests(spark, data_dir), count)
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per class for each combination of the verdicts of v1, v2 and the anomaly engine."""
     scaler = scaling.load(read_table(spark, data_dir, "saved_scaler"))
-    return detectors.agreement(_requests(spark, data_dir), scaler)
+    return detectors.agreement(read_requests(spark, data_dir), scaler)
 
 
 def suggest_new_signatures(
@@ -112,7 +109,7 @@ def suggest_new_signatures(
     All figures cover only requests that version 2 lets through. A fifth of them is held out from
     mining, so the held-out hits show whether a pattern generalises.
     """
-    requests = splitting.stratified(_requests(spark, data_dir)).where(~signatures.is_flagged(2))
+    requests = splitting.stratified(read_requests(spark, data_dir)).where(~signatures.is_flagged(2))
     text = percent_decode(signatures.request_text()).alias("text")
     passed = materialize(requests.select("request_id", "label", "split", text))
     mined = splitting.side(passed, "train")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reqsift.operators import calibration, campaigns, cleaning, sessions, site_signatures, triage
 from reqsift.operators.deliveries import DELIVERY, latest_deliveries
 from reqsift.operators.features import feature_matrix
+from reqsift.sources.requests import read_requests
 from reqsift.sources.results import ResultFolder
 from reqsift.sources.tables import read_table, read_tables
 
@@ -78,4 +79,4 @@ def attack_campaigns(
     spark: SparkSession, data_dir: str, min_payload_length: int = campaigns.MIN_PAYLOAD_LENGTH
 ) -> DataFrame:
     """Attacking sessions grouped by the payloads they share, which points to a common tool."""
-    return campaigns.campaigns(read_table(spark, data_dir, "parsed_requests"), min_payload_length)
+    return campaigns.campaigns(read_requests(spark, data_dir), min_payload_length)

@@ -11,6 +11,7 @@ from reqsift.operators import feature_stats, forest, metrics, scaling, splitting
 from reqsift.operators.features import feature_matrix
 from reqsift.operators.splitting import DEFAULT_SEED, DEFAULT_SHARE
 from reqsift.plans.capture import LOAD_BOUNDARIES
+from reqsift.sources.requests import read_requests
 from reqsift.sources.results import ResultFolder
 from reqsift.sources.schemas import FEATURES, PARSED_REQUESTS
 from reqsift.sources.summaries import RunningSummary, fingerprints
@@ -21,7 +22,7 @@ def stratified_split(
     spark: SparkSession, data_dir: str, test_share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Assign each labelled request to 'train' or 'test', keeping the class ratio exactly."""
-    requests = read_table(spark, data_dir, "parsed_requests").select("request_id", "label")
+    requests = read_requests(spark, data_dir).select("request_id", "label")
     return splitting.stratified(requests, test_share, seed)
 
 
@@ -55,7 +56,7 @@ def prepare_train_test(
     detector jobs, and reports ``feature_names`` and ``splits``.
     """
     results = ResultFolder(spark, output_dir)
-    requests = metrics.labelled(read_table(spark, data_dir, "parsed_requests"))
+    requests = metrics.labelled(read_requests(spark, data_dir))
     matrix = results.write("feature_matrix", feature_matrix(requests))
     assigned = splitting.stratified(matrix, test_share, seed)
     sides = {name: splitting.side(assigned, name) for name in ("train", "test")}
@@ -73,14 +74,14 @@ def prepare_train_test(
 
 def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit each feature's mean and scale to all requests and store them as ``saved_scaler``."""
-    matrix = feature_matrix(read_table(spark, data_dir, "parsed_requests"))
+    matrix = feature_matrix(read_requests(spark, data_dir))
     return ResultFolder(spark, output_dir).write("saved_scaler", scaling.fit(matrix))
 
 
 def apply_saved_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of new requests on the scale of the stored scaler, which is not refitted."""
     scaler = scaling.load(read_table(spark, data_dir, "saved_scaler"))
-    return scaling.apply(feature_matrix(read_table(spark, data_dir, "parsed_requests")), scaler)
+    return scaling.apply(feature_matrix(read_requests(spark, data_dir)), scaler)
 
 
 def incremental_scaler_update(
@@ -96,7 +97,7 @@ def incremental_scaler_update(
     counted again, and the job fails if its rows have changed since; add new traffic to an earlier
     run with ``first_batch_no``. Returns the scaler as it stood after each batch.
     """
-    requests = read_table(spark, data_dir, "parsed_requests").select(PARSED_REQUESTS.names)
+    requests = read_requests(spark, data_dir).select(PARSED_REQUESTS.names)
     matrix = feature_matrix(requests, before=["captured_at"])
     path = ResultFolder(spark, output_dir).path("moments")
     running = RunningSummary(spark, path, scaling.merge_moments)

@@ -63,6 +63,7 @@ FILE_TALLIES = _schema(
 RAW_REQUESTS = StructType(
     [*_schema(request_id=LongType, captured_at=TimestampType, delivered_at=TimestampType), *CAPTURE]
 )
+ID_AND_TIMES = ("request_id", "captured_at", "delivered_at")
 PARSED_REQUESTS = StructType([*_schema(request_id=LongType, captured_at=TimestampType), *CLEANED])
 EXPORTED_REQUESTS = StructType([*_schema(request_id=LongType), *CLEANED])
 FOREST_PREDICTIONS = _schema(

@@ -11,6 +11,12 @@ from pyspark.sql.types import StructType
 from reqsift.session import apply_query_defaults
 from reqsift.sources import files
 
+# What earlier jobs write that can stand in for a table, so that their output folder can be read.
+STAND_INS = {
+    "raw_requests": ("checked_lines.parquet/status=ok", "captures.parquet"),
+    "parsed_requests": ("cleaned_requests.parquet",),
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the table of that name."""
@@ -18,11 +24,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The path of an input table, which must exist."""
+    """The path of an input table or else of its first stand-in, one of which must exist."""
     path = table_path(data_dir, name)
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"Input table '{name}' is missing: nothing found at {path}")
-    return path
+    for candidate in (path, *(files.join(data_dir, other) for other in STAND_INS.get(name, ()))):
+        if files.exists(spark, candidate):
+            return candidate
+    raise FileNotFoundError(f"Input table '{name}' is missing: nothing found at {path}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ def stream_ingest_captures(
     The tallies are counted on the rows as stored.
     """
     job = StreamJob(spark, "ingest_captures", output_dir, pace)
-    checked = ingest.with_status(job.source(data_dir, "capture_lines", CAPTURE_LINES))
+    lines = ingest.as_deliveries(job.source(data_dir, "capture_lines", CAPTURE_LINES))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -28,7 +28,7 @@ def stream_ingest_captures(
             tallies = ingest.file_tallies(ingest.outcomes(batch, good, quarantined))
             job.results.write_batch("file_tallies", batch_id, tallies)
 
-    job.for_each_batch(checked, store)
+    job.for_each_batch(ingest.with_status(lines), store)
     tallies = job.results.read("file_tallies", FILE_TALLIES)
     sums = [F.sum(name).alias(name) for name in tallies.columns if name != "file_name"]
     return tallies.groupBy("file_name").agg(*sums)
