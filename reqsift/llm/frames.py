@@ -86,7 +86,7 @@ def session_option(spark: SparkSession, option: str, value: str) -> Iterator[Non
         spark.conf.set(option, before)
 
 
-def settle(frame: DataFrame) -> DataFrame:
+def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame into a reliable checkpoint, and let Spark free the shuffles behind it.
 
     Otherwise the shuffle files of every step of a loop stay until the next garbage collection.
@@ -96,6 +96,17 @@ def settle(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """A ``checkpoint`` that also forgets the size that Spark had guessed for the frame.
+
+    Guesses are too low after an explode, and multiply at every join until a long loop spends its
+    time on that arithmetic. Without one, a frame is broadcast only once its real size is measured.
+    """
+    spark, stored = frame.sparkSession, checkpoint(frame)._jdf
+    rows, schema = stored.queryExecution().analyzed().rdd(), stored.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
+
+
 def salt_hot_groups(
     rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Column | str
 ) -> tuple[DataFrame, DataFrame]:

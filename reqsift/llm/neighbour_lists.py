@@ -21,8 +21,8 @@ def encode_points(vectors: pa.Array, dimensions: int, longest: float) -> pa.Arra
     """The points of non-zero vectors."""
     rows = vectors.flatten().to_numpy().reshape(-1, dimensions).astype(np.float64)
     lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-    packed = np.hstack([(lengths / longest).astype("<f4").view("<f2"), (rows / lengths).astype("<f2")])
-    return binaries(packed, np.arange(len(rows) + 1))
+    length, direction = (lengths / longest).astype("<f4"), (rows / lengths).astype("<f2")
+    return binaries(np.hstack([length.view("<f2"), direction]), np.arange(len(rows) + 1))
 
 
 def decode_points(points: pa.Array) -> np.ndarray:

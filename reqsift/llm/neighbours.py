@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsift.llm import neighbour_lists
-from reqsift.llm.frames import join_groups, salt_hot_groups, session_option, settle
+from reqsift.llm.frames import checkpoint, join_groups, salt_hot_groups, session_option, settle
 from reqsift.llm.neighbour_lists import LISTS, OFFERS
+from reqsift.operators.ranking import top_per_group
 
 # Lists start as the best of two random groups of about this many nodes.
 FIRST_GROUP_NODES = 384
@@ -95,17 +96,23 @@ def _merged(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
     return settle(ordered.mapInArrow(partial(neighbour_lists.merge, size=size), LISTS))
 
 
+def _nearest_listers(lists: DataFrame, limit: int, *keep: str) -> DataFrame:
+    """For each ``listed`` node, the nearest ``limit`` of the nodes that list it.
+
+    This is how NN-descent keeps a hub cheap. Tasks apply the limit before the shuffle.
+    """
+    entries = F.inline(F.arrays_zip("neighbours", "scores")).alias("listed", "score")
+    edges = lists.select("node", *keep, entries)
+    return top_per_group(edges, ["listed"], [F.desc("score"), "node"], limit)
+
+
 def _surroundings(lists: DataFrame, degree: int) -> DataFrame:
     """For every ``pivot``, the nodes that it lists and that list it, with their points.
 
-    A node that many others list meets only the nearest of them, twice ``degree``, as NN-descent
-    samples reverse neighbours. Tasks apply that limit before the shuffle.
+    This is the join of neighbours with neighbours: any two of these nodes are two steps apart.
     """
-    edges = lists.select(F.col("node").alias("source"), F.inline(F.arrays_zip("neighbours", "scores")))
-    nearest = Window.partitionBy("node").orderBy(F.desc("score"), "source")
-    edges = edges.toDF("source", "node", "score").withColumn("place", F.row_number().over(nearest))
-    edges = edges.where(F.col("place") <= 2 * degree)
-    ends = F.array(F.array("node", "source"), F.array("source", "node"))
+    edges = _nearest_listers(lists, 2 * degree)
+    ends = F.array(F.array("node", "listed"), F.array("listed", "node"))
     both_ways = edges.select(F.explode(ends).alias("ends"))
     pivots = both_ways.groupBy(F.col("ends")[0].alias("node")).agg(
         F.array_distinct(F.collect_list(F.col("ends")[1])).alias("pivots")
@@ -150,20 +157,18 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
 def _linked(lists: DataFrame, degree: int) -> DataFrame:
     """Each node with the points of itself, its neighbours and the nearest nodes that list it."""
     link = F.struct("node", "point").alias("link")
-    listed = lists.select(link, F.inline(F.arrays_zip("neighbours", "scores")))
-    nearest = Window.partitionBy("neighbours").orderBy(F.desc("scores"), "link.node")
-    backward = listed.withColumn("place", F.row_number().over(nearest)).where(f"place <= {degree}")
+    backward = _nearest_listers(lists, degree, "point").select("listed", link)
 
     target = F.explode(F.array_append("neighbours", F.col("node"))).alias("node")
     edges = lists.select(F.col("node").alias("source"), target)
     targets = settle(edges.groupBy("node").count().join(lists.select("node", link), "node"))
     forward = join_groups(edges, targets, "node", "count", "source")
 
-    links = forward.select("source", "link").union(backward.select("neighbours", "link"))
+    links = forward.select("source", "link").union(backward)
     gathered = links.toDF("node", "link").repartition("node").distinct().groupBy("node")
     # Without adaptive planning the checkpoint knows its partitioning, so no hop shuffles it all.
     with session_option(lists.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        return settle(gathered.agg(F.collect_list("link").alias("links")))
+        return checkpoint(gathered.agg(F.collect_list("link").alias("links")))
 
 
 def _hop(graph: Graph, beams: DataFrame, walking: DataFrame, width: int) -> DataFrame:
@@ -173,7 +178,8 @@ def _hop(graph: Graph, beams: DataFrame, walking: DataFrame, width: int) -> Data
         visits, visits.groupBy("node").count(), "node", "count", "visitor.node"
     )
     key = ["node", "_salt"]
-    visitors = visits.repartition(*key).groupBy(key).agg(F.collect_list("visitor").alias("visitors"))
+    gathered = visits.repartition(*key).groupBy(key)
+    visitors = gathered.agg(F.collect_list("visitor").alias("visitors"))
     pages = graph.nodes.join(visited.hint("shuffle_hash"), "node").join(visitors, key)
     offers = pages.select("links", "visitors").mapInArrow(neighbour_lists.expand, OFFERS)
     with session_option(beams.sparkSession, *_BATCH_BYTES):
@@ -212,13 +218,9 @@ def search(
 
 def _ranked(found: DataFrame, rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Score the found nodes exactly, once per distinct query vector, and rank their rows."""
-
-    def first(frame: DataFrame, count: int, key: str, *order: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-        return frame.withColumn("rank", rank).where(F.col("rank") <= count)
-
+    nearest = [F.desc("score"), "vec_id"]
     # Of equal vectors only the smallest ids can rank; one more stands in for the query's own.
-    twins = first(rows.dropDuplicates(["node", "vec_id"]), k + 1, "node", "vec_id")
+    twins = top_per_group(rows.dropDuplicates(["node", "vec_id"]), ["node"], ["vec_id"], k + 1)
     asked = queries.select(F.col("node").alias("query"), F.col("embedding").alias("wanted"))
     scored = (
         found.join(settle(twins), "node")
@@ -226,7 +228,7 @@ def _ranked(found: DataFrame, rows: DataFrame, queries: DataFrame, k: int) -> Da
         .groupBy("query", "vec_id")
         .agg(F.max(_inner_product("wanted", "embedding")).alias("score"))
     )
-    best = settle(first(scored, k + 1, "query", F.desc("score"), "vec_id"))
+    best = settle(top_per_group(scored, ["query"], nearest, k + 1))
     askers = queries.select(F.col("node").alias("query"), F.col("vec_id").alias("query_id"))
     answers = (
         askers.distinct()
@@ -235,5 +237,5 @@ def _ranked(found: DataFrame, rows: DataFrame, queries: DataFrame, k: int) -> Da
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
     )
-    ranked = first(answers, k, "query_id", F.desc("score"), "vec_id")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    ranked = top_per_group(answers, ["query_id"], nearest, k)
+    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")

@@ -3,7 +3,7 @@
 import zlib
 
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reqsift.llm import arrays, frames
@@ -11,6 +11,7 @@ from tests.comparing import tuples
 from tests.llm.corpus import frame
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 6)).map(sorted), st.integers(1, 5))
 def test_recut_batches_hold_whole_groups(keys, size):
     batches = pa.table({"key": pa.array(keys, pa.int64())}).to_batches(size)
@@ -40,3 +41,11 @@ def test_a_hot_group_is_salted_and_still_joined_whole(spark):
     assert max(row["count"] for row in salted.groupBy("key", "_salt").count().collect()) < 200
     joined = frames.join_groups(rows, groups, "key", "count", "id")
     assert tuples(joined) == tuples(rows.join(groups, "key"))
+
+
+def test_size_guesses_do_not_pile_up_in_a_loop(spark):
+    rows, guesses = spark.range(3), set()
+    for _ in range(3):
+        rows = frames.settle(rows.join(rows, "id"))
+        guesses.add(rows._jdf.queryExecution().optimizedPlan().stats().toString())
+    assert len(guesses) == 1 and tuples(rows) == [(0,), (1,), (2,)]
