@@ -3,6 +3,7 @@
 The scan is linear in the length of the page and accepts any markup, however broken.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -18,10 +19,9 @@ FEATURES = (
     "next_link_density",
     "is_heading",
     "is_prose",
-    "in_furniture",
     "content_level",
-    "levels_below_best",
     "container_share",
+    "side_of_body",
 )
 
 # HTML elements, by what they mean for the text inside them.
@@ -30,6 +30,7 @@ _PROSE = frozenset("p li dt dd pre blockquote td th caption figcaption".split())
 _GROUPING = frozenset("ul ol dl table thead tbody tfoot tr figure hgroup header".split())
 _FURNITURE = frozenset("nav aside footer menu dialog address".split())
 _SECTIONS = frozenset("html body div section article main form fieldset center details".split())
+_CONTAINERS = _SECTIONS | {"td"}
 _BLOCKS = _HEADINGS | _PROSE | _GROUPING | _FURNITURE | _SECTIONS | {"summary", "legend", "hr"}
 _UNSEEN = frozenset("template svg select button object canvas video audio datalist".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -67,7 +68,7 @@ class Context(NamedTuple):
 
     tag: str = ""
     block: str = ""
-    container: int = -1
+    first_block: int = 0
     content_level: int = 0
     is_furniture: bool = False
     is_form: bool = False
@@ -76,11 +77,15 @@ class Context(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text between block elements, with the share of its characters inside links."""
+    """A run of text between block elements, with the share of its characters inside links.
+
+    ``container`` numbers the blocks of the innermost section that holds it and another block.
+    """
 
     text: str
     link_density: float
     context: Context
+    container: range = range(0)
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -95,7 +100,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
     yield html[at:], "hr", False, ""
 
 
-def _enter(outer: Context, tag: str, markup: str, number: int) -> Context:
+def _enter(outer: Context, tag: str, markup: str, first_block: int) -> Context:
     names, is_hidden = {tag}, outer.is_hidden or (tag in _UNSEEN and not markup.endswith("/"))
     if markup and tag not in ("html", "body"):
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(markup)}
@@ -115,7 +120,7 @@ def _enter(outer: Context, tag: str, markup: str, number: int) -> Context:
     return Context(
         tag=tag,
         block=tag,
-        container=number if tag in _SECTIONS or tag == "td" else outer.container,
+        first_block=first_block,
         content_level=max(level, outer.content_level),
         is_furniture=is_furniture,
         is_form=tag == "form" or (outer.is_form and not level),
@@ -124,12 +129,43 @@ def _enter(outer: Context, tag: str, markup: str, number: int) -> Context:
     )
 
 
-def _block(pieces: list[tuple[str, bool]], stack: list[Context]) -> Block | None:
-    text = " ".join("".join(piece for piece, _ in pieces).split())
-    if not text:
-        return None
-    linked = sum(len("".join(piece.split())) for piece, is_link in pieces if is_link)
-    return Block(text, linked / (len(text) - text.count(" ")), stack[-1])
+class _Page:
+    """The blocks found so far, and the elements that are open."""
+
+    def __init__(self):
+        self.blocks, self.pieces, self.stack = [], [], [Context()]
+        self._open_tags, self._without_container = Counter(), []
+
+    def end_block(self) -> None:
+        if text := " ".join("".join(piece for piece, _ in self.pieces).split()):
+            linked = sum(len("".join(piece.split())) for piece, is_link in self.pieces if is_link)
+            self._without_container.append(len(self.blocks))
+            self.blocks.append(Block(text, linked / (len(text) - text.count(" ")), self.stack[-1]))
+        self.pieces = []
+
+    def end_container(self, first_block: int) -> None:
+        container = range(first_block, len(self.blocks))
+        while self._without_container and self._without_container[-1] in container:
+            at = self._without_container.pop()
+            self.blocks[at] = self.blocks[at]._replace(container=container)
+
+    def open(self, tag: str, markup: str) -> None:
+        if tag in _BLOCKS:
+            self.close("p")
+        if tag in _ENDED_BY_SIBLING and tag in (self.stack[-1].block, self.stack[-1].tag):
+            self.close(tag)
+        self.stack.append(_enter(self.stack[-1], tag, markup, len(self.blocks)))
+        self._open_tags[tag] += 1
+
+    def close(self, tag: str) -> None:
+        """Close the innermost element of that name, if there is one, and all inside it."""
+        while self._open_tags[tag]:
+            closed = self.stack.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag in _CONTAINERS and len(self.blocks) - closed.first_block > 1:
+                self.end_container(closed.first_block)
+            if closed.tag == tag:
+                return
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -137,55 +173,48 @@ def split_blocks(html: str) -> list[Block]:
 
     One line break counts as a space, and two in a row end a block.
     """
-    blocks, pieces, stack, open_tags, after_break = [], [], [Context()], Counter(), False
-
-    def close(tag: str) -> None:
-        while open_tags[tag]:
-            closed = stack.pop().tag
-            open_tags[closed] -= 1
-            if closed == tag:
-                return
-
-    for number, (text, tag, closes, markup) in enumerate(_tokens(html)):
-        if text and not stack[-1].is_hidden:
-            pieces.append((unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)), stack[-1].is_link))
+    page, after_break = _Page(), False
+    for text, tag, closes, markup in _tokens(html):
+        if text and not page.stack[-1].is_hidden:
+            decoded = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
+            page.pieces.append((decoded, page.stack[-1].is_link))
             after_break &= text.isspace()
-        if pieces and (tag in _BLOCKS or (tag == "br" and after_break)):
-            blocks.append(_block(pieces, stack))
-            pieces = []
+        if page.pieces and (tag in _BLOCKS or (tag == "br" and after_break)):
+            page.end_block()
         if tag == "br":
-            pieces.append((" ", False))
+            page.pieces.append((" ", False))
             after_break = True
         elif closes:
-            close(tag)
+            page.close(tag)
         elif tag and tag not in _VOID:
-            if tag in _BLOCKS:
-                close("p")
-            if tag in _ENDED_BY_SIBLING and tag in (stack[-1].block, stack[-1].tag):
-                close(tag)
-            stack.append(_enter(stack[-1], tag, markup, number))
-            open_tags[tag] += 1
-    return [block for block in blocks if block]
+            page.open(tag, markup)
+    page.end_container(0)
+    return page.blocks
 
 
 def describe(blocks: list[Block]) -> list[tuple]:
     """The ``FEATURES`` of each block of one page.
 
-    A block's content level is 2 inside an article and 1 inside an element that is named as content.
-    Its container share is the part of the page's plain words that lie in the same container.
+    The content level is 2 inside an article, 1 inside an element that is named as content, and -1
+    in page furniture or where the page has a better level. The container share compares the plain
+    words of a block's container with those of the fullest one. The body runs from the headline to
+    the end of that container, and its sides are -1 and 1.
     """
     words = [block.text.count(" ") + 1 for block in blocks]
     sizes = [(0, 0.0), *zip(words, (block.link_density for block in blocks), strict=True), (0, 0.0)]
-    by_container, by_level, headline_level = Counter(), Counter(), 0
-    for (_, link_density, context), count in zip(blocks, words, strict=True):
-        if not (context.is_furniture or context.is_form):
-            by_container[context.container] += count * (1 - link_density)
-            by_level[context.content_level] += count * (1 - link_density)
-            if context.block == "h1" and link_density < 1:
-                headline_level = max(headline_level, context.content_level)
-    plain = max(by_level.total(), 1)
-    # Teasers are articles too, so a level counts only with the headline or a tenth of the words.
-    best = max([headline_level, *(level for level in by_level if by_level[level] >= plain / 10)])
+    plain = {
+        at: words[at] * (1 - block.link_density)
+        for at, block in enumerate(blocks)
+        if _may_be_content(block)
+    }
+    best = _best_level(blocks, plain)
+    likely = {at: plain[at] for at in plain if blocks[at].context.content_level >= best}
+    by_container = Counter()
+    for at, count in likely.items():
+        by_container[blocks[at].container] += count
+    fullest = max(by_container, key=by_container.get, default=range(0))
+    headlines = [at for at in likely if blocks[at].context.block == "h1" and at < fullest.stop]
+    start = next((at for at in headlines if at in fullest), max(headlines, default=fullest.start))
     return [
         (
             *sizes[at + 1],
@@ -193,10 +222,25 @@ def describe(blocks: list[Block]) -> list[tuple]:
             *sizes[at + 2],
             context.block in _HEADINGS,
             context.block in _PROSE,
-            context.is_furniture or context.is_form,
-            context.content_level,
-            best - context.content_level,
-            by_container[context.container] / plain,
+            context.content_level if at in likely else -1,
+            by_container[container] / (by_container[fullest] or 1),
+            (at >= fullest.stop) - (at < start),
         )
-        for at, (_, _, context) in enumerate(blocks)
+        for at, (_, _, context, container) in enumerate(blocks)
     ]
+
+
+def _may_be_content(block: Block) -> bool:
+    context = block.context
+    is_title = context.block == "h1" and context.content_level > 0
+    return (block.link_density < 1 or is_title) and not (context.is_furniture or context.is_form)
+
+
+def _best_level(blocks: list[Block], plain: dict[int, float]) -> int:
+    """Teasers are articles too, so a level counts only with a headline or a tenth of the words."""
+    by_level = Counter()
+    for at, count in plain.items():
+        context = blocks[at].context
+        by_level[context.content_level] += math.inf if context.block == "h1" else count
+    enough = sum(plain.values()) / 10
+    return max((level for level, count in by_level.items() if count >= enough), default=0)

@@ -10,36 +10,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reqsift.sources.tables import literal_table
 
-# {title} and {body} are the main text. {menu}, {line}, {text} and {link} surround it.
-LAYOUTS = (
-    """<header><h1>{line}</h1><nav>{menu}</nav></header><div class=cookie-notice><p>{text}</p></div>
-    <main><article>{title}{body}<div class=ad>{text}</div>{body}<footer>{line}</footer></article>
-    <section id=comments><h2>{line}</h2><article><p>{text}</p></article></section></main>
-    <aside><h3>{line}</h3><p>{text}</p>{menu}</aside><footer><p>{text}</p></footer>""",
-    """<div>{menu}</div><div>{text}</div><article>{title}{body}</article><div><h3>{line}</h3>
-    <p>{text}</p><p>{text}</p></div><form><p>{text}</p></form><footer>{line}</footer>""",
-    """<main><p>{line}</p><article>{title}{body}<aside><p>{text}</p></aside>{menu}</article>
-    <section><h2>{line}</h2><p>{text}</p><p>{text}</p></section></main><p>{line}</p>""",
-    """<div id=header>{line}{menu}</div><div><p>{text}</p></div><div id=content>{title}{body}
-    <div class=share>{line}</div><div class=comment><p>{text}</p></div></div>
-    <div id=sidebar><p>{text}</p></div><div>{line}</div>""",
-    """<nav>{menu}</nav><main>{title}<div>{bare}</div><div>{bare}</div>{menu}</main>
-    <div><h2>{line}</h2><p>{text}</p></div>""",
-    """<div>{link} | {link} | {link}</div><div>{line}</div><div>{title}{long}{body}</div>
-    <div><h3>{line}</h3>{menu}</div><div><div>{link}<p>{remark}</p></div>
-    <div>{link}<p>{remark}</p></div></div><div><p>{line} {link}</p></div>""",
-    """<table><tr><td>{menu}</td><td>{title}{long}{body}</td><td>{line}<p>{link}</p></td></tr>
-    <tr><td>{line} {link}</td></tr></table>""",
-    """<div class=menu>{menu}</div><div>{title}{body}</div><div class=footer>{text}</div>""",
-    """{menu}{title}{body}<p>{link} {link}</p>""",
-    """<div>{menu}</div>{title}<div>{passage}</div><div>{passage}</div><div>{passage}</div>
-    <div>{passage}</div><div>{link}</div><div>{line}</div>""",
-    """<nav>{menu}</nav><article><header>{title}</header><section>{body}</section>
-    <section>{body}</section><table><tr><td>{cell}</td><td>{cell}</td></tr></table></article>""",
+# The slots {title}, {body}, {long}, {bare} and {cell} are main text, and all others are not.
+ARTICLES = (
+    "{title}{body}",
+    "{title}{long}{body}",
+    "{long}{body}",
+    "{title}<div>{long}{body}</div>",
+    "{title}<div>{long}</div><div>{bare}</div><div>{bare}</div>",
+    "{title}{long}{body}<table><tr><td>{cell}</td><td>{cell}</td></tr></table>",
+    "<div>{title}<p>{cell}</p></div><div>{long}{body}</div>",
+    "<section>{title}{long}</section><section>{long}{body}</section>",
+    "{title}<section>{long}{body}</section><section>{body}{long}</section>{long}",
+    "{title}{body}<div class=ad>{text}</div>{long}<aside><p>{text}</p></aside>{body}",
+    "{title}{long}{body}<p>{link} {link} | {link}</p>{menu}<footer>{line}</footer>",
+)
+# Shapes that only markup can tell from their surroundings.
+MARKED_ARTICLES = (
     "{body}",
     "{bare}",
+    "{body}{title}{body}",
+    "<header>{title}</header>{body}",
+    "<a href=/>{title}</a>{body}",
+    "{title}{body}<div>{body}</div>{body}",
+)
+
+MARKED_FRAMES = (
+    "{any}<article>{article}</article>{any}",
+    "{any}<main>{any}<article>{article}</article>{any}</main>{any}",
+    "{any}<main>{article}{named}</main>{any}",
+    "{any}<div><div id=content>{article}</div>{any}</div>{any}",
+)
+PLAIN_FRAMES = (
+    "{modest}<div>{article}</div>{modest}",
+    "{modest}<div><div>{article}</div>{modest}</div>{modest}",
+    "<table><tr><td>{menu}</td><td>{article}</td><td>{modest}</td></tr></table>{modest}",
+    "{named}{article}{named}",
 )
-PAGES_PER_LAYOUT = 16
+
+NAMED_FURNITURE = (
+    "<header><h1>{line}</h1><nav>{menu}</nav></header>",
+    "<div class=cookie-notice><p>{text}</p></div>",
+    "<div class=ad>{text}</div>",
+    "<aside><h3>{line}</h3><p>{text}</p>{menu}</aside>",
+    "<section id=comments><h2>{line}</h2><article><p>{text}</p></article></section>",
+    "<form><p>{text}</p></form>",
+    "<footer>{line}</footer>",
+    "<div>{menu}</div>",
+    "<div>{link} | {link} | {link}</div>",
+)
+SHORT_FURNITURE = (
+    "<div>{line}</div>",
+    "<div><p>{remark} {link}</p></div>",
+    "<div><h3>{line}</h3>{menu}</div>",
+    "<div><h3>{line}</h3><p>{remark}</p></div>",
+    "<div><div>{link}<p>{remark}</p></div><div>{line}<p>{remark}</p></div></div>",
+)
+LONG_FURNITURE = ("<div>{text}</div>", "<div><h2>{line}</h2><p>{text}</p><p>{text}</p></div>")
 
 _BODY_BLOCKS = (
     *["<p>{}</p>"] * 5,
@@ -49,6 +75,18 @@ _BODY_BLOCKS = (
 )
 
 
+def _layout(draw: random.Random) -> str:
+    frame = draw.choice(MARKED_FRAMES + PLAIN_FRAMES)
+    article = draw.choice(ARTICLES + MARKED_ARTICLES if frame in MARKED_FRAMES else ARTICLES)
+    furniture = {"named": NAMED_FURNITURE, "modest": NAMED_FURNITURE + 2 * SHORT_FURNITURE}
+    furniture["any"] = furniture["modest"] + 2 * LONG_FURNITURE
+
+    def some(slot: re.Match) -> str:
+        return "".join(draw.choices(furniture[slot[1]], k=draw.randint(0, 2)))
+
+    return re.sub("{(named|modest|any)}", some, frame).replace("{article}", article)
+
+
 def _fill(layout: str, draw: random.Random) -> tuple[str, str]:
     main = []
 
@@ -75,7 +113,6 @@ def _fill(layout: str, draw: random.Random) -> tuple[str, str]:
         "title": lambda: f"<h1>{story(1, 14)}</h1>",
         "body": body,
         "long": lambda: f"<p>{story(60, 200)}</p>",
-        "passage": lambda: story(30, 150),
         "bare": lambda: story(1, 150),
         "cell": lambda: story(1, 4),
         "menu": lambda: "".join(f"<li>{link()}</li>" for _ in range(draw.randint(2, 4))),
@@ -88,8 +125,8 @@ def _fill(layout: str, draw: random.Random) -> tuple[str, str]:
     return html, "\n\n".join(main)
 
 
-def example_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
-    """``html`` and its ``main_text``, for several fillings of each of the ``LAYOUTS``."""
+def example_pages(spark: SparkSession, count: int = 400, seed: int = 0) -> DataFrame:
+    """``html`` and its ``main_text``: an article in a frame, with some furniture around it."""
     draw = random.Random(seed)
-    pages = [_fill(layout, draw) for layout in LAYOUTS for _ in range(PAGES_PER_LAYOUT)]
+    pages = [_fill(_layout(draw), draw) for _ in range(count)]
     return literal_table(spark, pages, "html string, main_text string")

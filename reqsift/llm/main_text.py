@@ -41,7 +41,7 @@ def label_blocks(examples: DataFrame) -> DataFrame:
 
 
 def train(
-    blocks: DataFrame, max_rows: int = 50_000, max_depth: int = 10, min_leaf: int = 3
+    blocks: DataFrame, max_rows: int = 50_000, max_depth: int = 8, min_leaf: int = 8
 ) -> Split | bool:
     """Fit the tree to at most ``max_rows`` labelled blocks. Without any, it keeps every block."""
     rows = blocks.select(*FEATURES, "is_main").dropna()
