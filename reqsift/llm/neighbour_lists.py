@@ -78,6 +78,18 @@ def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _offers(visitors.field("node").to_numpy(), found)
 
 
+def scan(
+    batches: Iterable[pa.RecordBatch], probes: pa.RecordBatch, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Offer each of a few probes its ``size`` best nodes of every batch, by comparing with all."""
+    for batch in filter(len, batches):
+        scores = decode_points(probes["point"]) @ decode_points(batch["point"]).T
+        best = np.argpartition(-scores, min(size, len(batch)) - 1, axis=1)[:, :size]
+        sizes, nodes = np.full(len(best), best.shape[1]), batch["node"].to_numpy()[best.ravel()]
+        found = (sizes, nodes, np.take_along_axis(scores, best, axis=1).ravel())
+        yield _offers(probes["node"].to_numpy(), [found])
+
+
 def merge(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Keep the ``size`` best of each node's list and offers. Its first row holds the list.
 

@@ -8,12 +8,13 @@ the graph. A pass costs in proportion to the nodes and a hop to the queries; no
 the surroundings of some nodes, and every step ends in a reliable checkpoint.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.llm import neighbour_lists
@@ -21,6 +22,8 @@ from reqsift.llm.frames import checkpoint, join_groups, salt_hot_groups, session
 from reqsift.llm.neighbour_lists import LISTS, OFFERS
 from reqsift.operators.ranking import top_per_group
 
+logger = logging.getLogger(__name__)
+
 # Lists start as the best of two random groups of about this many nodes.
 FIRST_GROUP_NODES = 384
 ENTRY_POOL = 1_024
@@ -45,19 +48,24 @@ class SearchSettings:
     """A query starts at ``entries`` nodes and keeps the ``beam`` best that it has seen.
 
     It ends when a hop leaves the best ``shortlist`` of them as they were; these are then scored
-    exactly. A wider beam finds more of the true neighbours.
+    exactly. Recall is measured against brute force on at most ``probes`` queries. While it is below
+    ``min_recall``, all queries go on with twice the beam, up to ``max_beam``.
     """
 
     beam: int = 128
     shortlist: int = 40
     entries: int = 16
+    probes: int = 256
+    min_recall: float = 0.92
+    max_beam: int = 4_096
 
 
 @dataclass(frozen=True)
 class Graph:
-    """The indexed ``rows``, each node's ``links`` with their points, and some nodes to start at."""
+    """The indexed ``rows``, their distinct ``points``, and the ``nodes`` with their links."""
 
     rows: DataFrame
+    points: DataFrame
     nodes: DataFrame
     entry_pool: list[int]
     dimensions: int
@@ -151,7 +159,8 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
         if renewed <= settings.min_change * count * settings.degree:
             break
     entry_pool = [row.node for row in lists.select("node").orderBy("node").take(ENTRY_POOL)]
-    return Graph(rows, _linked(lists, settings.degree), entry_pool, dimensions, longest)
+    points, nodes = lists.select("node", "point"), _linked(lists, settings.degree)
+    return Graph(rows, points, nodes, entry_pool, dimensions, longest)
 
 
 def _linked(lists: DataFrame, degree: int) -> DataFrame:
@@ -186,6 +195,44 @@ def _hop(graph: Graph, beams: DataFrame, walking: DataFrame, width: int) -> Data
         return _merged(beams, offers, width)
 
 
+def _walk(graph: Graph, beams: DataFrame, width: int, shortlist: int, entries: int) -> DataFrame:
+    """Walk on from all of each beam, from some entry nodes, and from the query's own node."""
+    pool = F.split(F.lit(",".join(map(str, graph.entry_pool or [0]))), ",").cast("array<long>")
+    drawn = F.transform(
+        F.sequence(F.lit(1), F.lit(entries)),
+        lambda number: F.get(pool, F.pmod(F.hash(number, "node"), F.size(pool))),
+    )
+    start = {
+        "fresh": F.array_distinct(F.concat(F.array("node"), drawn, "neighbours")),
+        "floor": F.lit(-math.inf).cast("float"),
+        "best_fresh_place": F.lit(0),
+    }
+    beams = beams.withColumns(start)
+    while (walking := beams.where(F.col("best_fresh_place") < shortlist)).count():
+        beams = _hop(graph, beams, walking, width)
+    return beams
+
+
+def _true_scores(graph: Graph, beams: DataFrame, probes: int, size: int) -> dict[int, list[float]]:
+    """For a few queries, the ``size`` best scores among all nodes, from one scan."""
+    sample = beams.select("node", "point").orderBy("node").limit(probes).toArrow()
+    if not len(sample):
+        return {}
+    scan = partial(neighbour_lists.scan, probes=pa.concat_batches(sample.to_batches()), size=size)
+    scores = graph.points.mapInArrow(scan, OFFERS).withColumn("score", F.explode("scores"))
+    best = top_per_group(scores, ["node"], [F.desc("score")], size)
+    return dict(best.groupBy("node").agg(F.collect_list("score")).collect())
+
+
+def _recall(beams: DataFrame, truth: dict[int, list[float]]) -> float:
+    """The share of the true scores that the beams match; among equal scores, any node will do."""
+    found = 0
+    for node, scores in beams.where(F.col("node").isin(*truth)).select("node", "scores").collect():
+        worst = min(truth[node])
+        found += sum(score >= worst - 1e-5 * abs(worst) for score in scores[: len(truth[node])])
+    return found / sum(map(len, truth.values()))
+
+
 def search(
     graph: Graph, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
@@ -196,19 +243,20 @@ def search(
     with the query's own id is no candidate. A repeated id counts once, by its best score. Without
     queries or indexed rows the result is empty.
     """
-    shortlist = max(settings.shortlist, 2 * k)
     queries = settle(_usable(queries).where(F.size("embedding") == graph.dimensions))
-    pool = F.lit(",".join(map(str, graph.entry_pool or [0])))
-    pool = F.split(pool, ",").cast("array<long>")
-    entries = [
-        F.get(pool, F.pmod(F.hash(F.lit(number), "node"), F.size(pool)))
-        for number in range(settings.entries)
-    ]
-    # A query also starts at the node of its own vector, if the graph has one.
-    start = {"fresh": F.array_distinct(F.array("node", *entries)), "best_fresh_place": F.lit(0)}
-    beams = settle(_empty_lists(queries, graph.dimensions, graph.longest).withColumns(start))
-    while (walking := beams.where(F.col("best_fresh_place") < shortlist)).count():
-        beams = _hop(graph, beams, walking, max(settings.beam, shortlist))
+    beams = settle(_empty_lists(queries, graph.dimensions, graph.longest))
+    truth = _true_scores(graph, beams, settings.probes, k + 1)
+    shortlist = max(settings.shortlist, 2 * k)
+    width, effort = max(settings.beam, shortlist), 1
+    while True:
+        beams = _walk(graph, beams, effort * width, effort * shortlist, effort * settings.entries)
+        recall = _recall(beams, truth) if truth else 1.0
+        is_enough = recall >= settings.min_recall
+        level = logging.INFO if is_enough else logging.WARNING
+        logger.log(level, "A beam of %d has a recall of %.3f", effort * width, recall)
+        effort *= 2
+        if is_enough or effort * width > settings.max_beam:
+            break
 
     found = beams.select(
         F.col("node").alias("query"), F.explode(F.slice("neighbours", 1, shortlist)).alias("node")

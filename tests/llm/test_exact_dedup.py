@@ -11,7 +11,8 @@ from tests.llm.corpus import ODD_TEXTS, data_folder, frame, with_clashing_column
 
 
 def test_sample_documents_match_the_sql(spark, sample_data):
-    assert_matches_sql(jobs.find_exact_copies(spark, sample_data), jobs_sql.COPY_GROUPS, sample_data)
+    groups = jobs.find_exact_copies(spark, sample_data)
+    assert_matches_sql(groups, jobs_sql.COPY_GROUPS, sample_data)
 
 
 def test_groups_that_span_batches_and_partitions_are_whole(spark, tmp_path, session_options):
@@ -30,7 +31,7 @@ def test_groups_that_span_batches_and_partitions_are_whole(spark, tmp_path, sess
 
 def test_a_huge_group_is_shared_by_several_tasks(spark, session_options):
     session_options({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    docs = spark.range(6_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'hot', string(id)) AS text")
+    docs = spark.range(6_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'hot', hex(id)) AS text")
     marked = exact_dedup.mark_copies(docs, columns=[F.spark_partition_id().alias("task")])
     assert max(row["count"] for row in marked.groupBy("task").count().collect()) < 1_200
 

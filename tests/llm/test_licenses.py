@@ -42,7 +42,7 @@ def test_odd_documents_match_the_sql(spark, tmp_path):
 def test_every_built_in_wording_finds_itself(spark):
     found = matches(spark, [f"two words {template.wording}" for template in TEMPLATES])
     for template, hits in zip(TEMPLATES, found, strict=True):
-        assert {(label, start, cover) for label, start, _, cover in hits} == {(template.label, 2, 1)}
+        assert {(label, at, cover) for label, at, _, cover in hits} == {(template.label, 2, 1)}
 
 
 def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):

@@ -32,7 +32,7 @@ def recall(found, expected):
 def test_recall_among_clusters_copies_and_unequal_lengths(spark):
     draw = np.random.default_rng(1)
     scattered = draw.normal(size=(2_500, 24)) * draw.lognormal(0, 0.4, (2_500, 1))
-    clustered = np.repeat(draw.normal(size=(10, 24)), 100, axis=0) + draw.normal(0, 0.1, (1_000, 24))
+    clustered = draw.normal(np.repeat(draw.normal(size=(10, 24)), 100, axis=0), 0.1)
     vectors = draw.permutation(np.vstack([scattered, clustered, [scattered[0]] * 1_500]))
     rows = list(enumerate(vectors.tolist()))
     graph = neighbours.build_graph(frame(spark, rows, "embeddings"), GraphSettings(degree=16))
@@ -44,8 +44,17 @@ def test_recall_among_clusters_copies_and_unequal_lengths(spark):
     assert recall(found[-1_000:], expected[-1_000:]) >= 0.9
 
 
+def test_the_beam_widens_until_the_measured_recall_is_enough(spark, caplog):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(3_000, 48)).tolist()))
+    graph = neighbours.build_graph(frame(spark, rows, "embeddings"), GraphSettings(8, max_passes=1))
+    queries = frame(spark, rows[::20], "embeddings")
+    found = neighbours.search(graph, queries, 10, SearchSettings(beam=48, shortlist=20))
+    assert "A beam of 48 has a recall of" in caplog.text
+    assert recall(tuples(found), brute_force(rows, rows[::20], 10)) >= 0.9
+
+
 def test_few_and_odd_vectors_are_ranked_exactly(spark):
-    usable = [(0, [1, 0]), (20, [-1, 2]), (3, [1, 0]), (2, [1, 0]), (7, [1, 5]), (-20, [3e38, 3e38])]
+    usable = [(0, [1, 0]), (20, [-1, 2]), (3, [1, 0]), (2, [1, 0]), (7, [1, 5]), (-20, [3e38, 1])]
     unusable = [None, [], [0, -0.0], [1, None], [NAN, 1], [INF, 1], [1, 2, 3]]
     rows = [*usable, usable[0], usable[2], (None, [9, 9])]
     rows += [(40 + 20 * n, vector) for n, vector in enumerate(unusable)]

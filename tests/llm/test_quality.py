@@ -64,7 +64,8 @@ def test_held_out_labels_are_never_seen_and_odd_rows_are_scored(spark, tmp_path)
     held = {row.doc_id for row in frame(spark, docs).where(is_held_out()).collect()}
     docs += [*enumerate(ODD_TEXTS, 1_000), docs[1], (None, "no id")]
     labels += [(1, None), (None, 1), (2, 7), labels[3], (9_999, 1)]
-    first = jobs.score_quality(spark, data_folder(tmp_path, documents=docs, labels=labels)).toArrow()
+    data = data_folder(tmp_path, documents=docs, labels=labels)
+    first = jobs.score_quality(spark, data).toArrow()
     scores = dict(zip(first["doc_id"].to_pylist(), first["score"].to_pylist(), strict=True))
     assert len(first) == len(docs) and all(0 <= score <= 1 for score in scores.values())
     assert scores[1_000] == scores[1_001]
