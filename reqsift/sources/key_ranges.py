@@ -27,7 +27,8 @@ def within_ranges_of(rows: DataFrame, column: str) -> Column:
     # Arrow keeps times exact where local time is ambiguous.
     slices = bounds.toArrow().sort_by("slice")
     gaps = np.diff(slices["slice"].to_numpy())
-    cuts = sorted(cut for cut in np.argsort(-gaps, kind="stable")[: MAX_RANGES - 1] if gaps[cut] > 1)
+    widest = np.argsort(-gaps, kind="stable")[: MAX_RANGES - 1]
+    cuts = sorted(cut for cut in widest if gaps[cut] > 1)
     lows = slices["low"].take([0, *(cut + 1 for cut in cuts)]).to_pylist()
     highs = slices["high"].take([*cuts, len(slices) - 1]).to_pylist()
     return _any([key.between(low, high) for low, high in zip(lows, highs, strict=True)])

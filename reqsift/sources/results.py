@@ -75,7 +75,7 @@ class ResultFolder:
     def replace_dates(
         self, name: str, frame: DataFrame, column: str, dates: Collection[date]
     ) -> DataFrame:
-        """Replace these dates of a table divided by ``column``, even those that have no row left."""
+        """Replace these dates of a table divided by ``column``, even those with no row left."""
         frame = materialize(frame.hint("rebalance", column))
         writer = frame.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.table_path(name), "overwrite")

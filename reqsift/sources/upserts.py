@@ -117,7 +117,7 @@ class UpsertTable:
         return history.where(~is_affected).union(survivors)
 
     def _folders(self, after: int, through: int) -> list[tuple[NumberedFolders, int]]:
-        """Where a run of merges is stored, newest first, in finished compactions if there are any."""
+        """Where a run of merges is stored, newest first, preferring finished compactions."""
         folders, number = [], through
         while number > after:
             if number % FOLDERS_PER_COMPACTION == 0 and self._compactions.is_finished(number):

@@ -31,7 +31,7 @@ def stream_hourly_alert_counts(
 ) -> DataFrame:
     """Keep ``hourly_counts`` current: the distinct requests and flagged ones per site and hour.
 
-    ``hourly_requests`` remembers each request of an hour and whether it was flagged, sorted by hour.
+    ``hourly_requests`` holds each request of an hour and whether it was flagged, sorted by hour.
     A batch reads back only the hours that it touches, however old, and the counts move by what it
     changed there. The stream itself keeps no state.
     """
