@@ -1,6 +1,7 @@
 """Jobs that apply one corpus operator each to a whole table of a data folder."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,13 +128,22 @@ def plan_mixture(
     spark: SparkSession,
     data_dir: str,
     domain_column: str = "lang",
-    targets: mixing.Targets = mixing.Targets(),
+    domain_weights: Sequence[str] = (),
+    source_weights: Sequence[str] = (),
+    budget: float = mixing.Targets.budget,
+    max_rate: float = mixing.Targets.max_rate,
 ) -> DataFrame:
     """Give every document the rate and copies that bring domains and sources to their targets.
 
-    By default the domains are the languages, the mixture is as large as the corpus, and weights
-    follow the square root of present sizes. ``domain`` is a document's likeliest one.
+    Weights are given as ``name=number``; without any they follow the square root of present sizes.
+    By default the domains are the languages. ``domain`` is a document's likeliest one.
     """
+
+    def parsed(weights: Sequence[str]) -> dict[str, float] | None:
+        return {name: float(value) for name, value in (w.rsplit("=", 1) for w in weights)} or None
+
+    weights = parsed(domain_weights), parsed(source_weights)
+    targets = mixing.Targets(*weights, budget=budget, max_rate=max_rate)
     docs = read_table(spark, data_dir, "documents")
     model = domains.train(docs.where(~is_held_out()), domain_column)
     names = F.lit(list(model.domains))
