@@ -12,6 +12,8 @@ QUERY_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "4000",
     # This is also the smallest split, and the default of 4 MB holds some 200,000 feature vectors.
     "spark.sql.files.openCostInBytes": "1m",
+    # A Python worker holds several copies of a batch, and keeps that memory while it is idle.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 SESSION_DEFAULTS = {
