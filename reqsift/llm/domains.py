@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.llm.arrays import chunks, lists
-from reqsift.llm.frames import sample_per_label, with_text_results
+from reqsift.llm.frames import map_batches, sample_per_label, with_text_results
 from reqsift.llm.words import Words, split_words
 
 SLOTS = 1 << 16
@@ -51,7 +51,7 @@ def train(examples: DataFrame, label: str, rows_per_domain: int = 2_000) -> Doma
                 labels = labels[len(texts) :]
                 yield pa.record_batch(list(cells), ["cell", "words"])
 
-    partial = sample.mapInArrow(count_words, "cell long, words long")
+    partial = map_batches(sample, count_words, "cell long, words long")
     summed = partial.groupBy("cell").agg(F.sum("words").alias("words")).toArrow()
     counts = np.zeros((len(domains), SLOTS))
     counts.flat[summed["cell"].to_numpy()] = summed["words"].to_numpy()

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reqsift.llm.frames import settle, unpack_rows
+from reqsift.llm.frames import map_batches, settle, unpack_rows
 
 SPLITTER_BYTES = 48
 RESULTS = ("keep_id", "group_size", "kept")
@@ -88,7 +88,7 @@ def _marked(
         .toDF("row", "doc_id", "digest", "content")
     )
     schema = StructType([ordered.schema["row"], *StructType.fromDDL(_RUN_FIELDS)])
-    return _stitched(settle(ordered.mapInArrow(_label_runs, schema)), preference)
+    return _stitched(settle(map_batches(ordered, _label_runs, schema)), preference)
 
 
 def _label_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from reqsift.llm.arrays import chunks
+from reqsift.session import apply_query_defaults
 from reqsift.sources.workspace import materialize
 
 FOLDS = 5
@@ -31,6 +32,7 @@ def with_text_results(
 
     Columns of the same names are replaced. There is no shuffle.
     """
+    apply_query_defaults(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     names, arrow_type = fields.names, to_arrow_type(fields)
 
@@ -44,6 +46,17 @@ def with_text_results(
     return packed.withColumns({name: F.col(names[0])[name] for name in names})
 
 
+def map_batches(frame: DataFrame, process: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` on batches of a few megabytes, by a worker that hands its memory back."""
+    apply_query_defaults(frame.sparkSession)
+
+    def process_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from process(batches)
+        pa.default_memory_pool().release_unused()
+
+    return frame.mapInArrow(process_and_release, schema)
+
+
 def is_held_out() -> Column:
     """Whether a document is in the fifth that models never learn from. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.llm.arrays import chunks, flat_bytes
-from reqsift.llm.frames import sample_per_label, settle, with_text_results
+from reqsift.llm.frames import map_batches, sample_per_label, settle, with_text_results
 from reqsift.llm.words import keep_ascii
 
 UNDETERMINED = "und"
@@ -127,7 +127,7 @@ def _normal_equations(
             sums += kernel.T @ np.hstack([kernel, np.eye(len(languages))[labels]])
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    parts = sample.mapInArrow(partial_sums, "sums binary").collect()
+    parts = map_batches(sample, partial_sums, "sums binary").collect()
     total = sum(np.frombuffer(part.sums).reshape(count, -1) for part in parts)
     return np.hsplit(total, [count])
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from reqsift.llm import decision_tree
 from reqsift.llm.arrays import offsets
 from reqsift.llm.decision_tree import Split
-from reqsift.llm.frames import uniform_draw, whole_text, with_text_results
+from reqsift.llm.frames import map_batches, uniform_draw, whole_text, with_text_results
 from reqsift.llm.html_blocks import FEATURES, Block, describe, split_blocks
 
 BLOCK_SEPARATOR = "\n\n"
@@ -37,7 +37,7 @@ def label_blocks(examples: DataFrame) -> DataFrame:
             yield pa.record_batch([*_feature_matrix(pages).T, is_main], [*FEATURES, "is_main"])
 
     texts = examples.select(*(whole_text(name).alias(name) for name in ("html", "main_text")))
-    return texts.mapInArrow(label, " double, ".join(FEATURES) + " double, is_main boolean")
+    return map_batches(texts, label, " double, ".join(FEATURES) + " double, is_main boolean")
 
 
 def train(

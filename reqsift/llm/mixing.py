@@ -9,12 +9,12 @@ vector of residuals, so a rate follows from the steps taken so far and is never
 one pass over a narrow table, in which tasks sum the outcome of several step sizes at once.
 """
 
+import json
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,21 +60,29 @@ class Mixture:
     wanted: np.ndarray
     expected: np.ndarray
 
-    def rates(self, posteriors: np.ndarray, source: np.ndarray) -> np.ndarray:
-        """The rates of documents with these posteriors and source numbers."""
-        rates = np.full(len(source), self.first_rate)
-        for step in self.steps:
-            rates = (rates + _pull(step, posteriors, source)).clip(0, self.max_rate)
-        return rates
+    def rate(self, source: Column) -> Column:
+        """The rate of a row, from its ``posteriors`` and the number of its source."""
+        return F.aggregate(
+            _vectors(self.steps),
+            F.lit(self.first_rate),
+            lambda rate, step: self.project(rate + self.pull(step, source)),
+        )
 
+    def pull(self, step: Column, source: Column) -> Column:
+        """How far a step moves the rate of a row: its memberships times the step."""
+        domains = len(self.wanted) - len(self.sources) - 1
+        parts = F.transform("posteriors", lambda posterior, domain: posterior * step[domain])
+        return F.aggregate(parts, step[domains + source], lambda total, part: total + part)
 
-def _pull(step: np.ndarray, posteriors: np.ndarray, source: np.ndarray) -> np.ndarray:
-    domains = posteriors.shape[1]
-    return posteriors @ step[:domains] + step[domains + source]
+    def project(self, rate: Column) -> Column:
+        """The nearest rate that is allowed."""
+        return F.greatest(F.lit(0.0), F.least(rate, F.lit(self.max_rate)))
 
 
-def _matrix(posteriors: pa.Array, domains: int) -> np.ndarray:
-    return posteriors.flatten().to_numpy().reshape(-1, domains)
+def _vectors(vectors: Sequence[np.ndarray]) -> Column:
+    """One literal for all numbers, which is far quicker to build than one for each."""
+    numbers = json.dumps([each.tolist() for each in vectors])
+    return F.from_json(F.lit(numbers), "array<array<double>>")
 
 
 def _source_number(sources: Sequence[str]) -> Column:
@@ -105,23 +113,16 @@ def _shares(
 
 def _try_steps(rows: DataFrame, mixture: Mixture, direction: np.ndarray) -> np.ndarray:
     """The expected tokens of every domain and source after a step of each of ``_STEP_SIZES``."""
-    groups = len(mixture.sources) + 1
-    domains = len(direction) - groups
-
-    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(_STEP_SIZES), len(direction)))
-        for batch in batches:
-            posteriors, source = _matrix(batch["posteriors"], domains), batch["source"].to_numpy()
-            moves = np.outer(_STEP_SIZES, _pull(direction, posteriors, source))
-            rates = (mixture.rates(posteriors, source) + moves).clip(0, mixture.max_rate)
-            drawn = rates * batch["tokens"].to_numpy()
-            sums += np.hstack([drawn @ posteriors, [np.bincount(source, d, groups) for d in drawn]])
-        yield pa.record_batch({"cell": np.arange(sums.size), "tokens": sums.ravel()})
-
-    partial = rows.mapInArrow(partial_sums, "cell long, tokens double")
-    summed = partial.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow()
+    domains, source = len(direction) - len(mixture.sources) - 1, F.col("source")
+    moves = {"rate": mixture.rate(source), "pull": mixture.pull(_vectors([direction])[0], source)}
+    trials = F.posexplode(_vectors([_STEP_SIZES])[0]).alias("trial", "size")
+    drawn = F.col("tokens") * mixture.project(F.col("rate") + F.col("size") * F.col("pull"))
+    by_domain = [F.sum(drawn * F.col("posteriors")[domain]) for domain in range(domains)]
+    summed = rows.withColumns(moves).select("*", trials).groupBy("trial", "source").agg(*by_domain)
     totals = np.zeros((len(_STEP_SIZES), len(direction)))
-    totals.flat[summed["cell"].to_numpy()] = summed["tokens"].to_numpy()
+    for trial, number, *tokens in sorted(summed.collect()):
+        totals[trial, :domains] += tokens
+        totals[trial, domains + number] = sum(tokens)
     return totals
 
 
@@ -139,9 +140,7 @@ def fit(
     """
     members = members.select(F.col("source").cast("string"), "tokens", "posteriors")
     sources = _sources(members, targets)
-    # The rows are a few dozen bytes each, so one task per core is plenty.
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    rows = members.withColumn("source", _source_number(sources)).coalesce(cores)
+    rows = members.withColumn("source", _source_number(sources))
 
     nothing = np.zeros(len(domains) + len(sources) + 1)
     present = _try_steps(rows, Mixture(sources, 1.0, 1.0, (), nothing, nothing), nothing)[0]
@@ -176,15 +175,7 @@ def fit(
 
 def with_rates(members: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add ``rate``, and ``copies``: the rate rounded up or down by a seeded draw on the row."""
-    domains = len(mixture.wanted) - len(mixture.sources) - 1
-
-    @F.arrow_udf("double")
-    def rate(posteriors: pa.Array, source: pa.Array) -> pa.Array:
-        return pa.array(mixture.rates(_matrix(posteriors, domains), source.to_numpy()))
-
-    rated = members.withColumn(
-        "rate", rate.asNondeterministic()("posteriors", _source_number(mixture.sources))
-    )
+    rated = members.withColumn("rate", mixture.rate(_source_number(mixture.sources)))
     draw = uniform_draw(seed, "doc_id", "source", "tokens")
     return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reqsift.llm import bag_minhash, components
 from reqsift.llm.arrays import chunks, lists, offsets, spans, whole_groups
-from reqsift.llm.frames import join_groups, settle, whole_text, with_text_results
+from reqsift.llm.frames import join_groups, map_batches, settle, whole_text, with_text_results
 
 # Together these name a row: its text, and its id in a form that is never null.
 _ROW_KEY = ["text_key", "id_key"]
@@ -172,7 +172,7 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, settings: NearSettings)
 
     threshold = settings.threshold
     filled = tiles.join(texts, "node").repartition("tile").sortWithinPartitions("tile", "node")
-    return filled.mapInArrow(verify, "node long, root long")
+    return map_batches(filled, verify, "node long, root long")
 
 
 def _link_across_tiles(

@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.llm import neighbour_lists
-from reqsift.llm.frames import checkpoint, join_groups, salt_hot_groups, session_option, settle
+from reqsift.llm.frames import (
+    checkpoint,
+    join_groups,
+    map_batches,
+    salt_hot_groups,
+    session_option,
+    settle,
+)
 from reqsift.llm.neighbour_lists import LISTS, OFFERS
 from reqsift.operators.ranking import top_per_group
 
@@ -28,8 +35,6 @@ logger = logging.getLogger(__name__)
 FIRST_GROUP_NODES = 384
 ENTRY_POOL = 1_024
 
-_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 24))
-
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -101,7 +106,7 @@ def _empty_lists(rows: DataFrame, dimensions: int, longest: float) -> DataFrame:
 def _merged(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
     rows = lists.select(*offers.columns, "point").unionByName(offers, allowMissingColumns=True)
     ordered = rows.repartition("node").sortWithinPartitions("node", F.isnull("point"))
-    return settle(ordered.mapInArrow(partial(neighbour_lists.merge, size=size), LISTS))
+    return settle(map_batches(ordered, partial(neighbour_lists.merge, size=size), LISTS))
 
 
 def _nearest_listers(lists: DataFrame, limit: int, *keep: str) -> DataFrame:
@@ -146,7 +151,7 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
     def improved(lists: DataFrame, groups: DataFrame) -> DataFrame:
         ordered = groups.repartition("pivot").sortWithinPartitions("pivot", "node")
         introduce = partial(neighbour_lists.introduce, degree=settings.degree)
-        return _merged(lists, ordered.mapInArrow(introduce, OFFERS), settings.degree)
+        return _merged(lists, map_batches(ordered, introduce, OFFERS), settings.degree)
 
     lists = settle(_empty_lists(rows, dimensions, longest))
     groups = max(1, round(count / FIRST_GROUP_NODES))
@@ -190,9 +195,8 @@ def _hop(graph: Graph, beams: DataFrame, walking: DataFrame, width: int) -> Data
     gathered = visits.repartition(*key).groupBy(key)
     visitors = gathered.agg(F.collect_list("visitor").alias("visitors"))
     pages = graph.nodes.join(visited.hint("shuffle_hash"), "node").join(visitors, key)
-    offers = pages.select("links", "visitors").mapInArrow(neighbour_lists.expand, OFFERS)
-    with session_option(beams.sparkSession, *_BATCH_BYTES):
-        return _merged(beams, offers, width)
+    offers = map_batches(pages.select("links", "visitors"), neighbour_lists.expand, OFFERS)
+    return _merged(beams, offers, width)
 
 
 def _walk(graph: Graph, beams: DataFrame, width: int, shortlist: int, entries: int) -> DataFrame:
@@ -219,7 +223,7 @@ def _true_scores(graph: Graph, beams: DataFrame, probes: int, size: int) -> dict
     if not len(sample):
         return {}
     scan = partial(neighbour_lists.scan, probes=pa.concat_batches(sample.to_batches()), size=size)
-    scores = graph.points.mapInArrow(scan, OFFERS).withColumn("score", F.explode("scores"))
+    scores = map_batches(graph.points, scan, OFFERS).withColumn("score", F.explode("scores"))
     best = top_per_group(scores, ["node"], [F.desc("score")], size)
     return dict(best.groupBy("node").agg(F.collect_list("score")).collect())
 

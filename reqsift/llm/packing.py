@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.llm.arrays import binaries, chunks, offsets, owners, places
-from reqsift.llm.frames import whole_text
+from reqsift.llm.frames import map_batches, whole_text
 from reqsift.llm.tokens import TextEncoder, WordEncoder, encodes_words_apart
 
 PIECE = (
@@ -158,7 +158,7 @@ def pack(
             yield pieces
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, PIECE)
+    return map_batches(rows.sortWithinPartitions("doc_id", "text"), pack_partition, PIECE)
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = 4_096) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reqsift.llm import warc_records
 from reqsift.llm.arrays import CHUNK_BYTES
-from reqsift.llm.frames import join_groups, settle, whole_text
+from reqsift.llm.frames import join_groups, map_batches, settle, whole_text
 from reqsift.sources import files
 
 RECORD = pa.schema(
@@ -82,7 +82,7 @@ def write_archives(
         return _batches(_members(_records(batches, date), archive_bytes), _MEMBER)
 
     ordered = matched.sortWithinPartitions("page_id", "url", "digest")
-    members = ordered.mapInArrow(compress, from_arrow_schema(_MEMBER))
+    members = map_batches(ordered, compress, from_arrow_schema(_MEMBER))
     # The text sink copies bytes as they are, and commits each task's files once on any file system.
     writer = members.withColumn("member", F.col("member").cast("string")).write
     writer.partitionBy("part").text(folder, compression="none", lineSep="\0")
@@ -183,7 +183,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = spark.read.format("binaryFile").load(
         str(folder), pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    return archives.select("path", "content").mapInArrow(parse, from_arrow_schema(RECORD))
+    return map_batches(archives.select("path", "content"), parse, from_arrow_schema(RECORD))
 
 
 def _captures(path: str, content: bytes) -> Iterator[tuple]:
