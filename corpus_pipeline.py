@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reqsift.llm import domains, exact_dedup, language, mixing, near_dedup
 from reqsift.llm.frames import is_held_out
 from reqsift.llm.jobs import packed_pieces
-from reqsift.sources.results import ResultFolder
-from reqsift.sources.tables import read_table
+from reqsift.sources.tables import read_table, table_path
+from reqsift.sources.workspace import fresh_folder
 
 # Half of the tokens, so that small domains and sources can gain weight without any repetition.
 MIXTURE = mixing.Targets(budget=0.5, max_rate=1.0)
@@ -54,9 +54,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as ``<stage>.parquet``.
 
-    ``output_dir`` defaults to a new folder in the cluster's shared checkpoint folder.
+    ``output_dir`` must not hold those tables yet. By default it is a new folder in the cluster's
+    shared checkpoint folder.
     """
-    results, docs = ResultFolder(spark, output_dir), read_table(spark, sf_dir, "documents")
+    folder, docs = output_dir or fresh_folder(spark), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = results.write(name, stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
+        docs = read_table(spark, folder, name)
     return docs
