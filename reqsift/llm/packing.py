@@ -148,11 +148,14 @@ def pack(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = WordEncoder if encodes_words_apart(definition) else TextEncoder
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps its copy of a broadcast from task to task, and with it the words it knows.
+        if "encoder" not in (kept := shared.value):
+            kept["encoder"] = encoder(kept["definition"])
         next_sequence = TaskContext.get().partitionId() << 32
-        for pool in _pools(batches, encoder(shared.value), end_id, settings.pool_tokens):
+        for pool in _pools(batches, kept["encoder"], end_id, settings.pool_tokens):
             pieces = _pack_pool(pool, next_sequence, settings)
             next_sequence = pieces["sequence_id"].to_numpy().max() + 1
             yield pieces

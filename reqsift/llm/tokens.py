@@ -1,6 +1,7 @@
 """Turning texts into token ids inside a task."""
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from reqsift.llm.arrays import lists
 from reqsift.llm.words import encode
 
-MAX_REMEMBERED_WORDS = 1 << 20
+MAX_REMEMBERED_BYTES = 1 << 26
 
 _WORDS_PER_CALL = 4_096
 # The usual pattern of tokenizers that mark word ends. None of its matches holds white space.
@@ -58,28 +59,29 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = encode(pc.ascii_split_whitespace(texts.cast(pa.string())))
-        if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._forget()
-        rows = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.vocabulary.take(new))
-        ids = self._ids.take(rows[words.codes])
+        ids = self._ids_of(words.vocabulary).take(words.codes)
         sizes = np.bincount(words.owners, pc.list_value_length(ids).to_numpy(), len(texts))
         return ids.flatten().to_numpy(), sizes.astype(np.int64)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The first words that are met, which include the common ones, are remembered for good."""
+        places = pc.index_in(self._words, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._words) + np.arange(len(new))
+        known = pa.concat_arrays([self._ids, *self._encode_words(distinct.take(new))])
+        if self._words.nbytes + self._ids.nbytes < MAX_REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, distinct.take(new)]), known
+        return known.take(rows)
 
-    def _learn(self, words: pa.Array) -> None:
-        learned = [self._ids]
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             sizes = np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(some))
-            learned.append(lists(np.array(encoding.ids, dtype=np.uint32), sizes))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learned)
+            yield lists(np.array(encoding.ids, dtype=np.uint32), sizes)
