@@ -99,6 +99,11 @@ def session_option(spark: SparkSession, option: str, value: str) -> Iterator[Non
         spark.conf.set(option, before)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark guesses for a frame, from its files; huge if it has no idea."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame into a reliable checkpoint, and let Spark free the shuffles behind it.
 

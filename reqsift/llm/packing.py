@@ -15,12 +15,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.llm.arrays import binaries, chunks, offsets, owners, places
-from reqsift.llm.frames import map_batches, whole_text
+from reqsift.llm.frames import estimated_bytes, map_batches, whole_text
 from reqsift.llm.tokens import TextEncoder, WordEncoder, encodes_words_apart
 
 PIECE = (
@@ -30,6 +29,7 @@ PIECE = (
 ID_BYTES = 4
 
 _TEXT_BYTES_PER_CALL = 1 << 22
+_SMALLEST_PARTITION_BYTES = 1 << 19
 _load = itemgetter(0)
 
 
@@ -154,14 +154,18 @@ def pack(
         # A worker keeps its copy of a broadcast from task to task, and with it the words it knows.
         if "encoder" not in (kept := shared.value):
             kept["encoder"] = encoder(kept["definition"])
-        next_sequence = TaskContext.get().partitionId() << 32
+        next_sequence = 0
         for pool in _pools(batches, kept["encoder"], end_id, settings.pool_tokens):
             pieces = _pack_pool(pool, next_sequence, settings)
             next_sequence = pieces["sequence_id"].to_numpy().max() + 1
             yield pieces
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return map_batches(rows.sortWithinPartitions("doc_id", "text"), pack_partition, PIECE)
+    # Every partition rounds up to whole sequences, so tiny ones are put together.
+    rows = rows.coalesce(min(estimated_bytes(rows) // _SMALLEST_PARTITION_BYTES + 1, 2**31 - 1))
+    pieces = map_batches(rows.sortWithinPartitions("doc_id", "text"), pack_partition, PIECE)
+    partition = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+    return pieces.withColumn("sequence_id", partition + F.col("sequence_id"))
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = 4_096) -> DataFrame:

@@ -109,6 +109,19 @@ def test_documents_are_cut_further_only_if_they_would_waste_the_windows(spark):
     assert np.mean(list(loads(packed(32), "sequence_id", "offset").values())) >= 0.96 * 64
 
 
+def test_many_tiny_partitions_do_not_each_pad_a_sequence(spark):
+    docs = spark.range(300, numPartitions=20).selectExpr("id AS doc_id", "'a b c' AS text")
+    pieces = jobs.packed_pieces(docs).collect()
+    assert list(loads(pieces, "sequence_id", "offset").values()) == [1_200]
+
+
+def test_sequence_ids_stay_apart_when_partitions_share_a_task(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_SMALLEST_PARTITION_BYTES", 1)
+    docs = spark.range(30, numPartitions=3).selectExpr("id AS doc_id", "'a b c' AS text")
+    pieces = jobs.packed_pieces(docs).coalesce(1).collect()
+    assert list(loads(pieces, "sequence_id", "offset").values()) == [40, 40, 40]
+
+
 def test_repeated_rows_and_null_ids_are_documents_whatever_the_row_order(spark):
     rows = [(1, "a b"), (1, "a b"), (None, None), (1, "c")]
     one, other = (
