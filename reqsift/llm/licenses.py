@@ -12,7 +12,7 @@ The index has the size of the templates and goes to every task; texts are never
 import math
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from reqsift.llm.arrays import lists, offsets
+from reqsift.llm.arrays import lists, offsets, runs
 from reqsift.llm.frames import with_text_results
 from reqsift.llm.license_templates import TEMPLATES, Template
 from reqsift.llm.words import Words, encode, keep_ascii
@@ -39,17 +39,18 @@ class _Entry:
 
     words: np.ndarray
     weights: np.ndarray
-    postings: np.ndarray
     key_phrases: list[slice]
     slack: int
 
 
 @dataclass(frozen=True)
 class _Index:
+    """``postings`` gives each rare word the templates that it marks, and its position in each."""
+
     vocabulary: pa.Array
     labels: pa.Array
     entries: list[_Entry]
-    rare_words: np.ndarray
+    postings: dict[int, list[tuple[int, int]]]
     min_coverage: float
 
 
@@ -71,19 +72,28 @@ def _build_index(templates: Sequence[Template], min_coverage: float, slack: int)
     parsed = [_parse(template) for template in templates]
     frequency = Counter(word for words, _ in parsed for word in set(words))
     numbers = {word: number for number, word in enumerate(sorted(frequency))}
-    entries = []
+    entries, postings = [], defaultdict(list)
     for words, key_phrases in parsed:
         idf = np.array([math.log1p(len(parsed) / frequency[word]) for word in words])
         weights = idf / idf.sum()
         is_exact = key_phrases == [slice(0, len(words))]
         rarest = np.lexsort(([-len(word) for word in words], -idf))
         may_lack = np.count_nonzero(np.cumsum(weights[rarest]) <= 1 - min_coverage + 1e-9)
-        postings = rarest[: 1 if is_exact else may_lack + 1]
         coded = np.array([numbers[word] for word in words])
-        entries.append(_Entry(coded, weights, postings, key_phrases, 0 if is_exact else slack))
+        for place in rarest[: 1 if is_exact else may_lack + 1]:
+            postings[numbers[words[place]]].append((len(entries), place))
+        entries.append(_Entry(coded, weights, key_phrases, 0 if is_exact else slack))
     labels = pa.array([template.label for template in templates], pa.string())
-    rare = np.array([word for entry in entries for word in entry.words[entry.postings]], dtype=int)
-    return _Index(pa.array(list(numbers), pa.string()), labels, entries, rare, min_coverage)
+    return _Index(pa.array(list(numbers), pa.string()), labels, entries, postings, min_coverage)
+
+
+def _candidates(index: _Index, codes: np.ndarray, rare_at: np.ndarray) -> dict[int, np.ndarray]:
+    """The starts that the rare words of some texts propose for each template."""
+    proposed, by_word = defaultdict(list), rare_at[np.argsort(codes[rare_at])]
+    for first, count in zip(*runs(codes[by_word]), strict=True):
+        for template, place in index.postings[codes[by_word[first]]]:
+            proposed[template].append(by_word[first : first + count] - place)
+    return {template: np.unique(np.concatenate(starts)) for template, starts in proposed.items()}
 
 
 def _verify(entry: _Entry, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,12 +105,9 @@ def _verify(entry: _Entry, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _find(
-    entry: _Entry, codes: np.ndarray, rare_at: np.ndarray, min_coverage: float
+    entry: _Entry, codes: np.ndarray, starts: np.ndarray, min_coverage: float
 ) -> Iterator[tuple[int, float]]:
     """The start and coverage of each match. Of starts within the slack, the best one stands."""
-    rare = codes[rare_at]
-    proposed = [rare_at[rare == entry.words[place]] - place for place in entry.postings]
-    starts = np.unique(np.concatenate(proposed))
     reach = np.arange(-entry.slack, len(entry.words) + entry.slack)
     best = None
     for part in np.array_split(starts, 1 + len(starts) * len(reach) // _WORDS_PER_CHECK):
@@ -124,12 +131,12 @@ def _scan(texts: pa.Array, index: _Index) -> list:
     codes = np.full(len(words.codes) + gap * (len(texts) + 1), _UNKNOWN, dtype=np.int32)
     at = np.arange(len(words.codes)) + gap * (words.owners + 1)
     codes[at] = known[words.codes]
-    rare_at = at[np.isin(known, index.rare_words)[words.codes]]
+    rare_at = at[np.isin(known, list(index.postings))[words.codes]]
 
     found = sorted(
-        (start, number, start + len(entry.words), coverage)
-        for number, entry in enumerate(index.entries)
-        for start, coverage in _find(entry, codes, rare_at, index.min_coverage)
+        (start, number, start + len(index.entries[number].words), coverage)
+        for number, starts in _candidates(index, codes, rare_at).items()
+        for start, coverage in _find(index.entries[number], codes, starts, index.min_coverage)
     )
     table = np.array(found, dtype=float).reshape(-1, 4)
     starts, numbers, ends = table[:, :3].astype(np.int64).T
