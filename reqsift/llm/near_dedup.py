@@ -1,12 +1,13 @@
 """Near-duplicate classes by BagMinHash, banding and exact verification.
 
 1. Identical texts collapse into one *node*, whose signature is cut into bands.
-2. Nodes that agree in a band share a *bucket*. Buckets with the same members count once.
-3. A bucket is cut into *tiles* of bounded size, each with the bucket's first node. A task measures
-   the exact multiset overlaps within a tile and emits one link per node at most, never the pairs.
-4. If the members of a bucket of several tiles still lie in different classes, those outside its
+2. Nodes that agree in a band share a bucket. All buckets with the same first node, their *leader*,
+   form one *group*, so that copies meet once or twice rather than once per band.
+3. A group is cut into *tiles* of bounded size, each with the leader. A task measures the exact
+   multiset overlaps within a tile and emits one link per node at most, never the pairs.
+4. If the members of a group of several tiles still lie in different classes, those outside its
    largest class meet all the others in further tiles. So no candidate is skipped, and a huge
-   group of copies, which step 3 unites, costs linear work. Nodes that share too few shingles with
+   family of copies, which step 3 unites, costs linear work. Nodes that share too few shingles with
    other classes to reach the threshold, as texts with a common passage do, are ruled out first.
 5. The classes are the connected components of the links.
 """
@@ -31,9 +32,9 @@ _ROW_KEY = ["text_key", "id_key"]
 class NearSettings:
     """Texts are linked if their bags of ``shingle_words``-word shingles reach ``threshold``.
 
-    A pair of similarity s fails to become a candidate with probability (1 - s^band_rows)^bands; by
-    default 6e-5 at 0.8 and 3e-11 at 0.9. A tile holds about ``tile_texts`` texts or
-    ``tile_shingles`` shingles at most, which affects the cost but not the result.
+    A pair of similarity s shares no bucket with probability (1 - s^band_rows)^bands; by default
+    6e-5 at 0.8 and 3e-11 at 0.9. Every pair that does share one is decided exactly. A tile holds
+    about ``tile_texts`` texts or ``tile_shingles`` shingles at most.
     """
 
     threshold: float = 0.8
@@ -80,13 +81,13 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _classes(docs: DataFrame, settings: NearSettings) -> DataFrame:
     """For each ``text_key``: its ``rows``, its class, and the row key of the class's ``keeper``."""
     nodes = _nodes(docs, settings)
-    members = _bucket_members(nodes)
+    members = _group_members(nodes)
     candidates = nodes.select("node", *_ROW_KEY).join(members.select("node").distinct(), "node")
     rows = docs.select(whole_text().alias("text"), *_row_key()).dropDuplicates(_ROW_KEY)
     texts = settle(rows.join(candidates, _ROW_KEY).select("node", "text"))
 
     roots = components.roots(_verified_links(_first_tiles(members), texts, settings))
-    divided = members.where(F.col("blocks") > 1).select("bucket", "node", "load")
+    divided = members.where(F.col("blocks") > 1).select("leader", "node", "load")
     if divided.count():
         roots = _link_across_tiles(divided, roots, texts, settings)
 
@@ -126,31 +127,23 @@ def _nodes(docs: DataFrame, settings: NearSettings) -> DataFrame:
     )
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several, with its ``leader`` and number of ``blocks``."""
+def _group_members(nodes: DataFrame) -> DataFrame:
+    """The nodes of each ``leader``'s group, with the number of ``blocks`` that the group fills."""
     banded = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
-    buckets = settle(
-        banded.groupBy("bucket")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("node").alias("leader"),
-            F.bit_xor(F.xxhash64("node")).alias("roster"),
-            F.ceil(F.sum("load")).alias("blocks"),
-        )
-        .where(F.col("size") > 1)
-        .groupBy("size", "leader", "roster")
-        .agg(F.min("bucket").alias("bucket"), F.max("blocks").alias("blocks"))
-        .drop("roster")
-    )
-    return settle(join_groups(banded, buckets, "bucket", "size", "node"))
+    size, leader = F.count("*").alias("size"), F.min("node").alias("leader")
+    buckets = settle(banded.groupBy("bucket").agg(size, leader).where(F.col("size") > 1))
+    led = join_groups(banded, buckets, "bucket", "size", "node")
+    members = settle(led.select("leader", "node", "load").distinct())
+    groups = members.groupBy("leader").agg(size, F.ceil(F.sum("load")).alias("blocks"))
+    return settle(join_groups(members, groups, "leader", "size", "node"))
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own_block = F.array(F.pmod(F.xxhash64("node", "bucket"), "blocks"))
+    own_block = F.array(F.pmod(F.xxhash64("node", "leader"), "blocks"))
     blocks = F.when(F.col("node") == F.col("leader"), every_block).otherwise(own_block)
     placed = members.withColumn("block", F.explode(blocks))
-    return placed.select("node", F.xxhash64("bucket", "block").alias("tile"))
+    return placed.select("node", F.xxhash64("leader", "block").alias("tile"))
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
@@ -183,7 +176,9 @@ def _link_across_tiles(
     if not undecided.count():
         return roots
     suspects = undecided.select("node", "root").distinct().join(texts, "node")
-    undecided = _undecided(undecided.join(_able_to_link(suspects, settings), "node"))
+    # Groups with the same largest class would mostly repeat each other's pairs.
+    united = undecided.select(F.col("largest").alias("leader"), "node", "root", "load").distinct()
+    undecided = _undecided(united.join(_able_to_link(suspects, settings), "node"))
     if not undecided.count():
         return roots
 
@@ -192,18 +187,18 @@ def _link_across_tiles(
     block = F.when(is_inside, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
     facing = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1)
     placed = undecided.withColumns({"block": block, "other": F.explode(facing)})
-    tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
+    tile = F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other"))
     links = _verified_links(placed.select("node", tile.alias("tile")), texts, settings)
     return components.roots(roots.union(links))
 
 
 def _undecided(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, and the blocks in and outside the largest."""
-    members = settle(members.select("bucket", "node", "root", "load"))
-    buckets = settle(
-        members.groupBy("bucket", "root")
+    """The members of groups with several classes, and the blocks in and outside the largest."""
+    members = settle(members.select("leader", "node", "root", "load"))
+    groups = settle(
+        members.groupBy("leader", "root")
         .agg(F.sum("load").alias("load"), F.count("*").alias("size"))
-        .groupBy("bucket")
+        .groupBy("leader")
         .agg(
             F.sum("size").alias("size"),
             F.max_by("root", F.struct("load", "root")).alias("largest"),
@@ -212,7 +207,7 @@ def _undecided(members: DataFrame) -> DataFrame:
         )
         .where(F.col("outside_blocks") > 0)
     )
-    return settle(join_groups(members, buckets, "bucket", "size", "node"))
+    return settle(join_groups(members, groups, "leader", "size", "node"))
 
 
 def _able_to_link(suspects: DataFrame, settings: NearSettings) -> DataFrame:
