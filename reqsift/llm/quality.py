@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.llm.arrays import lists
-from reqsift.llm.frames import sample_per_label, settle, uniform_draw, with_text_results
+from reqsift.llm.frames import settle, uniform_draw, with_text_results
 from reqsift.llm.quality_signals import SIGNALS, measure
-from reqsift.sources.tables import literal_table, spread
+from reqsift.operators.ranking import top_per_group
+from reqsift.sources.tables import spread
 
 KNOT_QUANTILES = (0.0, 0.01, 0.03, 0.1, 0.25, 0.5, 0.75, 0.9, 0.97, 1.0)
 # Strengths are rounded, so that their exact histogram is small for any number of documents.
@@ -121,20 +122,13 @@ def train_on_labels(
     marked = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
     marked = marked.dropna().where(F.col("quality").isin(0, 1)).distinct()
     totals = dict(marked.groupBy("quality").count().collect())
-    chosen = [
-        row
-        for quality in totals
-        for row in marked.where(F.col("quality") == quality)
-        .orderBy(uniform_draw(0, "doc_id"), "doc_id")
-        .take(rows_per_label)
-    ]
-    ids = literal_table(docs.sparkSession, chosen, marked.schema)
-    examples = settle(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id"))
-    # An id may stand for any number of rows, so the bound is applied to the rows as well.
-    sample, _ = sample_per_label(examples, "quality", rows_per_label)
-    table = _with_signals(spread(sample), "text").toArrow()
-    table = table.sort_by([("label", "ascending"), ("place", "ascending")])
-    signals, quality = _matrix(table, "text"), table["label"].to_numpy()
+    in_order = marked.orderBy(uniform_draw(0, "doc_id"), "doc_id")
+    ids = [in_order.where(F.col("quality") == each).limit(rows_per_label) for each in (0, 1)]
+    examples = docs.select("doc_id", "text").join(F.broadcast(ids[0].union(ids[1])), "doc_id")
+    # An id may stand for any number of rows, of which one is enough.
+    measured = top_per_group(_with_signals(examples, "text"), ["doc_id", "quality"], ["text"], 1)
+    table = measured.toArrow().sort_by("doc_id")
+    signals, quality = _matrix(table, "text"), table["quality"].to_numpy()
 
     good, bad = signals[quality == 1], signals[quality == 0]
     random, count = np.random.default_rng(0), min(pairs, len(good) * len(bad))
