@@ -81,12 +81,11 @@ def train(
     ``doc_id`` only seeds the sample. The languages share the ``landmarks`` evenly. Rows without a
     language or without a letter are ignored; if none is left, the model knows no language.
     """
-    usable = examples.where(F.col("text").rlike(_LETTER))
-    sample, counts = sample_per_label(usable, "lang", rows_per_language)
-    languages = tuple(counts)
+    sample = sample_per_label(examples, "lang", rows_per_language)[0]
+    sample = settle(sample.where(F.col("text").rlike(_LETTER)).repartition(_FITTING_TASKS))
+    languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
     if not languages:
         return LanguageModel((), np.zeros((SLOTS, 0), np.float32))
-    sample = settle(sample.repartition(_FITTING_TASKS))
     present = _landmark_spectra(sample, max(1, landmarks // len(languages)))
     used = np.flatnonzero(present.any(axis=0))
     basis = present[:, used] * _scales(present)
