@@ -26,14 +26,20 @@ def within_ranges_of(rows: DataFrame, column: str) -> Column:
     bounds = rows.groupBy(number).agg(F.min(key).alias("low"), F.max(key).alias("high"))
     # Arrow keeps times exact where local time is ambiguous.
     slices = bounds.toArrow().sort_by("slice")
-    gaps = np.diff(slices["slice"].to_numpy())
-    widest = np.argsort(-gaps, kind="stable")[: MAX_RANGES - 1]
-    cuts = sorted(cut for cut in widest if gaps[cut] > 1)
+    cuts = _worthwhile_cuts(slices["slice"].to_numpy())
     lows = slices["low"].take([0, *(cut + 1 for cut in cuts)]).to_pylist()
     highs = slices["high"].take([*cuts, len(slices) - 1]).to_pylist()
     return _any([key.between(low, high) for low, high in zip(lows, highs, strict=True)])
 
 
+def _worthwhile_cuts(slices: np.ndarray) -> list[int]:
+    """The fewest cuts that cover at most a quarter more than all ``MAX_RANGES`` ranges would."""
+    gaps = np.diff(slices) - 1
+    widest = np.argsort(-gaps, kind="stable")[: MAX_RANGES - 1]
+    covered = slices[-1] + 1 - np.cumsum([0, *gaps[widest]])
+    return sorted(widest[: np.argmax(covered <= 1.25 * covered[-1])])
+
+
 def _any(conditions: list[Column]) -> Column:
     half = len(conditions) // 2
     return _any(conditions[:half]) | _any(conditions[half:]) if half else conditions[0]
