@@ -5,6 +5,7 @@ outcome of a detector. Requests are scanned once to build it; all measures come
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,6 +153,46 @@ def sweep_report(counts: DataFrame) -> DataFrame:
     return rated.select("threshold", "precision", "recall", "f1", "accuracy", "is_best")
 
 
+def probability_sweep(counts: DataFrame, probability: str) -> DataFrame:
+    """Confusion cells at each ``threshold`` from 0 to 100 percent, for alarms above it.
+
+    The tally first shrinks to the highest threshold that each probability exceeds: 101 rows.
+    """
+    nearest = F.round(F.col(probability) * 100).cast("int")
+    exceeded = F.when(F.col(probability) > nearest / 100, nearest).otherwise(nearest - 1)
+    thresholds = literal_table(counts.sparkSession, zip(range(-1, 101)), "threshold int")
+    steps = zero_filled(thresholds, retally(counts, exceeded.alias("threshold")), ["threshold"])
+    above = Window.orderBy(F.desc("threshold"))
+    below = above.rowsBetween(1, Window.unboundedFollowing)
+    sides = {
+        "tn": ("normal_rows", below),
+        "fp": ("normal_rows", above),
+        "fn": ("attack_rows", below),
+        "tp": ("attack_rows", above),
+    }
+    cells = [F.zeroifnull(F.sum(rows).over(side)).alias(c) for c, (rows, side) in sides.items()]
+    return steps.select("threshold", *cells).where(F.col("threshold") >= 0)
+
+
+def with_budgets(swept: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Add ``budget_percents``: the false-alarm budgets that no lower threshold of a sweep keeps."""
+    normal_rows = F.col("tn") + F.col("fp")
+    budgets = F.lit(sorted(set(percents))).cast("array<int>")
+    kept = F.filter(budgets, lambda budget: 100 * F.col("fp") <= budget * normal_rows)
+    before = F.coalesce(F.lag("budget_percents").over(Window.orderBy("threshold")), F.array())
+    marked = swept.withColumn("budget_percents", kept)
+    return marked.withColumn("budget_percents", F.array_except("budget_percents", before))
+
+
+def verdict_grid(counts: DataFrame, first: str, second: str) -> DataFrame:
+    """A tally over all four pairs of two verdicts, with the totals for each ``second`` verdict."""
+    pairs = product((NORMAL, ATTACK), repeat=2)
+    grid = literal_table(counts.sparkSession, pairs, f"{first} int, {second} int")
+    filled = zero_filled(grid, retally(counts, first, second), [first, second])
+    alike = Window.partitionBy(second)
+    return filled.withColumns({f"{second}_{c}": F.sum(c).over(alike) for c in CLASS_COUNTS})
+
+
 def score_histogram(counts: DataFrame) -> DataFrame:
     """A score tally without gaps, from 0 to the highest score plus 1."""
     return sweep(counts).select(F.col("threshold").alias("score"), *CLASS_COUNTS)

@@ -46,9 +46,9 @@ def stream_forest_scoring(
     """Append the forest's verdict on each live request to ``forest_predictions``.
 
     Unless ``output_dir`` holds a ``forest_model``, one is trained and stored first. Scoring always
-    uses the stored model, so equal requests get equal probabilities across restarts.
+    uses the stored model, so equal requests get equal probabilities across restarts. A model that
+    was stored with its own scaler uses that instead of ``saved_scaler``.
     """
-    scaler = scaling.load(read_table(spark, data_dir, "saved_scaler"))
     job = StreamJob(spark, "forest_scoring", output_dir, pace)
     requests = job.source(data_dir, "parsed_requests", PARSED_REQUESTS)
     path = job.results.path("forest_model")
@@ -56,6 +56,7 @@ def stream_forest_scoring(
         vectors = read_table(spark, data_dir, "train_vectors")
         forest.save(spark, forest.train(vectors, settings), path)
     model = forest.load(spark, path)
+    scaler = model.scaler or scaling.load(read_table(spark, data_dir, "saved_scaler"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         job.results.write_batch("forest_predictions", batch_id, forest.predictions(model, batch))

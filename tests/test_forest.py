@@ -1,10 +1,12 @@
 """The forest detector: held-out quality at full size, mechanics with a few trees."""
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 from pyspark import SparkContext
 
-from reqsift.operators import forest
+from reqsift.operators import forest, metrics
 from reqsift.operators.forest import ForestSettings
 from reqsift.plans import engine
 from reqsift.plans import forest as jobs
@@ -117,6 +119,38 @@ def test_a_kept_model_predicts_as_the_evaluated_one_did(spark, odd_data, tmp_pat
     assert sum(row.importance for row in shares) == pytest.approx(1)
 
 
+def test_sweep_and_comparison_count_the_predictions(spark, odd_data):
+    rows = jobs.forest_test_predictions(spark, odd_data, FEW_TREES).collect()
+    swept = sorted(jobs.forest_threshold_sweep(spark, odd_data, FEW_TREES).collect())
+    assert [step.cutoff_percent for step in swept] == list(range(101))
+    classes = Counter(row.label for row in rows)
+    for step in swept:
+        alarms = Counter(r.label for r in rows if r.attack_probability > step.cutoff_percent / 100)
+        assert step[1:5] == (classes[0], classes[1], alarms[0], alarms[1])
+    assert [step for step in swept if step.is_best] == [max(swept, key=lambda step: step.f1)]
+    for budget in (1, 5, 10):
+        lowest = next(step for step in swept if 100 * step.fp <= budget * classes[0])
+        assert [step for step in swept if budget in step.budget_percents] == [lowest]
+
+    rules = dict(engine.score_requests(spark, odd_data).select("request_id", "predicted").collect())
+    both = Counter((row.predicted, rules[row.request_id], row.label) for row in rows)
+    assert tuples(jobs.forest_versus_rules(spark, odd_data, FEW_TREES)) == [
+        (f, e, both[f, e, 0], both[f, e, 1], *(both[0, e, c] + both[1, e, c] for c in (0, 1)))
+        for f in (0, 1)
+        for e in (0, 1)
+    ]
+
+
+def test_a_probability_on_a_cutoff_does_not_exceed_it(spark):
+    schema = "probability double, normal_rows long, attack_rows long"
+    counts = spark.createDataFrame([(n / 100, 1, 2) for n in range(101)], schema)
+    swept = metrics.probability_sweep(counts, "probability")
+    assert tuples(swept) == [(n, n + 1, 100 - n, 2 * n + 2, 200 - 2 * n) for n in range(101)]
+    nothing = metrics.probability_sweep(counts.limit(0), "probability")
+    budgets = [row[-1] for row in tuples(metrics.with_budgets(nothing, [5, 1]))]
+    assert budgets == [[1, 5]] + [[]] * 100
+
+
 def test_ten_attacks_among_300_000_rows_are_learned(spark):
     entropy = "if(id < 10, 5, 0) + id % 9973 / 9973"
     vectors = generated(spark, 300_000, "id < 10", url_entropy=entropy, url_length="id % 41")
