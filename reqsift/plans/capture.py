@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reqsift.functions.clock import periods
-from reqsift.operators import cleaning, ingest, metrics, profiling
+from reqsift.operators import cleaning, metrics, profiling
 from reqsift.operators.deliveries import DELIVERY
+from reqsift.plans import stages
 from reqsift.sources import csv_files
 from reqsift.sources.requests import read_requests
 from reqsift.sources.results import ResultFolder
@@ -26,10 +27,8 @@ def ingest_capture_csv(
     is a typed table of raw requests, which later jobs read from ``output_dir``. The few rejected
     records are copied to ``quarantine``. Returns every line with its status and its fields.
     """
-    lines = ingest.as_deliveries(read_table(spark, data_dir, "capture_lines"))
-    results, checked = ResultFolder(spark, output_dir), ingest.parsed(ingest.with_status(lines))
-    stored = results.write_divided("checked_lines", checked, "status")
-    results.write("quarantine", ingest.rejected(stored))
+    lines = read_table(spark, data_dir, "capture_lines")
+    stored = stages.store_checked_lines(ResultFolder(spark, output_dir), lines)
     return stored.select("line_id", "status", *CAPTURE_COLUMNS)
 
 
@@ -43,12 +42,8 @@ def clean_requests(
     It also keeps the times of every delivery, so that later jobs can take each request's latest.
     """
     raw = read_table(spark, data_dir, "raw_requests")
-    cleaned = cleaning.clean(raw, ID_AND_TIMES, declared_length)
-    nulls = profiling.null_counts(EXPORTED_REQUESTS.names).alias("remaining_nulls")
-    checks = [*metrics.row_counts(), nulls]
     results = ResultFolder(spark, output_dir)
-    stored, facts = results.write_counting("cleaned_requests", cleaned, checks)
-    results.report("cleaning", facts)
+    stored = stages.store_cleaned_requests(results, raw, ID_AND_TIMES, declared_length)
     return stored.select(EXPORTED_REQUESTS.names)
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqsift.operators import feature_stats, metrics
+from reqsift.operators import feature_stats
 from reqsift.operators.features import feature_matrix, with_decoded_payloads
+from reqsift.plans import stages
 from reqsift.sources.requests import read_requests
 from reqsift.sources.results import ResultFolder
-from reqsift.sources.schemas import FEATURE_GROUPS, FEATURES
+from reqsift.sources.schemas import FEATURE_GROUPS
 
 _PAYLOAD_FLAGS = ("has_sqli", "has_xss", "has_traversal", "has_encoding", "is_empty")
 REPORTED_FLAGS = (
@@ -61,16 +62,8 @@ def build_feature_matrix(
     The same pass counts the rows per label, for the report of that name, and checks that no
     feature is null.
     """
-    matrix = feature_matrix(read_requests(spark, data_dir))
-    incomplete = F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in FEATURES)))
-    results = ResultFolder(spark, output_dir)
-    stored, facts = results.write_counting(
-        "feature_matrix", matrix, [*metrics.row_counts(), incomplete.alias("incomplete_rows")]
-    )
-    results.report("feature_matrix", facts)
-    if facts["incomplete_rows"]:
-        raise ValueError(f"{facts['incomplete_rows']} rows of the matrix have a null feature")
-    return stored
+    requests = read_requests(spark, data_dir)
+    return stages.store_feature_matrix(ResultFolder(spark, output_dir), requests)
 
 
 def feature_means_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

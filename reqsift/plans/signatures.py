@@ -11,8 +11,11 @@ from reqsift.operators import (
     signature_mining,
     signatures,
     splitting,
+    tampering,
     triage,
 )
+from reqsift.operators.tampering import TamperingSettings
+from reqsift.plans import stages
 from reqsift.sources.requests import read_requests
 from reqsift.sources.results import ResultFolder
 from reqsift.sources.tables import read_table
@@ -21,12 +24,8 @@ from reqsift.sources.workspace import materialize
 
 def _evaluate(requests: DataFrame, version: int, output_dir: str | None) -> DataFrame:
     cells = materialize(signatures.confusion(requests, version))
-    matrix = f"confusion_v{version}"
-    tables = {
-        matrix: metrics.with_rates(cells),
-        f"class_report_v{version}": metrics.class_report(cells),
-    }
-    return ResultFolder(requests.sparkSession, output_dir).write_all(tables)[matrix]
+    results = ResultFolder(requests.sparkSession, output_dir)
+    return stages.store_signature_quality(results, cells, version)
 
 
 def evaluate_signatures_v1(
@@ -86,6 +85,28 @@ def attacked_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.attacked_parameters(read_requests(spark, data_dir))
 
 
+def parameter_tampering_scan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TamperingSettings = TamperingSettings(),
+    baseline_dir: str | None = None,
+) -> DataFrame:
+    """Parameters that an endpoint's normal traffic hardly sends, or sends only as numbers.
+
+    Such tampering holds no attack token, so fixed patterns miss it. What is normal is learned from
+    the raw capture and stored as ``parameter_baseline``. With ``baseline_dir``, the output folder
+    of an earlier run, the scan uses that baseline and reads no capture.
+    """
+    requests = read_requests(spark, data_dir)
+    if baseline_dir:
+        baseline = read_table(spark, baseline_dir, "parameter_baseline")
+    else:
+        learned = tampering.learn(read_table(spark, data_dir, "raw_requests"))
+        baseline = ResultFolder(spark, output_dir).write("parameter_baseline", learned)
+    return tampering.findings(requests, baseline, settings)
+
+
 def endpoint_error_ranking(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The endpoints where version 2 raises the most false alarms and misses the most attacks."""
     return triage.error_prone_endpoints(read_requests(spark, data_dir), count)

@@ -1,11 +1,13 @@
 """What the built-in signature jobs return, in DuckDB SQL."""
 
 from reqsift.plans.shared_sql import (
+    LATEST_DELIVERIES,
     PATTERNS,
     QUALITY,
     REQUEST_TEXT,
     class_counts,
     class_report,
+    cleaned,
     decoded,
     feature_matrix,
     has_tokens,
@@ -84,6 +86,30 @@ SELECT source, param, count(*) AS value_count,
     count(*) FILTER ({has_tokens("value", "traversal")}) AS traversal_count
 FROM parameters GROUP BY source, param HAVING sqli_count + xss_count + traversal_count > 0"""
 
+TAMPERED_PARAMETERS = f"""
+WITH requests AS (
+    SELECT *, split_part(coalesce(url_path, ''), '?', 1) AS endpoint FROM (
+        SELECT true AS is_baseline, request_id, url_path, query_string, body
+        FROM {cleaned(LATEST_DELIVERIES)} WHERE label = 0
+        UNION ALL SELECT false, request_id, url_path, query_string, body FROM parsed_requests)
+), sent AS (
+    SELECT is_baseline, request_id, endpoint, split_part(pair, '=', 1) AS param,
+        bool_and(regexp_full_match(substr(pair, strpos(pair, '=') + 1), '[0-9]+')) AS is_number
+    FROM (
+        SELECT *, unnest(string_split(concat(query_string, '&', body), '&')) AS pair FROM requests)
+    WHERE contains(pair, '=') GROUP BY ALL
+), endpoints AS (
+    SELECT endpoint, count(*) AS endpoint_requests FROM requests WHERE is_baseline GROUP BY ALL
+), habits AS (
+    SELECT endpoint, param, count(*) AS senders, count(*) FILTER (is_number) AS numbers
+    FROM sent WHERE is_baseline GROUP BY ALL)
+SELECT request_id, param, endpoint,
+    CASE WHEN 100 * coalesce(senders, 0) < endpoint_requests THEN 'unexpected'
+        WHEN 100 * numbers >= 95 * senders AND NOT is_number THEN 'not_numeric' END AS finding,
+    endpoint_requests, coalesce(senders, 0) AS param_requests
+FROM sent JOIN endpoints USING (endpoint) LEFT JOIN habits USING (endpoint, param)
+WHERE NOT is_baseline AND endpoint_requests >= 20 AND finding IS NOT NULL"""
+
 ERROR_PRONE_ENDPOINTS = f"""
 WITH judged AS (
     SELECT split_part(coalesce(url_path, ''), '?', 1) AS endpoint, label, v2,

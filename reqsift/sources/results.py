@@ -66,10 +66,19 @@ class ResultFolder:
         stored = self.write(name, frame.observe(observation, facts))
         return stored, json.loads(observation.get["facts"])
 
-    def write_divided(self, name: str, frame: DataFrame, column: str) -> DataFrame:
-        """Store a whole table with a folder for each value of ``column``."""
+    def write_divided(
+        self, name: str, frame: DataFrame, column: str, always: Collection[str] = ()
+    ) -> DataFrame:
+        """Store a whole table with a folder for each value of ``column``.
+
+        The values in ``always`` get theirs even without rows, so that readers can rely on it.
+        """
         writer = frame.write.partitionBy(column).option("partitionOverwriteMode", "static")
         writer.parquet(self.table_path(name), "overwrite")
+        for value in always:
+            folder = files.join(self.table_path(name), f"{column}={value}")
+            if not files.exists(self.spark, folder):
+                frame.drop(column).limit(0).write.parquet(folder)
         return self.read(name, frame.schema)
 
     def replace_dates(
