@@ -77,6 +77,11 @@ def is_flagged(version: int) -> Column:
     return matches_any(text, regexes) | matches_any(_decoded_if_escaped(), regexes)
 
 
+def verdict_columns() -> dict[str, Column]:
+    """The columns ``v1`` and ``v2``: 1 if that version flags the request, else 0."""
+    return {f"v{version}": is_flagged(version).cast("int") for version in VERSIONS}
+
+
 def raw_hits(version: int = 2) -> Column:
     """The numbers of a version's patterns that match the undecoded text, ascending."""
     return matching_ids(request_text(), patterns(version)).cast("array<int>")

@@ -1,5 +1,23 @@
-"""What scoring a raw capture returns, in DuckDB SQL."""
+"""What the chains without a random split return, in DuckDB SQL."""
 
-from reqsift.plans.shared_sql import LATEST_DELIVERIES, cleaned, feature_matrix, scaled, verdicts
+from reqsift.plans.capture_sql import INGESTED_LINES
+from reqsift.plans.shared_sql import (
+    LATEST_DELIVERIES,
+    cleaned,
+    feature_matrix,
+    scaled,
+    signature_flags,
+    verdicts,
+)
+from reqsift.sources.schemas import FEATURES
 
 LATEST_VERDICTS = f"SELECT * FROM {verdicts(scaled(feature_matrix(cleaned(LATEST_DELIVERIES))))}"
+
+UPLOAD_VERDICTS = f"""
+WITH good AS (
+    SELECT *, line_id AS request_id FROM ({INGESTED_LINES}) JOIN capture_lines USING (line_id)
+    WHERE status = 'ok'
+), requests AS MATERIALIZED (FROM {cleaned("good", "request_id, file_name")})
+SELECT request_id, file_name, matrix.label, v1::INT AS v1, v2::INT AS v2, {", ".join(FEATURES)}
+FROM {feature_matrix("requests", "request_id, file_name")} AS matrix
+JOIN {signature_flags("requests")} USING (request_id)"""
