@@ -1,51 +1,39 @@
-"""Flattening a web page into text blocks, and describing each block by a few numbers.
+"""Flattening a web page into text blocks, each with what the markup around it says.
 
 The scan is linear in the length of the page and accepts any markup, however broken.
 """
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "is_heading",
-    "is_prose",
-    "content_level",
-    "container_share",
-    "side_of_body",
-)
-
 # HTML elements, by what they mean for the text inside them.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = frozenset("p li dt dd pre blockquote td th caption figcaption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = frozenset("p li dt dd pre blockquote td th caption figcaption".split())
 _GROUPING = frozenset("ul ol dl table thead tbody tfoot tr figure hgroup header".split())
 _FURNITURE = frozenset("nav aside footer menu dialog address".split())
 _SECTIONS = frozenset("html body div section article main form fieldset center details".split())
 _CONTAINERS = _SECTIONS | {"td"}
-_BLOCKS = _HEADINGS | _PROSE | _GROUPING | _FURNITURE | _SECTIONS | {"summary", "legend", "hr"}
+_BLOCKS = HEADINGS | PROSE | _GROUPING | _FURNITURE | _SECTIONS | {"summary", "legend", "hr"}
 _UNSEEN = frozenset("template svg select button object canvas video audio datalist".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "script style title textarea noscript iframe noframes noembed".split()
 _ENDED_BY_SIBLING = frozenset("li dt dd td th tr a".split())
 
 # Words by which class, id and role attributes commonly name the parts of a page.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar
-    navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar footer foot contentinfo
-    copyright legal sidebar side aside complementary widget related recommended share sharing social
-    cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login
-    search comment comments reply replies respond discussion""".split()
+_ADVERT_NAMES = frozenset("ad ads adsbygoogle advert adverts advertisement advertising".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    """sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs pagination
+    pager toolbar topbar footer foot contentinfo copyright legal sidebar side aside complementary
+    widget related recommended share sharing social cookie cookies consent gdpr notice alert popup
+    modal dialog newsletter subscribe signup login search comment comments reply replies respond
+    discussion""".split()
 )
 _HEADER_NAMES = frozenset("header masthead".split())
+_SITE_WIDE_NAMES = frozenset("site main global".split())
 _CONTENT_NAMES = frozenset("main content article post entry story".split())
 
 _MARKUP = re.compile(
@@ -61,16 +49,22 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# An id of more words, like any id of a heading, is taken to be made from the text.
+_MAX_ID_WORDS = 3
 
 
 class Context(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about the text inside them.
+
+    ``article`` and ``furniture`` number the innermost element of that kind; 0 means none.
+    """
 
     tag: str = ""
     block: str = ""
     first_block: int = 0
     content_level: int = 0
-    is_furniture: bool = False
+    article: int = 0
+    furniture: int = 0
     is_form: bool = False
     is_link: bool = False
     is_hidden: bool = False
@@ -100,30 +94,56 @@ def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
     yield html[at:], "hr", False, ""
 
 
-def _enter(outer: Context, tag: str, markup: str, first_block: int) -> Context:
-    names, is_hidden = {tag}, outer.is_hidden or (tag in _UNSEEN and not markup.endswith("/"))
-    if markup and tag not in ("html", "body"):
-        values = {name.lower(): value for name, value in _ATTRIBUTE.findall(markup)}
-        is_hidden |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        names.update(map(str.lower, _NAME_PART.findall(_DESCRIPTION.sub("", naming))))
+def _names(tag: str, values: dict[str, str]) -> set[str]:
+    """The tag, and the words by which the attributes name an element."""
+    if not values:
+        return {tag}
+    own_id = values.get("id", "")
+    if tag in HEADINGS or len(_NAME_PART.findall(own_id)) > _MAX_ID_WORDS:
+        own_id = ""
+    naming = " ".join([own_id, *(values.get(name, "") for name in ("class", "role", "itemprop"))])
+    return {tag, *map(str.lower, _NAME_PART.findall(_DESCRIPTION.sub("", naming)))}
+
+
+def _leads_away(outer: Context, values: dict[str, str]) -> bool:
+    """Whether an anchor is a link, rather than a jump target or a heading's own address."""
+    if "href" not in values:
+        return not values.keys() & {"name", "id"}
+    return not (outer.block in HEADINGS and values["href"].startswith("#"))
+
+
+def _enter(outer: Context, tag: str, markup: str, number: int, first_block: int) -> Context:
+    found = _ATTRIBUTE.findall(markup) if markup and tag not in ("html", "body") else ()
+    values = {name.lower(): value.strip("\"'") for name, value in found}
+    names = _names(tag, values)
+    is_hidden = (
+        outer.is_hidden
+        or (tag in _UNSEEN and not markup.endswith("/"))
+        or "hidden" in values
+        or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
+    )
     if tag not in _BLOCKS:
-        return outer._replace(tag=tag, is_link=outer.is_link or tag == "a", is_hidden=is_hidden)
+        is_link = _leads_away(outer, values) if tag == "a" else outer.is_link
+        is_hidden |= bool(names & _ADVERT_NAMES)
+        return outer._replace(tag=tag, is_link=is_link, is_hidden=is_hidden)
 
-    level = 2 if tag == "article" else int(bool(names & _CONTENT_NAMES))
+    own_level = 2 if tag == "article" else int(bool(names & _CONTENT_NAMES))
+    level = max(own_level, outer.content_level)
     is_furniture = (
-        (outer.is_furniture and tag != "main")
-        or tag in _FURNITURE
-        or bool(names & _FURNITURE_NAMES)
-        or bool(names & _HEADER_NAMES and not outer.content_level and not level)
+        tag in _FURNITURE
+        or names & _FURNITURE_NAMES
+        or (names & _HEADER_NAMES and (not level or (level < 2 and names & _SITE_WIDE_NAMES)))
+        or values.get("aria-hidden") == "true"
     )
+    surrounding = 0 if tag == "main" else outer.furniture
     return Context(
         tag=tag,
         block=tag,
         first_block=first_block,
-        content_level=max(level, outer.content_level),
-        is_furniture=is_furniture,
-        is_form=tag == "form" or (outer.is_form and not level),
+        content_level=level,
+        article=number if tag == "article" else outer.article,
+        furniture=number if is_furniture else surrounding,
+        is_form=tag == "form" or (outer.is_form and not own_level),
         is_link=outer.is_link,
         is_hidden=is_hidden,
     )
@@ -134,7 +154,7 @@ class _Page:
 
     def __init__(self):
         self.blocks, self.pieces, self.stack = [], [], [Context()]
-        self._open_tags, self._without_container = Counter(), []
+        self._open_tags, self._without_container, self._numbers = Counter(), [], count(1)
 
     def end_block(self) -> None:
         if text := " ".join("".join(piece for piece, _ in self.pieces).split()):
@@ -154,7 +174,8 @@ class _Page:
             self.close("p")
         if tag in _ENDED_BY_SIBLING and tag in (self.stack[-1].block, self.stack[-1].tag):
             self.close(tag)
-        self.stack.append(_enter(self.stack[-1], tag, markup, len(self.blocks)))
+        number = next(self._numbers)
+        self.stack.append(_enter(self.stack[-1], tag, markup, number, len(self.blocks)))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -190,57 +211,3 @@ def split_blocks(html: str) -> list[Block]:
             page.open(tag, markup)
     page.end_container(0)
     return page.blocks
-
-
-def describe(blocks: list[Block]) -> list[tuple]:
-    """The ``FEATURES`` of each block of one page.
-
-    The content level is 2 inside an article, 1 inside an element that is named as content, and -1
-    in page furniture or where the page has a better level. The container share compares the plain
-    words of a block's container with those of the fullest one. The body runs from the headline to
-    the end of that container, and its sides are -1 and 1.
-    """
-    words = [block.text.count(" ") + 1 for block in blocks]
-    sizes = [(0, 0.0), *zip(words, (block.link_density for block in blocks), strict=True), (0, 0.0)]
-    plain = {
-        at: words[at] * (1 - block.link_density)
-        for at, block in enumerate(blocks)
-        if _may_be_content(block)
-    }
-    best = _best_level(blocks, plain)
-    likely = {at: plain[at] for at in plain if blocks[at].context.content_level >= best}
-    by_container = Counter()
-    for at, count in likely.items():
-        by_container[blocks[at].container] += count
-    fullest = max(by_container, key=by_container.get, default=range(0))
-    headlines = [at for at in likely if blocks[at].context.block == "h1" and at < fullest.stop]
-    start = next((at for at in headlines if at in fullest), max(headlines, default=fullest.start))
-    return [
-        (
-            *sizes[at + 1],
-            *sizes[at],
-            *sizes[at + 2],
-            context.block in _HEADINGS,
-            context.block in _PROSE,
-            context.content_level if at in likely else -1,
-            by_container[container] / (by_container[fullest] or 1),
-            (at >= fullest.stop) - (at < start),
-        )
-        for at, (_, _, context, container) in enumerate(blocks)
-    ]
-
-
-def _may_be_content(block: Block) -> bool:
-    context = block.context
-    is_title = context.block == "h1" and context.content_level > 0
-    return (block.link_density < 1 or is_title) and not (context.is_furniture or context.is_form)
-
-
-def _best_level(blocks: list[Block], plain: dict[int, float]) -> int:
-    """Teasers are articles too, so a level counts only with a headline or a tenth of the words."""
-    by_level = Counter()
-    for at, count in plain.items():
-        context = blocks[at].context
-        by_level[context.content_level] += math.inf if context.block == "h1" else count
-    enough = sum(plain.values()) / 10
-    return max((level for level, count in by_level.items() if count >= enough), default=0)

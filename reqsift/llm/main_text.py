@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 
 from reqsift.llm import decision_tree
 from reqsift.llm.arrays import offsets
+from reqsift.llm.block_features import FEATURES, describe
 from reqsift.llm.decision_tree import Split
 from reqsift.llm.frames import map_batches, uniform_draw, whole_text, with_text_results
-from reqsift.llm.html_blocks import FEATURES, Block, describe, split_blocks
+from reqsift.llm.html_blocks import Block, split_blocks
 
 BLOCK_SEPARATOR = "\n\n"
 

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from reqsift.llm import decision_tree, jobs, main_text
-from reqsift.llm.html_blocks import FEATURES, describe, split_blocks
+from reqsift.llm.block_features import FEATURES, describe
+from reqsift.llm.html_blocks import split_blocks
 from reqsift.llm.html_examples import example_pages
 from reqsift.sources.tables import read_table
 from tests.comparing import tuples
@@ -30,6 +31,26 @@ UNSEEN_LAYOUTS = [
     f"<main>{ARTICLE}<form><label>Your mail</label><input><button>Go</button></form></main>",
     f"<section>{CHATTER}</section><article>{ARTICLE}</article><section>{CHATTER * 9}</section>",
 ]
+BODY = ARTICLE.removeprefix("<h1>Flood</h1>")
+SIDE_ARTICLES = f"<article><h3><a href=/x>Other</a></h3>{CHATTER}</article>" * 3
+MISLEADING_LAYOUTS = {
+    "wrapper": f"<div class=content-sidebar-wrap><article>{ARTICLE}</article><aside>{CHATTER}",
+    "page state": f"<div class='site nav-closed'>{MENU}<div>{ARTICLE}</div><footer>{CHATTER}",
+    "article state": f"<article class='post comments-open'>{ARTICLE}</article><footer>{CHATTER}",
+    "page-wide form": f"<form><div>{MENU}</div><div>{ARTICLE}</div><div>© Daily</div></form>",
+    "unclosed menu": f"<nav>{MENU}<article>{ARTICLE}</article><footer>{CHATTER}</footer>",
+    "unclosed anchor": f"<a name=top><div>{MENU}</div><article>{ARTICLE}</article>",
+    "heading id": "<article>" + ARTICLE.replace("<h2>", "<h2 id=social-costs><a href='#x'>"),
+    "section id": "<article>" + ARTICLE.replace("<h2>", "<section id=the-search-for-boats><h2>"),
+    "inline advert": f"<article>{ARTICLE}<span class=advert>Buy boats</span></article>",
+    "hidden": f"<article>{ARTICLE}<div aria-hidden='true'>{CHATTER}</div></article>",
+    "site header": f"<div id=main><div class=site-header>News for all{MENU}</div><div>{ARTICLE}",
+    "headline outside": f"{MENU}<h1>Flood</h1><div class=entry-content>{BODY}</div><div>© Daily",
+    "teasers": f"<article>{ARTICLE}</article><div><h2>More</h2>{SIDE_ARTICLES}</div>",
+    "replies": f"<article>{ARTICLE}<section><h2>Replies</h2>{SIDE_ARTICLES}</section></article>",
+    "comments": f"<main><div>{ARTICLE}</div><div><h3>3 Comments</h3>{CHATTER * 3}</div></main>",
+    "long comments": f"<div>{ARTICLE}</div><div class=comments><h1>Views</h1>{CHATTER * 40}</div>",
+}
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +79,17 @@ def test_unseen_layouts_give_the_article(spark, tree):
     assert extracted(spark, tree, UNSEEN_LAYOUTS) == [MAIN] * len(UNSEEN_LAYOUTS)
 
 
+def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(spark, tree):
+    texts = extracted(spark, tree, MISLEADING_LAYOUTS.values())
+    found = dict(zip(MISLEADING_LAYOUTS, texts, strict=True))
+    assert found == dict.fromkeys(MISLEADING_LAYOUTS, MAIN)
+
+
+def test_furniture_does_not_stand_in_for_a_missing_article(spark, tree):
+    page = f"<header><h1>Daily</h1>{CHATTER}</header><article></article><aside>{CHATTER * 9}"
+    assert extracted(spark, tree, [page]) == [""]
+
+
 def test_held_out_blocks_are_classified_well(spark, tree):
     blocks = main_text.label_blocks(example_pages(spark, seed=1)).toArrow().to_pandas()
     verdicts = decision_tree.predict(tree, blocks[list(FEATURES)].to_numpy())
