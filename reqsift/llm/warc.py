@@ -8,6 +8,7 @@ import gzip
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import groupby
@@ -177,7 +178,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
                 try:
                     yield from _batches(_captures(path, content.as_py()), RECORD)
-                except (ValueError, EOFError, OSError) as damage:
+                except (ValueError, EOFError, OSError, zlib.error) as damage:
                     raise ValueError(f"The archive {path} is damaged: {damage}") from damage
 
     archives = spark.read.format("binaryFile").load(

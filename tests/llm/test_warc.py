@@ -91,9 +91,16 @@ def test_revisits_of_other_writers_are_resolved_by_digest(spark, tmp_path):
     assert tuples(resolved.select("record_id", "payload")) == expected
 
 
-def test_a_damaged_archive_is_named(spark, tmp_path):
-    cut_short = foreign_record("response", "cut", block="x" * 50)[:-30]
-    (tmp_path / "bad.warc.gz").write_bytes(gzip.compress(cut_short))
+@pytest.mark.parametrize("damage", ["record cut short", "file cut short", "garbled compression"])
+def test_a_damaged_archive_is_named(spark, tmp_path, damage):
+    record = foreign_record("response", "cut", block="x" * 50)
+    # The damage is made up for the test.
+    contents = {
+        "record cut short": gzip.compress(record[:-30]),
+        "file cut short": gzip.compress(record)[:-30],
+        "garbled compression": gzip.compress(record)[:10] + b"\xff" * 20,
+    }
+    (tmp_path / "bad.warc.gz").write_bytes(contents[damage])
     with pytest.raises(PySparkException, match="bad.warc.gz is damaged"):
         warc.read_archives(spark, tmp_path).collect()
 
