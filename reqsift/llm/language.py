@@ -154,11 +154,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
-    min_score: float = 0.1,
+    min_score: float = 0.3,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The unchanged rows that reach ``min_score`` in one of ``languages`` (default: any learned).
 
+    A text in an unknown script scores near 0. One in an unknown language of a learned script gets a
+    share of each regression from its letters alone, so ``min_score`` has to lie well above 0.
     Texts without a letter always go. A model without languages has no grounds to reject others.
     """
     if not model.languages:

@@ -68,6 +68,19 @@ def test_the_filter_rejects_unknown_scripts_and_keeps_rows_unchanged(spark, mode
     assert language.keep_identified(docs, model, languages=["xb"]).first().doc_id == 2
 
 
+def test_the_filter_rejects_unknown_languages_in_a_learned_script(spark, sample_data):
+    docs = read_table(spark, sample_data, "documents")
+    learned = language.train(docs.where(~is_held_out()))
+    # A Polish sentence and keyboard noise, both made up for the test.
+    unknown = [
+        (1, "Jest to krótki tekst po polsku, który opowiada o jeziorach, lasach i długiej zimie."),
+        (2, "qzxv kjhw pqmz xkcd wvvq zzrt bnmq hjkl qwrt"),
+    ]
+    assert language.keep_identified(frame(spark, unknown), learned).collect() == []
+    unseen = docs.where(is_held_out()).where("length(text) >= 40")
+    assert language.keep_identified(unseen, learned).count() == unseen.count() > 100
+
+
 def test_without_examples_nothing_is_identified_or_rejected_on_its_score(spark, model):
     blank, docs = language.train(frame(spark, [])), frame(spark, [(1, "kamo"), (2, "1")])
     assert tuples(language.identify(docs, blank).select("lang_pred", "score")) == [("und", 0.0)] * 2
