@@ -1,7 +1,7 @@
 """Scoring and merging lists of neighbours, inside a task.
 
-A *point* is a vector in compact form: its length relative to the longest vector as a 32-bit float,
-then its direction as 16-bit floats. Points steer the graph; results are scored on the originals.
+A *point* is a vector as bytes, without loss: the width of a component, then the components. Scores
+are in double precision, because those of near copies differ by less than a float can tell.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,22 +13,23 @@ import pyarrow.compute as pc
 
 from reqsift.llm.arrays import binaries, flat_bytes, lists, offsets, runs, spans, whole_groups
 
-OFFERS = "node long, neighbours array<long>, scores array<float>"
-LISTS = f"{OFFERS}, point binary, floor float, fresh array<long>, best_fresh_place int"
+OFFERS = "node long, neighbours array<long>, scores array<double>"
+LISTS = f"{OFFERS}, point binary, floor double, fresh array<long>, best_fresh_place int"
+MATCHES = "query long, vec_id long, score double"
 
 
-def encode_points(vectors: pa.Array, dimensions: int, longest: float) -> pa.Array:
-    """The points of non-zero vectors."""
-    rows = vectors.flatten().to_numpy().reshape(-1, dimensions).astype(np.float64)
-    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-    length, direction = (lengths / longest).astype("<f4"), (rows / lengths).astype("<f2")
-    return binaries(np.hstack([length.view("<f2"), direction]), np.arange(len(rows) + 1))
+def encode_points(vectors: pa.Array, dimensions: int) -> pa.Array:
+    """The points of vectors. Floats stay floats, and all other numbers become doubles."""
+    values = vectors.flatten().to_numpy()
+    width = 4 if values.dtype == np.float32 else 8
+    rows = values.astype(f"<f{width}").view(np.uint8).reshape(-1, dimensions * width)
+    return binaries(np.insert(rows, 0, width, axis=1), np.arange(len(rows) + 1))
 
 
 def decode_points(points: pa.Array) -> np.ndarray:
-    """At least one point as rows of a matrix."""
-    packed = flat_bytes(points)[0].view("<f2").reshape(len(points), -1)
-    return packed[:, 2:].astype(np.float32) * packed[:, :2].copy().view("<f4")
+    """At least one point, all from the same table, as rows of a matrix of doubles."""
+    packed = flat_bytes(points)[0].reshape(len(points), -1)
+    return packed[:, 1:].copy().view(f"<f{packed[0, 0]}").astype(np.float64, copy=False)
 
 
 def _bounds(column: pa.Array) -> np.ndarray:
@@ -78,16 +79,38 @@ def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _offers(visitors.field("node").to_numpy(), found)
 
 
+def _best_ids(ids: np.ndarray, scores: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` best distinct ids, each with its best score. Ties go to the smaller id."""
+    order = np.lexsort((ids, -scores))
+    best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:size]]
+    return ids[best], scores[best]
+
+
 def scan(
-    batches: Iterable[pa.RecordBatch], probes: pa.RecordBatch, size: int
+    batches: Iterable[pa.RecordBatch], queries: pa.RecordBatch, size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Offer each of a few probes its ``size`` best nodes of every batch, by comparing with all."""
+    """Match each of some queries with its ``size`` best ids, by comparing it with every row.
+
+    A matrix product adds in an order of its own. All rows that could rank within its rounding error
+    are therefore added up again from left to right, so that equal scores are equal everywhere.
+    """
+    wanted = decode_points(queries["point"])
+    best = [(np.empty(0, np.int64), np.empty(0))] * len(wanted)
     for batch in filter(len, batches):
-        scores = decode_points(probes["point"]) @ decode_points(batch["point"]).T
-        best = np.argpartition(-scores, min(size, len(batch)) - 1, axis=1)[:, :size]
-        sizes, nodes = np.full(len(best), best.shape[1]), batch["node"].to_numpy()[best.ravel()]
-        found = (sizes, nodes, np.take_along_axis(scores, best, axis=1).ravel())
-        yield _offers(probes["node"].to_numpy(), [found])
+        batch = batch.sort_by("vec_id")
+        ids, points = batch["vec_id"].to_numpy(), decode_points(batch["point"])
+        starts = runs(ids)[0]
+        last = min(size, len(starts))
+        rounding = 2 * points.shape[1] * np.finfo(float).eps * np.linalg.norm(points, axis=1)
+        for at, query in enumerate(wanted):
+            rough, error = points @ query, rounding * np.linalg.norm(query)
+            floor = np.partition(np.maximum.reduceat(rough - error, starts), -last)[-last]
+            close = rough + error >= floor
+            scores = 0.0 + np.cumsum(points[close] * query, axis=1)[:, -1]
+            best[at] = _best_ids(*map(np.append, best[at], (ids[close], scores)), size)
+    askers = np.repeat(queries["node"].to_numpy(), [len(ids) for ids, _ in best])
+    ids, scores = map(np.concatenate, zip(*best, strict=True))
+    yield pa.record_batch({"query": askers, "vec_id": ids, "score": scores})
 
 
 def merge(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -116,7 +139,7 @@ def merge(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
                 "neighbours": lists(nodes[chosen], sizes),
                 "scores": lists(scores[chosen], sizes),
                 "point": batch["point"].take(own),
-                "floor": np.array(floors, np.float32),
+                "floor": np.array(floors, np.float64),
                 "fresh": lists(nodes[np.concatenate(fresh)], list(map(len, fresh))),
                 "best_fresh_place": np.array(places, np.int32),
             }

@@ -26,7 +26,7 @@ from reqsift.llm.frames import (
     session_option,
     settle,
 )
-from reqsift.llm.neighbour_lists import LISTS, OFFERS
+from reqsift.llm.neighbour_lists import LISTS, MATCHES, OFFERS
 from reqsift.operators.ranking import top_per_group
 
 logger = logging.getLogger(__name__)
@@ -52,9 +52,9 @@ class GraphSettings:
 class SearchSettings:
     """A query starts at ``entries`` nodes and keeps the ``beam`` best that it has seen.
 
-    It ends when a hop leaves the best ``shortlist`` of them as they were; these are then scored
-    exactly. Recall is measured against brute force on at most ``probes`` queries. While it is below
-    ``min_recall``, all queries go on with twice the beam, up to ``max_beam``.
+    It ends when a hop leaves the best ``shortlist`` of them as they were; the whole beam is then
+    ranked. The recall of the answers is measured against brute force on at most ``probes`` queries.
+    While it is below ``min_recall``, all queries go on with twice the beam, up to ``max_beam``.
     """
 
     beam: int = 128
@@ -67,14 +67,12 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class Graph:
-    """The indexed ``rows``, their distinct ``points``, and the ``nodes`` with their links."""
+    """The indexed ``rows``, and their distinct vectors as ``nodes`` with links."""
 
     rows: DataFrame
-    points: DataFrame
     nodes: DataFrame
     entry_pool: list[int]
     dimensions: int
-    longest: float
 
 
 def _inner_product(left: Column | str, right: Column | str) -> Column:
@@ -89,17 +87,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.withColumn("node", F.xxhash64("embedding"))
 
 
-def _empty_lists(rows: DataFrame, dimensions: int, longest: float) -> DataFrame:
+def _point(dimensions: int) -> Column:
     @F.arrow_udf("binary")
     def point(vectors: pa.Array) -> pa.Array:
-        return neighbour_lists.encode_points(vectors, dimensions, longest)
+        return neighbour_lists.encode_points(vectors, dimensions)
 
+    return point("embedding").alias("point")
+
+
+def _empty_lists(rows: DataFrame, dimensions: int) -> DataFrame:
     return rows.dropDuplicates(["node"]).select(
         "node",
         F.array().cast("array<long>").alias("neighbours"),
-        F.array().cast("array<float>").alias("scores"),
-        point("embedding").alias("point"),
-        F.lit(-math.inf).cast("float").alias("floor"),
+        F.array().cast("array<double>").alias("scores"),
+        _point(dimensions),
+        F.lit(-math.inf).alias("floor"),
     )
 
 
@@ -142,10 +144,9 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
     """
     rows = settle(_usable(vectors))
     shapes = rows.groupBy(F.size("embedding").alias("dimensions")).agg(
-        F.count_distinct("node").alias("nodes"),
-        F.sqrt(F.max(_inner_product("embedding", "embedding"))),
+        F.count_distinct("node").alias("nodes")
     )
-    dimensions, count, longest = shapes.orderBy(F.desc("nodes"), "dimensions").first() or (1, 0, 1)
+    dimensions, count = shapes.orderBy(F.desc("nodes"), "dimensions").first() or (1, 0)
     rows = rows.where(F.size("embedding") == dimensions)
 
     def improved(lists: DataFrame, groups: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
         introduce = partial(neighbour_lists.introduce, degree=settings.degree)
         return _merged(lists, map_batches(ordered, introduce, OFFERS), settings.degree)
 
-    lists = settle(_empty_lists(rows, dimensions, longest))
+    lists = settle(_empty_lists(rows, dimensions))
     groups = max(1, round(count / FIRST_GROUP_NODES))
     drawn = [2 * F.pmod(F.xxhash64(F.lit(deal), "node"), groups) + deal for deal in (0, 1)]
     pivot = F.explode(F.array(*drawn)).alias("pivot")
@@ -164,8 +165,7 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
         if renewed <= settings.min_change * count * settings.degree:
             break
     entry_pool = [row.node for row in lists.select("node").orderBy("node").take(ENTRY_POOL)]
-    points, nodes = lists.select("node", "point"), _linked(lists, settings.degree)
-    return Graph(rows, points, nodes, entry_pool, dimensions, longest)
+    return Graph(rows, _linked(lists, settings.degree), entry_pool, dimensions)
 
 
 def _linked(lists: DataFrame, degree: int) -> DataFrame:
@@ -208,7 +208,7 @@ def _walk(graph: Graph, beams: DataFrame, width: int, shortlist: int, entries: i
     )
     start = {
         "fresh": F.array_distinct(F.concat(F.array("node"), drawn, "neighbours")),
-        "floor": F.lit(-math.inf).cast("float"),
+        "floor": F.lit(-math.inf),
         "best_fresh_place": F.lit(0),
     }
     beams = beams.withColumns(start)
@@ -217,24 +217,41 @@ def _walk(graph: Graph, beams: DataFrame, width: int, shortlist: int, entries: i
     return beams
 
 
-def _true_scores(graph: Graph, beams: DataFrame, probes: int, size: int) -> dict[int, list[float]]:
-    """For a few queries, the ``size`` best scores among all nodes, from one scan."""
-    sample = beams.select("node", "point").orderBy("node").limit(probes).toArrow()
-    if not len(sample):
-        return {}
-    scan = partial(neighbour_lists.scan, probes=pa.concat_batches(sample.to_batches()), size=size)
-    scores = map_batches(graph.points, scan, OFFERS).withColumn("score", F.explode("scores"))
-    best = top_per_group(scores, ["node"], [F.desc("score")], size)
-    return dict(best.groupBy("node").agg(F.collect_list("score")).collect())
+def _best(matches: DataFrame, size: int) -> DataFrame:
+    """For each ``query``, its ``size`` best ids, each by its best score."""
+    scored = matches.groupBy("query", "vec_id").agg(F.max("score").alias("score"))
+    return top_per_group(scored, ["query"], [F.desc("score"), "vec_id"], size)
+
+
+def _best_in_beams(beams: DataFrame, rows: DataFrame, queries: DataFrame, size: int) -> DataFrame:
+    """Score the rows of all nodes in the beams, once per distinct query vector."""
+    found = beams.select(F.col("node").alias("query"), F.explode("neighbours").alias("node"))
+    asked = queries.select(F.col("node").alias("query"), F.col("embedding").alias("wanted"))
+    pairs = found.join(rows, "node").join(asked.dropDuplicates(["query"]), "query")
+    return _best(pairs.withColumn("score", _inner_product("wanted", "embedding")), size)
+
+
+def _best_of_all(points: DataFrame, queries: pa.Table, size: int) -> DataFrame:
+    """Compare as many queries as a task can hold with all rows, in one scan."""
+    scan = partial(neighbour_lists.scan, queries=pa.concat_batches(queries.to_batches()), size=size)
+    return _best(map_batches(points, scan, MATCHES), size)
+
 
+def _answer_scores(best: DataFrame, probes: pa.Table, k: int) -> list[list[float]]:
+    """For each probe, the scores of the ids that it would be answered with, best first."""
+    nodes, ids = probes["node"].to_pylist(), probes["vec_id"].to_pylist()
+    matches = F.sort_array(F.collect_list(F.struct("position", "vec_id", "score")))
+    found = dict(best.where(F.col("query").isin(nodes)).groupBy("query").agg(matches).collect())
+    return [
+        [match.score for match in found.get(node, []) if match.vec_id != own][:k]
+        for node, own in zip(nodes, ids, strict=True)
+    ]
 
-def _recall(beams: DataFrame, truth: dict[int, list[float]]) -> float:
-    """The share of the true scores that the beams match; among equal scores, any node will do."""
-    found = 0
-    for node, scores in beams.where(F.col("node").isin(*truth)).select("node", "scores").collect():
-        worst = min(truth[node])
-        found += sum(score >= worst - 1e-5 * abs(worst) for score in scores[: len(truth[node])])
-    return found / sum(map(len, truth.values()))
+
+def _recall(answers: list[list[float]], truth: list[list[float]]) -> float:
+    """The share of the true neighbours that are answered; among equal scores, any id will do."""
+    pairs = zip(answers, truth, strict=True)
+    return sum(score >= true[-1] for found, true in pairs for score in found) / sum(map(len, truth))
 
 
 def search(
@@ -248,39 +265,32 @@ def search(
     queries or indexed rows the result is empty.
     """
     queries = settle(_usable(queries).where(F.size("embedding") == graph.dimensions))
-    beams = settle(_empty_lists(queries, graph.dimensions, graph.longest))
-    truth = _true_scores(graph, beams, settings.probes, k + 1)
+    beams = settle(_empty_lists(queries, graph.dimensions))
+    # Of equal vectors only the smallest ids can rank; one more stands in for the query's own.
+    distinct = graph.rows.dropDuplicates(["node", "vec_id"])
+    rows = settle(top_per_group(distinct, ["node"], ["vec_id"], k + 1))
+    points = rows.select("vec_id", _point(graph.dimensions))
+
+    drawn = queries.orderBy(F.xxhash64("vec_id", "node")).limit(settings.probes)
+    probes = drawn.select("node", "vec_id", _point(graph.dimensions)).toArrow()
+    truth = _answer_scores(_best_of_all(points, probes, k + 1), probes, k) if len(probes) else []
     shortlist = max(settings.shortlist, 2 * k)
     width, effort = max(settings.beam, shortlist), 1
     while True:
         beams = _walk(graph, beams, effort * width, effort * shortlist, effort * settings.entries)
-        recall = _recall(beams, truth) if truth else 1.0
+        best = settle(_best_in_beams(beams, rows, queries, k + 1))
+        recall = _recall(_answer_scores(best, probes, k), truth) if any(truth) else 1.0
         is_enough = recall >= settings.min_recall
         level = logging.INFO if is_enough else logging.WARNING
         logger.log(level, "A beam of %d has a recall of %.3f", effort * width, recall)
         effort *= 2
         if is_enough or effort * width > settings.max_beam:
             break
-
-    found = beams.select(
-        F.col("node").alias("query"), F.explode(F.slice("neighbours", 1, shortlist)).alias("node")
-    )
-    return _ranked(found, graph.rows, queries, k)
+    return _ranked(best, queries, k)
 
 
-def _ranked(found: DataFrame, rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Score the found nodes exactly, once per distinct query vector, and rank their rows."""
-    nearest = [F.desc("score"), "vec_id"]
-    # Of equal vectors only the smallest ids can rank; one more stands in for the query's own.
-    twins = top_per_group(rows.dropDuplicates(["node", "vec_id"]), ["node"], ["vec_id"], k + 1)
-    asked = queries.select(F.col("node").alias("query"), F.col("embedding").alias("wanted"))
-    scored = (
-        found.join(settle(twins), "node")
-        .join(asked.dropDuplicates(["query"]), "query")
-        .groupBy("query", "vec_id")
-        .agg(F.max(_inner_product("wanted", "embedding")).alias("score"))
-    )
-    best = settle(top_per_group(scored, ["query"], nearest, k + 1))
+def _ranked(best: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Answer each query with the best ids of its vector, other than its own."""
     askers = queries.select(F.col("node").alias("query"), F.col("vec_id").alias("query_id"))
     answers = (
         askers.distinct()
@@ -289,5 +299,5 @@ def _ranked(found: DataFrame, rows: DataFrame, queries: DataFrame, k: int) -> Da
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
     )
-    ranked = top_per_group(answers, ["query_id"], nearest, k)
+    ranked = top_per_group(answers, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")

@@ -53,6 +53,25 @@ def test_the_beam_widens_until_the_measured_recall_is_enough(spark, caplog):
     assert recall(tuples(found), brute_force(rows, rows[::20], 10)) >= 0.9
 
 
+def test_a_third_of_the_rows_in_one_tight_group_are_told_apart(spark):
+    draw = np.random.default_rng(3)
+    group = draw.normal(draw.normal(size=64), 0.008, (600, 64))
+    vectors = np.vstack([group, draw.normal(size=(1_200, 64))])
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+    graph = neighbours.build_graph(frame(spark, rows, "embeddings"))
+    found = tuples(neighbours.search(graph, frame(spark, rows[::20], "embeddings"), 20))
+    expected = brute_force(rows, rows[::20], 20)
+    assert recall(found[:600], expected[:600]) >= 0.99
+    assert recall(found[600:], expected[600:]) >= 0.92
+
+
+def test_doubles_that_are_equal_as_floats_are_told_apart(spark):
+    rows = [(n, [1 + n * 1e-12, 1.0]) for n in range(300)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.search(neighbours.build_graph(vectors), vectors.where("vec_id = 0"), 5)
+    assert [row[2] for row in tuples(found)] == [299, 298, 297, 296, 295]
+
+
 def test_few_and_odd_vectors_are_ranked_exactly(spark):
     usable = [(0, [1, 0]), (20, [-1, 2]), (3, [1, 0]), (2, [1, 0]), (7, [1, 5]), (-20, [3e38, 1])]
     unusable = [None, [], [0, -0.0], [1, None], [NAN, 1], [INF, 1], [1, 2, 3]]
