@@ -4,27 +4,31 @@ A document belongs to each domain by its posterior, and wholly to its source. It
 number of times that it is expected in the mixture. The rates minimise the squared distance between
 the expected and the wanted tokens of all domains and sources, within 0 <= rate <= ``max_rate``.
 
-The fit is projected gradient descent. The gradient at a document is its memberships times one short
-vector of residuals, so a rate follows from the steps taken so far and is never stored. A step is
-one pass over a narrow table, in which tasks sum the outcome of several step sizes at once.
+The fit is projected gradient descent. The gradient at a document is its memberships times the
+residuals, so a rate follows from the steps taken so far and is never stored. The residuals of the
+domains are one short vector; those of the sources, which may be any number, are a table that is
+joined to the rows. A step is one pass over a narrow table, in which tasks sum the outcome of
+several step sizes at once.
 """
 
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reqsift.llm.domains import DomainModel, with_posteriors
-from reqsift.llm.frames import settle, uniform_draw
+from reqsift.llm.frames import join_groups, settle, uniform_draw
 
 logger = logging.getLogger(__name__)
 
 # The smallest size always lowers the loss, because a document's memberships add up to two.
 _STEP_SIZES = 2.0 ** np.arange(-1, 7, 0.5)
+# A table of sources that can grow beyond this size takes a salted join instead.
+BROADCAST_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -32,9 +36,9 @@ class Targets:
     """What the mixture should hold.
 
     ``domain_weights`` and ``source_weights`` are relative; a name that they lack gets nothing.
-    Where they are None, a weight is the present token count to the power ``smoothing``, and all but
-    the ``max_sources`` largest sources are weighted as one with the null source. ``budget`` is the
-    size of the mixture as a share of the corpus's tokens.
+    Where they are None, a weight is the present token count to the power ``smoothing``, and null
+    counts as one more source. ``budget`` is the size of the mixture as a share of the corpus's
+    tokens.
     """
 
     domain_weights: Mapping[str, float] | None = None
@@ -42,37 +46,39 @@ class Targets:
     smoothing: float = 0.5
     budget: float = 1.0
     max_rate: float = 4.0
-    max_sources: int = 1_000
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Fitted rates, as the steps that lead to them.
 
-    Vectors run over the domains, then the ``sources``, then all other sources together. ``wanted``
-    and ``expected`` are tokens; they differ where the targets cannot be met.
+    ``steps``, ``wanted`` and ``expected`` run over the domains. ``sources`` holds the same for each
+    value of ``source_key``, with its ``rows`` and ``present`` tokens. ``wanted`` and ``expected``
+    are tokens; they differ where the targets cannot be met.
     """
 
-    sources: tuple[str, ...]
+    sources: DataFrame
+    source_key: Column
+    has_few_sources: bool
     first_rate: float
     max_rate: float
     steps: tuple[np.ndarray, ...]
     wanted: np.ndarray
     expected: np.ndarray
 
-    def rate(self, source: Column) -> Column:
-        """The rate of a row, from its ``posteriors`` and the number of its source."""
-        return F.aggregate(
-            _vectors(self.steps),
-            F.lit(self.first_rate),
-            lambda rate, step: self.project(rate + self.pull(step, source)),
-        )
-
-    def pull(self, step: Column, source: Column) -> Column:
-        """How far a step moves the rate of a row: its memberships times the step."""
-        domains = len(self.wanted) - len(self.sources) - 1
-        parts = F.transform("posteriors", lambda posterior, domain: posterior * step[domain])
-        return F.aggregate(parts, step[domains + source], lambda total, part: total + part)
+    def rated(self, members: DataFrame, *of_source: Column) -> DataFrame:
+        """Add each row's ``rate``, from its ``posteriors`` and ``source``, and ``of_source``."""
+        rows = members.withColumn("_source", self.source_key)
+        own = F.col("rows").alias("_rows"), F.col("steps").alias("_steps")
+        sources = self.sources.select("_source", *own, *of_source)
+        if self.has_few_sources:
+            joined = rows.join(F.broadcast(sources), "_source", "left")
+        else:
+            varied = [name for name in ("doc_id", "tokens", "posteriors") if name in rows.columns]
+            joined = join_groups(rows, sources, "_source", "_rows", F.struct(*varied), "left")
+        pulls = F.zip_with(_vectors(self.steps), F.coalesce("_steps", F.array()), _pull)
+        rate = F.aggregate(pulls, F.lit(self.first_rate), lambda at, pull: self.project(at + pull))
+        return joined.withColumn("rate", rate).drop("_source", "_rows", "_steps")
 
     def project(self, rate: Column) -> Column:
         """The nearest rate that is allowed."""
@@ -85,45 +91,102 @@ def _vectors(vectors: Sequence[np.ndarray]) -> Column:
     return F.from_json(F.lit(numbers), "array<array<double>>")
 
 
-def _source_number(sources: Sequence[str]) -> Column:
-    names = F.lit(list(sources)).cast("array<string>")
-    position = F.array_position(names, F.col("source").cast("string"))
-    return F.when(position > 0, position - 1).otherwise(len(sources))
+def _pull(domain_step: Column, source_step: Column) -> Column:
+    """How far a step moves the rate of a row: its memberships times the step."""
+    parts = F.transform("posteriors", lambda posterior, domain: posterior * domain_step[domain])
+    return F.aggregate(parts, F.coalesce(source_step, F.lit(0.0)), lambda total, part: total + part)
 
 
-def _sources(rows: DataFrame, targets: Targets) -> tuple[str, ...]:
-    if targets.source_weights is not None:
-        return tuple(targets.source_weights)
-    sizes = rows.dropna(subset="source").groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    largest = sizes.orderBy(F.desc("tokens"), "source").limit(targets.max_sources)
-    return tuple(row.source for row in largest.collect())
+def _source_key(given: Mapping[str, float] | None) -> Column:
+    """A key that is never null. Sources that ``given`` lacks share one, as all get nothing."""
+    source = F.col("source").cast("string")
+    has_target = source.isNotNull() if given is None else source.isin(list(given))
+    return F.when(has_target, F.concat(F.lit("+"), source)).otherwise("")
 
 
 def _shares(
     given: Mapping[str, float] | None, names: Sequence, present: np.ndarray, smoothing: float
 ) -> np.ndarray:
-    if given is None:
-        weights = np.where(present > 0, present**smoothing, 0)
-    elif given.keys() - set(names) or min(given.values(), default=0) < 0 or not any(given.values()):
-        raise ValueError(f"Weights must be non-negative, not all 0, and name some of {names}")
-    else:
-        weights = np.array([given.get(name, 0.0) for name in names])
+    if given is not None:
+        return _given_shares(given, names)
+    weights = np.where(present > 0, present**smoothing, 0)
     return weights / (weights.sum() or 1)
 
 
-def _try_steps(rows: DataFrame, mixture: Mixture, direction: np.ndarray) -> np.ndarray:
-    """The expected tokens of every domain and source after a step of each of ``_STEP_SIZES``."""
-    domains, source = len(direction) - len(mixture.sources) - 1, F.col("source")
-    moves = {"rate": mixture.rate(source), "pull": mixture.pull(_vectors([direction])[0], source)}
+def _given_shares(given: Mapping[str, float], names: Sequence) -> np.ndarray:
+    if given.keys() - set(names) or min(given.values(), default=0) < 0 or not any(given.values()):
+        raise ValueError(f"Weights must be non-negative, not all 0, and name some of {names}")
+    weights = np.array([given.get(name, 0.0) for name in names])
+    return weights / weights.sum()
+
+
+def _with_weights(sizes: DataFrame, targets: Targets) -> DataFrame:
+    """Add the ``weight`` of each source. Given weights add up to 1 with those of absent sources."""
+    if (given := targets.source_weights) is None:
+        weight = F.when(F.col("present") > 0, F.col("present") ** targets.smoothing)
+        return sizes.withColumn("weight", weight.otherwise(0.0))
+    shares = list(zip(given, _given_shares(given, list(given)).tolist(), strict=True))
+    named = sizes.sparkSession.createDataFrame(shares, "source string, weight double")
+    weights = named.select(_source_key(None).alias("_source"), "weight")
+    return sizes.join(weights, "_source", "left").fillna({"weight": 0.0})
+
+
+def _sums(parts: Column | str, length: int, factor: Column | int = 1) -> Column:
+    """The sum of arrays, each times its ``factor``."""
+    sums = [F.coalesce(F.sum(factor * F.get(parts, at)), F.lit(0.0)) for at in range(length)]
+    return F.array(*sums).alias("by_domain")
+
+
+def _first_mixture(
+    members: DataFrame, domains: Sequence[str], targets: Targets, max_steps: int
+) -> tuple[Mixture, np.ndarray]:
+    """The mixture that gives all rows one rate, and the present tokens of the domains."""
+    key = _source_key(targets.source_weights)
+    sizes = members.groupBy(key.alias("_source")).agg(
+        F.count("*").alias("rows"),
+        F.sum("tokens").alias("present"),
+        _sums("posteriors", len(domains), F.col("tokens")),
+    )
+    sizes = settle(_with_weights(sizes, targets))
+    row_bytes = F.octet_length("_source") + 8 * (max_steps + 8)
+    totals = F.sum("present"), F.sum("weight"), F.sum(row_bytes), _sums("by_domain", len(domains))
+    tokens, weight, size, present = sizes.agg(*totals).first()
+    present, budget = np.array(present), targets.budget * (tokens or 0)
+    whole = weight if weight and targets.source_weights is None else 1.0
+
+    rate = float(min(targets.budget, targets.max_rate))
+    sources = sizes.select(
+        "_source",
+        "rows",
+        "present",
+        (budget * F.col("weight") / whole).alias("wanted"),
+        (rate * F.col("present")).alias("expected"),
+        F.array().cast("array<double>").alias("steps"),
+    )
+    wanted = budget * _shares(targets.domain_weights, domains, present, targets.smoothing)
+    are_few = (size or 0) <= BROADCAST_BYTES
+    mixture = Mixture(sources, key, are_few, rate, targets.max_rate, (), wanted, rate * present)
+    return mixture, present
+
+
+def _try_steps(members: DataFrame, mixture: Mixture, direction: np.ndarray) -> DataFrame:
+    """The sources, with their tokens ``by_domain``, after a ``trial`` of each of the step sizes."""
+    residual = F.try_divide(F.col("wanted") - F.col("expected"), "present")
+    own = F.coalesce(residual, F.lit(0.0))
+    rows = mixture.rated(members, own.alias("_direction"))
+    pull = _pull(_vectors([direction])[0], F.col("_direction")).alias("pull")
+    moving = rows.select(mixture.source_key.alias("_source"), "tokens", "posteriors", "rate", pull)
+
     trials = F.posexplode(_vectors([_STEP_SIZES])[0]).alias("trial", "size")
     drawn = F.col("tokens") * mixture.project(F.col("rate") + F.col("size") * F.col("pull"))
-    by_domain = [F.sum(drawn * F.col("posteriors")[domain]) for domain in range(domains)]
-    summed = rows.withColumns(moves).select("*", trials).groupBy("trial", "source").agg(*by_domain)
-    totals = np.zeros((len(_STEP_SIZES), len(direction)))
-    for trial, number, *tokens in sorted(summed.collect()):
-        totals[trial, :domains] += tokens
-        totals[trial, domains + number] = sum(tokens)
-    return totals
+    sums = F.sum(drawn).alias("drawn"), _sums("posteriors", len(direction), drawn)
+    summed = moving.select("*", trials).groupBy("_source", "trial", "size").agg(*sums)
+    if mixture.has_few_sources:
+        joined = summed.join(F.broadcast(mixture.sources), "_source").repartition(1)
+    else:
+        joined = summed.join(mixture.sources, "_source")
+    moved = {"steps": F.array_append("steps", F.col("size") * own), "expected": F.col("drawn")}
+    return settle(joined.withColumns(moved))
 
 
 def fit(
@@ -138,44 +201,45 @@ def fit(
     It stops when all misses add up to at most ``tolerance`` of the budget, or when a step no longer
     helps. Targets that are out of reach are approached as far as possible, with a warning.
     """
-    members = members.select(F.col("source").cast("string"), "tokens", "posteriors")
-    sources = _sources(members, targets)
-    rows = members.withColumn("source", _source_number(sources))
-
-    nothing = np.zeros(len(domains) + len(sources) + 1)
-    present = _try_steps(rows, Mixture(sources, 1.0, 1.0, (), nothing, nothing), nothing)[0]
-    by_domain, by_source = np.split(present, [len(domains)])
-    budget = targets.budget * by_source.sum()
-    wanted = budget * np.append(
-        _shares(targets.domain_weights, domains, by_domain, targets.smoothing),
-        _shares(targets.source_weights, [*sources, None], by_source, targets.smoothing),
-    )
-
-    def loss(expected: np.ndarray) -> np.ndarray:
-        return ((wanted - expected) ** 2 / np.maximum(present, 1))[..., present >= 1].sum(axis=-1)
-
-    def is_met(expected: np.ndarray) -> bool:
-        return np.abs(wanted - expected).sum() <= tolerance * budget
-
-    rate = float(min(targets.budget, targets.max_rate))
-    mixture = Mixture(sources, rate, targets.max_rate, (), wanted, rate * present)
-    while len(mixture.steps) < max_steps and not is_met(mixture.expected):
+    mixture, present = _first_mixture(members, domains, targets, max_steps)
+    wanted, budget = mixture.wanted, targets.budget * present.sum()
+    gap = F.col("wanted") - F.col("expected")
+    source_loss = F.sum(gap * gap / F.greatest("present", F.lit(1))).alias("loss")
+    # Counted from a miss of the whole budget, which leaves in the targets of absent sources.
+    source_gain = F.sum(F.col("wanted") - F.abs(gap)).alias("gain")
+
+    def judged(expected: np.ndarray, sources: Row) -> tuple[float, float]:
+        """The loss, and the tokens by which the targets are missed."""
+        loss = ((wanted - expected) ** 2 / np.maximum(present, 1))[present >= 1].sum()
+        return loss + sources.loss, np.abs(wanted - expected).sum() + budget - sources.gain
+
+    first = mixture.sources.agg(source_loss, source_gain).fillna(0.0).first()
+    loss, missed = judged(mixture.expected, first)
+    while len(mixture.steps) < max_steps and missed > tolerance * budget:
         direction = np.where(present >= 1, (wanted - mixture.expected) / np.maximum(present, 1), 0)
-        outcomes = _try_steps(rows, mixture, direction)
-        best = loss(outcomes).argmin()
-        if loss(outcomes[best]) >= (1 - tolerance) * loss(mixture.expected):
+        tried = _try_steps(members, mixture, direction)
+        sums = source_loss, source_gain, _sums("by_domain", len(domains))
+        outcomes = sorted(tried.groupBy("trial").agg(*sums).collect())
+        results = np.array([judged(np.array(each.by_domain), each) for each in outcomes])
+        best = int(results[:, 0].argmin())
+        if results[best, 0] >= (1 - tolerance) * loss:
             break
-        steps = (*mixture.steps, _STEP_SIZES[best] * direction)
-        mixture = Mixture(sources, rate, targets.max_rate, steps, wanted, outcomes[best])
-    if not is_met(mixture.expected):
-        missed = np.abs(wanted - mixture.expected).sum() / budget
-        logger.warning("The mixture misses its targets by %.1f%% of the budget", 100 * missed)
+        loss, missed = results[best]
+        mixture = replace(
+            mixture,
+            sources=tried.where(F.col("trial") == best).select(mixture.sources.columns),
+            steps=(*mixture.steps, _STEP_SIZES[best] * direction),
+            expected=np.array(outcomes[best].by_domain),
+        )
+    if missed > tolerance * budget:
+        percent = 100 * missed / budget
+        logger.warning("The mixture misses its targets by %.1f%% of the budget", percent)
     return mixture
 
 
 def with_rates(members: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add ``rate``, and ``copies``: the rate rounded up or down by a seeded draw on the row."""
-    rated = members.withColumn("rate", mixture.rate(_source_number(mixture.sources)))
+    rated = mixture.rated(members)
     draw = uniform_draw(seed, "doc_id", "source", "tokens")
     return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
@@ -190,7 +254,7 @@ def plan(
     """``doc_id``, ``source``, ``tokens``, ``posteriors``, ``rate`` and ``copies`` of every row.
 
     A null or empty text has no tokens, so it gets a rate but moves no total. A null source counts
-    among the other sources. Repeated rows each count, and get equal copies. Other columns are
+    as a source of its own. Repeated rows each count, and get equal copies. Other columns are
     ignored, and an empty table gives an empty plan.
     """
     members = _members(docs, model)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -71,6 +72,31 @@ def test_the_mixture_holds_each_row_as_often_as_planned(docs, model):
     assert Counter(mixed.collect()) == Counter({row: planned[row.doc_id] for row in docs.collect()})
 
 
+@pytest.mark.parametrize("targets", [Targets(), Targets(budget=0.5, max_rate=1.0)])
+def test_thousands_of_equal_sources_get_equal_rates(spark, targets):
+    text = prose(random.Random(3), 20, "xa")
+    rows = [(n, text, "xa", f"site {n}") for n in range(2_000)]
+    planned = mixing.plan(frame(spark, rows), domains.train(frame(spark, rows), "lang"), targets)
+    rates = totals(planned)[0].rate
+    assert len(rates) == 2_000
+    assert (rates.min(), rates.max()) == pytest.approx((targets.budget, targets.budget))
+
+
+@pytest.mark.parametrize("is_salted", [False, True], ids=["broadcast", "salted"])
+def test_each_of_many_sources_follows_the_root_of_its_size(spark, model, monkeypatch, is_salted):
+    if is_salted:
+        monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+    texts = [prose(random.Random(4), 50, lang) for lang in model.domains]
+    sizes = {"web": 400, None: 9, "": 4} | {f"site {n}": 1 + n % 2 for n in range(1_200)}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    rows = [(n, text, None, source) for n, (source, text) in enumerate(product(sources, texts))]
+    planned, _, by_source = totals(mixing.plan(frame(spark, rows), model))
+    roots = {"none" if source is None else source: size**0.5 for source, size in sizes.items()}
+    shares = {source: root / sum(roots.values()) for source, root in roots.items()}
+    assert sorted(planned.doc_id) == list(range(len(rows)))
+    assert by_source == pytest.approx(shares, rel=0.01)
+
+
 def test_sample_domains_follow_the_square_root_of_their_size(spark, sample_data):
     rows = jobs.plan_mixture(spark, sample_data).toArrow().to_pandas()
     weights = rows.groupby("domain").tokens.sum() ** 0.5
