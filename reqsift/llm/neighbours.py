@@ -11,7 +11,7 @@ the surroundings of some nodes, and every step ends in a reliable checkpoint.
 import logging
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,8 @@ logger = logging.getLogger(__name__)
 # Lists start as the best of two random groups of about this many nodes.
 FIRST_GROUP_NODES = 384
 ENTRY_POOL = 1_024
+# An exact scan takes as many queries at once as fill about this much with their vectors and answers.
+SCAN_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,8 @@ class SearchSettings:
 
     It ends when a hop leaves the best ``shortlist`` of them as they were; the whole beam is then
     ranked. The recall of the answers is measured against brute force on at most ``probes`` queries.
-    While it is below ``min_recall``, all queries go on with twice the beam, up to ``max_beam``.
+    While it is below ``min_recall``, all queries go on with twice the beam, up to ``max_beam``. If
+    that is still not enough, every query is compared with every row.
     """
 
     beam: int = 128
@@ -237,6 +240,15 @@ def _best_of_all(points: DataFrame, queries: pa.Table, size: int) -> DataFrame:
     return _best(map_batches(points, scan, MATCHES), size)
 
 
+def _best_by_blocks(points: DataFrame, beams: DataFrame, dimensions: int, size: int) -> DataFrame:
+    """Compare any number of queries with all rows, in one scan for each block of them."""
+    count = math.ceil(beams.count() * 8 * (dimensions + 2 * size) / SCAN_BYTES)
+    queries = beams.select("node", "point")
+    blocks = (queries.where(F.pmod("node", count) == number).toArrow() for number in range(count))
+    parts = [settle(_best_of_all(points, block, size)) for block in blocks if len(block)]
+    return reduce(lambda found, part: found.union(part), parts)
+
+
 def _answer_scores(best: DataFrame, probes: pa.Table, k: int) -> list[list[float]]:
     """For each probe, the scores of the ids that it would be answered with, best first."""
     nodes, ids = probes["node"].to_pylist(), probes["vec_id"].to_pylist()
@@ -286,6 +298,9 @@ def search(
         effort *= 2
         if is_enough or effort * width > settings.max_beam:
             break
+    if not is_enough:
+        logger.warning("The widest beam is not enough, so all queries are compared with all rows")
+        best = _best_by_blocks(points, beams, graph.dimensions, k + 1)
     return _ranked(best, queries, k)
 
 

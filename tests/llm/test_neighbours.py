@@ -53,6 +53,20 @@ def test_the_beam_widens_until_the_measured_recall_is_enough(spark, caplog):
     assert recall(tuples(found), brute_force(rows, rows[::20], 10)) >= 0.9
 
 
+def test_answers_are_exact_when_the_widest_beam_is_not_enough(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SCAN_BYTES", 10_000, raising=False)
+    # Small whole numbers make many scores tie. Some vectors and some ids come more than once.
+    vectors = np.random.default_rng(4).integers(-1, 2, (1_000, 32)).astype(float).tolist()
+    rows = list(enumerate(vectors + vectors[:1] * 30))
+    halved = [(vec_id, [part / 2 for part in vector]) for vec_id, vector in rows[::3]]
+    indexed = frame(spark, rows + halved, "embeddings")
+    graph = neighbours.build_graph(indexed, GraphSettings(2, max_passes=0))
+    settings = SearchSettings(beam=20, shortlist=20, max_beam=20)
+    found = tuples(neighbours.search(graph, frame(spark, rows[::20], "embeddings"), 10, settings))
+    expected = brute_force(rows, rows[::20], 10)
+    assert recall(found, expected) == 1 and found == expected
+
+
 def test_a_third_of_the_rows_in_one_tight_group_are_told_apart(spark):
     draw = np.random.default_rng(3)
     group = draw.normal(draw.normal(size=64), 0.008, (600, 64))
