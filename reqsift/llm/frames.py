@@ -1,23 +1,29 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from reqsift.llm.arrays import chunks
+from reqsift.llm.arrays import binaries, chunks
 from reqsift.session import apply_query_defaults
-from reqsift.sources.workspace import materialize
+from reqsift.sources.workspace import fresh_folder, materialize
 
 FOLDS = 5
-MAX_LABELS = 256
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 128
 MAX_SALTS = 4_096
+BROADCAST_BYTES = 16 << 20
+
+# Otherwise the shuffle files of every step of a loop stay until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -71,58 +77,88 @@ def sample_per_label(examples: DataFrame, label: str, limit: int) -> tuple[DataF
     """At most ``limit`` pseudo-random rows for each label, and the rows that each label has.
 
     The sample has ``label``, ``text`` and ``place``, which counts from 1 within a label. It does
-    not depend on the order or partitioning of the rows. Rows without a label are left out.
+    not depend on the order or partitioning of the rows. Rows without a label are left out. There
+    may be any number of labels.
     """
     draw = uniform_draw(0, "doc_id", "text").alias("draw")
     rows = examples.select(F.col(label).alias("label"), whole_text().alias("text"), draw)
     rows = rows.where(F.col("label").isNotNull())
-    counts = dict(sorted(rows.groupBy("label").count().limit(MAX_LABELS + 1).collect()))
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"'{label}' has more than {MAX_LABELS} values, too many to learn")
+    counts = settle(rows.groupBy("label").count().hint("rebalance"))
     # Thinning to a little over the limit first keeps all other texts out of the shuffle.
-    rate = F.when(F.lit(False), 0.0)
-    for value, count in counts.items():
-        rate = rate.when(F.col("label") == value, (1.1 * limit + 50) / count)
+    thinned = join_lookup(rows, counts, "label", "count", "draw").where(
+        F.col("draw") * F.col("count") < 1.1 * limit + 50
+    )
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
-    sample = rows.where(F.col("draw") < rate).select("label", "text", place.alias("place"))
-    return sample.where(F.col("place") <= limit), counts
+    sample = thinned.select("label", "text", place.alias("place"))
+    return sample.where(F.col("place") <= limit), dict(sorted(counts.collect()))
 
 
-@contextmanager
-def session_option(spark: SparkSession, option: str, value: str) -> Iterator[None]:
-    """Set an option of the session for the length of a block."""
-    before = spark.conf.get(option)
-    spark.conf.set(option, value)
+def _moved(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan in another session of the application."""
+    view = f"reqsift_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
     try:
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(option, before)
+        session.catalog.dropGlobalTempView(view)
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The size that Spark guesses for a frame, from its files; huge if it has no idea."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _set_apart(frame: DataFrame, options: Mapping[str, str]) -> DataFrame:
+    """The frame in a copy of its session with these options, which no other job gets to see."""
+    spark = frame.sparkSession
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for option, value in (spark.conf.getAll | options).items():
+        if inherited.get(option) != value:
+            own.conf.set(option, value)
+    return _moved(frame, own)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame into a reliable checkpoint, and let Spark free the shuffles behind it.
+def settle(frame: DataFrame) -> DataFrame:
+    """Compute a frame into a new table of the shared folder, and free the shuffles behind it.
 
-    Otherwise the shuffle files of every step of a loop stay until the next garbage collection.
+    The table outlives any executor. It also gives Spark the frame's true size, where guesses are
+    too low after an explode and multiply at every join of a loop.
     """
-    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    with session_option(frame.sparkSession, option, "true"):
-        return materialize(frame)
+    path = fresh_folder(frame.sparkSession)
+    _set_apart(frame, _FREE_SHUFFLES).write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """A ``checkpoint`` that also forgets the size that Spark had guessed for the frame.
+def settle_by(frame: DataFrame, key: str) -> DataFrame:
+    """A reliable checkpoint that joins on ``key`` need neither shuffle nor sort again."""
+    arranged = frame.repartition(key).sortWithinPartitions(key)
+    # Under adaptive planning a checkpoint forgets how its rows are arranged.
+    own = _set_apart(arranged, _FREE_SHUFFLES | {"spark.sql.adaptive.enabled": "false"})
+    return _moved(materialize(own), frame.sparkSession)
+
 
-    Guesses are too low after an explode, and multiply at every join until a long loop spends its
-    time on that arithmetic. Without one, a frame is broadcast only once its real size is measured.
+def sum_matrices(
+    frame: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """The sum of ``term`` over all batches of a frame.
+
+    The tasks' sums are added up row by row on the cluster, so the driver receives one matrix.
     """
-    spark, stored = frame.sparkSession, checkpoint(frame)._jdf
-    rows, schema = stored.queryExecution().analyzed().rdd(), stored.schema()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
+    layout = "line int, sums binary"
+
+    def per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(term, filter(len, batches)), np.zeros(shape))
+        filled = np.flatnonzero(total.any(axis=1)).astype(np.int32)
+        sums = binaries(total[filled], np.arange(len(filled) + 1))
+        yield pa.record_batch({"line": filled, "sums": sums})
+
+    def per_line(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        for line, same in groupby(parts, itemgetter("line")):
+            sums = sum(np.frombuffer(part["sums"]) for part in same)
+            yield pa.record_batch({"line": np.int32([line]), "sums": [sums.tobytes()]})
+
+    ordered = map_batches(frame, per_task, layout).repartition("line")
+    total = np.zeros(shape)
+    for row in map_batches(ordered.sortWithinPartitions("line", "sums"), per_line, layout).collect():
+        total[row.line] = np.frombuffer(row.sums)
+    return total
 
 
 def salt_hot_groups(
@@ -159,6 +195,21 @@ def join_groups(
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table measures at most ``BROADCAST_BYTES``, written out as JSON."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def join_lookup(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Column | str
+) -> DataFrame:
+    """``join_groups``, but the rows stay where they are if the stored ``groups`` are small."""
+    if is_small(groups):
+        return rows.join(F.broadcast(groups), key)
+    return join_groups(rows, groups, key, size, spread_by)
+
+
 def unpack_rows(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The fields of the struct column ``row``, with ``results`` in place of any of their names."""
     names = packed.schema["row"].dataType.names

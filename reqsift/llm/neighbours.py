@@ -18,14 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.llm import neighbour_lists
-from reqsift.llm.frames import (
-    checkpoint,
-    join_groups,
-    map_batches,
-    salt_hot_groups,
-    session_option,
-    settle,
-)
+from reqsift.llm.frames import join_groups, map_batches, salt_hot_groups, settle, settle_by
 from reqsift.llm.neighbour_lists import LISTS, MATCHES, OFFERS
 from reqsift.operators.ranking import top_per_group
 
@@ -183,9 +176,7 @@ def _linked(lists: DataFrame, degree: int) -> DataFrame:
 
     links = forward.select("source", "link").union(backward)
     gathered = links.toDF("node", "link").repartition("node").distinct().groupBy("node")
-    # Without adaptive planning the checkpoint knows its partitioning, so no hop shuffles it all.
-    with session_option(lists.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        return checkpoint(gathered.agg(F.collect_list("link").alias("links")))
+    return settle_by(gathered.agg(F.collect_list("link").alias("links")), "node")
 
 
 def _hop(graph: Graph, beams: DataFrame, walking: DataFrame, width: int) -> DataFrame:

@@ -1,26 +1,27 @@
 """Packing tokenised documents into training sequences by Karmarkar-Karp differencing.
 
-Each task tokenises its documents and packs them in pools of bounded size, so no token is shuffled.
-A document first fills as many whole windows as it can. What is left of all documents of a pool is
-divided into near-equal windows by multiway differencing, starting with the fewest windows that
-could hold it and adding one whenever a window exceeds the capacity.
+A hash of its id and text puts each document in a pool of bounded size, which one task tokenises and
+packs. A document first fills as many whole windows as it can. What is left of all documents of a
+pool is divided into near-equal windows by multiway differencing, starting with the fewest windows
+that could hold it and adding one whenever a window exceeds the capacity.
 """
 
 import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.llm.arrays import binaries, chunks, offsets, owners, places
-from reqsift.llm.frames import estimated_bytes, map_batches, whole_text
-from reqsift.llm.tokens import TextEncoder, WordEncoder, encodes_words_apart
+from reqsift.llm.arrays import BYTES_PER_TEXT, binaries, offsets, owners, places, runs, spans
+from reqsift.llm.frames import map_batches, whole_text
+from reqsift.llm.tokens import TextEncoder, shared_encoder
 
 PIECE = (
     "doc_id long, start long, length long, doc_tokens long, "
@@ -28,21 +29,19 @@ PIECE = (
 )
 ID_BYTES = 4
 
-_TEXT_BYTES_PER_CALL = 1 << 22
-_SMALLEST_PARTITION_BYTES = 1 << 19
 _load = itemgetter(0)
 
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """``capacity`` ids make a sequence, and about ``pool_tokens`` ids are packed together.
+    """``capacity`` ids make a sequence, and about ``pool_bytes`` of text are packed together.
 
     Documents that fit a sequence stay whole unless the pool would then need more than the share
     ``max_padding`` of padding, not counting what it takes to round up to a whole sequence.
     """
 
     capacity: int = 4_096
-    pool_tokens: int = 1 << 20
+    pool_bytes: int = 1 << 22
     max_padding: float = 0.02
 
 
@@ -91,28 +90,31 @@ def _plan(sizes: np.ndarray, settings: PackingSettings) -> tuple[np.ndarray, np.
         longest = max(1, longest * 3 // 4)
 
 
-def _pools(
-    batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, size: int
-) -> Iterator[list[tuple]]:
-    """Runs of (document ids, token ids, tokens per document) that hold about ``size`` tokens."""
-    pool, tokens = [], 0
-    for batch in filter(len, batches):
-        done = 0
-        for texts in chunks(batch["text"], min(_TEXT_BYTES_PER_CALL, 4 * size)):
-            ids, sizes = encoder.encode(texts)
-            ids = np.insert(ids, np.cumsum(sizes), end_id)
-            pool.append((batch["doc_id"].slice(done, len(texts)), ids, sizes + 1))
-            done, tokens = done + len(texts), tokens + len(ids)
-            if tokens >= size:
-                yield pool
-                pool, tokens = [], 0
-    if pool:
-        yield pool
-
-
-def _pack_pool(pool: list[tuple], first_sequence: int, settings: PackingSettings) -> pa.RecordBatch:
-    doc_ids, ids, sizes = zip(*pool, strict=True)
-    sizes = np.concatenate(sizes)
+def _pools(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``pool``; of one that outgrows ``size`` bytes, that many at a time."""
+
+    def parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        pool, filled = None, 0
+        for rows in (batch[span] for batch in batches for span in spans(batch["pool"])):
+            lengths = pc.binary_length(rows["text"]).to_numpy() + BYTES_PER_TEXT
+            before = offsets(lengths) + (filled if rows["pool"][0] == pool else 0)
+            pool, filled = rows["pool"][0], before[-1]
+            for start, count in zip(*runs(before[:-1] // size), strict=True):
+                yield (pool, before[start] // size), rows.slice(start, count)
+
+    for _, same in groupby(parts(), itemgetter(0)):
+        yield pa.concat_batches([rows for _, rows in same])
+
+
+def _pack_pool(
+    pool: pa.RecordBatch,
+    encoder: TextEncoder,
+    end_id: int,
+    first_sequence: int,
+    settings: PackingSettings,
+) -> pa.RecordBatch:
+    ids, sizes = encoder.encode(pool["text"])
+    ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
     doc, lengths, windows = _plan(sizes, settings)
     bounds = offsets(lengths)
     order, counts = np.concatenate(windows), np.array([len(window) for window in windows])
@@ -122,13 +124,13 @@ def _pack_pool(pool: list[tuple], first_sequence: int, settings: PackingSettings
     offset[order] = before[:-1] - np.repeat(before[offsets(counts)[:-1]], counts)
     return pa.record_batch(
         {
-            "doc_id": pa.concat_arrays(doc_ids).take(doc),
+            "doc_id": pool["doc_id"].take(doc),
             "start": bounds[:-1] - offsets(sizes)[doc],
             "length": lengths,
             "doc_tokens": sizes[doc],
             "sequence_id": sequence,
             "offset": offset,
-            "ids": binaries(np.concatenate(ids).astype("<u4", copy=False), bounds),
+            "ids": binaries(ids.astype("<u4", copy=False), bounds),
         }
     )
 
@@ -140,32 +142,27 @@ def pack(
 
     A document is the ids of its whole ``text`` followed by ``end_id``; each lies in exactly one
     piece. ``start`` counts the document's ids before the piece, and ``offset`` those of the
-    sequence. Sequence ids are unique but not consecutive, and a task that is run again repeats
-    them, because it sorts its rows first.
+    sequence. Sequence ids are unique but not consecutive. The result follows from the rows alone,
+    whatever their order, files and partitions; pieces of equal length go by ``doc_id`` and text.
 
     A null or empty text is the end id alone. Every row is a document of its own, also if its
     ``doc_id`` is null or repeated. Other columns are ignored. An empty table gives no pieces.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = WordEncoder if encodes_words_apart(definition) else TextEncoder
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-
-    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps its copy of a broadcast from task to task, and with it the words it knows.
-        if "encoder" not in (kept := shared.value):
-            kept["encoder"] = encoder(kept["definition"])
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
+
+    def pack_pools(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = 0
-        for pool in _pools(batches, kept["encoder"], end_id, settings.pool_tokens):
-            pieces = _pack_pool(pool, next_sequence, settings)
-            next_sequence = pieces["sequence_id"].to_numpy().max() + 1
+        for pool in _pools(batches, 2 * settings.pool_bytes):
+            first_sequence = max(next_sequence, pool["pool"][0].as_py() << 32)
+            pieces = _pack_pool(pool, encoder(), end_id, first_sequence, settings)
+            next_sequence = pc.max(pieces["sequence_id"]).as_py() + 1
             yield pieces
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    # Every partition rounds up to whole sequences, so tiny ones are put together.
-    rows = rows.coalesce(min(estimated_bytes(rows) // _SMALLEST_PARTITION_BYTES + 1, 2**31 - 1))
-    pieces = map_batches(rows.sortWithinPartitions("doc_id", "text"), pack_partition, PIECE)
-    partition = F.shiftleft(F.spark_partition_id().cast("long"), 32)
-    return pieces.withColumn("sequence_id", partition + F.col("sequence_id"))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long") + BYTES_PER_TEXT)).first()[0] or 1
+    pool = F.pmod(F.xxhash64("doc_id", "text"), math.ceil(size / settings.pool_bytes))
+    pooled = rows.withColumn("pool", pool).repartition("pool")
+    return map_batches(pooled.sortWithinPartitions("pool", "doc_id", "text"), pack_pools, PIECE)
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = 4_096) -> DataFrame:

@@ -1,11 +1,13 @@
 """Turning texts into token ids inside a task."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from reqsift.llm.arrays import lists
@@ -85,3 +87,18 @@ class WordEncoder(TextEncoder):
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             sizes = np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(some))
             yield lists(np.array(encoding.ids, dtype=np.uint32), sizes)
+
+
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], TextEncoder]:
+    """A function by which tasks get their worker's encoder for a ``tokenizers`` file."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    kind = WordEncoder if encodes_words_apart(definition) else TextEncoder
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> TextEncoder:
+        # A worker keeps its copy of a broadcast from task to task, and with it the words it knows.
+        if "encoder" not in (kept := shared.value):
+            kept["encoder"] = kind(kept["definition"])
+        return kept["encoder"]
+
+    return encoder

@@ -1,7 +1,10 @@
 """The steps that the corpus operators share."""
 
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,8 +47,26 @@ def test_a_hot_group_is_salted_and_still_joined_whole(spark):
 
 
 def test_size_guesses_do_not_pile_up_in_a_loop(spark):
-    rows, guesses = spark.range(3), set()
+    rows = spark.range(3)
     for _ in range(3):
         rows = frames.settle(rows.join(rows, "id"))
-        guesses.add(rows._jdf.queryExecution().optimizedPlan().stats().toString())
-    assert len(guesses) == 1 and tuples(rows) == [(0,), (1,), (2,)]
+        stored = sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+        assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) == stored
+    assert tuples(rows) == [(0,), (1,), (2,)]
+
+
+def test_storing_a_frame_follows_the_session_and_leaves_it_as_it_was(spark, session_options):
+    session_options({"spark.sql.shuffle.partitions": "3"})
+    before = spark.conf.getAll
+    arranged = frames.settle_by(frames.settle(spark.range(50)), "id")
+    assert arranged.sparkSession is spark and spark.conf.getAll == before
+    assert arranged.rdd.getNumPartitions() == 3 and spark.catalog.listTables("global_temp") == []
+    assert tuples(arranged) == list(zip(range(50)))
+
+
+def test_matrices_are_summed_over_all_tasks(spark):
+    def term(batch):
+        return np.array([[len(batch), 0], [0, 0], [0, batch["id"].to_numpy().sum()]])
+
+    total = frames.sum_matrices(spark.range(10, numPartitions=12), term, (3, 2))
+    assert total.tolist() == [[10, 0], [0, 0], [0, 45]]

@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from itertools import groupby
+from itertools import groupby, product
 from pathlib import Path
 
 import numpy as np
@@ -71,6 +71,16 @@ def test_differencing_places_every_item_once(lengths, count):
     assert all(load == sum(lengths[item] for item in items) for load, items in windows)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 50), min_size=1, max_size=7), st.integers(1, 3))
+def test_differencing_stays_within_its_proven_distance_of_an_exhaustive_packing(lengths, count):
+    choices = product(range(count), repeat=len(lengths))
+    best = min(np.bincount(choice, lengths).max() for choice in choices)
+    heaviest = packing.difference(lengths, count)[0][0]
+    assert best <= heaviest <= best * (4 * count - 1) / (3 * count)
+    assert heaviest == best or len(lengths) > count + 2
+
+
 def test_sample_documents_are_packed_whole_and_tightly(spark, small_data):
     docs = dict(read_table(spark, small_data, "documents").select("doc_id", "text").collect())
     ids = dict(zip(docs, expected_ids(docs.values()), strict=True))
@@ -88,7 +98,7 @@ def test_odd_documents_come_back_from_the_assembled_sequences(spark, name):
     draw = random.Random(1)
     texts = [*ODD_TEXTS, *(prose(draw, draw.randint(1, 60)) for _ in range(80))]
     docs = with_clashing_columns(frame(spark, list(enumerate(texts))), "ids", "start", "length")
-    packed = packing.pack(docs, tokenizer_file(name), 2, PackingSettings(64, pool_tokens=900))
+    packed = packing.pack(docs, tokenizer_file(name), 2, PackingSettings(64, pool_bytes=3_600))
     sequences = {row.sequence_id: row for row in packing.assemble(packed, 9, 64).collect()}
     restored = [[] for _ in texts]
     for piece in sorted(packed.collect(), key=lambda piece: piece.start):
@@ -115,11 +125,26 @@ def test_many_tiny_partitions_do_not_each_pad_a_sequence(spark):
     assert list(loads(pieces, "sequence_id", "offset").values()) == [1_200]
 
 
-def test_sequence_ids_stay_apart_when_partitions_share_a_task(spark, monkeypatch):
-    monkeypatch.setattr(packing, "_SMALLEST_PARTITION_BYTES", 1)
-    docs = spark.range(30, numPartitions=3).selectExpr("id AS doc_id", "'a b c' AS text")
-    pieces = jobs.packed_pieces(docs).coalesce(1).collect()
-    assert list(loads(pieces, "sequence_id", "offset").values()) == [40, 40, 40]
+def test_sequence_ids_stay_apart_when_pools_share_a_task_or_overflow(spark):
+    docs = spark.range(300, numPartitions=3).selectExpr("least(id, 99) AS doc_id", "'a b c' AS text")
+    pieces = packing.pack(docs, tokenizer_file(), 2, PackingSettings(pool_bytes=690))
+    filled = loads(pieces.coalesce(1).collect(), "sequence_id", "offset").values()
+    assert sum(filled) == 1_200 and max(filled) == 80
+
+
+def test_the_pieces_depend_on_neither_files_nor_batches(spark, session_options, tmp_path):
+    draw = random.Random(2)
+    docs = frame(spark, [(n % 150, prose(draw, draw.randint(1, 90))) for n in range(200)] * 2)
+
+    def packed(files):
+        docs.repartition(files).write.parquet(str(tmp_path / str(files)))
+        stored = spark.read.parquet(str(tmp_path / str(files)))
+        return tuples(packing.pack(stored, tokenizer_file(), 2, PackingSettings(256, 3_000)))
+
+    from_one_file = packed(1)
+    session_options({"spark.sql.shuffle.partitions": "3"})
+    session_options({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert packed(4) == from_one_file
 
 
 def test_repeated_rows_and_null_ids_are_documents_whatever_the_row_order(spark):
