@@ -21,6 +21,17 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def row_chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Consecutive runs of rows whose non-null ``column`` holds about ``size`` bytes."""
+    for batch in filter(len, batches):
+        done = 0
+        for texts in chunks(batch[column], size):
+            yield batch.slice(done, len(texts))
+            done += len(texts)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries end to end, and the offsets that divide them."""
     _, bounds, data = (values := values.cast(pa.large_binary())).buffers()
