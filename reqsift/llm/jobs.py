@@ -17,7 +17,10 @@ from reqsift.llm import (
     neighbours,
     packing,
     quality,
+    repeats,
+    spelling,
     warc,
+    whitening,
 )
 from reqsift.llm.frames import is_held_out, settle
 from reqsift.llm.html_examples import example_pages
@@ -186,3 +189,33 @@ def find_exact_copies(spark: SparkSession, data_dir: str, keep: str = "largest")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     marked = exact_dedup.mark_copies(docs, keep, columns=("doc_id", digest))
     return marked.select("doc_id", *exact_dedup.RESULTS, "text_sha256")
+
+
+def group_spellings(
+    spark: SparkSession, data_dir: str, min_length: int = 7, min_count: int = 2, ratio: float = 10.0
+) -> DataFrame:
+    """Give every word of the documents the much commoner word, one edit away, that it stands for."""
+    words = spelling.letter_runs(read_table(spark, data_dir, "documents"), min_length)
+    return spelling.group_variants(words, min_length, min_count, ratio)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Reduce all embeddings to their first principal components, each with variance 1."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit(vectors, components)
+    return whitening.whiten(vectors, model).select("vec_id", "whitened")
+
+
+def find_repeated_passages(
+    spark: SparkSession, data_dir: str, settings: repeats.RepeatSettings = repeats.RepeatSettings()
+) -> DataFrame:
+    """Say for every document how much of it repeats anywhere, and give a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.mark_repeats(docs, settings).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -55,3 +55,40 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_base, 0) AS n_base, first_word,
     coalesce(base_labels, '') AS base_labels
 FROM numbered LEFT JOIN mentions USING (row_no)
 """
+
+SPELLING_VARIANTS = r"""
+WITH RECURSIVE runs AS (
+    SELECT unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')) AS run FROM documents
+),
+words AS MATERIALIZED (
+    SELECT translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word,
+        count(*) AS n
+    FROM runs WHERE length(run) >= 7 GROUP BY word HAVING n >= 2
+),
+gaps AS MATERIALIZED (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+),
+deletions AS (SELECT word, rest FROM gaps WHERE rest IN (SELECT word FROM words)),
+pairs AS (
+    SELECT one.word, other.word AS near
+    FROM gaps one JOIN gaps other USING (place, rest) WHERE one.word <> other.word
+    UNION SELECT word, rest FROM deletions
+    UNION SELECT rest, word FROM deletions
+),
+best AS (
+    SELECT pairs.word, count(*) AS n_near, max(n) AS best_n,
+        first(near ORDER BY n DESC, near) AS best_word
+    FROM pairs JOIN words ON near = words.word GROUP BY pairs.word
+),
+forms AS MATERIALIZED (
+    SELECT word, if(best_n >= 10 * n, best_word, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+        if(best_n >= 10 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+),
+roots AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL SELECT forms.word, root FROM forms JOIN roots ON form = roots.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""
