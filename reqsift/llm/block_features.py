@@ -1,148 +1,231 @@
-"""Describing each text block of a page by a few numbers, for the tree that judges it."""
-
-import math
-import re
-from collections import Counter
-from collections.abc import Callable, Hashable
-from operator import attrgetter
-
-from reqsift.llm.html_blocks import HEADINGS, PROSE, Block, Context
-
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "is_heading",
-    "is_prose",
-    "content_level",
-    "container_share",
-    "side_of_body",
-)
-
-# A headline with fewer words around it may be the name of the site with its motto.
-STORY_WORDS = 30
-
-_region = attrgetter("furniture", "is_form")
-_OPEN_PAGE = _region(Context())
-# Headings that commonly open the readers' comments, in English, German, French and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"[\d\W]*+(?:(?:readers?'? |user )?comments?|replies|leave a (?:reply|comment)"
-    r"|kommentare?|commentaires?|comentarios?)[\d\W]*+",
-    re.I,
-)
-
-# The words outside links of some blocks, by their place in the page.
-Words = dict[int, float]
-
-
-def describe(blocks: list[Block]) -> list[tuple]:
-    """The ``FEATURES`` of each block of one page.
-
-    The content level is 2 inside an article, 1 inside an element that is named as content, and -1
-    in page furniture or where the page has a better level. The container share compares the plain
-    words of a block's container with those of the fullest one. The body runs from the headline to
-    the end of that container, and its sides are -1 and 1.
-    """
-    words = [block.text.count(" ") + 1 for block in blocks]
-    sizes = [(0, 0.0), *zip(words, (block.link_density for block in blocks), strict=True), (0, 0.0)]
-    plain = {
-        at: words[at] * (1 - block.link_density)
-        for at, block in enumerate(blocks)
-        if block.link_density < 1 or (_is_headline(block) and block.context.content_level)
-    }
-    plain = _without_responses(blocks, _without_furniture(blocks, plain))
-    best = _best_level(blocks, plain)
-    blocks = _with_headline_inside(blocks, plain, best)
-    likely = {at: plain[at] for at in plain if blocks[at].context.content_level >= best}
-    by_container = Counter()
-    for at, count in likely.items():
-        by_container[blocks[at].container] += count
-    fullest = max(by_container, key=by_container.get, default=range(0))
-    headlines = [at for at in likely if _is_headline(blocks[at]) and at < fullest.stop]
-    start = next((at for at in headlines if at in fullest), max(headlines, default=fullest.start))
-    return [
-        (
-            *sizes[at + 1],
-            *sizes[at],
-            *sizes[at + 2],
-            context.block in HEADINGS,
-            context.block in PROSE,
-            context.content_level if at in likely else -1,
-            by_container[container] / (by_container[fullest] or 1),
-            (at >= fullest.stop) - (at < start),
-        )
-        for at, (_, _, context, container) in enumerate(blocks)
-    ]
-
-
-def _is_headline(block: Block) -> bool:
-    return block.context.block == "h1"
-
-
-def _stories(blocks: list[Block], plain: Words, part: Callable[[Context], Hashable]) -> dict:
-    """The words of each part of the page that holds a headline and ``STORY_WORDS`` or more."""
-    words = Counter()
-    for at, count in plain.items():
-        words[part(blocks[at].context)] += count
-    headed = (part(blocks[at].context) for at in plain if _is_headline(blocks[at]))
-    return {each: words[each] for each in headed if words[each] >= STORY_WORDS}
-
-
-def _without_furniture(blocks: list[Block], plain: Words) -> Words:
-    """The blocks outside furniture and forms, unless such an element only wraps the story.
-
-    A page-wide form, an unclosed menu or a "content-sidebar-wrap" shows by holding a story that
-    outweighs the rest of the page, where there is neither a headline nor an article.
+"""Describing each text block of some pages by numbers, for the trees that judge it.
+
+Nearly all are word counts and link densities: of the block, of the blocks before and after it, and
+of its neighbours within the elements around it. Markup hints stand beside them, each on its own.
+Nothing here accepts or rejects a block.
+"""
+
+from collections.abc import Iterable
+
+import numpy as np
+
+from reqsift.llm import markup_hints
+from reqsift.llm.arrays import offsets, owners
+from reqsift.llm.html_blocks import ITEMS, NO_HEADING, PARAGRAPHS, SECTIONS, Page, flatten
+from reqsift.llm.markup_hints import CONTENT, FLAGS, FURNITURE
+
+Features = dict[str, np.ndarray]
+
+# Stands for the share of the words in an element that does not exist, and exceeds any real share.
+_ABSENT = 2.0
+_NEIGHBOURS = {"previous": -1, "next": 1, "second_previous": -2, "second_next": 2}
+# The power of the odds by which a sure, short story beats a long, doubtful one.
+_SURENESS = 2
+# What a heading has to beat to count as the headline; else the core stands in for one.
+_NO_HEADLINE = 0.06
+_LONGEST_TITLE = 1_000
+
+
+class Layout:
+    """The blocks and elements of some pages, end to end. *Plain* words are those outside links.
+
+    A block's *group* is the innermost section that holds it and another block, and its *box* is the
+    innermost element with any hint of furniture. *Top* headings are a page's highest among those
+    that more than a link follows.
     """
 
-    def within(region: tuple) -> Words:
-        return {at: plain[at] for at in plain if _region(blocks[at].context) == region}
-
-    outside = within(_OPEN_PAGE)
-    if any(_is_headline(blocks[at]) or blocks[at].context.article for at in outside):
-        return outside
-    stories = _stories(blocks, plain, _region)
-    if max(stories.values(), default=0) <= 2 * sum(outside.values()):
-        return outside
-    return within(max(stories, key=stories.get))
-
-
-def _without_responses(blocks: list[Block], plain: Words) -> Words:
-    """Leave out sections headed as comments, and articles without a headline beside a story."""
-    stories = _stories(blocks, plain, attrgetter("article")).keys() - {0}
-    kept, comments_end = {}, 0
-    for at, count in plain.items():
-        text, _, context, container = blocks[at]
-        opens_section = kept and at == container.start and context.block in HEADINGS
-        if opens_section and _COMMENTS_HEADING.fullmatch(text):
-            comments_end = max(comments_end, container.stop)
-        is_side_article = stories and context.article and context.article not in stories
-        if at >= comments_end and not is_side_article:
-            kept[at] = count
-    return kept
-
-
-def _best_level(blocks: list[Block], plain: Words) -> int:
-    """Teasers are articles too, so a level counts only with a headline or a tenth of the words."""
-    by_level = Counter()
-    for at, count in plain.items():
-        block = blocks[at]
-        by_level[block.context.content_level] += math.inf if _is_headline(block) else count
-    enough = sum(plain.values()) / 10
-    return max((level for level, count in by_level.items() if count >= enough), default=0)
-
-
-def _with_headline_inside(blocks: list[Block], plain: Words, level: int) -> list[Block]:
-    """Count a headline as part of the content that follows it, if that opens with no heading."""
-    first = next((at for at in plain if blocks[at].context.content_level >= level), 0)
-    if first - 1 not in plain:
-        return blocks
-    headline, opening = blocks[first - 1 : first + 1]
-    if not _is_headline(headline) or opening.context.block in HEADINGS:
-        return blocks
-    context = opening.context._replace(block="h1")
-    moved = headline._replace(context=context, container=opening.container)
-    return [*blocks[: first - 1], moved, *blocks[first:]]
+    def __init__(self, pages: Iterable[Page]):
+        pages = [page for page in pages if page.blocks]
+        self.blocks = [block for page in pages for block in page.blocks]
+        self.elements = [element for page in pages for element in page.elements]
+        sizes, counts = (np.array([len(page[part]) for page in pages], int) for part in (0, 1))
+        self.page, self.element_page = owners(sizes), owners(counts)
+        self.page_start, self.roots = offsets(sizes)[:-1], offsets(counts)[:-1]
+        self.root, self.titles = self.roots[self.page], [page.title for page in pages]
+
+        measures = [(b.words, b.link_density, b.heading_rank, b.element) for b in self.blocks]
+        self.words, self.link_density, self.rank, element = np.reshape(measures, (-1, 4)).T
+        self.plain = self.words * (1 - self.link_density)
+        self.element, self.place = element.astype(int) + self.root, np.arange(len(self.blocks))
+
+        facts = [(e.parent, e.style, e.first, e.end, e.hints, e.fields) for e in self.elements]
+        facts = np.array(facts, int).reshape(-1, 6).T
+        self.parent, self.style = facts[:2] + self.roots[self.element_page]
+        self.first, self.end = facts[2:4] + self.page_start[self.element_page]
+        self.hints, self.fields = facts[4:]
+        is_section = np.array([each.tag in SECTIONS for each in self.elements], bool)
+        self.is_group = is_section & (self.end - self.first > 1)
+        self.group = self._around(self.is_group)
+        self.holders = {hint: self._around(self.hints & flag > 0) for hint, flag in FLAGS.items()}
+        self.box = np.max([self.holders[hint] for hint in FURNITURE], axis=0)
+
+        text_rank = np.where(self._beside(self.link_density, 1) < 1, self.rank, NO_HEADING)
+        self.top_rank = np.minimum(-self._page_max(-text_rank), NO_HEADING - 1)
+        self.is_top, self.comments_cue = text_rank == self.top_rank, self._comments_cues()
+
+    def _around(self, is_wanted: np.ndarray) -> np.ndarray:
+        """For each block, the innermost wanted element that holds it, or else its page."""
+        reached = np.where(is_wanted, np.arange(len(is_wanted)), self.parent)
+        while not np.array_equal(further := reached[reached], reached):
+            reached = further
+        return reached[self.element]
+
+    def _between(self, values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        # Whole numbers add up exactly, so that a page does not feel the pages before it.
+        running = offsets(np.rint(100 * values))
+        return (running[end] - running[first]) / 100
+
+    def _sum(self, values: np.ndarray, elements: np.ndarray | slice) -> np.ndarray:
+        return self._between(values, self.first[elements], self.end[elements])
+
+    def _share(self, elements: np.ndarray) -> np.ndarray:
+        share = self._sum(self.plain, elements) / np.maximum(self._sum(self.plain, self.root), 1)
+        return np.where(elements == self.root, _ABSENT, share)
+
+    def _page_max(self, values: np.ndarray) -> np.ndarray:
+        return np.maximum.reduceat(values, self.page_start)[self.page]
+
+    def _best(self, scores: np.ndarray) -> np.ndarray:
+        """Each page's first block with its highest score."""
+        return np.lexsort((-scores, self.page))[self.page_start]
+
+    def _beside(self, values: np.ndarray, step: int) -> np.ndarray:
+        there = self.place + step
+        exists = (there >= self.first[self.root]) & (there < self.end[self.root])
+        return np.where(exists, values[np.where(exists, there, 0)], 0)
+
+    def _twins(self, elements: np.ndarray) -> np.ndarray:
+        kinds = self.parent * len(self.parent) + self.style
+        _, kind, counts = np.unique(kinds, return_inverse=True, return_counts=True)
+        return counts[kind[elements]]
+
+    def _described(self, name: str, elements: np.ndarray) -> Features:
+        """An element around each block. Its link density is that of the block's neighbours there."""
+        plain, words = self._sum(self.plain, elements), self._sum(self.words, elements)
+        opening, linked = self.first[elements], words - plain - (self.words - self.plain).round(2)
+        return {
+            f"{name}_words": plain,
+            f"{name}_link_density": linked.round(2) / np.maximum(words - self.words, 1),
+            f"{name}_words_per_block": plain / np.maximum(self.end[elements] - opening, 1),
+            f"{name}_words_before": self._between(self.plain, self.first[self.root], opening),
+            f"{name}_opening_rank": self.rank[opening],
+            f"{name}_opening_link_density": self.link_density[opening],
+            f"{name}_top_headings": self._sum(self.is_top, elements),
+            f"{name}_fields": self.fields[elements] / np.maximum(plain, 1),
+        }
+
+    def _comments_cues(self) -> np.ndarray:
+        """A heading's cue holds to the end of its section, or up to a heading of no lower rank."""
+        is_roomy = (self.end - self.first > 1) & (self._sum(self.words, slice(None)) > 12)
+        ends, cues = self.end[self._around(is_roomy)], np.zeros(len(self.blocks))
+        following = [len(self.blocks)] * NO_HEADING
+        for at in np.flatnonzero(self.rank < NO_HEADING)[::-1]:
+            rank = self.blocks[at].heading_rank
+            if cue := markup_hints.comments_cue(self.blocks[at].text):
+                reach = slice(at, min(ends[at], *following[: rank + 1]))
+                cues[reach] = np.maximum(cues[reach], cue)
+            following[rank] = at
+        return cues
+
+    def own_features(self) -> Features:
+        """What can be said of each block before anything is known about its page's story."""
+        features = {"words": self.words, "link_density": self.link_density}
+        for side, step in _NEIGHBOURS.items():
+            features[f"{side}_words"] = self._beside(self.words, step)
+            features[f"{side}_link_density"] = self._beside(self.link_density, step)
+
+        article = self.holders["article"]
+        headed = self._around(self.is_group & (np.append(self.rank, 0)[self.first] < NO_HEADING))
+        topped = self._around(self.is_group & (self._sum(self.is_top, slice(None)) > 0))
+        by_group = np.bincount(self.group, self.plain)[self.group]
+        by_style = np.bincount(self.style[self.box], self.plain)[self.style[self.box]]
+        tops, page_words = offsets(self.is_top), np.maximum(self._sum(self.plain, self.root), 1)
+        articles = np.bincount(self.element_page, self.hints & FLAGS["article"])
+        in_title = [
+            block.heading_rank < NO_HEADING and block.text in self.titles[page][:_LONGEST_TITLE]
+            for block, page in zip(self.blocks, self.page.tolist(), strict=True)
+        ]
+        return features | {
+            "links": np.array([block.links for block in self.blocks]),
+            "group_share": by_group / np.maximum(self._page_max(by_group), 1),
+            **self._described("group", self.group),
+            "group_twins": self._twins(self.group),
+            "heading_rank": self.rank,
+            "section_rank": self.rank[self.first[headed]] - self.top_rank,
+            "section_share": self._share(headed),
+            **self._described("topped", topped),
+            "top_headings_so_far": tops[1:] - tops[self.first[self.root]],
+            "top_headings_to_come": tops[self.end[self.root]] - tops[1:],
+            "is_in_title": np.array(in_title),
+            "is_paragraph": np.array([block.tag in PARAGRAPHS for block in self.blocks]),
+            "is_item": np.array([block.tag in ITEMS for block in self.blocks]),
+            "wording_cue": np.array([markup_hints.wording_cue(b.text) for b in self.blocks]),
+            "comments_cue": self.comments_cue,
+            **{f"{hint}_share": self._share(holder) for hint, holder in self.holders.items()},
+            **{f"box_is_{hint}": self.hints[self.box] & FLAGS[hint] > 0 for hint in FURNITURE},
+            "box_share": self._share(self.box),
+            "box_style_share": np.where(self.box == self.root, _ABSENT, by_style / page_words),
+            **self._described("box", self.box),
+            "content_inside_box": np.sign(np.maximum(article, self.holders["main"]) - self.box),
+            "article_top_headings": (article > self.root) * (1 + self._sum(self.is_top, article)),
+            "page_has_article": articles[self.page] > 0,
+        }
+
+    def _holds(self, blocks: np.ndarray) -> np.ndarray:
+        """Whether each element holds the one of these blocks that is on its page."""
+        return (self.first <= blocks[self.element_page]) & (blocks[self.element_page] < self.end)
+
+    def story_features(self, odds: np.ndarray) -> Features:
+        """How each block lies towards its page's story, given first ``odds`` that it is part of it.
+
+        The story is marked by a *core*, the block with the best odds for the words in and beside
+        it, and by a *headline*, the heading up to there with the best odds for its rank.
+        """
+        weight = np.log1p(self.plain + np.bincount(self.group, odds * self.plain)[self.group])
+        sureness = odds**_SURENESS
+        core = self._best(sureness * weight)
+        is_heading = (self.rank < NO_HEADING) & (self.place <= core[self.page])
+        is_core = self.place == core[self.page]
+        headline = self._best(np.where(is_heading, sureness / self.rank, is_core * _NO_HEADLINE))
+        has_core, has_headline = self._holds(core), self._holds(headline)
+
+        def lies_with_core(elements: np.ndarray) -> np.ndarray:
+            shared = elements[core][self.page]
+            return (self.first[shared] <= self.place) & (self.place < self.end[shared])
+
+        likely_words = self._sum(sureness * self.plain, slice(None))
+        has_most = 3 * likely_words >= 2 * likely_words[self.roots][self.element_page]
+        headed = self._around(self.is_group & has_headline & has_most)
+        # A branch is the outermost element around a block that does not hold the core too.
+        branch = self._around(has_core[self.parent])
+        core_styles = np.bincount(self.style, has_core, len(self.style)) > 0
+        core_sibling = np.full(len(self.parent), -1)
+        on_path = np.flatnonzero(has_core & (self.parent != np.arange(len(self.parent))))
+        core_sibling[self.parent[on_path]] = on_path
+        sibling = core_sibling[self.parent[branch]]
+        is_apart = {hint: ~(has_core | has_headline)[at] for hint, at in self.holders.items()}
+        return {
+            "side_of_headline": np.sign(self.place - headline[self.page]),
+            "side_of_core": np.sign(self.place - core[self.page]),
+            "core_odds": odds[core][self.page],
+            "headline_odds": odds[headline][self.page],
+            "in_core_group": lies_with_core(self.group),
+            "in_headed_group": lies_with_core(headed),
+            "headed_group_lead": (headline - self.first[headed[core]])[self.page],
+            "group_holds_core": has_core[self.group],
+            **{f"in_core_{hint}": lies_with_core(self.holders[hint]) for hint in CONTENT},
+            **{f"{hint}_apart": apart for hint, apart in is_apart.items()},
+            "box_like_core": core_styles[self.style[self.box]],
+            "branch_like_core": (sibling >= 0) & (self.style[sibling] == self.style[branch]),
+            **self._described("branch", branch),
+        }
+
+
+def as_matrix(features: Features) -> np.ndarray:
+    """One row per block."""
+    return np.column_stack([*features.values()]).astype(np.float32)
+
+
+_SAMPLE = Layout([flatten("a page")])
+OWN_FEATURES = tuple(_SAMPLE.own_features())
+FEATURES = (*OWN_FEATURES, *_SAMPLE.story_features(np.ones(1)))

@@ -1,53 +1,134 @@
-"""A binary decision tree for small tables, which a task can apply to the rows it has just made.
+"""Binary decision trees for small tables, which a task can apply to the rows it has just made.
 
 An MLlib tree would need every block as a Spark row, and a shuffle to put the pages together again.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+# A feature with more distinct values than this is cut at its quantiles only.
+BINS = 48
+_ROWS_PER_DRAW = 10_000
+
 
 @dataclass(frozen=True)
-class Split:
-    """Sends a row to ``low`` if its ``feature`` is at most the ``threshold``, else to ``high``."""
-
-    feature: int
-    threshold: float
-    low: "Split | bool"
-    high: "Split | bool"
-
-
-def grow(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Split | bool:
-    """Split greedily by Gini impurity. A leaf gives its majority, and true on a tie."""
-    majority = bool(2 * labels.sum() >= len(labels))
-    if not max_depth or labels.all() or not labels.any():
-        return majority
-    cuts = [(*_best_cut(column, labels, min_leaf), number) for number, column in enumerate(rows.T)]
-    impurity, _, threshold, feature = min(cuts)
-    if impurity == np.inf:
-        return majority
-    is_low = rows[:, feature] <= threshold
-    low, high = (grow(rows[at], labels[at], max_depth - 1, min_leaf) for at in (is_low, ~is_low))
-    return low if low == high else Split(feature, threshold, low, high)
-
-
-def _best_cut(column: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, int, float]:
-    """The impurity left, the distinct values (so that plainer features win ties), the threshold."""
-    values, codes = np.unique(column, return_inverse=True)
-    size, hits = np.cumsum(np.bincount(codes))[:-1], np.cumsum(np.bincount(codes, labels))[:-1]
-    rest, rest_hits = len(labels) - size, labels.sum() - hits
-    impurity = hits * (1 - hits / size) + rest_hits * (1 - rest_hits / rest)
-    impurity = np.append(np.where(np.minimum(size, rest) < min_leaf, np.inf, impurity), np.inf)
-    best = impurity.argmin()
-    return impurity[best], len(values), float(values[best : best + 2].mean())
-
-
-def predict(tree: Split | bool, rows: np.ndarray) -> np.ndarray:
-    """The tree's verdict on each row."""
-    if isinstance(tree, bool):
-        return np.full(len(rows), tree)
-    is_low, verdicts = rows[:, tree.feature] <= tree.threshold, np.empty(len(rows), dtype=bool)
-    verdicts[is_low] = predict(tree.low, rows[is_low])
-    verdicts[~is_low] = predict(tree.high, rows[~is_low])
-    return verdicts
+class Tree:
+    """Sends a row to ``low`` if its ``feature`` is at most the ``threshold``, else to ``high``.
+
+    ``value`` is the mean target of its training rows. A leaf has no branches.
+    """
+
+    value: float
+    feature: int = 0
+    threshold: float = 0.0
+    low: "Tree | None" = None
+    high: "Tree | None" = None
+
+    def divide(self, rows: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of some row numbers that go to ``low``, and those that go to ``high``."""
+        is_low = rows[members, self.feature] <= np.float64(self.threshold)
+        return members[is_low], members[~is_low]
+
+
+def _thresholds(column: np.ndarray) -> np.ndarray:
+    values, counts = np.unique(column.astype(float), return_counts=True)
+    below = np.arange(len(values) - 1)
+    if len(values) > BINS:
+        # Most rows may have the same value, which should not use up the bins.
+        room = np.cumsum(np.sqrt(counts))
+        below = np.unique(room.searchsorted(np.linspace(0, room[-2], BINS - 1)))
+    return (values[below] + values[below + 1]) / 2
+
+
+def grow(rows: np.ndarray, targets: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
+    """Split greedily by squared error, which for true and false is the Gini impurity.
+
+    Of equally good cuts it takes one on the feature with the fewest values, then the first. Without
+    rows, the tree says 1.
+    """
+    if not len(rows):
+        return Tree(1.0)
+    thresholds = [_thresholds(column) for column in rows.T]
+    plainest = np.argsort([len(each) for each in thresholds], kind="stable")
+    cells = np.empty(rows.shape, np.intp)
+    for place, feature in enumerate(plainest):
+        cells[:, place] = thresholds[feature].searchsorted(rows[:, feature]) + BINS * place
+
+    def on_both_sides(filled: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        below = np.bincount(filled, weights, BINS * len(plainest)).reshape(-1, BINS).cumsum(axis=1)
+        return np.stack([below, below[:, -1:] - below])
+
+    def best_split(members: np.ndarray, leaf: Tree) -> Tree | None:
+        filled = cells[members].ravel()
+        sizes = on_both_sides(filled)
+        sums = on_both_sides(filled, targets[members].astype(float).repeat(len(plainest)))
+        gains = (sums**2 / np.maximum(sizes, 1)).sum(axis=0)
+        gains[sizes.min(axis=0) < min_leaf] = -1
+        place = gains.max(axis=1).argmax()
+        if (gain := gains[place].max()) < 0:
+            return None
+        # Thresholds with no row between them are equally good, and the middle one is the safest.
+        best, feature = np.flatnonzero(gains[place] == gain), int(plainest[place])
+        return Tree(leaf.value, feature, float(thresholds[feature][best[len(best) // 2]]))
+
+    def node(members: np.ndarray, depth: int) -> Tree:
+        leaf = Tree(float(targets[members].mean()))
+        is_open = depth < max_depth and (targets[members] != leaf.value).any()
+        if not (split := is_open and best_split(members, leaf)):
+            return leaf
+        low, high = (node(side, depth + 1) for side in split.divide(rows, members))
+        return replace(split, low=low, high=high)
+
+    return node(np.arange(len(rows)), 0)
+
+
+def prune(tree: Tree, rows: np.ndarray, labels: np.ndarray) -> Tree:
+    """Cut off the splits that put none of these rows right, which the tree has not learned from."""
+
+    def pruned(node: Tree, members: np.ndarray) -> tuple[Tree, int]:
+        errors = np.count_nonzero(labels[members] != (node.value >= 0.5))
+        if node.low and errors:
+            sides = map(pruned, (node.low, node.high), node.divide(rows, members))
+            (low, high), remaining = zip(*sides, strict=True)
+            if sum(remaining) < errors:
+                return replace(node, low=low, high=high), sum(remaining)
+        return Tree(node.value), errors
+
+    return pruned(tree, np.arange(len(rows)))[0] if len(rows) else tree
+
+
+def predict(tree: Tree, rows: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each row reaches."""
+    values, waiting = np.empty(len(rows)), [(tree, np.arange(len(rows)))]
+    while waiting:
+        node, members = waiting.pop()
+        if not node.low:
+            values[members] = node.value
+        elif len(members):
+            waiting += zip((node.low, node.high), node.divide(rows, members), strict=True)
+    return values
+
+
+def odds(trees: Sequence[Tree], rows: np.ndarray) -> np.ndarray:
+    """The chance that each row is true, by ``boosted`` trees."""
+    return _chance(sum((predict(tree, rows) for tree in trees), np.zeros(len(rows))))
+
+
+def _chance(votes: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(votes)
+
+
+def boosted(
+    rows: np.ndarray, labels: np.ndarray, count: int, max_depth: int, min_leaf: int
+) -> tuple[Tree, ...]:
+    """Small trees, each fitted to a draw of the rows that those before it doubt or get wrong."""
+    trees, votes, random = [], np.zeros(len(rows)), np.random.default_rng(0)
+    for _ in range(count):
+        chance = _chance(votes)
+        weights = np.maximum(4 * chance * (1 - chance), np.abs(labels - chance))
+        drawn = random.random(len(rows)) < weights * _ROWS_PER_DRAW / max(weights.sum(), _ROWS_PER_DRAW)
+        trees.append(grow(rows[drawn], (labels - chance)[drawn] / weights[drawn], max_depth, min_leaf))
+        votes += predict(trees[-1], rows)
+    return tuple(trees)

@@ -1,4 +1,4 @@
-"""Flattening a web page into text blocks, each with what the markup around it says.
+"""Flattening a web page into text blocks, and noting the elements that lie around them.
 
 The scan is linear in the length of the page and accepts any markup, however broken.
 """
@@ -6,36 +6,30 @@ The scan is linear in the length of the page and accepts any markup, however bro
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
-from itertools import count
 from typing import NamedTuple
 
+from reqsift.llm import markup_hints
+from reqsift.llm.markup_hints import FLAGS
+from reqsift.llm.words import UNSPACED_LETTERS
+
+NO_HEADING = 7
+
 # HTML elements, by what they mean for the text inside them.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = frozenset("p li dt dd pre blockquote td th caption figcaption".split())
-_GROUPING = frozenset("ul ol dl table thead tbody tfoot tr figure hgroup header".split())
-_FURNITURE = frozenset("nav aside footer menu dialog address".split())
-_SECTIONS = frozenset("html body div section article main form fieldset center details".split())
-_CONTAINERS = _SECTIONS | {"td"}
-_BLOCKS = HEADINGS | PROSE | _GROUPING | _FURNITURE | _SECTIONS | {"summary", "legend", "hr"}
+_RANKS = {f"h{rank}": rank for rank in range(1, NO_HEADING)}
+PARAGRAPHS = frozenset("p pre blockquote".split())
+ITEMS = frozenset("li dt dd td th caption figcaption summary".split())
+SECTIONS = frozenset("html body div section article main form nav aside footer td li".split())
+_GROUPING = frozenset("ul ol dl table thead tbody tfoot tr figure hgroup header details".split())
+_OTHER_BLOCKS = frozenset("menu dialog address center fieldset legend hr".split())
+_BLOCKS = _RANKS.keys() | PARAGRAPHS | ITEMS | SECTIONS | _GROUPING | _OTHER_BLOCKS
 _UNSEEN = frozenset("template svg select button object canvas video audio datalist".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FIELDS = frozenset("input select textarea button".split())
 _RAW_TEXT = "script style title textarea noscript iframe noframes noembed".split()
 _ENDED_BY_SIBLING = frozenset("li dt dd td th tr a".split())
 
-# Words by which class, id and role attributes commonly name the parts of a page.
-_ADVERT_NAMES = frozenset("ad ads adsbygoogle advert adverts advertisement advertising".split())
-_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    """sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs pagination
-    pager toolbar topbar footer foot contentinfo copyright legal sidebar side aside complementary
-    widget related recommended share sharing social cookie cookies consent gdpr notice alert popup
-    modal dialog newsletter subscribe signup login search comment comments reply replies respond
-    discussion""".split()
-)
-_HEADER_NAMES = frozenset("header masthead".split())
-_SITE_WIDE_NAMES = frozenset("site main global".split())
-_CONTENT_NAMES = frozenset("main content article post entry story".split())
-
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
     r"|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"
@@ -45,169 +39,196 @@ _MARKUP = re.compile(
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)|\Z", re.I) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-# Class names such as "has-sidebar" or "tag-social" say nothing about what an element is.
-_DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-# An id of more words, like any id of a heading, is taken to be made from the text.
-_MAX_ID_WORDS = 3
+# In scripts without spaces, a word has about two characters.
+_UNSPACED_WORD = re.compile(f"[{UNSPACED_LETTERS}]{{2}}")
 
 
-class Context(NamedTuple):
-    """What the open elements say about the text inside them.
+class Block(NamedTuple):
+    """A run of text between block elements, with the share of its characters inside links.
 
-    ``article`` and ``furniture`` number the innermost element of that kind; 0 means none.
+    ``tag`` is that of the block element, and ``element`` numbers the innermost one that holds it.
     """
 
-    tag: str = ""
-    block: str = ""
-    first_block: int = 0
-    content_level: int = 0
-    article: int = 0
-    furniture: int = 0
-    is_form: bool = False
-    is_link: bool = False
-    is_hidden: bool = False
+    text: str
+    words: int
+    link_density: float
+    links: int
+    tag: str
+    heading_rank: int
+    element: int
 
 
-class Block(NamedTuple):
-    """A run of text between block elements, with the share of its characters inside links.
+@dataclass
+class Element:
+    """An element that holds the blocks from ``first`` to before ``end``, and some form ``fields``.
 
-    ``container`` numbers the blocks of the innermost section that holds it and another block.
+    Elements of a page with the same tag and first class have the same ``style``.
     """
 
-    text: str
-    link_density: float
-    context: Context
-    container: range = range(0)
+    tag: str
+    parent: int
+    style: int
+    hints: int
+    first: int
+    end: int = 0
+    fields: int = 0
+
+
+class Page(NamedTuple):
+    """Blocks and elements in page order. Element 0 is the page itself."""
+
+    blocks: list[Block]
+    elements: list[Element]
+    title: str
+
+
+class _Open(NamedTuple):
+    """An open tag, and what it and those around it say about the text inside."""
+
+    tag: str = ""
+    own_id: str = ""
+    element: int = 0
+    block_element: int = 0
+    heading_rank: int = NO_HEADING
+    link: int = 0
+    is_hidden: bool = False
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
-    """(text, then the following tag's name, whether it closes, its attributes) along a page."""
+    """(text, then the following tag's name, whether it closes, its attributes) along a page.
+
+    An element of raw text comes as one tag, with its content in place of the attributes.
+    """
     at = 0
     while found := _MARKUP.search(html, at):
         text, tag, at = html[at : found.start()], (found[2] or "").lower(), found.end()
-        if tag in _RAW_TEXT_END and not found[1]:
-            at = at if found[3].endswith("/") else _RAW_TEXT_END[tag].search(html, at).end()
-            tag = ""
-        yield text, tag, bool(found[1]), found[3]
+        markup = found[3]
+        if tag in _RAW_TEXT_END and not found[1] and not markup.endswith("/"):
+            end = _RAW_TEXT_END[tag].search(html, at)
+            markup, at = html[at : end.start()], end.end()
+        yield text, tag, bool(found[1]), markup
     yield html[at:], "hr", False, ""
 
 
-def _names(tag: str, values: dict[str, str]) -> set[str]:
-    """The tag, and the words by which the attributes name an element."""
-    if not values:
-        return {tag}
-    own_id = values.get("id", "")
-    if tag in HEADINGS or len(_NAME_PART.findall(own_id)) > _MAX_ID_WORDS:
-        own_id = ""
-    naming = " ".join([own_id, *(values.get(name, "") for name in ("class", "role", "itemprop"))])
-    return {tag, *map(str.lower, _NAME_PART.findall(_DESCRIPTION.sub("", naming)))}
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _leads_away(outer: Context, values: dict[str, str]) -> bool:
+def _leads_away(outer: _Open, values: dict[str, str]) -> bool:
     """Whether an anchor is a link, rather than a jump target or a heading's own address."""
     if "href" not in values:
         return not values.keys() & {"name", "id"}
-    return not (outer.block in HEADINGS and values["href"].startswith("#"))
-
-
-def _enter(outer: Context, tag: str, markup: str, number: int, first_block: int) -> Context:
-    found = _ATTRIBUTE.findall(markup) if markup and tag not in ("html", "body") else ()
-    values = {name.lower(): value.strip("\"'") for name, value in found}
-    names = _names(tag, values)
-    is_hidden = (
-        outer.is_hidden
-        or (tag in _UNSEEN and not markup.endswith("/"))
-        or "hidden" in values
-        or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
-    )
-    if tag not in _BLOCKS:
-        is_link = _leads_away(outer, values) if tag == "a" else outer.is_link
-        is_hidden |= bool(names & _ADVERT_NAMES)
-        return outer._replace(tag=tag, is_link=is_link, is_hidden=is_hidden)
-
-    own_level = 2 if tag == "article" else int(bool(names & _CONTENT_NAMES))
-    level = max(own_level, outer.content_level)
-    is_furniture = (
-        tag in _FURNITURE
-        or names & _FURNITURE_NAMES
-        or (names & _HEADER_NAMES and (not level or (level < 2 and names & _SITE_WIDE_NAMES)))
-        or values.get("aria-hidden") == "true"
-    )
-    surrounding = 0 if tag == "main" else outer.furniture
-    return Context(
-        tag=tag,
-        block=tag,
-        first_block=first_block,
-        content_level=level,
-        article=number if tag == "article" else outer.article,
-        furniture=number if is_furniture else surrounding,
-        is_form=tag == "form" or (outer.is_form and not own_level),
-        is_link=outer.is_link,
-        is_hidden=is_hidden,
-    )
-
-
-class _Page:
-    """The blocks found so far, and the elements that are open."""
+    return outer.heading_rank == NO_HEADING or not values["href"].startswith("#")
+
+
+def _hints(tag: str, values: dict[str, str]) -> int:
+    hints = markup_hints.of_name(tag) if "-" in tag else markup_hints.of_role(tag)
+    if values:
+        hints |= markup_hints.of_role(values.get("role", ""))
+        hints |= markup_hints.of_name(f"{values.get('class', '')} {values.get('itemprop', '')}")
+        hints |= FLAGS["aside"] * (values.get("aria-hidden") == "true")
+    return hints
+
+
+class _Reader:
+    """The blocks and elements found so far, and the tags that are open."""
 
     def __init__(self):
-        self.blocks, self.pieces, self.stack = [], [], [Context()]
-        self._open_tags, self._without_container, self._numbers = Counter(), [], count(1)
+        self.blocks, self.elements = [], [Element("html", 0, 0, 0, 0)]
+        self.pieces, self.stack, self.fields = [], [_Open()], 0
+        self._open_tags, self._styles, self._links = Counter(), {None: 0}, 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(piece for piece, _ in self.pieces).split()):
-            linked = sum(len("".join(piece.split())) for piece, is_link in self.pieces if is_link)
-            self._without_container.append(len(self.blocks))
-            self.blocks.append(Block(text, linked / (len(text) - text.count(" ")), self.stack[-1]))
+            seen = [(piece, place) for piece, place in self.pieces if not piece.isspace()]
+            linked = sum(len("".join(piece.split())) for piece, place in seen if place.link)
+            holders, (_, place) = {place.element for _, place in seen}, seen[0]
+            spaces = text.count(" ")
+            block = Block(
+                text,
+                words=spaces + 1 + (0 if text.isascii() else len(_UNSPACED_WORD.findall(text))),
+                link_density=linked / (len(text) - spaces),
+                links=len({place.link for _, place in seen if place.link}),
+                tag=self.elements[place.block_element].tag,
+                heading_rank=place.heading_rank,
+                element=place.element if len(holders) == 1 else place.block_element,
+            )
+            self.blocks.append(block)
         self.pieces = []
 
-    def end_container(self, first_block: int) -> None:
-        container = range(first_block, len(self.blocks))
-        while self._without_container and self._without_container[-1] in container:
-            at = self._without_container.pop()
-            self.blocks[at] = self.blocks[at]._replace(container=container)
-
     def open(self, tag: str, markup: str) -> None:
-        if tag in _BLOCKS:
+        if is_block := tag in _BLOCKS:
             self.close("p")
-        if tag in _ENDED_BY_SIBLING and tag in (self.stack[-1].block, self.stack[-1].tag):
+        outer = self.stack[-1]
+        if tag in _ENDED_BY_SIBLING and tag in (self.elements[outer.block_element].tag, outer.tag):
             self.close(tag)
-        number = next(self._numbers)
-        self.stack.append(_enter(self.stack[-1], tag, markup, number, len(self.blocks)))
+            outer = self.stack[-1]
+        found = _ATTRIBUTE.findall(markup) if markup and tag not in ("html", "body") else ()
+        values = {name.lower(): value.strip("\"'") for name, value in found}
+        hints, element, link = _hints(tag, values), outer.element, outer.link
+        if is_block or hints:
+            look = tag, *values.get("class", "").split(maxsplit=1)[:1]
+            element, style = len(self.elements), self._styles.setdefault(look, len(self._styles))
+            first, fields = len(self.blocks), -self.fields
+            self.elements.append(Element(tag, outer.element, style, hints, first, fields=fields))
+        if tag == "a":
+            self._links += 1
+            link = self._links * _leads_away(outer, values)
+        is_hidden = (
+            outer.is_hidden
+            or (tag in _UNSEEN and not markup.endswith("/"))
+            or "hidden" in values
+            or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
+            # An advert within a line is no block of its own that could be judged.
+            or (not is_block and bool(hints & FLAGS["advert"]))
+        )
+        block_element = element if is_block else outer.block_element
+        rank, own_id = _RANKS.get(tag, outer.heading_rank), values.get("id", "")
+        self.stack.append(_Open(tag, own_id, element, block_element, rank, link, is_hidden))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         """Close the innermost element of that name, if there is one, and all inside it."""
-        while self._open_tags[tag]:
-            closed = self.stack.pop()
-            self._open_tags[closed.tag] -= 1
-            if closed.tag in _CONTAINERS and len(self.blocks) - closed.first_block > 1:
-                self.end_container(closed.first_block)
-            if closed.tag == tag:
-                return
-
-
-def split_blocks(html: str) -> list[Block]:
+        while self._open_tags[tag] and self.close_innermost() != tag:
+            pass
+
+    def close_innermost(self) -> str:
+        closed = self.stack.pop()
+        self._open_tags[closed.tag] -= 1
+        if not self.stack or closed.element != self.stack[-1].element:
+            element = self.elements[closed.element]
+            element.end, element.fields = len(self.blocks), element.fields + self.fields
+            if element.end > element.first and closed.tag not in _RANKS:
+                opening = self.blocks[element.first]
+                heading = opening.text if opening.heading_rank < NO_HEADING else ""
+                if closed.own_id or heading:
+                    element.hints |= markup_hints.of_opening(closed.own_id, heading)
+        return closed.tag
+
+
+def flatten(html: str) -> Page:
     """The visible text blocks of a page, decoded and with their white space collapsed.
 
     One line break counts as a space, and two in a row end a block.
     """
-    page, after_break = _Page(), False
+    reader, after_break, title = _Reader(), False, ""
     for text, tag, closes, markup in _tokens(html):
-        if text and not page.stack[-1].is_hidden:
-            decoded = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
-            page.pieces.append((decoded, page.stack[-1].is_link))
+        if text and not reader.stack[-1].is_hidden:
+            reader.pieces.append((_decoded(text), reader.stack[-1]))
             after_break &= text.isspace()
-        if page.pieces and (tag in _BLOCKS or (tag == "br" and after_break)):
-            page.end_block()
+        if reader.pieces and (tag in _BLOCKS or (tag == "br" and after_break)):
+            reader.end_block()
+        reader.fields += tag in _FIELDS and not closes
         if tag == "br":
-            page.pieces.append((" ", False))
+            reader.pieces.append((" ", reader.stack[-1]))
             after_break = True
         elif closes:
-            page.close(tag)
-        elif tag and tag not in _VOID:
-            page.open(tag, markup)
-    page.end_container(0)
-    return page.blocks
+            reader.close(tag)
+        elif tag == "title":
+            title = title or " ".join(_decoded(markup).split())
+        elif tag and tag not in _VOID and tag not in _RAW_TEXT_END:
+            reader.open(tag, markup)
+    while reader.stack:
+        reader.close_innermost()
+    return Page(reader.blocks, reader.elements, title)

@@ -1,132 +1,365 @@
 """A small table of labelled pages in common layouts, for users who have none of their own.
 
 The classifier sees only lengths, links and markup, so the pages are filled with placeholder words.
+Some pages mark their parts by tags, some by names, some not at all, and many misleadingly.
 """
 
 import random
-import re
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from reqsift.sources.tables import literal_table
-
-# The slots {title}, {body}, {long}, {bare} and {cell} are main text, and all others are not.
-ARTICLES = (
-    "{title}{body}",
-    "{title}{long}{body}",
-    "{long}{body}",
-    "{title}<div>{long}{body}</div>",
-    "{title}<div>{long}</div><div>{bare}</div><div>{bare}</div>",
-    "{title}{long}{body}<table><tr><td>{cell}</td><td>{cell}</td></tr></table>",
-    "<div>{title}<p>{cell}</p></div><div>{long}{body}</div>",
-    "<section>{title}{long}</section><section>{long}{body}</section>",
-    "{title}<section>{long}{body}</section><section>{body}{long}</section>{long}",
-    "{title}{body}<div class=ad>{text}</div>{long}<aside><p>{text}</p></aside>{body}",
-    "{title}{long}{body}<p>{link} {link} | {link}</p>{menu}<footer>{line}</footer>",
-)
-# Shapes that only markup can tell from their surroundings.
-MARKED_ARTICLES = (
-    "{body}",
-    "{bare}",
-    "{body}{title}{body}",
-    "<header>{title}</header>{body}",
-    "<a href=/>{title}</a>{body}",
-    "{title}{body}<div>{body}</div>{body}",
-)
-
-MARKED_FRAMES = (
-    "{any}<article>{article}</article>{any}",
-    "{any}<main>{any}<article>{article}</article>{any}</main>{any}",
-    "{any}<main>{article}{named}</main>{any}",
-    "{any}<div><div id=content>{article}</div>{any}</div>{any}",
-)
-PLAIN_FRAMES = (
-    "{modest}<div>{article}</div>{modest}",
-    "{modest}<div><div>{article}</div>{modest}</div>{modest}",
-    "<table><tr><td>{menu}</td><td>{article}</td><td>{modest}</td></tr></table>{modest}",
-    "{named}{article}{named}",
-)
-
-NAMED_FURNITURE = (
-    "<header><h1>{line}</h1><nav>{menu}</nav></header>",
-    "<div class=cookie-notice><p>{text}</p></div>",
-    "<div class=ad>{text}</div>",
-    "<aside><h3>{line}</h3><p>{text}</p>{menu}</aside>",
-    "<section id=comments><h2>{line}</h2><article><p>{text}</p></article></section>",
-    "<form><p>{text}</p></form>",
-    "<footer>{line}</footer>",
-    "<div>{menu}</div>",
-    "<div>{link} | {link} | {link}</div>",
-)
-SHORT_FURNITURE = (
-    "<div>{line}</div>",
-    "<div><p>{remark} {link}</p></div>",
-    "<div><h3>{line}</h3>{menu}</div>",
-    "<div><h3>{line}</h3><p>{remark}</p></div>",
-    "<div><div>{link}<p>{remark}</p></div><div>{line}<p>{remark}</p></div></div>",
-)
-LONG_FURNITURE = ("<div>{text}</div>", "<div><h2>{line}</h2><p>{text}</p><p>{text}</p></div>")
-
-_BODY_BLOCKS = (
-    *["<p>{}</p>"] * 5,
-    "<h2>{}</h2>",
-    "<ul><li>{}</li></ul>",
-    "<blockquote>{}</blockquote>",
-)
-
-
-def _layout(draw: random.Random) -> str:
-    frame = draw.choice(MARKED_FRAMES + PLAIN_FRAMES)
-    article = draw.choice(ARTICLES + MARKED_ARTICLES if frame in MARKED_FRAMES else ARTICLES)
-    furniture = {"named": NAMED_FURNITURE, "modest": NAMED_FURNITURE + 2 * SHORT_FURNITURE}
-    furniture["any"] = furniture["modest"] + 2 * LONG_FURNITURE
-
-    def some(slot: re.Match) -> str:
-        return "".join(draw.choices(furniture[slot[1]], k=draw.randint(0, 2)))
-
-    return re.sub("{(named|modest|any)}", some, frame).replace("{article}", article)
-
-
-def _fill(layout: str, draw: random.Random) -> tuple[str, str]:
-    main = []
-
-    def filler(word: str, fewest: int, most: int) -> list[str]:
-        return [word] * round(fewest * (most / fewest) ** draw.random())
-
-    def story(fewest: int, most: int) -> str:
-        words = filler("story", fewest, most)
-        main.append(" ".join(words))
-        linked = int(len(words) * draw.choice((0, 0, 0, 0.1, 0.3, 0.7)))
-        return f"<a href=/>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
-
-    def other(fewest: int, most: int) -> str:
-        return " ".join(filler("other", fewest, most))
-
-    def link() -> str:
-        return f"<a href=/>{other(1, 6)}</a>"
-
-    def body() -> str:
-        blocks = draw.choices(_BODY_BLOCKS, k=draw.randint(1, 5))
-        return "".join(block.format(story(1, 12 if "h2" in block else 150)) for block in blocks)
-
-    parts = {
-        "title": lambda: f"<h1>{story(1, 14)}</h1>",
-        "body": body,
-        "long": lambda: f"<p>{story(60, 200)}</p>",
-        "bare": lambda: story(1, 150),
-        "cell": lambda: story(1, 4),
-        "menu": lambda: "".join(f"<li>{link()}</li>" for _ in range(draw.randint(2, 4))),
-        "line": lambda: other(1, 20),
-        "remark": lambda: other(3, 40),
-        "text": lambda: other(3, 150),
-        "link": link,
-    }
-    html = re.sub(r"{(\w+)}", lambda slot: parts[slot[1]](), layout)
-    return html, "\n\n".join(main)
-
-
-def example_pages(spark: SparkSession, count: int = 400, seed: int = 0) -> DataFrame:
-    """``html`` and its ``main_text``: an article in a frame, with some furniture around it."""
-    draw = random.Random(seed)
-    pages = [_fill(_layout(draw), draw) for _ in range(count)]
-    return literal_table(spark, pages, "html string, main_text string")
+from reqsift.llm.frames import map_batches
+from reqsift.llm.html_blocks import flatten
+
+# The placeholder of main text, and that of everything else.
+STORY, OTHER = "story", "other"
+
+# For each part of a page: its own tag, then names that it may go by, telling or not.
+PARTS = {
+    "header": "header header site-header masthead top",
+    "menu": "nav nav menu breadcrumbs links",
+    "sidebar": "aside sidebar side widget-area secondary",
+    "widget": "section widget box module",
+    "footer": "footer footer copyright legal bottom",
+    "notice": "div cookie-notice consent alert notice banner paywall",
+    "advert": "div ad advert sponsored promo",
+    "share": "div share social post-tools",
+    "related": "aside related recommended related-posts more",
+    "signup": "div newsletter subscribe signup",
+    "comments": "section comments comments-area replies discussion",
+    "comment": "article comment reply item",
+    "teaser": "article teaser post card",
+    "main": "main main content primary",
+    "article": "article post entry story text",
+    "head": "header entry-header article-header headline",
+    "body": "div entry-content article-body text",
+    "section": "section section chapter",
+    "update": "article update live-post",
+}
+# Names that suggest furniture, for elements that wrap a story or are a part of it.
+MISLEADING_WRAPPERS = "content-sidebar-wrap menu-pusher widget widget legal ad-page".split()
+MISLEADING_PARTS = "widget-container legal-text discussion search side-note".split()
+
+
+class _Author:
+    """Composes one page."""
+
+    def __init__(self, seed: str):
+        self.draw = random.Random(seed)
+        self.tagging, self.naming = self.pick(0, 0, 0.6, 1, 1), self.pick(0, 0, 0.7, 1, 1)
+        self.has_opaque_names = self.chance(0.4)
+        self.length, self.rank = self.pick(12, 20, 35, 60, 110), self.pick(1, 1, 1, 1, 2, 2, 3)
+        opening = self.pick(*[""] * 40, "3 thoughts on ", "review ", "review ")
+        self.headline, self.site = opening + self.words(STORY, 1, 14), self.words(OTHER, 1, 4)
+        # How much furniture there is, and how varied the story.
+        self.clutter, self.variety = self.pick(0.1, 0.25, 0.5), self.pick(0, 0.2, 0.4)
+
+    def pick(self, *options):
+        return self.draw.choice(options)
+
+    def chance(self, probability: float) -> bool:
+        return self.draw.random() < probability
+
+    def several(self, make: Callable[[], str], fewest: int, most: int) -> str:
+        return "".join(make() for _ in range(self.draw.randint(fewest, most)))
+
+    def some_of(self, *makers: Callable[[], str], weight: float = 1) -> str:
+        return "".join(make() for make in makers if self.chance(weight * self.clutter))
+
+    def words(self, word: str, fewest: int, most: int) -> str:
+        return " ".join([word] * round(fewest * (most / fewest) ** self.draw.random()))
+
+    def link(self, most: int = 4, word: str = OTHER) -> str:
+        return f"<a href=/>{self.words(word, 1 + most // 4, most)}</a>"
+
+    def prose(self, word: str, length: int) -> str:
+        links = (f" {self.link(4, word)}" for _ in range(self.pick(0, 0, 0, 0, 1, 1, length // 12)))
+        return self.words(word, max(2, length // 3), 2 * length) + "".join(links)
+
+    def part(self, kind: str, inner: str, is_marked: bool = False, name: str = "") -> str:
+        """An element for a part. One that only markup can tell from the story ``is_marked``."""
+        tag, *names = PARTS[kind].split()
+        draw = random.Random(f"{kind} {self.headline} {self.site} {self.length}")
+        tag = tag if draw.random() < self.tagging else "div"
+        if is_marked or draw.random() < self.naming:
+            name = name or draw.choice(names[:-1] if is_marked else names)
+        elif self.has_opaque_names:
+            name = name or f"x{list(PARTS).index(kind)}"
+        return f"<{tag} class='{name}'>{inner}</{tag}>"
+
+    def heading(self, text: str, rank: int = 0) -> str:
+        rank = rank or self.pick(2, 3, 3, 4)
+        return f"<h{rank}>{text}</h{rank}>"
+
+    def label(self) -> str:
+        return self.heading(self.words(OTHER, 1, 4))
+
+    def chatter(self) -> str:
+        return f"<p>{self.prose(OTHER, self.pick(6, 12, 20, 40))}</p>"
+
+    def link_list(self, most: int = 3) -> str:
+        return f"<ul>{self.several(lambda: f'<li>{self.link(most)}</li>', 2, 4)}</ul>"
+
+    def link_row(self) -> str:
+        mark = self.pick(" ", " | ")
+        return self.pick("", "", f"{OTHER}: ") + self.several(lambda: self.link(3) + mark, 2, 5)
+
+    def menu(self) -> str:
+        return self.part("menu", self.pick(self.link_list, self.link_list, self.link_row)())
+
+    def form(self) -> str:
+        inner = self.some_of(self.label, self.chatter, weight=2)
+        return f"<form>{inner}<label>{self.words(OTHER, 1, 5)}</label><input><button></form>"
+
+    def header(self) -> str:
+        name = self.pick(self.site, f"<a href=/>{self.site}</a>")
+        name = self.pick(self.heading(name, 1), self.heading(name, 1), f"<div>{name}</div>", name)
+        motto = self.pick("", "", f"<p>{self.words(OTHER, 3, 20)}</p>")
+        if self.chance(0.4):
+            return self.part("header", name + motto + self.menu())
+        return self.part("header", name + motto) + self.pick("", "", self.menu())
+
+    def footer(self) -> str:
+        line = self.pick("© ", "© ", "") + self.words(OTHER, 1, 22) + self.pick("", self.link())
+        more = self.some_of(lambda: self.label() + self.link_list(), self.chatter, self.menu)
+        return self.part("footer", more + self.pick(line, f"<p>{line}</p>"))
+
+    def notice(self, is_marked: bool = False) -> str:
+        text = self.pick(self.chatter(), self.prose(OTHER, 15))
+        return self.part("notice", text + self.pick("", "<button></button>", self.link()), is_marked)
+
+    def advert(self) -> str:
+        if self.chance(0.35):
+            label = self.pick("", "<div>Advertisement</div>")
+            return self.part("advert", label + self.pick(self.link(12), f"<p>{self.link(12)}</p>"))
+        text = self.pick(self.chatter(), self.words(OTHER, 1, 60), self.label() + self.chatter())
+        return self.part("advert", text, is_marked=True)
+
+    def share(self) -> str:
+        return self.pick(self.part("share", self.link_row()), f"<p>{self.link_row()}</p>")
+
+    def related(self) -> str:
+        links = self.pick("", self.label(), self.label()) + self.link_list(10)
+        return self.pick(links, *[self.part("related", links)] * 3)
+
+    def signup(self) -> str:
+        return self.pick(self.form(), self.part("signup", self.label() + self.chatter() + self.form()))
+
+    def aside(self) -> str:
+        most = self.pick(1, 3, 12)
+        return f"<aside>{self.pick('', self.label())}{self.several(self.chatter, 1, most)}</aside>"
+
+    def blurb(self) -> str:
+        """Prose about something else, such as the site itself."""
+        text = self.several(self.chatter, 1, self.pick(2, 10))
+        return self.part("widget", self.pick("", self.heading(OTHER, self.rank + 1)) + text)
+
+    def teasers(self) -> str:
+        rank = self.pick(self.rank + 1, self.rank + 2)
+
+        def teaser() -> str:
+            return self.part("teaser", self.heading(self.link(9), rank) + self.chatter())
+
+        return self.part("related", self.pick("", self.label()) + self.several(teaser, 2, 4))
+
+    def sidebar(self) -> str:
+        def widget() -> str:
+            inner = self.pick(lambda: self.link_list(8), self.chatter, self.link_list, self.form)()
+            return self.pick(self.part("widget", self.label() + inner), self.label() + inner)
+
+        if self.chance(0.1):
+            lone = (self.label() + part() for part in (self.chatter, self.link_list))
+            return "".join(self.part("widget", inner, name="widget") for inner in lone)
+        return self.part("sidebar", self.several(widget, 1, 3))
+
+    def comments(self, is_inside: bool = False) -> str:
+        """Readers' comments. Inside the story's own element, a name or a heading must tell them."""
+        author = self.pick(self.link(2), OTHER, f"{self.link(2)} {OTHER} {OTHER} {OTHER}")
+        tag = self.pick("div", "div", "div", "p", "h3", "h4", "h5")
+        shape, reply = self.pick("box", "box", "item", "plain"), self.pick("", "", self.link(1))
+
+        def comment() -> str:
+            text = f"<{tag}>{author}</{tag}>{self.several(self.chatter, 1, 2)}{reply}"
+            if shape == "box":
+                return self.part("comment", self.pick(text, text, self.chatter()))
+            return f"<li>{text}</li>" if shape == "item" else self.chatter()
+
+        stock, is_marked = self.chance(0.6), self.chance(0.5)
+        title = "3 comments" if stock else self.pick("", f"{OTHER} readers", self.words(OTHER, 1, 5))
+        thread = self.several(comment, 1, self.pick(2, 3, 5, 30 if shape == "plain" else 12))
+        inner = self.heading(title, self.pick(0, 0, self.rank))
+        inner += f"<ol>{thread}</ol>" if shape == "item" else thread
+        if stock and self.chance(0.25):
+            return inner
+        inner += self.some_of(self.form)
+        if is_inside and (is_marked or not stock):
+            return self.part("comments", inner, is_marked=True)
+        return self.part("comments", inner)
+
+    def paragraph(self) -> str:
+        return f"<p>{self.prose(STORY, self.pick(3, *[self.length] * 7))}</p>"
+
+    def subheading(self) -> str:
+        text = self.pick(*[self.words(STORY, 1, 9)] * 6, f"{STORY} discussion", self.link(8, STORY))
+        return self.heading(text, self.rank + self.pick(1, 1, 1, 2))
+
+    def insert(self) -> str:
+        """Something other than a paragraph that belongs to the story."""
+        most, short = self.pick(3, 8, 25), self.words(STORY, 2, 20)
+
+        def items(tag: str) -> str:
+            texts = [self.words(STORY, 1, most) for _ in range(self.draw.randint(2, 4))]
+            texts.insert(self.pick(0, 1, 2), self.pick("", "", self.link(4, STORY)))
+            start = self.pick("", "", "", f"{self.link(2, STORY)} " * (most > 3))
+            return "".join(f"<{tag}>{start * bool(text)}{text}</{tag}>" for text in texts)
+
+        return self.pick(
+            self.subheading() + self.paragraph(),
+            self.subheading() + self.paragraph(),
+            self.heading(self.link(8, STORY), self.rank + 1) + self.paragraph(),
+            f"{self.pick('', self.subheading())}<ul>{items('li')}</ul>",
+            f"<div><table><tr>{items('th')}</tr><tr>{items('td')}</tr></table></div>",
+            self.pick(f"<table><tr>{items('td')}</tr></table>", f"<dl>{items('dd')}</dl>"),
+            f"<blockquote>{self.pick(short, self.paragraph())}</blockquote>",
+            self.pick(f"<pre>{short}</pre>", f"<div><button></button><pre>{short}</pre></div>"),
+            self.pick(f"<figure><figcaption>{short}</figcaption></figure>", f"<div>{short}</div>"),
+            f"<div>{self.pick('', self.subheading())}{self.paragraph()}</div>",
+            f"<p>{self.link(8, STORY)}</p>{self.paragraph()}",
+            f"<p>{self.words(STORY, 1, 4)}</p>",
+        )
+
+    def interruption(self) -> str:
+        makers = self.advert, self.advert, self.aside, self.related, self.signup, self.share
+        return self.some_of(self.pick(*makers, lambda: self.notice(is_marked=True)), weight=0.5)
+
+    def passage(self, most: int) -> str:
+        def more() -> str:
+            own = self.insert() if self.chance(self.variety) else self.paragraph()
+            return self.interruption() + own
+
+        return self.paragraph() + self.several(more, most // 4, most)
+
+    def body(self) -> str:
+        shape = self.pick(*["plain"] * 4, *["wrapped"] * 3, "sections", "sections", "chunks", "rare")
+        shape = self.pick("updates", "updates", "breaks", "bare") if shape == "rare" else shape
+        name = self.pick("", "", self.pick(*MISLEADING_PARTS, "paywall"))
+
+        def section() -> str:
+            topic = self.pick("", "", self.pick(*MISLEADING_PARTS))
+            brief = f"<p>{self.words(STORY, 2, 12)} {self.pick('', self.link(3, STORY))}</p>"
+            text = self.pick(brief, *[self.passage(2)] * 4)
+            return self.part("section", self.subheading() + text, name=topic)
+
+        def chunk() -> str:
+            return self.part("body", self.passage(size), name=name) + self.interruption()
+
+        def update() -> str:
+            return self.part("update", time + self.several(self.paragraph, 1, 2))
+
+        size = self.pick(0, 3)
+        time = self.pick(f"<time>{STORY}</time>", self.heading(f"{STORY} {STORY}", self.rank + 1), "")
+        shapes = {
+            "plain": lambda: self.passage(self.pick(2, 4, 6, 10)),
+            "wrapped": lambda: self.part("body", self.passage(self.pick(4, 8)), name=name),
+            "sections": lambda: self.pick(section(), self.passage(2)) + self.several(section, 1, 3),
+            "chunks": lambda: self.several(chunk, 2, 5),
+            "updates": lambda: self.pick("", self.paragraph()) + self.several(update, 2, 6),
+            "breaks": lambda: self.several(lambda: f"{self.prose(STORY, 60)}<br><br>", 2, 5),
+            "bare": lambda: self.several(lambda: f"<div>{self.prose(STORY, 50)}</div>", 2, 5),
+        }
+        body = shapes[shape]()
+        return self.part("body", body) if shape != "plain" and self.chance(0.2) else body
+
+    def head(self) -> str:
+        title = self.pick(*[self.headline] * 5, f"<a href=/>{self.headline}</a>")
+        byline = f"{self.words(STORY, 2, 8)} {self.pick('', self.link(2, STORY))}"
+        below = self.pick("", "", "", f"<p>{byline}</p>", f"<div>{byline}</div>", self.paragraph())
+        head = self.heading(title, self.rank) + below + self.some_of(self.share, weight=0.3)
+        return self.pick(head, head, self.part("head", head))
+
+    def tail(self) -> str:
+        closing = f"<footer>{self.pick(self.link_row(), self.chatter())}</footer>"
+        makers = self.share, self.pick(self.related, self.teasers), self.advert, self.signup
+        makers += (lambda: closing,)
+        return self.some_of(*makers, lambda: self.comments(is_inside=True), weight=0.5)
+
+    def misleading_name(self) -> str:
+        return self.pick(*[""] * 36, *MISLEADING_WRAPPERS, "tone-comment")
+
+    def story(self) -> str:
+        """The story with what commonly follows it, in the page's main column."""
+        head, name = self.pick(*[self.head()] * 12, ""), self.misleading_name()
+        if self.chance(0.05):
+            title = self.heading(self.headline, self.rank)
+            parts = title, self.passage(2), self.subheading(), self.passage(2), self.insert()
+            return self.part("main", "".join(self.part("body", p, name="widget") for p in parts))
+        if self.chance(0.12):
+            return self.part("main", head + self.body() + self.tail(), name=name)
+        article = self.part("article", head + self.body() + self.tail(), name=name)
+        before = self.some_of(self.menu, self.advert, self.notice, weight=0.5)
+        after = self.some_of(self.share, self.teasers, self.signup, self.blurb, weight=0.6)
+        column = before + article + after + self.some_of(self.comments, weight=1.5)
+        return self.pick(column, self.part("main", column), self.part("main", column))
+
+    def wrapped(self, inner: str) -> str:
+        misleading = f"<div class={self.pick(*MISLEADING_WRAPPERS)}>{inner}</div>"
+        return self.pick(inner, inner, f"<div>{inner}</div>", f"<div>{inner}</div>", misleading)
+
+    def full_page(self) -> str:
+        left, right = self.some_of(self.sidebar, weight=0.5), self.some_of(self.sidebar, weight=1.7)
+        shape = self.pick(*["columns"] * 14, "table", "table", "flat", "flat", "flat", "hero")
+        if shape == "table":
+            cells = self.link_list() + left, self.head() + self.body(), right
+            middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in cells)}</tr></table>"
+        elif shape == "flat":
+            line = self.pick("", f"<p>© {self.prose(OTHER, 6)}</p>")
+            middle = self.link_list() + self.head() + self.passage(6) + self.tail() + line
+        elif shape == "hero":
+            middle = self.head() + self.wrapped(self.part("article", self.passage(8)) + right)
+        else:
+            middle = self.wrapped(left + self.story() + right)
+        top = self.pick(self.header, self.header, self.menu, str)()
+        top = self.some_of(self.notice) + top + self.some_of(self.advert)
+        page = top + middle + self.pick(*[self.footer] * 5, str)() + self.some_of(self.notice)
+        odd = f"<form><input>{page}</form>", f"<form>{page}</form>", page.replace("</nav>", "", 1)
+        return self.pick(*[self.wrapped(page)] * 17, *odd)
+
+    def slight_page(self) -> str:
+        """A page with little or no story, which only its markup can tell."""
+        most = self.pick(2, 6, 40, 2_000)
+
+        def line() -> str:
+            return f"<p>{self.pick(*[''] * 9, '© ')}{self.words(STORY, 1, most)}</p>"
+
+        story = self.pick("", *[self.heading(self.headline, 1)] * 4) + self.several(line, 0, 6)
+        if self.chance(0.15):
+            return self.pick(story.replace("© ", ""), self.words(STORY, 1, 200))
+        self.tagging = self.naming = 1
+        tag = self.pick("article", "article", "article", "main")
+        before = self.some_of(self.header, self.menu, self.advert, self.notice, weight=1.8)
+        after = self.some_of(self.comments, self.aside, self.sidebar)
+        after += self.pick("", self.footer())
+        return f"{before}<{tag}>{self.pick('', story, story, story)}</{tag}>{after}"
+
+    def page(self) -> str:
+        title = self.pick("", self.site, self.headline, f"{self.headline} | {self.site}")
+        return f"<title>{title}</title>" + self.pick(*[self.full_page] * 4, self.slight_page)()
+
+
+def example_page(number: int, seed: int = 0) -> tuple[str, str]:
+    """A page and its main text."""
+    html = _Author(f"{seed} {number}").page()
+    return html, "\n\n".join(block.text for block in flatten(html).blocks if STORY in block.text)
+
+
+def example_pages(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
+    """``html`` and its ``main_text``: a story in some layout, with furniture around and inside."""
+
+    def compose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            pages = [example_page(number, seed) for number in batch["id"].to_pylist()]
+            yield pa.record_batch([*zip(*pages, strict=True)], ["html", "main_text"])
+
+    return map_batches(spark.range(count), compose, "html string, main_text string")

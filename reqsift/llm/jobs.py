@@ -121,8 +121,8 @@ def pack_sequences(
 
 def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page, with a tree trained on the built-in example pages."""
-    tree = main_text.train(main_text.label_blocks(example_pages(spark)))
-    extracted = main_text.extract(read_table(spark, data_dir, "pages"), tree)
+    pages = read_table(spark, data_dir, "pages")
+    extracted = main_text.extract(pages, main_text.train(example_pages(spark)))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
 

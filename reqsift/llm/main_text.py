@@ -1,69 +1,121 @@
 """Extracting the main text of web pages with a decision tree over flat text blocks.
 
-The tree judges a block by the word count and link density of the block and of its two neighbours,
-and by what the markup around it says. Each page is handled where it lies, without a shuffle.
+The tree judges a block by the word counts and link densities of the block and its neighbours, by
+hints in the markup, and by where it lies towards the middle of the page's story (see
+``block_features``). A few small trees, the *scouts*, point out that middle. All are learned from
+the same labelled pages, and no rule stands before or after them. Each page is handled where it
+lies, without a shuffle.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reqsift.llm import decision_tree
-from reqsift.llm.arrays import offsets
-from reqsift.llm.block_features import FEATURES, describe
-from reqsift.llm.decision_tree import Split
-from reqsift.llm.frames import map_batches, uniform_draw, whole_text, with_text_results
-from reqsift.llm.html_blocks import Block, split_blocks
+from reqsift.llm.arrays import lists, offsets, owners, places, row_chunks, scramble
+from reqsift.llm.block_features import FEATURES, OWN_FEATURES, Layout, as_matrix
+from reqsift.llm.decision_tree import Tree
+from reqsift.llm.frames import map_batches, settle, whole_text, with_text_results
+from reqsift.llm.html_blocks import Page, flatten
+from reqsift.sources.tables import spread
 
 BLOCK_SEPARATOR = "\n\n"
 
+# One page in so many is kept from the growing tree, to prune it.
+_PRUNING_FOLDS = 3
 
-def _feature_matrix(pages: Iterable[list[Block]]) -> np.ndarray:
-    rows = [row for blocks in pages for row in describe(blocks)]
-    return np.array(rows, dtype=float).reshape(-1, len(FEATURES))
 
+@dataclass(frozen=True)
+class TrainingSettings:
+    """At most ``blocks_per_page`` blocks of each of ``max_pages`` pages are learned from."""
 
-def label_blocks(examples: DataFrame) -> DataFrame:
-    """The ``FEATURES`` of each block of ``html``, and whether it ``is_main``: in ``main_text``."""
+    max_pages: int = 6_000
+    blocks_per_page: int = 20
+    max_depth: int = 24
+    min_leaf: int = 4
+    scouts: int = 50
+    scout_depth: int = 5
+    scout_leaf: int = 30
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """The ``scouts`` that locate a story, and the ``tree`` that decides on each block."""
+
+    scouts: tuple[Tree, ...]
+    tree: Tree
+
+
+def describe(pages: Iterable[Page], scouts: Sequence[Tree]) -> np.ndarray:
+    """The ``FEATURES`` of all blocks of some pages."""
+    layout = Layout(pages)
+    own = as_matrix(layout.own_features())
+    return np.hstack([own, as_matrix(layout.story_features(decision_tree.odds(scouts, own)))])
+
+
+def _labelled_blocks(
+    examples: DataFrame, scouts: Sequence[Tree], per_page: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For some blocks of each page: their features, whether they are main text, and their page."""
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pages = [split_blocks(html) for html in batch["html"].to_pylist()]
-            wanted = (set(text.split(BLOCK_SEPARATOR)) for text in batch["main_text"].to_pylist())
+        for rows in row_chunks(batches, "html"):
+            pages = [flatten(html) for html in rows["html"].to_pylist()]
+            wanted = (set(text.split(BLOCK_SEPARATOR)) for text in rows["main_text"].to_pylist())
             pairs = zip(pages, wanted, strict=True)
-            is_main = np.array([block.text in main for page, main in pairs for block in page], bool)
-            yield pa.record_batch([*_feature_matrix(pages).T, is_main], [*FEATURES, "is_main"])
+            is_main = np.array([b.text in main for page, main in pairs for b in page.blocks], bool)
+            sizes = [len(page.blocks) for page in pages]
+            page = rows["page"].to_numpy()[owners(sizes)]
+            draws = scramble((page + places(sizes)).view(np.uint64))
+            drawn = np.lexsort((draws, owners(sizes)))[places(sizes) < per_page]
+            features = describe(pages, scouts)[drawn]
+            columns = lists(features.ravel(), np.full(*features.shape)), is_main[drawn], page[drawn]
+            yield pa.record_batch([*columns], ["features", "is_main", "page"])
+
+    blocks = map_batches(spread(examples), label, "features array<float>, is_main boolean, page long")
+    features, is_main, page = blocks.toArrow().sort_by("page").columns
+    rows = features.combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    return rows, is_main.to_numpy(), page.to_numpy()
+
 
+def train(examples: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Extractor:
+    """Learn from ``html`` and its ``main_text``, whose blocks are joined by empty lines.
+
+    Without any block to learn from, every block is kept.
+    """
     texts = examples.select(*(whole_text(name).alias(name) for name in ("html", "main_text")))
-    return map_batches(texts, label, " double, ".join(FEATURES) + " double, is_main boolean")
+    numbered = texts.withColumn("page", F.xxhash64("html", "main_text"))
+    sample = settle(numbered.orderBy("page").limit(settings.max_pages))
 
+    rows, labels, _ = _labelled_blocks(sample, (), settings.blocks_per_page)
+    shape = settings.scouts, settings.scout_depth, settings.scout_leaf
+    scouts = decision_tree.boosted(rows[:, : len(OWN_FEATURES)], labels, *shape)
 
-def train(
-    blocks: DataFrame, max_rows: int = 50_000, max_depth: int = 8, min_leaf: int = 8
-) -> Split | bool:
-    """Fit the tree to at most ``max_rows`` labelled blocks. Without any, it keeps every block."""
-    rows = blocks.select(*FEATURES, "is_main").dropna()
-    table = rows.orderBy(uniform_draw(0, *rows.columns)).limit(max_rows).toArrow()
-    features = np.column_stack([table[name].to_numpy() for name in FEATURES])
-    return decision_tree.grow(features, table["is_main"].to_numpy(), max_depth, min_leaf)
+    rows, labels, page = _labelled_blocks(sample, scouts, settings.blocks_per_page)
+    grows = page % _PRUNING_FOLDS > 0
+    tree = decision_tree.grow(rows[grows], labels[grows], settings.max_depth, settings.min_leaf)
+    return Extractor(scouts, decision_tree.prune(tree, rows[~grows], labels[~grows]))
 
 
-def extract(pages: DataFrame, tree: Split | bool) -> DataFrame:
+def extract(pages: DataFrame, extractor: Extractor) -> DataFrame:
     """Add ``text``: the blocks of the whole ``html`` that the tree keeps, in page order.
 
     Blocks are joined by an empty line. Character references are decoded, and white space inside
-    a block becomes one space. A null or empty page, like one without main text, gives the empty
-    text. Repeated rows stay repeated, a column ``text`` is replaced, an empty table stays empty.
+    a block becomes one space. Of equally likely middles of a story the first counts, and a block
+    with even odds stays. A null or empty page, like one without main text, gives the empty text.
+    Repeated rows stay repeated, a column ``text`` is replaced, and an empty table stays empty.
     """
 
     def main_texts(htmls: pa.Array) -> list[pa.Array]:
-        flat = [split_blocks(html) for html in htmls.to_pylist()]
-        verdicts = decision_tree.predict(tree, _feature_matrix(flat))
-        per_page = np.split(verdicts, offsets([len(blocks) for blocks in flat])[1:-1])
-        kept = map(compress, flat, per_page)
+        flat = [flatten(html) for html in htmls.to_pylist()]
+        verdicts = decision_tree.predict(extractor.tree, describe(flat, extractor.scouts)) >= 0.5
+        per_page = np.split(verdicts, offsets([len(page.blocks) for page in flat])[1:-1])
+        kept = map(compress, (page.blocks for page in flat), per_page)
         return [pa.array([BLOCK_SEPARATOR.join(block.text for block in page) for page in kept])]
 
     return with_text_results(pages, main_texts, "text string", "html")

@@ -9,6 +9,18 @@ import xxhash
 
 from reqsift.llm.arrays import binaries, flat_bytes
 
+# Scripts that are written without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED_RANGES = (
+    (0x0E00, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x323AF),
+)
+UNSPACED_LETTERS = "".join(f"{chr(first)}-{chr(last)}" for first, last in _UNSPACED_RANGES)
+_FIRST_UNSPACED_BYTE = UNSPACED_LETTERS.encode()[0]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -40,6 +52,13 @@ def split_words(texts: pa.Array) -> Words:
     return encode(pc.utf8_split_whitespace(texts))
 
 
+def lower_words(texts: pa.Array) -> Words:
+    """The lower-cased words. In scripts without spaces, each character counts as one."""
+    if flat_bytes(texts)[0].max(initial=0) >= _FIRST_UNSPACED_BYTE:
+        texts = pc.replace_substring_regex(texts, f"[{UNSPACED_LETTERS}]", r" \0 ")
+    return split_words(pc.utf8_lower(texts))
+
+
 def keep_ascii(texts: pa.Array, kept: str) -> pa.Array:
     """Lower-case A to Z, and turn ASCII characters that are then not in ``kept`` into spaces."""
     table = np.arange(256, dtype=np.uint8)

@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 
 from reqsift.llm import decision_tree, jobs, main_text
-from reqsift.llm.block_features import FEATURES, describe
-from reqsift.llm.html_blocks import split_blocks
-from reqsift.llm.html_examples import example_pages
+from reqsift.llm.block_features import FEATURES
+from reqsift.llm.decision_tree import Tree
+from reqsift.llm.html_blocks import flatten
+from reqsift.llm.html_examples import STORY, example_page, example_pages
 from reqsift.sources.tables import read_table
 from tests.comparing import tuples
 from tests.llm.corpus import frame, with_clashing_columns
+from tests.llm.web_pages import TRICKY
 
 LONG = " ".join(["The river rose all night and the town watched."] * 8)
 ARTICLE = f"<h1>Flood</h1><p>{LONG}<p>Yes.<h2>Next day</h2><p>See <a href=/m>the map</a> too.</p>"
@@ -55,7 +57,7 @@ MISLEADING_LAYOUTS = {
 
 @pytest.fixture(scope="module")
 def tree(spark):
-    return main_text.train(main_text.label_blocks(example_pages(spark)))
+    return main_text.train(example_pages(spark))
 
 
 def extracted(spark, tree, htmls):
@@ -90,10 +92,46 @@ def test_furniture_does_not_stand_in_for_a_missing_article(spark, tree):
     assert extracted(spark, tree, [page]) == [""]
 
 
-def test_held_out_blocks_are_classified_well(spark, tree):
-    blocks = main_text.label_blocks(example_pages(spark, seed=1)).toArrow().to_pandas()
-    verdicts = decision_tree.predict(tree, blocks[list(FEATURES)].to_numpy())
-    assert np.mean(verdicts == blocks.is_main) >= 0.98
+def marked_text(page):
+    return "\n\n".join(block.text for block in flatten(page).blocks if "§" in block.text)
+
+
+def accuracy(extractor, htmls, sign, zeroed=()):
+    """The share of blocks that are judged right, where main text is that with the sign."""
+    pages = [flatten(page) for page in htmls]
+    rows = main_text.describe(pages, extractor.scouts)
+    rows[:, [FEATURES.index(name) for name in zeroed]] = 0
+    is_main = [sign in block.text for page in pages for block in page.blocks]
+    return np.mean((decision_tree.predict(extractor.tree, rows) >= 0.5) == is_main)
+
+
+def test_tricky_pages_give_their_whole_article_and_nothing_else(spark, tree):
+    found = dict(zip(TRICKY, extracted(spark, tree, TRICKY.values()), strict=True))
+    assert found == {name: marked_text(page) for name, page in TRICKY.items()}
+
+
+def test_accuracy_holds_without_any_class_or_id(tree):
+    nameless = [re.sub(r" (class|id)=('[^']*'|[^\s>]+)", "", page) for page in TRICKY.values()]
+    assert accuracy(tree, nameless, "§") >= 0.98
+
+
+def test_held_out_blocks_are_classified_well_but_not_without_words_and_link_densities(tree):
+    pages = [example_page(number, seed=1)[0] for number in range(600)]
+    assert accuracy(tree, pages, STORY) >= 0.98
+    assert accuracy(tree, pages, STORY, zeroed=FEATURES[:6]) < 0.97
+
+
+def test_a_page_is_judged_alike_whatever_pages_stand_beside_it(tree):
+    pages = [flatten(page) for page in TRICKY.values()]
+    alone = np.vstack([main_text.describe([page], tree.scouts) for page in pages])
+    assert np.array_equal(main_text.describe(pages, tree.scouts), alone)
+
+
+def test_ties_go_to_the_first_story_and_keep_the_block(spark):
+    page = f"<div>{ARTICLE}</div>" * 2
+    sides = main_text.describe([flatten(page)], ())[:, FEATURES.index("side_of_core")]
+    assert sides.tolist() == [-1, 0, *[1] * 8]
+    assert extracted(spark, main_text.Extractor((), Tree(0.5)), [page]) == [f"{MAIN}\n\n{MAIN}"]
 
 
 @pytest.mark.parametrize(
@@ -109,18 +147,18 @@ def test_held_out_blocks_are_classified_well(spark, tree):
     ids=["references", "breaks", "raw text", "stray marks", "hidden", "broken"],
 )
 def test_blocks_by_hand(page, blocks):
-    assert [block.text for block in split_blocks(page)] == blocks
+    assert [block.text for block in flatten(page).blocks] == blocks
 
 
 def test_a_block_knows_its_neighbours():
-    _, middle, _ = describe(split_blocks("<li><a>x y</a><p>ab <a>cd</a> efgh<p>z"))
-    assert middle[:6] == (3, 0.25, 2, 1.0, 1, 0.0)
+    _, middle, _ = main_text.describe([flatten("<li><a>x y</a><p>ab <a>cd</a> efgh<p>z")], ())
+    assert tuple(middle[:6]) == (3, 0.25, 2, 1.0, 1, 0.0)
 
 
 @pytest.mark.parametrize("piece", ["<a ", '<a b="', "<!--", "<div><b>x", "</x>", "<", "<script>"])
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
-    describe(split_blocks(piece * 50_000))
+    main_text.describe([flatten(piece * 50_000)], ())
     assert time.process_time() - started < 10
 
 
@@ -130,4 +168,4 @@ def test_odd_pages_have_defined_results(spark, tree):
     whole = f"{LONG}\n\n" * 8_000 + "End."
     assert extracted(spark, tree, htmls) == ["", "", "", "", "bare text", "bare text", whole]
     assert extracted(spark, tree, []) == []
-    assert main_text.train(main_text.label_blocks(example_pages(spark).limit(0))) is True
+    assert main_text.train(example_pages(spark, count=0)).tree == Tree(1.0)
