@@ -20,7 +20,7 @@ FOLDS = 5
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 128
 MAX_SALTS = 4_096
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 8 << 20
 
 # Otherwise the shuffle files of every step of a loop stay until the next garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -154,9 +154,9 @@ def sum_matrices(
             sums = sum(np.frombuffer(part["sums"]) for part in same)
             yield pa.record_batch({"line": np.int32([line]), "sums": [sums.tobytes()]})
 
-    ordered = map_batches(frame, per_task, layout).repartition("line")
+    dealt = map_batches(frame, per_task, layout).repartition("line")
     total = np.zeros(shape)
-    for row in map_batches(ordered.sortWithinPartitions("line", "sums"), per_line, layout).collect():
+    for row in map_batches(dealt.sortWithinPartitions("line", "sums"), per_line, layout).collect():
         total[row.line] = np.frombuffer(row.sums)
     return total
 

@@ -1,18 +1,21 @@
 """Language identification by kernel ridge regression on a string kernel.
 
-The kernel of two texts is the number of distinct n-grams of one to four UTF-8 bytes that both
-contain (the blended-spectrum presence kernel), scaled so that a text scores 1 with itself.
-N-grams are hashed to ``SLOTS`` columns. One regression per language tells it from the rest, in the
-span of a few landmark texts (the Nystrom method). Tasks sum its normal equations.
-
-The kernel is an inner product, so the landmarks and their coefficients are multiplied out once.
-Scoring a batch of texts is then a single matrix product, and needs no shuffle.
+The kernel of two passages is the number of distinct n-grams of one to four UTF-8 bytes that both
+contain (the blended-spectrum presence kernel), scaled so that a passage scores 1 with itself.
+N-grams are hashed to ``SLOTS`` columns. Presence saturates with length, so a long text is cut into
+equal passages and its kernel is the mean of theirs. A score thus does not depend on length.
+
+One regression per language tells it from the rest, in the span of a few landmark passages (the
+Nystrom method). Tasks sum its normal equations. The kernel is an inner product, so the landmarks
+and their coefficients are multiplied out once, into 256 kB per language. Scoring a batch of
+passages is then a single matrix product, and needs no shuffle.
 """
 
 import string
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,54 +23,78 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.llm.arrays import chunks, flat_bytes
-from reqsift.llm.frames import map_batches, sample_per_label, settle, with_text_results
+from reqsift.llm.arrays import binaries, flat_bytes, owners, places, row_chunks
+from reqsift.llm.frames import sample_per_label, settle, sum_matrices, with_text_results
 from reqsift.llm.words import keep_ascii
+from reqsift.sources.tables import spread
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 SLOT_BITS = 16
 SLOTS = 1 << SLOT_BITS
+PASSAGE_BYTES = 2_048
+LEAST_LANDMARKS = 4
 
 _LETTER = r"\p{L}"
-_TEXTS_PER_PRODUCT = 16
-_WINDOW_BYTES = 1 << 16
-_FITTING_TASKS = 8
+_PASSAGES_PER_PRODUCT = 16
+_SLOTS_PER_PRODUCT = 4_096
+# Multiples of this add up exactly, so a score does not depend on the other texts of its batch.
+_WEIGHT_UNIT = 2.0**-30
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, and what each n-gram slot adds to the regression of each."""
+    """The learned languages, and what each n-gram slot adds to the regression of each.
+
+    ``typical`` is the mean of a regression on the training texts of its own language.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    typical: np.ndarray
 
 
-def spectra(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a few texts at a time: which n-gram slots each one fills, and its scale in the kernel.
+class Passages(NamedTuple):
+    """For a few passages: their text, their share of its letters, and the slots that they fill."""
 
-    Case is ignored, and ASCII digits and punctuation count as spaces.
-    """
-    data, bounds = flat_bytes(keep_ascii(pc.utf8_lower(texts), string.ascii_lowercase))
-    for spans in batched(pairwise(bounds.tolist()), _TEXTS_PER_PRODUCT):
-        present = np.zeros((len(spans), SLOTS), dtype=bool)
-        for row, (start, end) in zip(present, spans, strict=True):
-            for at in range(start, end, _WINDOW_BYTES):
-                _mark_ngrams(row, data[at : min(end, at + _WINDOW_BYTES + LONGEST_NGRAM - 1)])
-        yield present, _scales(present)
+    owners: np.ndarray
+    shares: np.ndarray
+    present: np.ndarray
 
 
-def _mark_ngrams(slots: np.ndarray, window: np.ndarray) -> None:
-    ngrams = window.astype(np.uint32)
+def spectra(texts: pa.Array) -> Iterator[Passages]:
+    """All passages of some texts. Case is ignored; ASCII digits and punctuation count as spaces."""
+    data, bounds = flat_bytes(keep_ascii(pc.utf8_lower(texts), string.ascii_lowercase))
+    sizes = np.diff(bounds)
+    owner = owners(counts := -(-sizes // PASSAGE_BYTES))
+    starts = bounds[owner] + places(counts) * sizes[owner] // counts[owner]
+    ends = np.minimum(np.append(starts, len(data))[1:] + LONGEST_NGRAM - 1, bounds[owner + 1])
+    letters = np.add.reduceat(data != ord(" "), starts, dtype=np.uint16)
+    shares = letters / np.maximum(np.bincount(owner, letters), 1)[owner]
+    for at in range(0, len(starts), _PASSAGES_PER_PRODUCT):
+        some = slice(at, at + _PASSAGES_PER_PRODUCT)
+        present = np.zeros((len(starts[some]), SLOTS), dtype=bool)
+        for row, start, end in zip(present, starts[some], ends[some], strict=True):
+            _mark_ngrams(row, data[start:end])
+        yield Passages(owner[some], shares[some], present)
+
+
+def _mark_ngrams(slots: np.ndarray, passage: np.ndarray) -> None:
+    ngrams = passage.astype(np.uint32)
     for length in range(1, LONGEST_NGRAM + 1):
         slots[((ngrams * _GOLDEN_RATIO) >> (32 - SLOT_BITS)).astype(np.intp)] = True
-        ngrams = (ngrams[:-1] << 8) | window[length:]
+        ngrams = (ngrams[:-1] << 8) | passage[length:]
 
 
-def _scales(present: np.ndarray) -> np.ndarray:
-    sizes = np.array([max(1, np.count_nonzero(row)) for row in present], dtype=np.float32)
-    return sizes[:, None] ** -0.5
+def _products(texts: pa.Array, rows_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Each text's mean spectrum times a matrix, whose rows for some slots ``rows_of`` gives."""
+    products = np.zeros((len(texts), rows_of(np.arange(0)).shape[1]))
+    for owner, shares, present in spectra(texts):
+        matrix = rows_of(used := np.flatnonzero(present.any(axis=0)))
+        filled = present.take(used, axis=1).astype(matrix.dtype)
+        np.add.at(products, owner, (shares / filled.sum(axis=1) ** 0.5)[:, None] * (filled @ matrix))
+    return products
 
 
 def train(
@@ -76,77 +103,96 @@ def train(
     landmarks: int = 384,
     ridge: float = 0.01,
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``, on a sample of at most ``rows_per_language`` rows each.
+    """Learn any number of values of ``lang`` from ``text``, in ``rows_per_language`` rows at most.
 
-    ``doc_id`` only seeds the sample. The languages share the ``landmarks`` evenly. Rows without a
-    language or without a letter are ignored; if none is left, the model knows no language.
+    ``doc_id`` only seeds the sample. The languages share the ``landmarks`` evenly, but each gets at
+    least ``LEAST_LANDMARKS``. Rows without a language or without a letter are ignored; if none is
+    left, the model knows no language.
     """
     sample = sample_per_label(examples, "lang", rows_per_language)[0]
-    sample = settle(sample.where(F.col("text").rlike(_LETTER)).repartition(_FITTING_TASKS))
-    languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
-    if not languages:
-        return LanguageModel((), np.zeros((SLOTS, 0), np.float32))
-    present = _landmark_spectra(sample, max(1, landmarks // len(languages)))
-    used = np.flatnonzero(present.any(axis=0))
-    basis = present[:, used] * _scales(present)
-    gram, moments = _normal_equations(sample, languages, used, present[:, used])
-    penalty = ridge * (basis @ basis.T) + 1e-6 * np.eye(len(basis))
-    weights = np.zeros((SLOTS, len(languages)), np.float32)
-    weights[used] = basis.T @ np.linalg.solve(gram + penalty, moments).astype(np.float32)
-    return LanguageModel(languages, weights)
-
-
-def _landmark_spectra(sample: DataFrame, per_language: int) -> np.ndarray:
-    """Landmarks arrive as bit sets, whose size does not depend on the length of their texts."""
+    sample = settle(spread(sample.where(F.col("text").rlike(_LETTER))))
+    sizes = dict(sorted(sample.groupBy("label").count().collect()))
+    if not sizes:
+        return LanguageModel((), np.zeros((SLOTS, 0), np.float32), np.zeros(0))
+    bits, scales = _landmarks(sample, max(LEAST_LANDMARKS, landmarks // len(sizes)))
+    gram, moments = _normal_equations(sample, tuple(sizes), bits, scales)
+
+    blocks = np.arange(SLOTS).reshape(-1, _SLOTS_PER_PRODUCT)
+    filled = partial(_unpacked, bits, len(scales))
+    kernel = np.outer(scales, scales) * sum(part.T @ part for part in map(filled, blocks))
+    solution = np.linalg.solve(gram + ridge * kernel + 1e-6 * np.eye(len(scales)), moments)
+    units = (filled(block) @ (scales[:, None] * solution / _WEIGHT_UNIT) for block in blocks)
+    weights = np.vstack([np.float32(np.rint(part) * _WEIGHT_UNIT) for part in units])
+    return LanguageModel(tuple(sizes), weights, (moments * solution).sum(axis=0) / [*sizes.values()])
+
+
+def _landmarks(sample: DataFrame, per_language: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each slot the bit set of the landmarks that fill it, and their scales in the kernel.
+
+    A text's landmark is its passage with the most letters.
+    """
 
     def bit_sets(texts: pa.Array) -> list[pa.Array]:
-        rows = [row for present, _ in spectra(texts) for row in np.packbits(present, axis=1)]
-        return [pa.array(map(bytes, rows), pa.binary())]
+        bits, most = np.zeros((len(texts), SLOTS // 8), np.uint8), np.zeros(len(texts))
+        for passages in spectra(texts):
+            for owner, share, present in zip(*passages, strict=True):
+                if share > most[owner]:
+                    bits[owner], most[owner] = np.packbits(present), share
+        return [binaries(bits, np.arange(len(texts) + 1))]
 
     chosen = sample.where(F.col("place") <= per_language)
     found = with_text_results(chosen, bit_sets, "bits binary").select("bits").collect()
     packed = np.frombuffer(b"".join(sorted({bytes(row.bits) for row in found})), np.uint8)
-    return np.unpackbits(packed).view(bool).reshape(-1, SLOTS)
+    present = np.unpackbits(packed).reshape(-1, SLOTS)
+    return np.packbits(present, axis=0).T.copy(), np.maximum(present.sum(axis=1), 1) ** -0.5
+
+
+def _unpacked(bits: np.ndarray, count: int, slots: np.ndarray) -> np.ndarray:
+    return np.unpackbits(bits[slots], axis=1, count=count).astype(np.float32)
 
 
 def _normal_equations(
-    sample: DataFrame, languages: tuple[str, ...], used: np.ndarray, landmarks: np.ndarray
+    sample: DataFrame, languages: tuple[str, ...], bits: np.ndarray, scales: np.ndarray
 ) -> list[np.ndarray]:
     """K'K and K'Y, for the kernel K of the sample with the landmarks and one-hot targets Y."""
-    count, packed = len(landmarks), np.packbits(landmarks, axis=1)
+    count, shared = len(scales), sample.sparkSession.sparkContext.broadcast(bits)
+
+    def of_chunk(rows: pa.RecordBatch) -> np.ndarray:
+        kernel = scales * _products(rows["text"], partial(_unpacked, shared.value, count))
+        labels = pc.index_in(rows["label"], pa.array(languages)).to_numpy()
+        return kernel.T @ np.hstack([kernel, labels[:, None] == np.arange(len(languages))])
 
-    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.unpackbits(packed, axis=1, count=len(used)).view(bool)
-        basis = (marks * _scales(marks)).T
-        sums = np.zeros((count, count + len(languages)))
-        for batch in filter(len, batches):
-            parts = (part for chunk in chunks(batch["text"]) for part in spectra(chunk))
-            kernel = np.vstack([(present[:, used] * scale) @ basis for present, scale in parts])
-            labels = pc.index_in(batch["label"], pa.array(languages)).to_numpy()
-            sums += kernel.T @ np.hstack([kernel, np.eye(len(languages))[labels]])
-        yield pa.record_batch({"sums": [sums.tobytes()]})
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(map(of_chunk, row_chunks([batch])))
 
-    parts = map_batches(sample, partial_sums, "sums binary").collect()
-    total = sum(np.frombuffer(part.sums).reshape(count, -1) for part in parts)
-    return np.hsplit(total, [count])
+    return np.hsplit(sum_matrices(sample, of_batch, (count, count + len(languages))), [count])
+
+
+def regressions(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The value of each language's regression for each text."""
+    return _products(texts, lambda slots: weights[slots].astype(np.float64))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the winning regression's value clipped to 0..1.
+    """Add ``lang_pred``, the language of the highest regression, and a ``score`` from 0 to 1.
+
+    The score is that regression over its typical value, so languages that resemble each other and
+    divide their texts' values between them are not marked down for it.
 
     Every row is judged by its whole ``text`` alone, so repeated rows get equal results. A tie goes
     to the first language by name. A text that is null or has no letter, like any text under a
     model without languages, is ``und`` with score 0. Columns of the same names are replaced.
     """
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
+    typical = np.append(model.typical, 1)
     shared = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     def judge(texts: pa.Array) -> list:
-        weights = shared.value
-        values = np.vstack([scale * (present @ weights) for present, scale in spectra(texts)])
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-        values = np.column_stack([values, np.where(has_letter, -np.inf, np.inf)])
-        return [names.take(values.argmax(axis=1)), has_letter * values.max(axis=1).clip(0, 1)]
+        undetermined = np.where(has_letter, -np.inf, np.inf)
+        values = np.column_stack([regressions(texts, shared.value), undetermined])
+        best = values.argmax(axis=1)
+        return [names.take(best), has_letter * (values.max(axis=1) / typical[best]).clip(0, 1)]
 
     return with_text_results(docs, judge, "lang_pred string, score double")
 

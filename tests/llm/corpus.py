@@ -32,6 +32,21 @@ def prose(draw: random.Random, words: int, lang: str = "xa") -> str:
     return " ".join(word() + end for end in ends).replace("\n ", "\n").strip() + "."
 
 
+def unspaced(draw: random.Random, characters: int) -> str:
+    """Han characters without a space between them."""
+    return "".join(chr(0x4E00 + draw.randrange(400)) for _ in range(characters))
+
+
+def many_languages(count: int, texts_each: int) -> list[tuple]:
+    """Documents in languages that each have eight words of their own."""
+    draw, rows = random.Random(1), []
+    for number in range(count):
+        words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(8)]
+        texts = (" ".join(draw.choices(words, k=40)) for _ in range(texts_each))
+        rows += [(text, f"l{number:03d}", "web") for text in texts]
+    return [(doc_id, *row) for doc_id, row in enumerate(rows)]
+
+
 def _table(name: str, rows: list[tuple]) -> pa.Table:
     schema = SCHEMAS[name]
     return pa.Table.from_pylist([dict(zip(schema.names, r, strict=False)) for r in rows], schema)

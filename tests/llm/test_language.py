@@ -1,6 +1,8 @@
 """Language identification on held-out rows, and its kernel against plain sets."""
 
 import random
+import string
+from pydoc_data.topics import topics
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,14 @@ from reqsift.llm import jobs, language
 from reqsift.llm.frames import is_held_out
 from reqsift.sources.tables import read_table
 from tests.comparing import assert_same_rows, tuples
-from tests.llm.corpus import SYLLABLES, data_folder, frame, prose, with_clashing_columns
+from tests.llm.corpus import (
+    SYLLABLES,
+    data_folder,
+    frame,
+    many_languages,
+    prose,
+    with_clashing_columns,
+)
 
 
 def labelled_rows(count):
@@ -19,6 +28,16 @@ def labelled_rows(count):
     return [(n, prose(draw, draw.randint(3, 80), lang), lang) for n, lang in enumerate(langs)]
 
 
+def unit_spectra(texts):
+    present = np.vstack([passages.present for passages in language.spectra(pa.array(texts))])
+    return present / np.sqrt(present.sum(axis=1, keepdims=True))
+
+
+@pytest.fixture(scope="module")
+def learned(spark, sample_data):
+    return language.train(read_table(spark, sample_data, "documents").where(~is_held_out()))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(None, None, "xa"), (7, "123", "digits"), (8, "kamo", None)]
@@ -36,9 +55,35 @@ def test_the_kernel_is_the_normalised_count_of_shared_ngrams():
     texts = ["kamori tune", "tune sha kamo kamo", "schün ко"]
     encoded = [text.encode() for text in texts]
     sets = [{b[i : i + n] for n in (1, 2, 3, 4) for i in range(len(b) - n + 1)} for b in encoded]
-    ((present, scale),) = language.spectra(pa.array(texts))
     expected = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in sets]
-    assert np.allclose((present * scale) @ (present * scale).T, expected)
+    assert np.allclose(language.regressions(pa.array(texts), unit_spectra(texts).T), expected)
+
+
+def test_with_every_row_as_a_landmark_the_fit_is_exact_kernel_ridge_regression(spark):
+    _, texts, langs = zip(*(rows := labelled_rows(60)), strict=True)
+    fitted = language.train(frame(spark, rows[:40]), landmarks=120, ridge=0.3)
+    kernel = unit_spectra(texts) @ unit_spectra(texts[:40]).T
+    targets = np.array(langs[:40])[:, None] == np.array(fitted.languages)
+    expected = kernel @ np.linalg.solve(kernel[:40] + 0.3 * np.eye(40), targets)
+    assert np.allclose(language.regressions(pa.array(texts), fitted.weights), expected, atol=1e-5)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    rows = many_languages(300, 3)
+    judged = language.identify(frame(spark, rows[::3]), language.train(frame(spark, rows[1::3])))
+    assert tuples(judged.select("doc_id", "lang_pred")) == [(r[0], r[2]) for r in rows[::3]]
+
+
+def test_labels_that_share_one_language_do_not_get_its_texts_rejected(spark):
+    draw = random.Random(4)
+    docs = frame(spark, [(n, prose(draw, 200), f"xa-{n % 9}") for n in range(400)])
+    fitted = language.train(docs.where("doc_id < 300"), landmarks=36)
+    assert language.keep_identified(docs, fitted).count() == 400
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    tied = language.LanguageModel(("aa", "bb"), np.ones((language.SLOTS, 2), "f4"), np.ones(2))
+    assert language.identify(frame(spark, [(1, "kamo")]), tied).first().lang_pred == "aa"
 
 
 def test_held_out_languages_are_never_seen(spark, tmp_path):
@@ -68,9 +113,17 @@ def test_the_filter_rejects_unknown_scripts_and_keeps_rows_unchanged(spark, mode
     assert language.keep_identified(docs, model, languages=["xb"]).first().doc_id == 2
 
 
-def test_the_filter_rejects_unknown_languages_in_a_learned_script(spark, sample_data):
+def test_length_alone_neither_rejects_a_text_nor_lets_noise_through(spark, learned):
+    manual = " ".join(" ".join(topics.values()).split()) * 2
+    noise = "".join(random.Random(5).choices(string.ascii_lowercase + "    ", k=500_000))
+    sizes = (2_000, 20_000, 200_000, 500_000)
+    rows = [row for size in sizes for row in ((size, manual[:size]), (-size, noise[:size]))]
+    kept = language.keep_identified(frame(spark, rows), learned)
+    assert tuples(kept.select("doc_id")) == list(zip(sizes))
+
+
+def test_the_filter_rejects_unknown_languages_in_a_learned_script(spark, sample_data, learned):
     docs = read_table(spark, sample_data, "documents")
-    learned = language.train(docs.where(~is_held_out()))
     # A Polish sentence and keyboard noise, both made up for the test.
     unknown = [
         (1, "Jest to krótki tekst po polsku, który opowiada o jeziorach, lasach i długiej zimie."),
