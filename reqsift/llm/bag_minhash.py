@@ -10,10 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from reqsift.llm.arrays import offsets, owners, places, runs, scramble
-from reqsift.llm.words import split_words
+from reqsift.llm.words import lower_words
 
 # Leaves room in a 64-bit key for the number of a text within its chunk, or of a tier.
 SHINGLE_BITS = 48
@@ -39,7 +38,7 @@ class Bags:
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """The runs of ``width`` lower-cased words in a chunk. A shorter text is one shingle."""
-    words = split_words(pc.utf8_lower(texts))
+    words = lower_words(texts)
     padded = np.zeros(len(words.codes) + width * len(texts), dtype=np.uint64)
     padded[np.arange(len(words.codes)) + width * words.owners] = words.hashes()
     rolled = padded

@@ -7,7 +7,7 @@ links never grows, and the number of steps grows only with the logarithm of a co
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.llm.frames import join_groups, settle
+from reqsift.llm.frames import join_lookup, settle
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -35,10 +35,10 @@ def roots(links: DataFrame) -> DataFrame:
         if not around.where((lowest < node) & (F.col("degree") > 1)).count():
             return links
         if is_large_step:
-            larger = join_groups(both_ways.where(other > node), around, "node", "degree", other)
+            larger = join_lookup(both_ways.where(other > node), around, "node", "degree", other)
             links = _downward(larger.select(other, lowest))
         else:
-            smaller = join_groups(links, around, "node", "degree", other)
+            smaller = join_lookup(links, around, "node", "degree", other)
             moved = F.when(other == lowest, node).otherwise(other).alias("moved")
             links = _downward(smaller.select(moved, lowest))
         is_large_step = not is_large_step

@@ -1,14 +1,16 @@
 """Near-duplicate classes by BagMinHash, banding and exact verification.
 
 1. Identical texts collapse into one *node*, whose signature is cut into bands.
-2. Nodes that agree in a band share a bucket. All buckets with the same first node, their *leader*,
-   form one *group*, so that copies meet once or twice rather than once per band.
+2. Nodes that agree in a band share a bucket. All buckets with the same shortest text, their
+   *leader*, form one *group*, so that copies meet once or twice rather than once per band.
 3. A group is cut into *tiles* of bounded size, each with the leader. A task measures the exact
-   multiset overlaps within a tile and emits one link per node at most, never the pairs.
-4. If the members of a group of several tiles still lie in different classes, those outside its
-   largest class meet all the others in further tiles. So no candidate is skipped, and a huge
-   family of copies, which step 3 unites, costs linear work. Nodes that share too few shingles with
-   other classes to reach the threshold, as texts with a common passage do, are ruled out first.
+   multiset overlaps within a tile and emits one link per node at most, never the pairs. This unites
+   a huge family of copies, and of the pages of one template all that are near any, in linear work.
+4. If a group of several tiles still has several classes, a prefix filter divides it (C. Xiao et
+   al., "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008). Texts meet again only
+   through one of their rarest shingles, and only if enough commoner ones are left for their sizes.
+   The pages of a template fail that test. In the small groups that remain, those outside the
+   largest class meet all the others in further tiles. So no candidate is skipped.
 5. The classes are the connected components of the links.
 """
 
@@ -22,10 +24,19 @@ from pyspark.sql import functions as F
 
 from reqsift.llm import bag_minhash, components
 from reqsift.llm.arrays import chunks, lists, offsets, spans, whole_groups
-from reqsift.llm.frames import join_groups, map_batches, settle, whole_text, with_text_results
+from reqsift.llm.frames import (
+    join_groups,
+    join_lookup,
+    map_batches,
+    settle,
+    whole_text,
+    with_text_results,
+)
 
 # Together these name a row: its text, and its id in a form that is never null.
 _ROW_KEY = ["text_key", "id_key"]
+# Bounds are loosened by this share, so that rounding cannot rule out a pair at the threshold.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -50,9 +61,9 @@ def mark_near_copies(docs: DataFrame, settings: NearSettings = NearSettings()) -
 
     A class holds the rows that chains of links join. Its id is its smallest ``doc_id``, and exactly
     one row with that id is kept, also if rows repeat. A null id loses to any other. Case and the
-    amount of white space are ignored. Null and wordless texts form one class, and a text shorter
-    than a shingle matches only the same words. Other columns are ignored, and an empty table gives
-    an empty result.
+    amount of white space are ignored, and in scripts without spaces each character is a word. Null
+    and wordless texts form one class, and a text shorter than a shingle matches only the same
+    words. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = docs.select("doc_id", *_row_key())
     classed = join_groups(rows, _classes(docs, settings), "text_key", "rows", "id_key")
@@ -104,38 +115,47 @@ def _classes(docs: DataFrame, settings: NearSettings) -> DataFrame:
 
 
 def _nodes(docs: DataFrame, settings: NearSettings) -> DataFrame:
-    """One row per distinct text, with its ``buckets`` and the share of a tile that it fills."""
+    """One row per distinct text, with its ``buckets`` and the share of a tile that it fills.
+
+    Shorter texts have lower numbers.
+    """
 
     def sketch(texts: pa.Array) -> list:
         bags = bag_minhash.shingle_bags(texts, settings.shingle_words)
         signature = bag_minhash.signatures(bags, settings.bands * settings.band_rows)
         keys = bag_minhash.band_keys(signature, settings.bands)
         load = np.maximum(bags.sizes / settings.tile_shingles, 1 / settings.tile_texts)
-        return [lists(keys.ravel(), np.full(len(texts), settings.bands)), np.minimum(load, 0.5)]
+        return [lists(keys.ravel(), np.full(*keys.shape)), np.minimum(load, 0.5), bags.sizes]
 
     rows = docs.select("doc_id", "text", *_row_key())
     return settle(
-        with_text_results(rows, sketch, "buckets array<long>, load double")
+        with_text_results(rows, sketch, "buckets array<long>, load double, shingles long")
         .groupBy("text_key")
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("rows"),
-            F.first("buckets").alias("buckets"),
-            F.first("load").alias("load"),
+            *(F.first(name).alias(name) for name in ("buckets", "load", "shingles")),
         )
+        .orderBy("shingles", "text_key")
         .withColumns({"id_key": F.xxhash64("doc_id"), "node": F.monotonically_increasing_id()})
     )
 
 
+def _with_leaders(entries: DataFrame, is_wanted: Column) -> DataFrame:
+    """The distinct entries of the buckets that are wanted, with a ``leader`` for their bucket."""
+    size, leader = F.count("*").alias("size"), F.min("node").alias("leader")
+    buckets = entries.groupBy("bucket").agg(size, leader, is_wanted.alias("is_wanted"))
+    led = join_lookup(entries, settle(buckets.where("is_wanted")), "bucket", "size", "node")
+    return settle(led.drop("bucket", "size", "is_wanted").distinct())
+
+
 def _group_members(nodes: DataFrame) -> DataFrame:
     """The nodes of each ``leader``'s group, with the number of ``blocks`` that the group fills."""
     banded = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
-    size, leader = F.count("*").alias("size"), F.min("node").alias("leader")
-    buckets = settle(banded.groupBy("bucket").agg(size, leader).where(F.col("size") > 1))
-    led = join_groups(banded, buckets, "bucket", "size", "node")
-    members = settle(led.select("leader", "node", "load").distinct())
-    groups = members.groupBy("leader").agg(size, F.ceil(F.sum("load")).alias("blocks"))
-    return settle(join_groups(members, groups, "leader", "size", "node"))
+    members = _with_leaders(banded, F.count("*") > 1)
+    size, blocks = F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks")
+    groups = settle(members.groupBy("leader").agg(size, blocks))
+    return settle(join_lookup(members, groups, "leader", "size", "node"))
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
@@ -172,13 +192,16 @@ def _link_across_tiles(
     members: DataFrame, roots: DataFrame, texts: DataFrame, settings: NearSettings
 ) -> DataFrame:
     """The roots once the pairs that no tile has held yet are verified too."""
-    undecided = _undecided(_with_root(members, roots))
+    undecided = _undecided(settle(_with_root(members, roots)))
     if not undecided.count():
         return roots
-    suspects = undecided.select("node", "root").distinct().join(texts, "node")
+    prefixes = _prefixes(undecided.select("node", "root").distinct().join(texts, "node"), settings)
+    if not prefixes.count():
+        return roots
     # Groups with the same largest class would mostly repeat each other's pairs.
-    united = undecided.select(F.col("largest").alias("leader"), "node", "root", "load").distinct()
-    undecided = _undecided(united.join(_able_to_link(suspects, settings), "node"))
+    united = undecided.select("largest", "node", "root", "load").distinct().join(prefixes, "node")
+    entries = united.select("node", "root", "load", F.xxhash64("largest", "shingle").alias("bucket"))
+    undecided = _undecided(_with_leaders(entries, F.min("root") < F.max("root")))
     if not undecided.count():
         return roots
 
@@ -194,7 +217,6 @@ def _link_across_tiles(
 
 def _undecided(members: DataFrame) -> DataFrame:
     """The members of groups with several classes, and the blocks in and outside the largest."""
-    members = settle(members.select("leader", "node", "root", "load"))
     groups = settle(
         members.groupBy("leader", "root")
         .agg(F.sum("load").alias("load"), F.count("*").alias("size"))
@@ -207,11 +229,22 @@ def _undecided(members: DataFrame) -> DataFrame:
         )
         .where(F.col("outside_blocks") > 0)
     )
-    return settle(join_groups(members, groups, "leader", "size", "node"))
+    return settle(join_lookup(members, groups, "leader", "size", "node"))
+
+
+def _contested(held: DataFrame, *facts: Column) -> DataFrame:
+    """The rows whose ``shingle`` several classes hold, with its ``holders`` and other ``facts``."""
+    is_contested = (F.min("root") < F.max("root")).alias("is_contested")
+    shingles = held.groupBy("shingle").agg(F.count("*").alias("holders"), *facts, is_contested)
+    return join_lookup(held, settle(shingles.where("is_contested")), "shingle", "holders", "node")
 
 
-def _able_to_link(suspects: DataFrame, settings: NearSettings) -> DataFrame:
-    """The nodes that have at least the threshold's share of their shingles in other classes too."""
+def _prefixes(suspects: DataFrame, settings: NearSettings) -> DataFrame:
+    """Each ``node`` with every ``shingle`` that could be the rarest it shares with a new partner.
+
+    The overlap with such a partner is at most this shingle and the node's commoner ones. That
+    bounds the partner's size by the node's ``reach``, and the other way round.
+    """
 
     def occurrences(texts: pa.Array) -> list:
         bags = bag_minhash.shingle_bags(texts, settings.shingle_words)
@@ -219,11 +252,12 @@ def _able_to_link(suspects: DataFrame, settings: NearSettings) -> DataFrame:
 
     bags = settle(with_text_results(suspects, occurrences, "bag array<long>").drop("text"))
     held = bags.select("node", "root", F.size("bag").alias("of"), F.explode("bag").alias("shingle"))
-    contested = settle(
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min("root") < F.max("root")).alias("is_contested"))
-        .where("is_contested")
-    )
-    shared = join_groups(held.drop("root"), contested, "shingle", "holders", "node")
-    counts = shared.groupBy("node", "of").count()
-    return counts.where(F.col("count") / F.col("of") >= settings.threshold).select("node")
+    threshold, size = settings.threshold * (1 - _ROUNDING), F.col("of")
+    overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    reach = (overlap * (1 + 1 / threshold) - size).alias("reach")
+    ranked = _contested(held).select(*held.columns, reach)
+    rarest = settle(ranked.where(F.col("reach") >= threshold * size))
+
+    bounded = _contested(rarest, F.min(size).alias("least_of"), F.max("reach").alias("most_reach"))
+    may_link = (F.col("least_of") <= F.col("reach")) & (size <= F.col("most_reach"))
+    return settle(bounded.where(may_link).select("node", "shingle"))

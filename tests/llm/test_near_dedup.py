@@ -12,7 +12,7 @@ from reqsift.llm import bag_minhash, components, jobs, near_dedup
 from reqsift.llm.near_dedup import NearSettings
 from reqsift.sources.tables import read_table
 from tests.comparing import tuples
-from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, frame, prose, unspaced, with_clashing_columns
 
 
 def bag(text, width=5):
@@ -93,6 +93,38 @@ def test_pairs_of_one_bucket_meet_across_its_tiles(spark):
     assert tuples(near_dedup.mark_near_copies(docs, divided)) == expected
 
 
+def templated(count, own_words):
+    """Pages that are a common template with some words of their own, which few others share."""
+    draw = random.Random(4)
+    template = prose(draw, 174)
+    lines = [prose(draw, 12, "xc") for _ in range(count // 3)]
+    texts = (f"{template} {draw.choice(lines)} {prose(draw, own_words(draw), 'xb')}" for _ in lines * 3)
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("fewest", [18, 1], ids=["none near", "the short ones near"])
+def test_the_texts_verified_grow_in_proportion_to_the_pages_of_a_template(spark, monkeypatch, fewest):
+    verified, verify = [], near_dedup._verified_links
+
+    def counting(tiles, *rest):
+        verified[-1] += tiles.count()
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(near_dedup, "_verified_links", counting)
+    for count in (300, 2_400):
+        verified.append(0)
+        rows = templated(count, lambda draw: draw.randint(fewest, 40))
+        marked = near_dedup.mark_near_copies(frame(spark, rows), NearSettings(tile_texts=32))
+        assert count > 300 or tuples(marked) == brute_force(rows)
+    assert verified[0] <= 10 * 300 and verified[1] <= 10 * 2_400
+
+
+def test_near_copies_are_found_in_scripts_without_spaces(spark):
+    text, other = (unspaced(random.Random(seed), 2_000) for seed in (5, 6))
+    rows = list(enumerate([text, text[:900] + "川" + text[901:], other]))
+    assert [row[1] for row in tuples(near_dedup.mark_near_copies(frame(spark, rows)))] == [0, 0, 2]
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_to_the_end(spark):
     words, draw = [f"w{n}" for n in range(14)], random.Random(2)
     start = prose(draw, 30_000)
