@@ -26,10 +26,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in text order."""
-    file_system, location = _locate(spark, pattern)
-    return [found.getPath().toString() for found in file_system.globStatus(location) or ()]
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """The URI of the place that Spark takes a path to mean."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -39,13 +39,6 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is still free."""
-    file_system, location = _locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
-        raise OSError(f"Could not rename {path} to {new_path}")
-
-
 def fingerprint(spark: SparkSession, path: str) -> dict:
     """A digest of the names, sizes and times of a table's files, which shows when it changes."""
     listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
