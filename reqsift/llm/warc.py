@@ -2,28 +2,34 @@
 
 Only headers are shuffled by payload digest to choose each payload's original. Every other page
 with that payload becomes a revisit record, which names the original and stores no payload.
+
+If the repeated digests are few, they are broadcast and every payload is written where it lies.
+Otherwise only those pages go through a join that pass a Bloom filter of the repeated digests.
 """
 
 import gzip
 import io
+import math
 import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
-from itertools import groupby
-from operator import itemgetter
+from itertools import count
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reqsift.llm import warc_records
 from reqsift.llm.arrays import CHUNK_BYTES
-from reqsift.llm.frames import join_groups, map_batches, settle, whole_text
+from reqsift.llm.frames import is_small, join_groups, map_batches, settle, whole_text
 from reqsift.sources import files
+from reqsift.sources.tables import table_path
 
 RECORD = pa.schema(
     {
@@ -39,7 +45,11 @@ RECORD = pa.schema(
     }
 )
 
-_MEMBER = pa.schema({"part": pa.int32(), "member": pa.binary()})
+# The Bloom filter has at most so many words of 64 bits, which is enough for 30 million digests.
+FILTER_WORDS = 1 << 22
+
+_DIGESTS_PER_WORD = 4
+_BITS_PER_DIGEST = 4
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 4
@@ -61,7 +71,12 @@ def write_archives(
     Null html is the empty payload, and a missing URL becomes ``about:blank``. Other columns are
     ignored. Each record is a gzip member of a ``.warc.gz`` file of about ``archive_bytes`` at most.
     An empty table gives a folder without archives.
+
+    Tasks write and name their own files, so ``folder`` must lie where Arrow can write too: on a
+    shared mount, HDFS, S3, GCS or Azure. The table ``manifest``, which lists them, comes last.
     """
+    if files.exists(pages.sparkSession, folder):
+        raise FileExistsError(f"The folder {folder} already exists")
     payload = whole_text("html").cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -69,53 +84,84 @@ def write_archives(
         F.sha2(payload, 256).alias("digest"),
         payload.alias("payload"),
     )
-    first = F.min(F.struct(F.isnull("page_id").alias("is_last"), "page_id", "url"))
+    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    uri = re.sub("^s3[an]:", "s3:", files.absolute_uri(pages.sparkSession, folder))
+
+    def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = f"pages-{TaskContext.get().partitionId():06d}"
+        return _store(_records(batches, f"{uri} {date} {task}", date), uri, task, archive_bytes)
+
+    # In a fixed order, a task that is run again writes the same files.
+    matched = _with_originals(rows, min_revisit_bytes).sortWithinPartitions("page_id", "url", "digest")
+    manifest = map_batches(matched, store, "archive string, records long, bytes long")
+    manifest.hint("rebalance").write.parquet(table_path(folder, "manifest"))
+
+
+def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Add the ``original`` of each repeated payload. Equal ``rows`` of that page come as one."""
+    page = F.struct(F.isnull("page_id").alias("is_last"), "page_id", "url", "rows")
     originals = settle(
         rows.where(F.length("payload") >= min_revisit_bytes)
+        .groupBy("digest", "page_id", "url")
+        .agg(F.count("*").alias("rows"))
         .groupBy("digest")
-        .agg(first.alias("original"), F.count("*").alias("pages"))
+        .agg(F.min(page).alias("original"), F.sum("rows").alias("pages"))
         .where(F.col("pages") > 1)
     )
-    matched = join_groups(rows, originals, "digest", "pages", F.struct("page_id", "url"), "left")
-    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    if is_small(originals):
+        matched = rows.join(F.broadcast(originals), "digest", "left")
+    else:
+        screened = _screened(rows, originals)
+        suspects, spread_by = screened.where("may_repeat"), F.struct("page_id", "url")
+        joined = join_groups(suspects, originals, "digest", "pages", spread_by, "left")
+        matched = joined.unionByName(screened.where("NOT may_repeat"), allowMissingColumns=True)
+
+    is_tied = F.coalesce(F.col("original.rows") > 1, F.lit(False))
+    if originals.where(is_tied).count():
+        is_tied &= F.struct("page_id", "url") == F.struct("original.page_id", "original.url")
+        tied = matched.where(is_tied).dropDuplicates(["digest"])
+        matched = matched.where(~is_tied).unionByName(tied)
+    return matched.select(*rows.columns, "original")
 
-    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(_members(_records(batches, date), archive_bytes), _MEMBER)
 
-    ordered = matched.sortWithinPartitions("page_id", "url", "digest")
-    members = map_batches(ordered, compress, from_arrow_schema(_MEMBER))
-    # The text sink copies bytes as they are, and commits each task's files once on any file system.
-    writer = members.withColumn("member", F.col("member").cast("string")).write
-    writer.partitionBy("part").text(folder, compression="none", lineSep="\0")
-    for number, path in enumerate(files.matches(pages.sparkSession, f"{folder}/part=*/part-*")):
-        name = f"{path.rpartition('/')[0]}/pages-{number:06d}.warc.gz"
-        files.rename(pages.sparkSession, path, name)
+def _screened(rows: DataFrame, originals: DataFrame) -> DataFrame:
+    """Add ``may_repeat``, which is true for all digests of ``originals`` and for few others."""
+    words = min(math.ceil(originals.count() / _DIGESTS_PER_WORD), FILTER_WORDS)
+    word = F.pmod(F.xxhash64("digest"), words).alias("word")
+    bits = (f"shiftleft(1L, pmod(hash(digest, {number}), 64))" for number in range(_BITS_PER_DIGEST))
+    mask = F.expr(" | ".join(bits))
+    bloom = settle(originals.groupBy(word).agg(F.bit_or(mask).alias("bits")))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
+    return probed.select(*rows.columns, mask.eqNullSafe(mask.bitwiseAND(F.col("bits"))).alias("may_repeat"))
 
 
-def _record_id(page_id: int | None, url: str, digest: str, repeat: int) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {repeat} {digest} {url}').urn}>"
+def _record_id(*facts: object) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(map(str, facts))).urn}>"
 
 
 def _target(url: str) -> str:
     return _UNSAFE_IN_URI.sub(lambda found: quote(found[0]), url) or "about:blank"
 
 
-def _records(batches: Iterable[pa.RecordBatch], date: str) -> Iterator[bytes]:
-    pages = (
-        page
-        for batch in batches
-        for start in range(0, len(batch), _ROWS_PER_STEP)
-        for page in batch.slice(start, _ROWS_PER_STEP).to_pylist()
-    )
-    for _, equal_rows in groupby(pages, itemgetter("page_id", "url", "digest")):
-        for repeat, page in enumerate(equal_rows):
-            yield _record(page, repeat, date)
-
-
-def _record(page: dict, repeat: int, date: str) -> bytes:
-    original = page["original"] or page
-    own_id = _record_id(page["page_id"], page["url"], page["digest"], repeat)
-    original_id = _record_id(original["page_id"], original["url"], page["digest"], 0)
+def _records(batches: Iterable[pa.RecordBatch], task: str, date: str) -> Iterator[bytes]:
+    """An original's id follows from its page, so that any task can name it; others are numbered."""
+    fresh_ids = (_record_id(task, number) for number in count())
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_STEP):
+            for page in batch.slice(start, _ROWS_PER_STEP).to_pylist():
+                if not (original := page["original"]):
+                    yield _record(page, date, next(fresh_ids))
+                    continue
+                place, revisits = (original["page_id"], original["url"]), 1
+                original_id = _record_id(date, page["digest"], *place)
+                if place == (page["page_id"], page["url"]):
+                    yield _record(page, date, original_id)
+                    revisits = original["rows"] - 1
+                for _ in range(revisits):
+                    yield _record(page, date, next(fresh_ids), original_id)
+
+
+def _record(page: dict, date: str, own_id: str, original_id: str | None = None) -> bytes:
     head = warc_records.http_head(len(page["payload"]))
     fields = {
         "WARC-Type": "response",
@@ -126,31 +172,39 @@ def _record(page: dict, repeat: int, date: str) -> bytes:
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "Content-Type": "application/http; msgtype=response",
     }
-    if own_id == original_id:
+    if not original_id:
         return warc_records.format_record(fields, head + page["payload"])
     reference = {
         "WARC-Type": "revisit",
         "WARC-Profile": warc_records.IDENTICAL_PAYLOAD,
         "WARC-Refers-To": original_id,
-        "WARC-Refers-To-Target-URI": _target(original["url"]),
+        "WARC-Refers-To-Target-URI": _target(page["original"]["url"]),
         "WARC-Refers-To-Date": date,
     }
     return warc_records.format_record(fields | reference, head)
 
 
-def _members(records: Iterable[bytes], archive_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Each record's archive within the task, and its gzip member without the closing zero byte.
-
-    The sink puts that byte back as its line separator. It is the top byte of the record's size, so
-    a record of 16 MiB or more is followed by an empty member, which ends in one.
-    """
-    written = 0
-    for record in records:
-        member = gzip.compress(record, _GZIP_LEVEL, mtime=0)
-        if member[-1]:
-            member += gzip.compress(b"", mtime=0)
-        yield written // archive_bytes, member[:-1]
-        written += len(member)
+def _store(
+    records: Iterator[bytes], uri: str, task: str, archive_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Write a task's archives, and list them. Each gets its name only once it is complete."""
+    file_system, folder = FileSystem.from_uri(uri)
+    for number, first in enumerate(records):
+        name, draft = f"{task}-{number:05d}.warc.gz", f"{folder}/.{task}-{uuid.uuid4().hex}"
+        file_system.create_dir(folder)
+        with file_system.open_output_stream(draft, buffer_size=CHUNK_BYTES) as archive:
+            held, size = 1, archive.write(_member(first))
+            while size < archive_bytes and (record := next(records, None)):
+                held, size = held + 1, size + archive.write(_member(record))
+        if file_system.get_file_info(f"{folder}/{name}").type == FileType.NotFound:
+            file_system.move(draft, f"{folder}/{name}")
+        else:
+            file_system.delete_file(draft)
+        yield pa.record_batch({"archive": [name], "records": [held], "bytes": [size]})
+
+
+def _member(record: bytes) -> bytes:
+    return gzip.compress(record, _GZIP_LEVEL, mtime=0)
 
 
 def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -6,10 +6,11 @@ import zlib
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 
-from reqsift.llm import jobs, jobs_sql, warc
-from tests.comparing import assert_matches_sql, tuples
+from reqsift.llm import frames, jobs, jobs_sql, warc
+from reqsift.sources.tables import read_table
+from tests.comparing import assert_matches_sql, rows_through, tuples
 from tests.llm.corpus import ODD_TEXTS, data_folder, frame, with_clashing_columns
 
 PAGE = "<p>" + "é" * 60 + "</p>"
@@ -37,22 +38,37 @@ def test_sample_pages_match_the_sql(spark, sample_data):
     assert_matches_sql(listed, jobs_sql.ARCHIVED_PAGES, sample_data)
 
 
-def test_odd_pages_match_the_sql(spark, tmp_path):
+@pytest.mark.parametrize("limit", [frames.BROADCAST_BYTES, 0], ids=["broadcast", "filtered"])
+def test_odd_pages_match_the_sql(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
     htmls = [PAGE] * 400 + [*ODD_TEXTS, "a" * 99, "a" * 100, "é" * 50, LOOKS_LIKE_A_RECORD] * 2
     rows = [(200 - n, f"http://a.test/{n}" if n % 3 else None, h) for n, h in enumerate(htmls)]
-    rows += [rows[399], rows[399], rows[0], (None, "x", PAGE), (None, None, "b" * 100)]
+    rows += [rows[399], rows[399], rows[0], (None, "x", PAGE), *[(None, None, "b" * 100)] * 2]
     data = data_folder(tmp_path, pages=rows)
     listed = jobs.archive_pages(spark, data)
     assert_matches_sql(listed.drop("record_id"), jobs_sql.ARCHIVED_PAGES, data)
     assert listed.select("record_id").distinct().count() == len(rows)
 
 
+@pytest.mark.parametrize(("limit", "most"), [(frames.BROADCAST_BYTES, 0), (0, 400)])
+def test_pages_that_repeat_nothing_are_not_shuffled(spark, monkeypatch, session_options, limit, most):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    payload = "repeat(string(if(id < 200, id % 100, id)), 100)"
+    columns = "id AS page_id", "'' AS url", f"sha2({payload}, 256) AS digest", f"{payload} AS payload"
+    matched = warc._with_originals(spark.range(5_000).selectExpr(*columns), 100)
+    assert rows_through(matched, "Exchange", "shuffleRecordsWritten") <= most
+    assert (matched.count(), matched.where("original IS NOT NULL").count()) == (5_000, 200)
+
+
 def test_every_payload_comes_back_from_archives_of_bounded_size(spark, tmp_path):
     htmls = [PAGE, *ODD_TEXTS, LOOKS_LIKE_A_RECORD] * 2 + ["y" * (1 << 24)]
     rows = [(n, f"http://a.test/{n} \r\nWARC-Type: x", html) for n, html in enumerate(htmls)]
     pages = with_clashing_columns(frame(spark, rows, "pages"), "digest", "payload", "original")
     warc.write_archives(pages, str(tmp_path / "out"), archive_bytes=2_000)
-    assert len(list(tmp_path.rglob("*.warc.gz"))) > 3
+    sizes = sorted((path.name, path.stat().st_size) for path in tmp_path.rglob("*.warc.gz"))
+    manifest = read_table(spark, str(tmp_path / "out"), "manifest")
+    assert len(sizes) > 3 and tuples(manifest.select("archive", "bytes")) == sizes
     records = warc.read_archives(spark, tmp_path / "out").checkpoint()
     assert tuples(warc.resolve_revisits(records).select("page_id", "url", "payload")) == [
         (n, f"http://a.test/{n}%20%0D%0AWARC-Type:%20x", (html or "").encode())
@@ -74,10 +90,23 @@ def test_a_revisit_names_its_original_and_holds_no_payload(spark, tmp_path):
     assert records["revisit"]["WARC-Refers-To"] == records["response"]["WARC-Record-ID"]
     assert records["revisit"]["WARC-Refers-To-Target-URI"] == "http://a.test/"
     assert records["revisit"]["WARC-Date"] == "2025-03-03T00:00:00Z"
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         warc.write_archives(pages, str(tmp_path / "out"))
 
 
+def test_a_task_that_fails_halfway_and_runs_again_leaves_each_record_once(tmp_path):
+    records = [foreign_record("response", n, block=str(n) * 50) for n in range(9)]
+
+    def failing():
+        yield from records[:5]
+        raise OSError("This failure is made up for the test")
+
+    with pytest.raises(OSError, match="made up"):
+        list(warc._store(failing(), tmp_path.as_uri(), "task", archive_bytes=150))
+    list(warc._store(iter(records), tmp_path.as_uri(), "task", archive_bytes=150))
+    assert sorted(members(tmp_path)) == records
+
+
 def test_revisits_of_other_writers_are_resolved_by_digest(spark, tmp_path):
     digest = "WARC-Payload-Digest: sha1:AAAA"
     (tmp_path / "crawl.warc").write_bytes(
