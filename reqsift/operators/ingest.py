@@ -16,16 +16,21 @@ ORIGIN = ("line_id", "file_name", "line_no")
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _PLAIN_TEXT = r'[^",\r\n]*+'
-_FIELD = f'(?>"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+FIELD = f'(?>"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _LABEL_FIELD = '(?>"[01]?"|[01]?)'
 _FIELD_TEXT = f',"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})'
 
 
 def _record_of(label_field: str) -> str:
-    fields = [label_field if name == "classification" else _FIELD for name in CAPTURE_COLUMNS]
+    fields = [label_field if name == "classification" else FIELD for name in CAPTURE_COLUMNS]
     return r"\A" + ",".join(fields) + r"\z"
 
 
+def _origin(lines: DataFrame) -> list[str]:
+    """Records that were cut from files also know their ``last_line``."""
+    return [name for name in (*ORIGIN, "last_line") if name in lines.columns]
+
+
 def is_header() -> Column:
     """Whether an uploaded line is the header of its file."""
     return F.col("line_no") == 1
@@ -39,7 +44,7 @@ def with_status(lines: DataFrame) -> DataFrame:
         F.when(is_header(), "header")
         .when(record.isNull() | (record == ""), "blank")
         .when(record.rlike(_record_of(_LABEL_FIELD)), "ok")
-        .when(record.rlike(_record_of(_FIELD)), "bad_label")
+        .when(record.rlike(_record_of(FIELD)), "bad_label")
         .otherwise("bad_shape"),
     )
 
@@ -72,7 +77,7 @@ def parsed(checked: DataFrame) -> DataFrame:
         for place, field in enumerate(CAPTURE)
     ]
     unparsed = F.when(~is_good, F.col("record")).alias("record")
-    return split.select(*ORIGIN, *ID_AND_TIMES, *typed, unparsed, "status")
+    return split.select(*_origin(checked), *ID_AND_TIMES, *typed, unparsed, "status")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -83,7 +88,8 @@ def accepted(checked: DataFrame) -> DataFrame:
 def rejected(checked: DataFrame) -> DataFrame:
     """The rejected records, unparsed, with their origin and the ``reason``."""
     status = F.col("status")
-    return checked.where(status.isin(*REJECTIONS)).select(*ORIGIN, status.alias("reason"), "record")
+    bad = checked.where(status.isin(*REJECTIONS))
+    return bad.select(*_origin(checked), status.alias("reason"), "record")
 
 
 def outcomes(lines: DataFrame, good: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
+from reqsift.operators.records import split_records
+from reqsift.plans import stages
 from reqsift.sources import schemas
-from reqsift.sources.csv_files import read_foreign_csv
+from reqsift.sources.csv_files import read_foreign_csv, read_lines
+from reqsift.sources.results import ResultFolder
 from reqsift.sources.tables import read_table, require_columns, table_path
 
 LAYOUTS = {
@@ -16,12 +19,34 @@ LAYOUTS = {
 }
 
 
+def ingest_capture_files(
+    spark: SparkSession, data_dir: str, csv_path: str, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Take a capture CSV file, or a folder of them, through the checked ingest into ``data_dir``.
+
+    A large file is read by many tasks, though its fields may hold line breaks. Reading resumes right
+    after a broken line, even one with an unclosed quote. The good records become the part
+    ``status=ok`` of ``checked_lines``, which later jobs read as raw requests. The others are copied
+    to ``quarantine``, with file, lines, reason and text. A rerun replaces both tables.
+
+    Returns every piece of every file with its lines, its status and its fields.
+    """
+    pieces = split_records(read_lines(spark, csv_path), len(schemas.CAPTURE))
+    rejects = ResultFolder(spark, quarantine_dir) if quarantine_dir else None
+    stored = stages.store_checked_lines(ResultFolder(spark, data_dir), pieces, rejects)
+    lines = F.col("line_no").alias("first_line"), "last_line"
+    return stored.select("file_name", *lines, "status", *schemas.CAPTURE_COLUMNS)
+
+
 def import_csv(spark: SparkSession, data_dir: str, table: str, csv_path: str) -> DataFrame:
     """Create one of the request or vector tables from a CSV file, or a folder of them.
 
     Columns are matched by name, except that a raw capture of exactly 17 columns is taken in the
     sensors' order whatever its header says. Where the files have no ids or times, rows are
     numbered, delivery is the time of the file, and the capture time stays null.
+
+    This is for small, sound files: each is read by one task, and a broken record is an error. Real
+    captures belong in ``ingest_capture_files``.
     """
     if table not in LAYOUTS:
         raise ValueError(f"Cannot import '{table}'; choose among {', '.join(LAYOUTS)}")

@@ -14,11 +14,16 @@ from reqsift.sources.results import ResultFolder
 from reqsift.sources.schemas import EXPORTED_REQUESTS, FEATURES
 
 
-def store_checked_lines(results: ResultFolder, lines: DataFrame) -> DataFrame:
-    """Store ``checked_lines``, divided by status, and copy the rejected ones to ``quarantine``."""
+def store_checked_lines(
+    results: ResultFolder, lines: DataFrame, rejects: ResultFolder | None = None
+) -> DataFrame:
+    """Store ``checked_lines``, divided by status, and copy the rejected ones to ``quarantine``.
+
+    The latter goes to the folder ``rejects`` if there is one.
+    """
     checked = ingest.parsed(ingest.with_status(ingest.as_deliveries(lines)))
     stored = results.write_divided("checked_lines", checked, "status", always=["ok"])
-    results.write("quarantine", ingest.rejected(stored))
+    (rejects or results).write("quarantine", ingest.rejected(stored))
     return stored
 
 

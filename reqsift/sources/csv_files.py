@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reqsift.session import apply_query_defaults
+
 # Spark's defaults trim values, escape with backslashes and drop NUL characters inside quotes.
 LOSSLESS = {
     "header": "true",
@@ -43,3 +45,17 @@ def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
     # Spark can check that all files have the same header only if it names every column.
     has_unnamed_column = any(not name.strip('"\r') for name in header.split(","))
     return reader.csv(path, enforceSchema=has_unnamed_column, mode="FAILFAST")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of a file or of all below a folder, with the ``split`` that it was read in.
+
+    A line keeps any CR before its LF. Bytes that are not UTF-8 become U+FFFD.
+    """
+    apply_query_defaults(spark)
+    return spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.unix_micros("_metadata.file_modification_time").alias("modified_micros"),
+        F.make_valid_utf8("value").alias("line"),
+    )

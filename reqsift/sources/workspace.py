@@ -35,6 +35,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into a new table, which Spark can size and read column by column."""
+    spark, path = frame.sparkSession, fresh_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the few actions of a block. Lost parts are recomputed from its lineage."""
