@@ -2,9 +2,9 @@
 
 Each template is indexed by its words of highest inverse document frequency among the templates,
 with their positions. It gets so many of them that no match can lack them all. Every occurrence of
-such a word in a text proposes a start for the template, and postings that agree on a start are one
-candidate. A candidate is a match if enough of the template's IDF weight stands at the right
-relative positions, and all its key phrases stand there word for word.
+such a word in a text proposes the starts that would put it near its place, and postings that agree
+on a start are one candidate. A candidate is a match if enough of the template's IDF weight stands
+at the right relative positions, and all its key phrases stand there word for word.
 
 The index has the size of the templates and goes to every task; texts are never shuffled.
 """
@@ -92,7 +92,9 @@ def _candidates(index: _Index, codes: np.ndarray, rare_at: np.ndarray) -> dict[i
     proposed, by_word = defaultdict(list), rare_at[np.argsort(codes[rare_at])]
     for first, count in zip(*runs(codes[by_word]), strict=True):
         for template, place in index.postings[codes[by_word[first]]]:
-            proposed[template].append(by_word[first : first + count] - place)
+            slack = index.entries[template].slack
+            for shift in range(-slack, slack + 1):
+                proposed[template].append(by_word[first : first + count] - place + shift)
     return {template: np.unique(np.concatenate(starts)) for template, starts in proposed.items()}
 
 

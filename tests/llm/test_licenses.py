@@ -1,6 +1,7 @@
 """The licence scan against SQL, and on notices that were made up or altered for the tests."""
 
 import random
+import re
 
 import pytest
 
@@ -62,6 +63,32 @@ def test_a_match_survives_the_loss_of_any_word_outside_the_key_phrases(spark):
     assert list(map(len, matches(spark, texts, [template]))) == [word != "key" for word in words]
 
 
+def test_the_index_finds_what_sliding_the_template_over_every_position_finds(spark):
+    draw, template = random.Random(2), re.findall(r"\w+", NOTICE.wording)
+
+    def stands(words, places, start):
+        shifts = range(start - 3, start + 4)
+        return any(all(words.get(at + shift) == template[at] for at in places) for shift in shifts)
+
+    def coverages(text):
+        words = dict(enumerate(text.split()))
+        for start in range(-len(template), len(words)):
+            share = sum(stands(words, [at], start) for at in range(len(template))) / len(template)
+            if share >= 0.8 and stands(words, [2, 3, 4], start) and stands(words, [14, 15, 16], start):
+                yield max(start, 0), round(share, 9)
+
+    def altered():
+        choices = ([word, "", "x", f"{word} to x"] for word in template)
+        return "y " * draw.randrange(6) + " ".join(draw.choices(c, [30, 1, 1, 1])[0] for c in choices)
+
+    texts = [altered() for _ in range(300)]
+    found = matches(spark, texts, [NOTICE])
+    assert 100 < sum(map(bool, found)) < 250
+    for text, hits in zip(texts, found, strict=True):
+        expected = set(coverages(text))
+        assert bool(hits) == bool(expected) and {(hit[1], hit[3]) for hit in hits} <= expected
+
+
 def test_the_report_adds_labels_beyond_the_base_ones(spark, tmp_path):
     rows = [(1, "All rights reserved. CC BY-NC, cc by nc."), (2, "No notice here.")]
     report = jobs.scan_licenses(spark, data_folder(tmp_path, documents=rows)).collect()
