@@ -4,6 +4,9 @@ A text has a *strength*, a sum of piecewise linear functions of its signals. It
 another with probability sigmoid(difference of their strengths), so the weights minimise a logistic
 loss on feature differences. Preferences leave the zero of the scale open; a last fit of two
 numbers maps strength to the chance that a text is good.
+
+The signals describe the surface of a text: its characters, its repetition and its lines. They do not
+see meaning or word order, so labels that mark word salad or false statements cannot be learned.
 """
 
 from dataclasses import dataclass
@@ -164,7 +167,7 @@ def with_quantile_cut(scored: DataFrame, quantile: float) -> DataFrame:
     """Add ``kept``: whether a row's ``strength`` reaches that exact quantile of all rows.
 
     At most the share ``quantile`` of the rows is cut; rows that tie at the threshold all stay.
-    The rows are checkpointed, so select only the columns that are needed.
+    A column ``kept`` is replaced. The rows are stored, so select only the columns that are needed.
     """
     if not 0 <= quantile < 1:
         raise ValueError(f"quantile must be at least 0 and below 1, not {quantile}")

@@ -82,10 +82,24 @@ def test_preferences_alone_teach_the_ranking(spark):
     assert all((row.score > 0.5) == (row.doc_id % 4 > 0) for row in rows)
 
 
+def test_the_weights_are_those_of_a_plain_descent_on_the_bradley_terry_loss(spark):
+    draw, penalty = random.Random(3), 0.05
+    pairs = [(prose(draw, 60), junk(draw))[:: 1 if n % 5 else -1] for n in range(40)]
+    table = spark.createDataFrame(pairs, "better string, worse string")
+    model = quality.train_on_pairs(table, penalty=penalty)
+    sides = (measure(pa.array(texts)) for texts in zip(*pairs, strict=True))
+    better, worse = (quality._features(signals, model.knots) for signals in sides)
+    weights = np.zeros(better.shape[1])
+    for _ in range(6_000):
+        wins = np.exp(better @ weights) / (np.exp(better @ weights) + np.exp(worse @ weights))
+        weights += 0.1 * ((1 - wins) @ (better - worse) / len(pairs) - penalty * weights)
+    assert np.allclose(model.weights, weights, atol=1e-6)
+
+
 @pytest.mark.parametrize(("quantile", "cut"), [(0, 0), (0.1, 1), (0.3, 1), (0.4, 4), (0.99, 9)])
 def test_the_quantile_cut_is_exact_and_keeps_ties_together(spark, quantile, cut):
     strengths = [-3.0, 1.0, 1.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]
-    scored = spark.createDataFrame(pa.table({"strength": strengths}))
+    scored = spark.createDataFrame(pa.table({"strength": strengths, "kept": ["own"] * 10}))
     kept = [row[1] for row in tuples(quality.with_quantile_cut(scored, quantile))]
     assert kept == [False] * cut + [True] * (10 - cut)
 
