@@ -9,9 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.llm.arrays import chunks, lists
+from reqsift.llm.arrays import lists, row_chunks
 from reqsift.llm.frames import map_batches, sample_per_label, with_text_results
-from reqsift.llm.words import Words, split_words
+from reqsift.llm.tokens import shared_encoder
+from reqsift.llm.words import Words, lower_words
 
 SLOTS = 1 << 16
 # The domain of everything, under a model that had no labelled row to learn from.
@@ -29,43 +30,46 @@ class DomainModel:
 
 
 def _slots(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    words = split_words(pc.utf8_lower(texts))
+    words = lower_words(texts)
     return words, (words.hashes() % SLOTS).astype(np.intp)
 
 
 def train(examples: DataFrame, label: str, rows_per_domain: int = 2_000) -> DomainModel:
     """Learn the column ``label`` from the words of ``text``, in ``rows_per_domain`` rows at most.
 
-    ``doc_id`` only seeds the sample. Rows without a label are ignored.
+    ``doc_id`` only seeds the sample. Rows without a label are ignored. There may be any number of
+    domains, each of which adds 256 kB to the model.
     """
     named = examples.withColumn(label, F.col(label).cast("string"))
     sample, totals = sample_per_label(named, label, rows_per_domain)
     domains = tuple(totals) or (UNLABELLED,)
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            labels = pc.index_in(batch["label"], pa.array(domains)).to_numpy()
-            for texts in chunks(batch["text"]):
-                words, slots = _slots(texts)
-                cells = np.unique(labels[words.owners] * SLOTS + slots, return_counts=True)
-                labels = labels[len(texts) :]
-                yield pa.record_batch(list(cells), ["cell", "words"])
+        for rows in row_chunks(batches):
+            labels = pc.index_in(rows["label"], pa.array(domains)).to_numpy().astype(np.int64)
+            words, slots = _slots(rows["text"])
+            cells = np.unique(labels[words.owners] * SLOTS + slots, return_counts=True)
+            yield pa.record_batch(list(cells), ["cell", "words"])
 
     partial = map_batches(sample, count_words, "cell long, words long")
     summed = partial.groupBy("cell").agg(F.sum("words").alias("words")).toArrow()
-    counts = np.zeros((len(domains), SLOTS))
+    counts = np.zeros((len(domains), SLOTS), np.float32)
     counts.flat[summed["cell"].to_numpy()] = summed["words"].to_numpy()
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return DomainModel(domains, np.log(shares + _SMOOTHING / SLOTS).astype(np.float32))
+    return DomainModel(domains, np.log(shares + _SMOOTHING / SLOTS))
 
 
-def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """Add ``tokens``, the words of the whole ``text``, and ``posteriors`` in the model's order.
+def with_posteriors(
+    docs: DataFrame, model: DomainModel, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Add the ``tokens`` of the whole ``text``, and its ``posteriors`` in the model's order.
 
+    Tokens are the ids that packing gives a text, its end included; without a tokenizer, its words.
     Words are far from independent, so their evidence is divided by the root of their number. A text
     that mixes domains thus belongs partly to each. One without words belongs to all alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)
+    encoder = tokenizer_file and shared_encoder(docs.sparkSession, tokenizer_file)
 
     def judge(texts: pa.Array) -> list:
         words, slots = _slots(texts)
@@ -73,6 +77,7 @@ def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
         evidence = np.column_stack(sums) / np.sqrt(np.maximum(words.counts, 1))[:, None]
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
         posteriors = odds / odds.sum(axis=1, keepdims=True)
-        return [words.counts, lists(posteriors.ravel(), np.full(len(texts), len(sums)))]
+        tokens = encoder().encode(texts)[1] + 1 if encoder else words.counts
+        return [tokens, lists(posteriors.ravel(), np.full(*posteriors.shape))]
 
     return with_text_results(docs, judge, "tokens long, posteriors array<double>")

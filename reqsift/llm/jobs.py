@@ -100,14 +100,15 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 4,096 ids, and list the pieces with a checksum of each.
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The ``TOKENIZER`` in ``tokenizer_dir``, by default the variable ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
-    The tokenizer is read from ``tokenizer_dir``, by default the variable ``TOKENIZER_DIR``.
-    """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into sequences of 4,096 ids, and list the pieces with a checksum of each."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack(docs, tokenizer_file, END_OF_DOCUMENT).select(
+    return packing.pack(docs, tokenizer_file(tokenizer_dir), END_OF_DOCUMENT).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
@@ -135,11 +136,13 @@ def plan_mixture(
     source_weights: Sequence[str] = (),
     budget: float = mixing.Targets.budget,
     max_rate: float = mixing.Targets.max_rate,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Give every document the rate and copies that bring domains and sources to their targets.
 
     Weights are given as ``name=number``; without any they follow the square root of present sizes.
-    By default the domains are the languages. ``domain`` is a document's likeliest one.
+    By default the domains are the languages. ``domain`` is a document's likeliest one. Tokens are
+    the ids that ``pack_sequences`` packs. The last columns say how far the targets were met.
     """
 
     def parsed(weights: Sequence[str]) -> dict[str, float] | None:
@@ -149,17 +152,9 @@ def plan_mixture(
     targets = mixing.Targets(*weights, budget=budget, max_rate=max_rate)
     docs = read_table(spark, data_dir, "documents")
     model = domains.train(docs.where(~is_held_out()), domain_column)
-    names = F.lit(list(model.domains))
-    likeliest = F.get(names, F.array_position("posteriors", F.array_max("posteriors")) - 1)
-    return mixing.plan(docs, model, targets).select(
-        "doc_id",
-        "source",
-        likeliest.alias("domain"),
-        F.array_max("posteriors").alias("posterior"),
-        "tokens",
-        "rate",
-        "copies",
-    )
+    planned = mixing.plan(docs, model, targets, tokenizer_file(tokenizer_dir))
+    posterior = F.array_max("posteriors").alias("posterior")
+    return planned.select([posterior if name == "posteriors" else name for name in planned.columns])
 
 
 def find_near_copies(
@@ -180,7 +175,7 @@ def find_neighbours(
     """
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % query_every == 0)
-    return neighbours.search(neighbours.build_graph(vectors), queries, k)
+    return neighbours.search(neighbours.build_graphs(vectors), queries, k)
 
 
 def find_exact_copies(spark: SparkSession, data_dir: str, keep: str = "largest") -> DataFrame:

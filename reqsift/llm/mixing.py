@@ -8,7 +8,11 @@ The fit is projected gradient descent. The gradient at a document is its members
 residuals, so a rate follows from the steps taken so far and is never stored. The residuals of the
 domains are one short vector; those of the sources, which may be any number, are a table that is
 joined to the rows. A step is one pass over a narrow table, in which tasks sum the outcome of
-several step sizes at once.
+several step sizes at once. One of them is so large that it drives every rate to a bound. If even
+that falls short along the gradient, no rates can meet the targets.
+
+Rates are rounded to whole copies by a seeded draw, with a cut for each domain that makes the tokens
+of its copies add up to those of its rates.
 """
 
 import json
@@ -17,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reqsift.llm.domains import DomainModel, with_posteriors
@@ -25,9 +29,13 @@ from reqsift.llm.frames import join_groups, settle, uniform_draw
 
 logger = logging.getLogger(__name__)
 
+MET, OUT_OF_REACH, UNCONVERGED = "met", "out_of_reach", "unconverged"
+
 # The smallest size always lowers the loss, because a document's memberships add up to two.
-_STEP_SIZES = 2.0 ** np.arange(-1, 7, 0.5)
-# A table of sources that can grow beyond this size takes a salted join instead.
+_STEP_SIZES = np.append(2.0 ** np.arange(-1, 7, 0.5), 1e15)
+_LEAST_GAIN = 1e-9
+_LOTS = 1 << 14
+# A table of sources beyond this size takes a salted join instead.
 BROADCAST_BYTES = 8 << 20
 
 
@@ -38,7 +46,8 @@ class Targets:
     ``domain_weights`` and ``source_weights`` are relative; a name that they lack gets nothing.
     Where they are None, a weight is the present token count to the power ``smoothing``, and null
     counts as one more source. ``budget`` is the size of the mixture as a share of the corpus's
-    tokens.
+    tokens. The targets are met when all misses add up to at most ``tolerance`` of it. The fit takes
+    as many steps as it needs, unless ``max_steps`` is given.
     """
 
     domain_weights: Mapping[str, float] | None = None
@@ -46,6 +55,8 @@ class Targets:
     smoothing: float = 0.5
     budget: float = 1.0
     max_rate: float = 4.0
+    tolerance: float = 0.002
+    max_steps: int | None = None
 
 
 @dataclass(frozen=True)
@@ -54,17 +65,25 @@ class Mixture:
 
     ``steps``, ``wanted`` and ``expected`` run over the domains. ``sources`` holds the same for each
     value of ``source_key``, with its ``rows`` and ``present`` tokens. ``wanted`` and ``expected``
-    are tokens; they differ where the targets cannot be met.
+    are tokens, and the ``outcome`` says why they differ if they do. ``source_bytes`` measures the
+    table of the ``source_count`` sources before any step.
     """
 
     sources: DataFrame
     source_key: Column
-    has_few_sources: bool
+    source_count: int
+    source_bytes: int
     first_rate: float
     max_rate: float
     steps: tuple[np.ndarray, ...]
     wanted: np.ndarray
     expected: np.ndarray
+    outcome: str = UNCONVERGED
+
+    @property
+    def has_few_sources(self) -> bool:
+        """Whether the table of sources may be broadcast."""
+        return self.source_bytes + 8 * len(self.steps) * self.source_count <= BROADCAST_BYTES
 
     def rated(self, members: DataFrame, *of_source: Column) -> DataFrame:
         """Add each row's ``rate``, from its ``posteriors`` and ``source``, and ``of_source``."""
@@ -74,7 +93,7 @@ class Mixture:
         if self.has_few_sources:
             joined = rows.join(F.broadcast(sources), "_source", "left")
         else:
-            varied = [name for name in ("doc_id", "tokens", "posteriors") if name in rows.columns]
+            varied = [name for name in ("draw", "tokens", "posteriors") if name in rows.columns]
             joined = join_groups(rows, sources, "_source", "_rows", F.struct(*varied), "left")
         pulls = F.zip_with(_vectors(self.steps), F.coalesce("_steps", F.array()), _pull)
         rate = F.aggregate(pulls, F.lit(self.first_rate), lambda at, pull: self.project(at + pull))
@@ -138,7 +157,7 @@ def _sums(parts: Column | str, length: int, factor: Column | int = 1) -> Column:
 
 
 def _first_mixture(
-    members: DataFrame, domains: Sequence[str], targets: Targets, max_steps: int
+    members: DataFrame, domains: Sequence[str], targets: Targets
 ) -> tuple[Mixture, np.ndarray]:
     """The mixture that gives all rows one rate, and the present tokens of the domains."""
     key = _source_key(targets.source_weights)
@@ -148,9 +167,9 @@ def _first_mixture(
         _sums("posteriors", len(domains), F.col("tokens")),
     )
     sizes = settle(_with_weights(sizes, targets))
-    row_bytes = F.octet_length("_source") + 8 * (max_steps + 8)
+    row_bytes = F.octet_length("_source") + 64
     totals = F.sum("present"), F.sum("weight"), F.sum(row_bytes), _sums("by_domain", len(domains))
-    tokens, weight, size, present = sizes.agg(*totals).first()
+    count, tokens, weight, size, present = sizes.agg(F.count("*"), *totals).first()
     present, budget = np.array(present), targets.budget * (tokens or 0)
     whole = weight if weight and targets.source_weights is None else 1.0
 
@@ -164,9 +183,8 @@ def _first_mixture(
         F.array().cast("array<double>").alias("steps"),
     )
     wanted = budget * _shares(targets.domain_weights, domains, present, targets.smoothing)
-    are_few = (size or 0) <= BROADCAST_BYTES
-    mixture = Mixture(sources, key, are_few, rate, targets.max_rate, (), wanted, rate * present)
-    return mixture, present
+    table = sources, key, count, size or 0
+    return Mixture(*table, rate, targets.max_rate, (), wanted, rate * present), present
 
 
 def _try_steps(members: DataFrame, mixture: Mixture, direction: np.ndarray) -> DataFrame:
@@ -186,89 +204,142 @@ def _try_steps(members: DataFrame, mixture: Mixture, direction: np.ndarray) -> D
     else:
         joined = summed.join(mixture.sources, "_source")
     moved = {"steps": F.array_append("steps", F.col("size") * own), "expected": F.col("drawn")}
-    return settle(joined.withColumns(moved))
+    return settle(joined.withColumns(moved | {"direction": own}))
 
 
-def fit(
-    members: DataFrame,
-    domains: Sequence[str],
-    targets: Targets = Targets(),
-    tolerance: float = 0.002,
-    max_steps: int = 40,
-) -> Mixture:
+def fit(members: DataFrame, domains: Sequence[str], targets: Targets = Targets()) -> Mixture:
     """Fit rates to all rows of a stored table of ``source``, ``tokens`` and ``posteriors``.
 
-    It stops when all misses add up to at most ``tolerance`` of the budget, or when a step no longer
-    helps. Targets that are out of reach are approached as far as possible, with a warning.
+    The outcome is ``MET``, or ``OUT_OF_REACH`` if that is proven and the targets are approached as
+    far as they can be, or ``UNCONVERGED`` if the steps ran out first. The last two are also logged.
     """
-    mixture, present = _first_mixture(members, domains, targets, max_steps)
+    mixture, present = _first_mixture(members, domains, targets)
     wanted, budget = mixture.wanted, targets.budget * present.sum()
-    gap = F.col("wanted") - F.col("expected")
+    gap, allowed = F.col("wanted") - F.col("expected"), targets.tolerance * budget
     source_loss = F.sum(gap * gap / F.greatest("present", F.lit(1))).alias("loss")
     # Counted from a miss of the whole budget, which leaves in the targets of absent sources.
     source_gain = F.sum(F.col("wanted") - F.abs(gap)).alias("gain")
+    source_shortfall = F.sum(F.col("direction") * gap).alias("shortfall")
 
     def judged(expected: np.ndarray, sources: Row) -> tuple[float, float]:
         """The loss, and the tokens by which the targets are missed."""
         loss = ((wanted - expected) ** 2 / np.maximum(present, 1))[present >= 1].sum()
         return loss + sources.loss, np.abs(wanted - expected).sum() + budget - sources.gain
 
-    first = mixture.sources.agg(source_loss, source_gain).fillna(0.0).first()
-    loss, missed = judged(mixture.expected, first)
-    while len(mixture.steps) < max_steps and missed > tolerance * budget:
+    in_stock = F.sum(F.when(F.col("present") > 0, F.col("wanted"))).alias("in_stock")
+    first = mixture.sources.agg(source_loss, source_gain, in_stock).fillna(0.0).first()
+    absent = wanted[present < 1].sum() + budget - first.in_stock
+    (loss, missed), outcome = judged(mixture.expected, first), UNCONVERGED
+    while missed > allowed and len(mixture.steps) != targets.max_steps:
         direction = np.where(present >= 1, (wanted - mixture.expected) / np.maximum(present, 1), 0)
         tried = _try_steps(members, mixture, direction)
-        sums = source_loss, source_gain, _sums("by_domain", len(domains))
-        outcomes = sorted(tried.groupBy("trial").agg(*sums).collect())
-        results = np.array([judged(np.array(each.by_domain), each) for each in outcomes])
+        sums = source_loss, source_gain, source_shortfall, _sums("by_domain", len(domains))
+        *trials, utmost = sorted(tried.groupBy("trial").agg(*sums).collect())
+        results = np.array([judged(np.array(each.by_domain), each) for each in trials])
         best = int(results[:, 0].argmin())
-        if results[best, 0] >= (1 - tolerance) * loss:
+        gain = loss - results[best, 0]
+        falls_short = absent > allowed or direction @ (wanted - utmost.by_domain) > -utmost.shortfall
+        if falls_short and (gain <= targets.tolerance * loss or missed <= absent + allowed):
+            outcome = OUT_OF_REACH
+        if outcome == OUT_OF_REACH or gain <= _LEAST_GAIN * loss:
             break
         loss, missed = results[best]
         mixture = replace(
             mixture,
             sources=tried.where(F.col("trial") == best).select(mixture.sources.columns),
             steps=(*mixture.steps, _STEP_SIZES[best] * direction),
-            expected=np.array(outcomes[best].by_domain),
+            expected=np.array(trials[best].by_domain),
         )
-    if missed > tolerance * budget:
-        percent = 100 * missed / budget
-        logger.warning("The mixture misses its targets by %.1f%% of the budget", percent)
-    return mixture
+    if missed <= allowed:
+        return replace(mixture, outcome=MET)
+    percent = 100 * missed / budget
+    logger.warning("The mixture misses its targets by %.1f%% of the budget: %s", percent, outcome)
+    return replace(mixture, outcome=outcome)
+
+
+def _likeliest() -> Column:
+    """The number of a row's likeliest domain; the first of them on a tie."""
+    return (F.array_position("posteriors", F.array_max("posteriors")) - 1).cast("int")
+
+
+def _lot() -> Column:
+    """A number that is in its lower half just as often as a row's rate should be rounded up."""
+    draw, fraction = F.col("draw"), F.col("rate") % 1
+    against, towards = draw * (1 - fraction), fraction * (1 - draw)
+    return F.coalesce(F.floor(_LOTS * F.try_divide(against, against + towards)), F.lit(_LOTS))
 
 
-def with_rates(members: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Add ``rate``, and ``copies``: the rate rounded up or down by a seeded draw on the row."""
-    rated = mixture.rated(members)
-    draw = uniform_draw(seed, "doc_id", "source", "tokens")
-    return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
+def _copies(rated: DataFrame, domains: int) -> Column:
+    """A row's rate, rounded up if its lot is among the lowest of its likeliest domain in ``rated``.
+
+    So many are rounded up that the domain's tokens come as close as they can to those of its rates.
+    """
+    owed = F.sum(F.col("tokens") * (F.col("rate") % 1)).alias("owed")
+    keys = _likeliest().alias("domain"), _lot().alias("lot")
+    lots = rated.groupBy(*keys).agg(F.sum("tokens").alias("tokens"), owed)
+    domain = Window.partitionBy("domain")
+    halfway = F.sum("tokens").over(domain.orderBy("lot")) - F.col("tokens") / 2
+    drawn = lots.withColumn("is_drawn", halfway < F.sum("owed").over(domain)).where("is_drawn")
+    cuts = dict(drawn.where(F.col("lot") < _LOTS).groupBy("domain").max("lot").collect())
+    cut = _vectors([np.array([cuts.get(number, -1) for number in range(domains)])])[0][_likeliest()]
+    return (F.floor("rate") + (_lot() <= cut).cast("int")).cast("int").alias("copies")
+
+
+def _draw(seed: int) -> Column:
+    return uniform_draw(seed, "doc_id", "source", "text").alias("draw")
 
 
-def _members(docs: DataFrame, model: DomainModel) -> DataFrame:
-    return settle(with_posteriors(docs, model).select("doc_id", "source", "tokens", "posteriors"))
+def _members(docs: DataFrame, model: DomainModel, tokenizer_file: str | None, seed: int) -> DataFrame:
+    rows = docs.select("doc_id", "source", "text", _draw(seed))
+    return settle(with_posteriors(rows, model, tokenizer_file).drop("text"))
 
 
 def plan(
-    docs: DataFrame, model: DomainModel, targets: Targets = Targets(), seed: int = 0
+    docs: DataFrame,
+    model: DomainModel,
+    targets: Targets = Targets(),
+    tokenizer_file: str | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """``doc_id``, ``source``, ``tokens``, ``posteriors``, ``rate`` and ``copies`` of every row.
 
-    A null or empty text has no tokens, so it gets a rate but moves no total. A null source counts
-    as a source of its own. Repeated rows each count, and get equal copies. Other columns are
-    ignored, and an empty table gives an empty plan.
+    Then come its likeliest ``domain``, the first by name on a tie, the tokens that are wanted and
+    expected of that domain and of its source, and the ``outcome`` of the fit.
+
+    Tokens are counted in whole texts, as ``with_posteriors`` says. A null text is empty, and belongs
+    to all domains alike. A null source counts as a source of its own. Repeated rows each count, and
+    get equal copies. Other columns are ignored, and an empty table gives an empty plan.
     """
-    members = _members(docs, model)
-    return with_rates(members, fit(members, model.domains, targets), seed)
+    members = _members(docs, model, tokenizer_file, seed)
+    mixture = fit(members, model.domains, targets)
+    of_source = {f"source_{name}": F.col(name) for name in ("wanted", "expected")}
+    rated = mixture.rated(members, *(total.alias(name) for name, total in of_source.items()))
+    of_domains = _vectors([mixture.wanted, mixture.expected])
+    return rated.select(
+        *("doc_id", "source", "tokens", "posteriors", "rate"),
+        _copies(rated, len(model.domains)),
+        F.lit(list(model.domains))[_likeliest()].alias("domain"),
+        of_domains[0][_likeliest()].alias("domain_wanted"),
+        of_domains[1][_likeliest()].alias("domain_expected"),
+        *of_source,
+        F.lit(mixture.outcome).alias("outcome"),
+    )
 
 
 def mix(
-    docs: DataFrame, model: DomainModel, targets: Targets = Targets(), seed: int = 0
+    docs: DataFrame,
+    model: DomainModel,
+    targets: Targets = Targets(),
+    tokenizer_file: str | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Every row, with its columns unchanged, as many times as ``plan`` says.
 
     The texts are classified a second time, which costs less than shuffling them to the plan.
     """
-    mixture = fit(_members(docs, model), model.domains, targets)
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
-    rated = with_rates(with_posteriors(rows, model), mixture, seed)
-    return rated.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    members = _members(docs, model, tokenizer_file, seed)
+    mixture = fit(members, model.domains, targets)
+    copies = _copies(mixture.rated(members), len(model.domains))
+    rows = docs.select(F.struct("*").alias("row"), "source", "text", _draw(seed))
+    counted = mixture.rated(with_posteriors(rows, model)).select("row", copies)
+    return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")

@@ -17,6 +17,8 @@ OFFERS = "node long, neighbours array<long>, scores array<double>"
 LISTS = f"{OFFERS}, point binary, floor double, fresh array<long>, best_fresh_place int"
 MATCHES = "query long, vec_id long, score double"
 
+_PRODUCTS_PER_SUM = 1 << 16
+
 
 def encode_points(vectors: pa.Array, dimensions: int) -> pa.Array:
     """The points of vectors. Floats stay floats, and all other numbers become doubles."""
@@ -36,47 +38,59 @@ def _bounds(column: pa.Array) -> np.ndarray:
     return offsets(pc.list_value_length(column).to_numpy())
 
 
-def _above(scores: np.ndarray, floors: np.ndarray, candidates: np.ndarray) -> tuple:
-    """For each row of scores: how many beat its floor, which candidates they are, their scores."""
-    rows, columns = np.nonzero(scores > floors[:, None])
-    return np.bincount(rows, minlength=len(scores)), candidates[columns], scores[rows, columns]
+def _exact_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products of rows, added from left to right so that equal scores are equal everywhere.
+
+    A matrix product adds in an order of its own.
+    """
+    return 0.0 + np.cumsum(left * right, axis=1)[:, -1]
 
 
-def _offers(receivers: np.ndarray, found: list[tuple]) -> pa.RecordBatch:
-    sizes, neighbours, scores = map(np.concatenate, zip(*found, strict=True))
-    receivers, sizes = receivers[sizes > 0], sizes[sizes > 0]
-    return pa.record_batch(
-        {"node": receivers, "neighbours": lists(neighbours, sizes), "scores": lists(scores, sizes)}
-    )
+def _offers(
+    receivers: np.ndarray, to: np.ndarray, nodes: np.ndarray, scores: np.ndarray
+) -> pa.RecordBatch:
+    """The offers of ``nodes``, each ``to`` one of the receivers, which come in order."""
+    starts, sizes = runs(to)
+    columns = [receivers[to[starts]], lists(nodes, sizes), lists(scores, sizes)]
+    return pa.record_batch(columns, ["node", "neighbours", "scores"])
 
 
 def introduce(batches: Iterable[pa.RecordBatch], degree: int) -> Iterator[pa.RecordBatch]:
-    """Offer each node of a ``pivot`` those of the pivot's other nodes that could enter its list."""
+    """Offer each node of a ``pivot`` those of the pivot's other nodes that could enter its list.
+
+    Two nodes of which neither ``is_new`` there have met before, and are not offered again.
+    """
     for batch in whole_groups(batches, "pivot"):
         nodes, floors = batch["node"].to_numpy(), batch["floor"].to_numpy()
+        is_old = ~batch["is_new"].to_numpy(zero_copy_only=False)
         points, found = decode_points(batch["point"]), []
         for group in spans(batch["pivot"]):
-            scores, floor = points[group] @ points[group].T, floors[group]
+            scores, floor = points[group] @ points[group].T, floors[group, None]
+            scores[np.outer(is_old[group], is_old[group])] = -np.inf
             np.fill_diagonal(scores, -np.inf)
-            if len(scores) > degree and np.count_nonzero(scores > floor) > degree * len(scores):
-                last = np.partition(scores, -degree, axis=1)[:, -degree]
+            if np.count_nonzero(scores > floor) > degree * len(scores):
+                last = np.partition(scores, -degree, axis=1)[:, [-degree]]
                 floor = np.maximum(floor, np.nextafter(last, -np.inf))
-            found.append(_above(scores, floor, nodes[group]))
-        yield _offers(nodes, found)
+            rows, columns = np.nonzero(scores > floor)
+            found.append((group.start + rows, nodes[group][columns], scores[rows, columns]))
+        yield _offers(nodes, *map(np.concatenate, zip(*found, strict=True)))
 
 
 def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Offer each of a node's ``visitors`` those of its ``links`` that could enter their beam."""
+    """Offer each of a node's ``visitors`` the ``links`` that could enter their beam, scored exactly."""
     for batch in filter(len, batches):
         links, visitors = batch["links"].flatten(), batch["visitors"].flatten()
-        nodes, floors = links.field("node").to_numpy(), visitors.field("floor").to_numpy()
         points, queries = (decode_points(side.field("point")) for side in (links, visitors))
         extents = (pairwise(_bounds(batch[name]).tolist()) for name in ("links", "visitors"))
-        found = [
-            _above(queries[first:last] @ points[start:end].T, floors[first:last], nodes[start:end])
-            for (start, end), (first, last) in zip(*extents, strict=True)
-        ]
-        yield _offers(visitors.field("node").to_numpy(), found)
+        floors, pairs = visitors.field("floor").to_numpy(), []
+        for (start, end), (first, last) in zip(*extents, strict=True):
+            is_better = queries[first:last] @ points[start:end].T > floors[first:last, None]
+            pairs.append(np.argwhere(is_better) + [first, start])
+        pairs = np.concatenate(pairs)
+        parts = np.array_split(pairs, 1 + len(pairs) * points.shape[1] // _PRODUCTS_PER_SUM)
+        scores = [_exact_scores(queries[part[:, 0]], points[part[:, 1]]) for part in parts]
+        askers, nodes = (side.field("node").to_numpy() for side in (visitors, links))
+        yield _offers(askers, pairs[:, 0], nodes[pairs[:, 1]], np.concatenate(scores))
 
 
 def _best_ids(ids: np.ndarray, scores: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +105,7 @@ def scan(
 ) -> Iterator[pa.RecordBatch]:
     """Match each of some queries with its ``size`` best ids, by comparing it with every row.
 
-    A matrix product adds in an order of its own. All rows that could rank within its rounding error
-    are therefore added up again from left to right, so that equal scores are equal everywhere.
+    All rows that could rank within the rounding error of a matrix product are scored exactly.
     """
     wanted = decode_points(queries["point"])
     best = [(np.empty(0, np.int64), np.empty(0))] * len(wanted)
@@ -106,7 +119,7 @@ def scan(
             rough, error = points @ query, rounding * np.linalg.norm(query)
             floor = np.partition(np.maximum.reduceat(rough - error, starts), -last)[-last]
             close = rough + error >= floor
-            scores = 0.0 + np.cumsum(points[close] * query, axis=1)[:, -1]
+            scores = _exact_scores(points[close], query)
             best[at] = _best_ids(*map(np.append, best[at], (ids[close], scores)), size)
     askers = np.repeat(queries["node"].to_numpy(), [len(ids) for ids, _ in best])
     ids, scores = map(np.concatenate, zip(*best, strict=True))

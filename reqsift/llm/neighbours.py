@@ -1,33 +1,38 @@
 """Nearest neighbours by inner product, through an NN-descent graph and greedy search on it.
 
 See W. Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
-Measures" (WWW 2011). Every distinct vector is a node of one graph. Each pass of the build joins the
-lists of neighbours with the nodes they name, brings the neighbours of each node together, and lets
-them improve each other's lists. Each hop of a search joins the newcomers in all queries' beams with
-the graph. A pass costs in proportion to the nodes and a hop to the queries; no task holds more than
-the surroundings of some nodes, and every step ends in a reliable checkpoint.
+Measures" (WWW 2011). Every distinct vector is a node of the graph for its length. Each pass of the
+build brings together the neighbours of every node that has a new one, and lets new and old improve
+each other's lists. Each hop of a search sends the newcomers in all queries' beams to their nodes.
+
+A pass shuffles a vector once for each of its links to such a node. A hop reads the whole stored
+graph but shuffles only the queries, and the links of hubs, whose visitors are spread over tasks. No
+task holds more than the surroundings of some nodes, and every step is stored in the shared folder.
 """
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reqsift.llm import neighbour_lists
 from reqsift.llm.frames import join_groups, map_batches, salt_hot_groups, settle, settle_by
 from reqsift.llm.neighbour_lists import LISTS, MATCHES, OFFERS
 from reqsift.operators.ranking import top_per_group
+from reqsift.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
 
+ANSWER = "query_id long, rank int, vec_id long, score double"
 # Lists start as the best of two random groups of about this many nodes.
 FIRST_GROUP_NODES = 384
 ENTRY_POOL = 1_024
-# An exact scan takes as many queries at once as fill about this much with their vectors and answers.
+# An exact scan compares blocks of queries and of rows that fill about this much each.
 SCAN_BYTES = 8 << 20
 
 
@@ -63,7 +68,7 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class Graph:
-    """The indexed ``rows``, and their distinct vectors as ``nodes`` with links."""
+    """The indexed ``rows`` of one length, and their distinct vectors as ``nodes`` with links."""
 
     rows: DataFrame
     nodes: DataFrame
@@ -107,44 +112,44 @@ def _merged(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
     return settle(map_batches(ordered, partial(neighbour_lists.merge, size=size), LISTS))
 
 
-def _nearest_listers(lists: DataFrame, limit: int, *keep: str) -> DataFrame:
+def _nearest_listers(lists: DataFrame, limit: int) -> DataFrame:
     """For each ``listed`` node, the nearest ``limit`` of the nodes that list it.
 
     This is how NN-descent keeps a hub cheap. Tasks apply the limit before the shuffle.
     """
     entries = F.inline(F.arrays_zip("neighbours", "scores")).alias("listed", "score")
-    edges = lists.select("node", *keep, entries)
+    is_new = F.array_contains("fresh", F.col("listed")).alias("is_new")
+    edges = lists.select("node", "fresh", entries).select("node", "listed", "score", is_new)
     return top_per_group(edges, ["listed"], [F.desc("score"), "node"], limit)
 
 
 def _surroundings(lists: DataFrame, degree: int) -> DataFrame:
-    """For every ``pivot``, the nodes that it lists and that list it, with their points.
+    """For every ``pivot`` with a new link, the nodes that it lists and that list it.
 
     This is the join of neighbours with neighbours: any two of these nodes are two steps apart.
     """
-    edges = _nearest_listers(lists, 2 * degree)
-    ends = F.array(F.array("node", "listed"), F.array("listed", "node"))
-    both_ways = edges.select(F.explode(ends).alias("ends"))
-    pivots = both_ways.groupBy(F.col("ends")[0].alias("node")).agg(
-        F.array_distinct(F.collect_list(F.col("ends")[1])).alias("pivots")
-    )
-    members = pivots.join(lists.select("node", "point", "floor"), "node")
-    return members.select(F.explode("pivots").alias("pivot"), "node", "point", "floor")
+    ends = F.explode(F.array(F.array("node", "listed"), F.array("listed", "node"))).alias("ends")
+    pivot, node = F.col("ends")[0].alias("pivot"), F.col("ends")[1].alias("node")
+    edges = _nearest_listers(lists, 2 * degree).select(ends, "is_new").select(pivot, node, "is_new")
+    members = edges.repartition("pivot").groupBy("pivot", "node").agg(F.max("is_new").alias("is_new"))
+    has_news = F.max("is_new").over(Window.partitionBy("pivot"))
+    changed = members.withColumn("has_news", has_news).where("has_news").drop("has_news")
+    return changed.join(lists.select("node", "point", "floor"), "node")
 
 
-def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> Graph:
+def build_graphs(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> list[Graph]:
     """Index all rows of ``vec_id`` and ``embedding``. Equal vectors share a node.
 
-    Rows take no part if the id is null, or if the vector is null, zero, holds a null or non-finite
-    component, or is not of the most common length. Other columns are ignored.
+    Vectors of different lengths have no inner product, so each length has its own graph. Rows take
+    no part if the id is null, or if the vector is null, zero, or holds a null or non-finite
+    component. Other columns are ignored.
     """
-    rows = settle(_usable(vectors))
-    shapes = rows.groupBy(F.size("embedding").alias("dimensions")).agg(
-        F.count_distinct("node").alias("nodes")
-    )
-    dimensions, count = shapes.orderBy(F.desc("nodes"), "dimensions").first() or (1, 0)
-    rows = rows.where(F.size("embedding") == dimensions)
+    rows, length = settle(_usable(vectors)), F.size("embedding")
+    shapes = sorted(rows.groupBy(length).agg(F.count_distinct("node")).collect())
+    return [_graph(rows.where(length == size), size, count, settings) for size, count in shapes]
 
+
+def _graph(rows: DataFrame, dimensions: int, count: int, settings: GraphSettings) -> Graph:
     def improved(lists: DataFrame, groups: DataFrame) -> DataFrame:
         ordered = groups.repartition("pivot").sortWithinPartitions("pivot", "node")
         introduce = partial(neighbour_lists.introduce, degree=settings.degree)
@@ -153,11 +158,11 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
     lists = settle(_empty_lists(rows, dimensions))
     groups = max(1, round(count / FIRST_GROUP_NODES))
     drawn = [2 * F.pmod(F.xxhash64(F.lit(deal), "node"), groups) + deal for deal in (0, 1)]
-    pivot = F.explode(F.array(*drawn)).alias("pivot")
-    lists = improved(lists, lists.select(pivot, "node", "point", "floor"))
+    pivot, is_new = F.explode(F.array(*drawn)).alias("pivot"), F.lit(True).alias("is_new")
+    lists = improved(lists, lists.select(pivot, "node", "point", "floor", is_new))
     for _ in range(settings.max_passes):
         lists = improved(lists, _surroundings(lists, settings.degree))
-        renewed = lists.agg(F.sum(F.size("fresh"))).first()[0] or 0
+        renewed = lists.agg(F.sum(F.size("fresh"))).first()[0]
         if renewed <= settings.min_change * count * settings.degree:
             break
     entry_pool = [row.node for row in lists.select("node").orderBy("node").take(ENTRY_POOL)]
@@ -166,17 +171,14 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
 
 def _linked(lists: DataFrame, degree: int) -> DataFrame:
     """Each node with the points of itself, its neighbours and the nearest nodes that list it."""
-    link = F.struct("node", "point").alias("link")
-    backward = _nearest_listers(lists, degree, "point").select("listed", link)
-
-    target = F.explode(F.array_append("neighbours", F.col("node"))).alias("node")
-    edges = lists.select(F.col("node").alias("source"), target)
-    targets = settle(edges.groupBy("node").count().join(lists.select("node", link), "node"))
-    forward = join_groups(edges, targets, "node", "count", "source")
-
-    links = forward.select("source", "link").union(backward)
-    gathered = links.toDF("node", "link").repartition("node").distinct().groupBy("node")
-    return settle_by(gathered.agg(F.collect_list("link").alias("links")), "node")
+    forward = lists.select("node", F.explode(F.array_append("neighbours", F.col("node"))))
+    backward = _nearest_listers(lists, degree).select("listed", "node")
+    edges = settle(forward.union(backward).toDF("source", "node").distinct())
+    targets = settle(edges.groupBy("node").count().join(lists.select("node", "point"), "node"))
+    links = join_groups(edges, targets, "node", "count", "source")
+    gathered = links.select("source", F.struct("node", "point")).toDF("node", "link")
+    grouped = gathered.repartition("node").groupBy("node")
+    return settle_by(grouped.agg(F.collect_list("link").alias("links")), "node")
 
 
 def _hop(graph: Graph, beams: DataFrame, walking: DataFrame, width: int) -> DataFrame:
@@ -185,17 +187,23 @@ def _hop(graph: Graph, beams: DataFrame, walking: DataFrame, width: int) -> Data
     visits, visited = salt_hot_groups(
         visits, visits.groupBy("node").count(), "node", "count", "visitor.node"
     )
-    key = ["node", "_salt"]
-    gathered = visits.repartition(*key).groupBy(key)
-    visitors = gathered.agg(F.collect_list("visitor").alias("visitors"))
-    pages = graph.nodes.join(visited.hint("shuffle_hash"), "node").join(visitors, key)
-    offers = map_batches(pages.select("links", "visitors"), neighbour_lists.expand, OFFERS)
-    return _merged(beams, offers, width)
+
+    def met(pages: DataFrame, some_visits: DataFrame, *key: str) -> DataFrame:
+        gathered = some_visits.repartition(*key).groupBy(*key)
+        visitors = gathered.agg(F.collect_list("visitor").alias("visitors"))
+        return pages.join(visitors.hint("merge"), list(key)).select("links", "visitors")
+
+    # Visitors meet a node where it is stored; only a hub is copied to those of its other salts.
+    is_away = F.col("_salt") > 0
+    hubs = graph.nodes.join(visited.where(is_away).hint("merge"), "node")
+    at_home = met(graph.nodes, visits.where(~is_away), "node")
+    pages = at_home.union(met(hubs, visits.where(is_away), "node", "_salt"))
+    return _merged(beams, map_batches(pages, neighbour_lists.expand, OFFERS), width)
 
 
 def _walk(graph: Graph, beams: DataFrame, width: int, shortlist: int, entries: int) -> DataFrame:
     """Walk on from all of each beam, from some entry nodes, and from the query's own node."""
-    pool = F.split(F.lit(",".join(map(str, graph.entry_pool or [0]))), ",").cast("array<long>")
+    pool = F.split(F.lit(",".join(map(str, graph.entry_pool))), ",").cast("array<long>")
     drawn = F.transform(
         F.sequence(F.lit(1), F.lit(entries)),
         lambda number: F.get(pool, F.pmod(F.hash(number, "node"), F.size(pool))),
@@ -217,12 +225,14 @@ def _best(matches: DataFrame, size: int) -> DataFrame:
     return top_per_group(scored, ["query"], [F.desc("score"), "vec_id"], size)
 
 
-def _best_in_beams(beams: DataFrame, rows: DataFrame, queries: DataFrame, size: int) -> DataFrame:
-    """Score the rows of all nodes in the beams, once per distinct query vector."""
-    found = beams.select(F.col("node").alias("query"), F.explode("neighbours").alias("node"))
-    asked = queries.select(F.col("node").alias("query"), F.col("embedding").alias("wanted"))
-    pairs = found.join(rows, "node").join(asked.dropDuplicates(["query"]), "query")
-    return _best(pairs.withColumn("score", _inner_product("wanted", "embedding")), size)
+def _matches(beams: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each ``query`` with the ids of all nodes in its beam, though a hub may stand in every one."""
+    entries = F.inline(F.arrays_zip("neighbours", "scores"))
+    found = beams.select("node", entries).toDF("query", "node", "score")
+    ids = rows.groupBy("node").agg(F.collect_list("vec_id").alias("ids"))
+    nodes = settle(found.groupBy("node").count().join(ids, "node"))
+    named = join_groups(found, nodes, "node", "count", "query")
+    return named.select("query", F.explode("ids").alias("vec_id"), "score")
 
 
 def _best_of_all(points: DataFrame, queries: pa.Table, size: int) -> DataFrame:
@@ -232,12 +242,26 @@ def _best_of_all(points: DataFrame, queries: pa.Table, size: int) -> DataFrame:
 
 
 def _best_by_blocks(points: DataFrame, beams: DataFrame, dimensions: int, size: int) -> DataFrame:
-    """Compare any number of queries with all rows, in one scan for each block of them."""
-    count = math.ceil(beams.count() * 8 * (dimensions + 2 * size) / SCAN_BYTES)
-    queries = beams.select("node", "point")
-    blocks = (queries.where(F.pmod("node", count) == number).toArrow() for number in range(count))
-    parts = [settle(_best_of_all(points, block, size)) for block in blocks if len(block)]
-    return reduce(lambda found, part: found.union(part), parts)
+    """Compare any number of queries with all rows, a block of each in a task."""
+
+    def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        if not len(queries):
+            return pa.table({})
+        asked = pa.concat_batches(queries.to_batches())
+        return pa.Table.from_batches(neighbour_lists.scan(rows.to_batches(), asked, size))
+
+    sides = {"query_block": (beams, "node"), "row_block": (points, "vec_id")}
+    row_share = 8 * (dimensions + 2 * size) / SCAN_BYTES
+    blocks = {name: math.ceil(side.count() * row_share) for name, (side, _) in sides.items()}
+
+    def tiled(own: str, other: str) -> GroupedData:
+        side, key = sides[own]
+        facing = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks[other] - 1)))
+        places = F.pmod(F.xxhash64(key), blocks[own]).alias(own), facing.alias(other)
+        return side.select(key, "point", *places).groupBy(*sides)
+
+    tiles = tiled(*sides).cogroup(tiled(*reversed(sides)))
+    return settle(_best(tiles.applyInArrow(compare, MATCHES), size))
 
 
 def _answer_scores(best: DataFrame, probes: pa.Table, k: int) -> list[list[float]]:
@@ -258,16 +282,29 @@ def _recall(answers: list[list[float]], truth: list[list[float]]) -> float:
 
 
 def search(
-    graph: Graph, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
+    graphs: Sequence[Graph], queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries have the columns of the indexed rows and take part on the same terms. ``score`` is the
-    inner product of the original vectors in double precision, and ties go to the smaller id. A row
-    with the query's own id is no candidate. A repeated id counts once, by its best score. Without
-    queries or indexed rows the result is empty.
+    inner product of the original vectors in double precision, and ties go to the smaller id. The
+    candidates are all rows of the query's length but those with its own id. A repeated id counts
+    once, by its best score. A query without candidates has no rows.
     """
-    queries = settle(_usable(queries).where(F.size("embedding") == graph.dimensions))
+    queries, length = settle(_usable(queries)), F.size("embedding")
+    asked = {row[0] for row in queries.select(length).distinct().collect()}
+    answers = [
+        _search(graph, queries.where(length == graph.dimensions), k, settings)
+        for graph in graphs
+        if graph.dimensions in asked
+    ]
+    if not answers:
+        return literal_table(queries.sparkSession, [], ANSWER)
+    best = _best(reduce(DataFrame.union, answers), k)
+    return best.selectExpr("query AS query_id", "position AS rank", "vec_id", "score")
+
+
+def _search(graph: Graph, queries: DataFrame, k: int, settings: SearchSettings) -> DataFrame:
     beams = settle(_empty_lists(queries, graph.dimensions))
     # Of equal vectors only the smallest ids can rank; one more stands in for the query's own.
     distinct = graph.rows.dropDuplicates(["node", "vec_id"])
@@ -276,12 +313,12 @@ def search(
 
     drawn = queries.orderBy(F.xxhash64("vec_id", "node")).limit(settings.probes)
     probes = drawn.select("node", "vec_id", _point(graph.dimensions)).toArrow()
-    truth = _answer_scores(_best_of_all(points, probes, k + 1), probes, k) if len(probes) else []
+    truth = _answer_scores(_best_of_all(points, probes, k + 1), probes, k)
     shortlist = max(settings.shortlist, 2 * k)
     width, effort = max(settings.beam, shortlist), 1
     while True:
         beams = _walk(graph, beams, effort * width, effort * shortlist, effort * settings.entries)
-        best = settle(_best_in_beams(beams, rows, queries, k + 1))
+        best = settle(_best(_matches(beams, rows), k + 1))
         recall = _recall(_answer_scores(best, probes, k), truth) if any(truth) else 1.0
         is_enough = recall >= settings.min_recall
         level = logging.INFO if is_enough else logging.WARNING
@@ -292,18 +329,14 @@ def search(
     if not is_enough:
         logger.warning("The widest beam is not enough, so all queries are compared with all rows")
         best = _best_by_blocks(points, beams, graph.dimensions, k + 1)
-    return _ranked(best, queries, k)
-
-
-def _ranked(best: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Answer each query with the best ids of its vector, other than its own."""
-    askers = queries.select(F.col("node").alias("query"), F.col("vec_id").alias("query_id"))
-    answers = (
-        askers.distinct()
-        .join(best, "query")
-        .where(F.col("vec_id") != F.col("query_id"))
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-    )
-    ranked = top_per_group(answers, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    return _answers(best, queries)
+
+
+def _answers(best: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each ``query`` id with the best other ids of its vector, which any number may share."""
+    askers = queries.select(F.col("node").alias("query"), F.col("vec_id").alias("asker")).distinct()
+    lists = best.groupBy("query").agg(F.collect_list(F.struct("vec_id", "score")).alias("best"))
+    vectors = settle(askers.groupBy("query").count().join(lists, "query"))
+    answers = join_groups(askers, vectors, "query", "count", "asker")
+    named = answers.select(F.col("asker").alias("query"), F.inline("best"))
+    return named.where(F.col("vec_id") != F.col("query"))

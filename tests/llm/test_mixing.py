@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -9,7 +10,16 @@ import pytest
 
 from reqsift.llm import domains, jobs, mixing
 from reqsift.llm.mixing import Targets
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, data_folder, frame, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    SYLLABLES,
+    data_folder,
+    frame,
+    many_languages,
+    prose,
+    unspaced,
+    with_clashing_columns,
+)
 
 
 def corpus(count):
@@ -60,11 +70,61 @@ def test_targets_out_of_reach_are_approached_with_a_warning(docs, model, caplog)
     targets = Targets({"xc": 1}, smoothing=1, budget=0.5, max_rate=1)
     rows, _, _ = totals(mixing.plan(docs, model, targets))
     assert (rows.rate[np.vstack(rows.posteriors)[:, 2] > 0.99] == 1).all()
-    assert "misses its targets" in caplog.text
+    assert "misses its targets" in caplog.text and set(rows.outcome) == {mixing.OUT_OF_REACH}
     with pytest.raises(ValueError, match="Weights must"):
         mixing.plan(docs, model, Targets({"unheard of": 1}))
 
 
+def test_a_fit_that_is_cut_short_says_so_and_reports_its_misses(docs, model):
+    targets = Targets({"xa": 1, "xb": 2, "xc": 1}, {"web": 3, "books": 2}, budget=0.8, max_rate=6)
+    rows, by_domain, by_source = totals(mixing.plan(docs, model, replace(targets, max_steps=1)))
+    assert set(rows.outcome) == {mixing.UNCONVERGED}
+    of_domains = rows.groupby("domain")[["domain_wanted", "domain_expected"]].max()
+    assert np.allclose(of_domains.T / rows.tokens.sum(), [[0.2, 0.4, 0.2], by_domain])
+    of_web = rows[rows.source == "web"][["source_wanted", "source_expected"]]
+    assert np.allclose(of_web / rows.tokens.sum(), [0.48, by_source["web"]])
+
+
+def test_the_closest_reachable_totals_are_those_of_a_dense_solver(spark, model):
+    docs, sources = frame(spark, corpus(90)), ["web", "books", None]
+    targets = Targets({"xb": 1, "xc": 2}, {"web": 1, "books": 1}, max_rate=2, tolerance=1e-6)
+    rows = totals(mixing.plan(docs, model, targets))[0]
+    of_source = [[own == source for source in sources] for own in rows.source.replace(np.nan, None)]
+    matrix = np.hstack([np.vstack(rows.posteriors), of_source]).T * rows.tokens.to_numpy()
+    wanted = rows.tokens.sum() * np.array([0, 1 / 3, 2 / 3, 1 / 2, 1 / 2, 0])
+
+    rates, weights = np.zeros(len(rows)), 1 / matrix.sum(axis=1)
+    for _, (at, column) in product(range(600), enumerate(matrix.T)):
+        step = (weights * column) @ (wanted - matrix @ rates) / ((weights * column) @ column)
+        rates[at] = min(max(rates[at] + step, 0), 2)
+    assert matrix @ rows.rate == pytest.approx(matrix @ rates, abs=0.002 * rows.tokens.sum())
+
+
+def test_equal_weights_give_equal_shares_of_packed_ids_also_without_spaces(spark):
+    draw, langs = random.Random(5), ["xa", "xa", "xb", "xc", "zh"] * 400
+    sizes = (draw.randint(5, 60) for _ in langs)
+    texts = [unspaced(draw, n) if lang == "zh" else prose(draw, n, lang) for lang, n in zip(langs, sizes, strict=True)]
+    docs = frame(spark, [(n, texts[n], lang, "web") for n, lang in enumerate(langs)])
+    targets = Targets(dict.fromkeys(langs, 1), budget=0.5, max_rate=1)
+    mixed = mixing.mix(docs, domains.train(docs, "lang"), targets, jobs.tokenizer_file())
+    ids = Counter()
+    for piece in jobs.packed_pieces(mixed).collect():
+        ids[langs[piece.doc_id]] += piece.length
+    assert ids == pytest.approx(dict.fromkeys(langs, ids.total() / 4), rel=0.01)
+
+
+def test_three_hundred_domains_each_get_their_target(spark):
+    docs = frame(spark, many_languages(300, 2))
+    weights = {f"l{number:03d}": 1 + number % 3 for number in range(300)}
+    rows, by_domain, _ = totals(mixing.plan(docs, domains.train(docs, "lang"), Targets(weights)))
+    assert by_domain == pytest.approx(np.array([*weights.values()]) / 600, rel=0.01)
+    assert set(rows.outcome) == {mixing.MET}
+
+
+def test_a_text_that_fits_all_domains_alike_is_listed_under_the_first(spark, model):
+    assert mixing.plan(frame(spark, [(1, "")]), model).first().domain == "xa"
+
+
 def test_the_mixture_holds_each_row_as_often_as_planned(docs, model):
     planned = {row.doc_id: row.copies for row in mixing.plan(docs, model).collect()}
     mixed = mixing.mix(docs, model)

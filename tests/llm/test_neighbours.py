@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reqsift.llm import jobs, neighbours
 from reqsift.llm.neighbours import GraphSettings, SearchSettings
@@ -35,10 +36,10 @@ def test_recall_among_clusters_copies_and_unequal_lengths(spark):
     clustered = draw.normal(np.repeat(draw.normal(size=(10, 24)), 100, axis=0), 0.1)
     vectors = draw.permutation(np.vstack([scattered, clustered, [scattered[0]] * 1_500]))
     rows = list(enumerate(vectors.tolist()))
-    graph = neighbours.build_graph(frame(spark, rows, "embeddings"), GraphSettings(degree=16))
-    assert graph.nodes.count() == 3_500
+    graphs = neighbours.build_graphs(frame(spark, rows, "embeddings"), GraphSettings(degree=16))
+    assert graphs[0].nodes.count() == 3_500
     queries = rows[::20] + list(enumerate(draw.normal(size=(50, 24)).tolist(), 10_000))
-    found = neighbours.search(graph, frame(spark, queries, "embeddings"), 20, SearchSettings(64))
+    found = neighbours.search(graphs, frame(spark, queries, "embeddings"), 20, SearchSettings(64))
     found, expected = tuples(found), brute_force(rows, queries, 20)
     assert recall(found[:-1_000], expected[:-1_000]) >= 0.9
     assert recall(found[-1_000:], expected[-1_000:]) >= 0.9
@@ -46,9 +47,9 @@ def test_recall_among_clusters_copies_and_unequal_lengths(spark):
 
 def test_the_beam_widens_until_the_measured_recall_is_enough(spark, caplog):
     rows = list(enumerate(np.random.default_rng(2).normal(size=(3_000, 48)).tolist()))
-    graph = neighbours.build_graph(frame(spark, rows, "embeddings"), GraphSettings(8, max_passes=1))
+    graphs = neighbours.build_graphs(frame(spark, rows, "embeddings"), GraphSettings(8, max_passes=1))
     queries = frame(spark, rows[::20], "embeddings")
-    found = neighbours.search(graph, queries, 10, SearchSettings(beam=48, shortlist=20))
+    found = neighbours.search(graphs, queries, 10, SearchSettings(beam=48, shortlist=20))
     assert "A beam of 48 has a recall of" in caplog.text
     assert recall(tuples(found), brute_force(rows, rows[::20], 10)) >= 0.9
 
@@ -60,9 +61,9 @@ def test_answers_are_exact_when_the_widest_beam_is_not_enough(spark, monkeypatch
     rows = list(enumerate(vectors + vectors[:1] * 30))
     halved = [(vec_id, [part / 2 for part in vector]) for vec_id, vector in rows[::3]]
     indexed = frame(spark, rows + halved, "embeddings")
-    graph = neighbours.build_graph(indexed, GraphSettings(2, max_passes=0))
+    graphs = neighbours.build_graphs(indexed, GraphSettings(2, max_passes=0))
     settings = SearchSettings(beam=20, shortlist=20, max_beam=20)
-    found = tuples(neighbours.search(graph, frame(spark, rows[::20], "embeddings"), 10, settings))
+    found = tuples(neighbours.search(graphs, frame(spark, rows[::20], "embeddings"), 10, settings))
     expected = brute_force(rows, rows[::20], 10)
     assert recall(found, expected) == 1 and found == expected
 
@@ -72,8 +73,8 @@ def test_a_third_of_the_rows_in_one_tight_group_are_told_apart(spark):
     group = draw.normal(draw.normal(size=64), 0.008, (600, 64))
     vectors = np.vstack([group, draw.normal(size=(1_200, 64))])
     rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
-    graph = neighbours.build_graph(frame(spark, rows, "embeddings"))
-    found = tuples(neighbours.search(graph, frame(spark, rows[::20], "embeddings"), 20))
+    graphs = neighbours.build_graphs(frame(spark, rows, "embeddings"))
+    found = tuples(neighbours.search(graphs, frame(spark, rows[::20], "embeddings"), 20))
     expected = brute_force(rows, rows[::20], 20)
     assert recall(found[:600], expected[:600]) >= 0.99
     assert recall(found[600:], expected[600:]) >= 0.92
@@ -82,7 +83,7 @@ def test_a_third_of_the_rows_in_one_tight_group_are_told_apart(spark):
 def test_doubles_that_are_equal_as_floats_are_told_apart(spark):
     rows = [(n, [1 + n * 1e-12, 1.0]) for n in range(300)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = neighbours.search(neighbours.build_graph(vectors), vectors.where("vec_id = 0"), 5)
+    found = neighbours.search(neighbours.build_graphs(vectors), vectors.where("vec_id = 0"), 5)
     assert [row[2] for row in tuples(found)] == [299, 298, 297, 296, 295]
 
 
@@ -92,10 +93,28 @@ def test_few_and_odd_vectors_are_ranked_exactly(spark):
     rows = [*usable, usable[0], usable[2], (None, [9, 9])]
     rows += [(40 + 20 * n, vector) for n, vector in enumerate(unusable)]
     vectors = with_clashing_columns(frame(spark, rows, "embeddings"), "score", "rank", "point")
-    found = neighbours.search(neighbours.build_graph(vectors), vectors.where("vec_id % 20 = 0"), 20)
+    found = neighbours.search(neighbours.build_graphs(vectors), vectors.where("vec_id % 20 = 0"), 20)
     assert tuples(found) == brute_force(usable, [row for row in usable if row[0] % 20 == 0], 20)
 
 
+def test_each_length_of_vector_is_searched_among_its_own(spark, tmp_path):
+    short, long = [(1, [1, 0]), (2, [0, 1]), (40, [1, 2])], [(0, [1, 2, 3]), (20, [1, 0, 1])]
+    found = jobs.find_neighbours(spark, data_folder(tmp_path, embeddings=short + long))
+    assert tuples(found) == brute_force(long, long, 20) + brute_force(short, short[2:], 20)
+
+
+def test_a_hub_in_every_beam_and_a_vector_of_many_queries_fill_no_one_task(spark, session_options):
+    session_options({"spark.sql.adaptive.enabled": "false"})
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    numbers = spark.range(1, 20_001)
+    beams = numbers.selectExpr("id AS node", "array(0L) AS neighbours", "array(1D) AS scores")
+    hub = spark.range(1).selectExpr("id AS node", "id AS query", "id AS vec_id", "1D AS score")
+    askers = numbers.selectExpr("0L AS node", "id AS vec_id")
+    for joined in (neighbours._matches(beams, hub), neighbours._answers(hub, askers)):
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 20_000 and max(sizes) < 5_000
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["empty", "alone"])
 def test_without_candidates_nothing_is_found(spark, tmp_path, rows):
     assert jobs.find_neighbours(spark, data_folder(tmp_path, embeddings=rows)).collect() == []

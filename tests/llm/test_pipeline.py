@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from tests.llm.corpus import data_folder, frame, prose, with_clashing_columns
+from tests.llm.corpus import data_folder, frame, many_languages, prose, with_clashing_columns
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -36,5 +36,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {piece.doc_id for piece in pieces} == {row.doc_id for row in mixed}
 
 
+def test_three_hundred_languages_and_a_very_long_text_pass_the_filters(spark, tmp_path):
+    rows = many_languages(300, 6)
+    words = rows[0][1].split()
+    rows.append((-1, " ".join(random.Random(2).choices(words, k=90_000)), None, "web"))
+    data = data_folder(tmp_path, documents=rows)
+    assert corpus_pipeline.run(spark, data, tmp_path / "out").count() > 300
+    assert spark.read.parquet(str(tmp_path / "out" / "near_dedup.parquet")).count() == len(rows)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, documents=[])).collect() == []
