@@ -2,14 +2,15 @@
 
 A stage takes the session, the documents that its predecessor kept and the data folder. All but the
 last return some of those rows with their columns unchanged, extra ones included. Any column may be
-null, rows may repeat, and no documents give no sequences.
+null, rows may repeat, and no documents give no sequences. Texts are read whole, and none goes for
+its length. There may be any number of languages and sources.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reqsift.llm import domains, exact_dedup, language, mixing, near_dedup
 from reqsift.llm.frames import is_held_out
-from reqsift.llm.jobs import packed_pieces
+from reqsift.llm.jobs import packed_pieces, tokenizer_file
 from reqsift.sources.tables import read_table, table_path
 from reqsift.sources.workspace import fresh_folder
 
@@ -34,7 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the ``MIXTURE``, weighting sources and languages by the square root of their tokens."""
-    return mixing.mix(docs, domains.train(docs.where(~is_held_out()), "lang"), MIXTURE)
+    model = domains.train(docs.where(~is_held_out()), "lang")
+    return mixing.mix(docs, model, MIXTURE, tokenizer_file())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
