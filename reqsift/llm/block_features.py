@@ -18,11 +18,12 @@ Features = dict[str, np.ndarray]
 
 # Stands for the share of the words in an element that does not exist, and exceeds any real share.
 _ABSENT = 2.0
-_NEIGHBOURS = {"previous": -1, "next": 1, "second_previous": -2, "second_next": 2}
+_NEIGHBOURS = {"previous": -1, "next": 1}
 # The power of the odds by which a sure, short story beats a long, doubtful one.
 _SURENESS = 2
 # What a heading has to beat to count as the headline; else the core stands in for one.
 _NO_HEADLINE = 0.06
+_NEARLY_AS_SURE = 0.8
 _LONGEST_TITLE = 1_000
 
 
@@ -100,7 +101,7 @@ class Layout:
         return counts[kind[elements]]
 
     def _described(self, name: str, elements: np.ndarray) -> Features:
-        """An element around each block. Its link density is that of the block's neighbours there."""
+        """An element around each block, with the link density of the other blocks in it."""
         plain, words = self._sum(self.plain, elements), self._sum(self.words, elements)
         opening, linked = self.first[elements], words - plain - (self.words - self.plain).round(2)
         return {
@@ -138,6 +139,7 @@ class Layout:
         headed = self._around(self.is_group & (np.append(self.rank, 0)[self.first] < NO_HEADING))
         topped = self._around(self.is_group & (self._sum(self.is_top, slice(None)) > 0))
         by_group = np.bincount(self.group, self.plain)[self.group]
+        fullest_unboxed = self._page_max(by_group * (self.box == self.root))
         by_style = np.bincount(self.style[self.box], self.plain)[self.style[self.box]]
         tops, page_words = offsets(self.is_top), np.maximum(self._sum(self.plain, self.root), 1)
         articles = np.bincount(self.element_page, self.hints & FLAGS["article"])
@@ -148,6 +150,7 @@ class Layout:
         return features | {
             "links": np.array([block.links for block in self.blocks]),
             "group_share": by_group / np.maximum(self._page_max(by_group), 1),
+            "group_share_of_unboxed": by_group / np.maximum(fullest_unboxed, by_group + 1),
             **self._described("group", self.group),
             "group_twins": self._twins(self.group),
             "heading_rank": self.rank,
@@ -155,7 +158,6 @@ class Layout:
             "section_share": self._share(headed),
             **self._described("topped", topped),
             "top_headings_so_far": tops[1:] - tops[self.first[self.root]],
-            "top_headings_to_come": tops[self.end[self.root]] - tops[1:],
             "is_in_title": np.array(in_title),
             "is_paragraph": np.array([block.tag in PARAGRAPHS for block in self.blocks]),
             "is_item": np.array([block.tag in ITEMS for block in self.blocks]),
@@ -179,7 +181,9 @@ class Layout:
         """How each block lies towards its page's story, given first ``odds`` that it is part of it.
 
         The story is marked by a *core*, the block with the best odds for the words in and beside
-        it, and by a *headline*, the heading up to there with the best odds for its rank.
+        it, and by a *headline*, the heading up to there with the best odds for its rank. The
+        *sure* group is the smallest around the core that holds most words of similar odds, and the
+        *headed* group holds the headline too.
         """
         weight = np.log1p(self.plain + np.bincount(self.group, odds * self.plain)[self.group])
         sureness = odds**_SURENESS
@@ -193,12 +197,13 @@ class Layout:
             shared = elements[core][self.page]
             return (self.first[shared] <= self.place) & (self.place < self.end[shared])
 
-        likely_words = self._sum(sureness * self.plain, slice(None))
-        has_most = 3 * likely_words >= 2 * likely_words[self.roots][self.element_page]
+        is_sure = odds >= _NEARLY_AS_SURE * odds[core][self.page]
+        sure_words = self._sum(is_sure * self.plain, slice(None))
+        has_most = 3 * sure_words >= 2 * sure_words[self.roots][self.element_page]
         headed = self._around(self.is_group & has_headline & has_most)
         # A branch is the outermost element around a block that does not hold the core too.
         branch = self._around(has_core[self.parent])
-        core_styles = np.bincount(self.style, has_core, len(self.style)) > 0
+        story_styles = np.bincount(self.style, has_core | has_headline, len(self.style)) > 0
         core_sibling = np.full(len(self.parent), -1)
         on_path = np.flatnonzero(has_core & (self.parent != np.arange(len(self.parent))))
         core_sibling[self.parent[on_path]] = on_path
@@ -207,15 +212,16 @@ class Layout:
         return {
             "side_of_headline": np.sign(self.place - headline[self.page]),
             "side_of_core": np.sign(self.place - core[self.page]),
-            "core_odds": odds[core][self.page],
-            "headline_odds": odds[headline][self.page],
+            "core_odds": odds[core][self.page].round(1),
+            "headline_odds": odds[headline][self.page].round(1),
             "in_core_group": lies_with_core(self.group),
             "in_headed_group": lies_with_core(headed),
+            "in_sure_group": lies_with_core(self._around(self.is_group & has_most)),
             "headed_group_lead": (headline - self.first[headed[core]])[self.page],
             "group_holds_core": has_core[self.group],
             **{f"in_core_{hint}": lies_with_core(self.holders[hint]) for hint in CONTENT},
             **{f"{hint}_apart": apart for hint, apart in is_apart.items()},
-            "box_like_core": core_styles[self.style[self.box]],
+            "box_like_story": story_styles[self.style[self.box]],
             "branch_like_core": (sibling >= 0) & (self.style[sibling] == self.style[branch]),
             **self._described("branch", branch),
         }

@@ -85,15 +85,15 @@ def grow(rows: np.ndarray, targets: np.ndarray, max_depth: int, min_leaf: int) -
 
 
 def prune(tree: Tree, rows: np.ndarray, labels: np.ndarray) -> Tree:
-    """Cut off the splits that put none of these rows right, which the tree has not learned from."""
+    """Keep the splits that put more than one of these rows right, which the tree has not seen."""
 
     def pruned(node: Tree, members: np.ndarray) -> tuple[Tree, int]:
         errors = np.count_nonzero(labels[members] != (node.value >= 0.5))
         if node.low and errors:
             sides = map(pruned, (node.low, node.high), node.divide(rows, members))
             (low, high), remaining = zip(*sides, strict=True)
-            if sum(remaining) < errors:
-                return replace(node, low=low, high=high), sum(remaining)
+            if (cost := sum(remaining) + 1) < errors:
+                return replace(node, low=low, high=high), cost
         return Tree(node.value), errors
 
     return pruned(tree, np.arange(len(rows)))[0] if len(rows) else tree
@@ -128,7 +128,9 @@ def boosted(
     for _ in range(count):
         chance = _chance(votes)
         weights = np.maximum(4 * chance * (1 - chance), np.abs(labels - chance))
-        drawn = random.random(len(rows)) < weights * _ROWS_PER_DRAW / max(weights.sum(), _ROWS_PER_DRAW)
-        trees.append(grow(rows[drawn], (labels - chance)[drawn] / weights[drawn], max_depth, min_leaf))
+        rates = weights * _ROWS_PER_DRAW / max(weights.sum(), _ROWS_PER_DRAW)
+        drawn = random.random(len(rows)) < rates
+        corrections = (labels - chance)[drawn] / weights[drawn]
+        trees.append(grow(rows[drawn], corrections, max_depth, min_leaf))
         votes += predict(trees[-1], rows)
     return tuple(trees)

@@ -41,6 +41,8 @@ PARTS = {
 # Names that suggest furniture, for elements that wrap a story or are a part of it.
 MISLEADING_WRAPPERS = "content-sidebar-wrap menu-pusher widget widget legal ad-page".split()
 MISLEADING_PARTS = "widget-container legal-text discussion search side-note".split()
+# How often each way to divide a story's text occurs.
+BODY_SHAPES = dict(plain=8, wrapped=6, sections=4, chunks=2, updates=3, breaks=0.5, bare=0.5)
 
 
 class _Author:
@@ -48,7 +50,7 @@ class _Author:
 
     def __init__(self, seed: str):
         self.draw = random.Random(seed)
-        self.tagging, self.naming = self.pick(0, 0, 0.6, 1, 1), self.pick(0, 0, 0.7, 1, 1)
+        self.tagging, self.naming = self.pick(0, 0, 0.6, 1), self.pick(0, 0, 0.7, 1)
         self.has_opaque_names = self.chance(0.4)
         self.length, self.rank = self.pick(12, 20, 35, 60, 110), self.pick(1, 1, 1, 1, 2, 2, 3)
         opening = self.pick(*[""] * 40, "3 thoughts on ", "review ", "review ")
@@ -127,8 +129,12 @@ class _Author:
         return self.part("footer", more + self.pick(line, f"<p>{line}</p>"))
 
     def notice(self, is_marked: bool = False) -> str:
+        if not is_marked and self.chance(0.15):
+            lengthy = self.label() + self.several(self.chatter, 1, 8) + "<button></button>"
+            return self.part("notice", lengthy, is_marked=True)
         text = self.pick(self.chatter(), self.prose(OTHER, 15))
-        return self.part("notice", text + self.pick("", "<button></button>", self.link()), is_marked)
+        text += self.pick("", "<button></button>", self.link())
+        return self.part("notice", text, is_marked)
 
     def advert(self) -> str:
         if self.chance(0.35):
@@ -145,7 +151,8 @@ class _Author:
         return self.pick(links, *[self.part("related", links)] * 3)
 
     def signup(self) -> str:
-        return self.pick(self.form(), self.part("signup", self.label() + self.chatter() + self.form()))
+        bare, introduced = self.form(), self.label() + self.chatter() + self.form()
+        return self.pick(bare, self.part("signup", introduced))
 
     def aside(self) -> str:
         most = self.pick(1, 3, 12)
@@ -156,13 +163,14 @@ class _Author:
         text = self.several(self.chatter, 1, self.pick(2, 10))
         return self.part("widget", self.pick("", self.heading(OTHER, self.rank + 1)) + text)
 
-    def teasers(self) -> str:
+    def teasers(self, is_marked: bool = False) -> str:
         rank = self.pick(self.rank + 1, self.rank + 2)
 
         def teaser() -> str:
             return self.part("teaser", self.heading(self.link(9), rank) + self.chatter())
 
-        return self.part("related", self.pick("", self.label()) + self.several(teaser, 2, 4))
+        inner = self.pick("", self.label()) + self.several(teaser, 2, 4)
+        return self.part("related", inner, is_marked)
 
     def sidebar(self) -> str:
         def widget() -> str:
@@ -187,14 +195,17 @@ class _Author:
             return f"<li>{text}</li>" if shape == "item" else self.chatter()
 
         stock, is_marked = self.chance(0.6), self.chance(0.5)
-        title = "3 comments" if stock else self.pick("", f"{OTHER} readers", self.words(OTHER, 1, 5))
-        thread = self.several(comment, 1, self.pick(2, 3, 5, 30 if shape == "plain" else 12))
-        inner = self.heading(title, self.pick(0, 0, self.rank))
+        title = "3 comments"
+        if not stock:
+            title = self.pick("", f"{OTHER} readers", self.words(OTHER, 1, 5))
+        thread = self.several(comment, 1, self.pick(2, 3, 5, 40 if shape == "plain" else 12))
+        is_prominent = self.chance(0.3)
+        inner = self.heading(title, self.rank * is_prominent)
         inner += f"<ol>{thread}</ol>" if shape == "item" else thread
         if stock and self.chance(0.25):
             return inner
         inner += self.some_of(self.form)
-        if is_inside and (is_marked or not stock):
+        if (is_inside or is_prominent) and (is_marked or not stock):
             return self.part("comments", inner, is_marked=True)
         return self.part("comments", inner)
 
@@ -227,6 +238,7 @@ class _Author:
             self.pick(f"<figure><figcaption>{short}</figcaption></figure>", f"<div>{short}</div>"),
             f"<div>{self.pick('', self.subheading())}{self.paragraph()}</div>",
             f"<p>{self.link(8, STORY)}</p>{self.paragraph()}",
+            f"<p>{self.words(STORY, 1, 4)} {self.link(12, STORY)}</p>",
             f"<p>{self.words(STORY, 1, 4)}</p>",
         )
 
@@ -242,8 +254,7 @@ class _Author:
         return self.paragraph() + self.several(more, most // 4, most)
 
     def body(self) -> str:
-        shape = self.pick(*["plain"] * 4, *["wrapped"] * 3, "sections", "sections", "chunks", "rare")
-        shape = self.pick("updates", "updates", "breaks", "bare") if shape == "rare" else shape
+        (shape,) = self.draw.choices(list(BODY_SHAPES), list(BODY_SHAPES.values()))
         name = self.pick("", "", self.pick(*MISLEADING_PARTS, "paywall"))
 
         def section() -> str:
@@ -256,10 +267,11 @@ class _Author:
             return self.part("body", self.passage(size), name=name) + self.interruption()
 
         def update() -> str:
-            return self.part("update", time + self.several(self.paragraph, 1, 2))
+            return self.part("update", opening + self.several(self.paragraph, 1, 2))
 
-        size = self.pick(0, 3)
-        time = self.pick(f"<time>{STORY}</time>", self.heading(f"{STORY} {STORY}", self.rank + 1), "")
+        size, stamp = self.pick(0, 3), self.heading(f"{STORY} {STORY}", self.rank + 1)
+        entry = self.heading(self.link(6, STORY), self.rank + 1)
+        opening = self.pick(f"<time>{STORY}</time>", stamp, entry, "")
         shapes = {
             "plain": lambda: self.passage(self.pick(2, 4, 6, 10)),
             "wrapped": lambda: self.part("body", self.passage(self.pick(4, 8)), name=name),
@@ -277,16 +289,16 @@ class _Author:
         byline = f"{self.words(STORY, 2, 8)} {self.pick('', self.link(2, STORY))}"
         below = self.pick("", "", "", f"<p>{byline}</p>", f"<div>{byline}</div>", self.paragraph())
         head = self.heading(title, self.rank) + below + self.some_of(self.share, weight=0.3)
-        return self.pick(head, head, self.part("head", head))
+        return self.pick(head, head, self.part("head", head, name=self.pick(*[""] * 5, "banner")))
 
     def tail(self) -> str:
         closing = f"<footer>{self.pick(self.link_row(), self.chatter())}</footer>"
-        makers = self.share, self.pick(self.related, self.teasers), self.advert, self.signup
-        makers += (lambda: closing,)
+        further = self.pick(self.related, lambda: self.teasers(is_marked=True))
+        makers = self.share, further, self.advert, self.signup, lambda: closing
         return self.some_of(*makers, lambda: self.comments(is_inside=True), weight=0.5)
 
     def misleading_name(self) -> str:
-        return self.pick(*[""] * 36, *MISLEADING_WRAPPERS, "tone-comment")
+        return self.pick(*[""] * 108, *MISLEADING_WRAPPERS * 3, "tone-comment")
 
     def story(self) -> str:
         """The story with what commonly follows it, in the page's main column."""
@@ -309,12 +321,12 @@ class _Author:
 
     def full_page(self) -> str:
         left, right = self.some_of(self.sidebar, weight=0.5), self.some_of(self.sidebar, weight=1.7)
-        shape = self.pick(*["columns"] * 14, "table", "table", "flat", "flat", "flat", "hero")
+        shape = self.pick(*["columns"] * 14, *["table", "hero"] * 2, *["flat"] * 3)
         if shape == "table":
             cells = self.link_list() + left, self.head() + self.body(), right
             middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in cells)}</tr></table>"
         elif shape == "flat":
-            line = self.pick("", f"<p>© {self.prose(OTHER, 6)}</p>")
+            line = self.pick("", *[f"<p>© {self.prose(OTHER, 6)}</p>"] * 2)
             middle = self.link_list() + self.head() + self.passage(6) + self.tail() + line
         elif shape == "hero":
             middle = self.head() + self.wrapped(self.part("article", self.passage(8)) + right)

@@ -38,7 +38,7 @@ class TrainingSettings:
     blocks_per_page: int = 20
     max_depth: int = 24
     min_leaf: int = 4
-    scouts: int = 50
+    scouts: int = 80
     scout_depth: int = 5
     scout_leaf: int = 30
 
@@ -77,7 +77,8 @@ def _labelled_blocks(
             columns = lists(features.ravel(), np.full(*features.shape)), is_main[drawn], page[drawn]
             yield pa.record_batch([*columns], ["features", "is_main", "page"])
 
-    blocks = map_batches(spread(examples), label, "features array<float>, is_main boolean, page long")
+    schema = "features array<float>, is_main boolean, page long"
+    blocks = map_batches(spread(examples), label, schema)
     features, is_main, page = blocks.toArrow().sort_by("page").columns
     rows = features.combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return rows, is_main.to_numpy(), page.to_numpy()

@@ -51,7 +51,7 @@ _COMMENTS_FORMULA = re.compile(
     r"|join the (?:conversation|discussion)|have your say",
     re.I,
 )
-_ADVERT_LABEL = re.compile(r"\W*+(?:advertisement|sponsored|anzeige|publicité|publicidad)\W*+", re.I)
+_ADVERT_LABEL = re.compile(r"\W*+(advertisement|sponsored|anzeige|publicité|publicidad)\W*+", re.I)
 
 # Class names such as "has-sidebar" or "comments-open" say nothing about what an element is.
 _DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\b\w++-(?:open|closed|free)\b")
@@ -75,7 +75,7 @@ def of_name(name: str) -> int:
 
 
 def of_opening(own_id: str, heading: str) -> int:
-    """The flags of an element's id and opening heading. An id that spells it may be a mere topic."""
+    """The flags of an element's id and opening heading. An id that spells it may be a topic."""
     flags = of_name(own_id)
     if len(heading) > _LONGEST_NAME:
         return flags

@@ -7,7 +7,8 @@ from reqsift.llm import decision_tree
 
 
 def impurity(labels, is_low):
-    return sum(len(side) * side.mean() * (1 - side.mean()) for side in (labels[is_low], labels[~is_low]))
+    sides = labels[is_low], labels[~is_low]
+    return sum(len(side) * side.mean() * (1 - side.mean()) for side in sides)
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -37,7 +38,8 @@ def test_pruning_leaves_the_rule_and_removes_the_noise():
     grown = decision_tree.grow(rows, truth ^ (draw.random(2_000) < 0.1), 20, 1)
     pruned = decision_tree.prune(grown, rows, truth)
     assert (decision_tree.predict(grown, rows).round() != truth).any()
-    assert (pruned.feature, pruned.threshold, pruned.low.low, pruned.high.low) == (1, 6.5, None, None)
+    assert (pruned.feature, pruned.threshold) == (1, 6.5)
+    assert pruned.low.low is None and pruned.high.low is None
 
 
 def test_boosted_stumps_add_up_weak_evidence():

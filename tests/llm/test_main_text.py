@@ -15,7 +15,7 @@ from reqsift.llm.html_examples import STORY, example_page, example_pages
 from reqsift.sources.tables import read_table
 from tests.comparing import tuples
 from tests.llm.corpus import frame, with_clashing_columns
-from tests.llm.web_pages import TRICKY
+from tests.llm.web_pages import HELD_OUT, TRICKY, VARIED
 
 LONG = " ".join(["The river rose all night and the town watched."] * 8)
 ARTICLE = f"<h1>Flood</h1><p>{LONG}<p>Yes.<h2>Next day</h2><p>See <a href=/m>the map</a> too.</p>"
@@ -110,6 +110,11 @@ def test_tricky_pages_give_their_whole_article_and_nothing_else(spark, tree):
     assert found == {name: marked_text(page) for name, page in TRICKY.items()}
 
 
+@pytest.mark.parametrize("pages", [VARIED, HELD_OUT], ids=["varied", "held out"])
+def test_nearly_all_blocks_of_other_layouts_are_judged_right(tree, pages):
+    assert accuracy(tree, pages.values(), "§") >= 0.97
+
+
 def test_accuracy_holds_without_any_class_or_id(tree):
     nameless = [re.sub(r" (class|id)=('[^']*'|[^\s>]+)", "", page) for page in TRICKY.values()]
     assert accuracy(tree, nameless, "§") >= 0.98

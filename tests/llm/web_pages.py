@@ -48,12 +48,12 @@ TRICKY = {
     f"<h2>12 thoughts on Flood</h2>{TALK * 4}</div></main>",
     "thread after the post": f"<div>{MENU}</div><div><div><h1>§ Flood</h1>{P2}{SHORT}</div><div>"
     f"<h3>What people say</h3><ol>{THREAD * 3}</ol></div></div><div>{FOOT}</div>",
-    "blog theme": f"<title>Flood | Post</title><div id=page><a class=skip href=#c>Skip to content</a>"
+    "blog theme": "<title>Flood | Post</title><div id=page><a class=skip href=#c>Skip to text</a>"
     f"<header id=masthead><p class=site-title><a href=/>Post</a></p><p>News of the valley</p><nav>"
     f"{MENU}</nav></header><div id=content><main><article class='post type-post'>"
     f"<header class=entry-header><h1>§ Flood</h1></header><div class=entry-content>{P1}<figure>"
     f"<img src=a><figcaption>§ The bridge at dawn</figcaption></figure>{P2}<ul><li>§ Sandbags"
-    f"<li>§ Pumps</ul><div class=sharedaddy><h3>Share this:</h3>{MENU}</div></div><footer>Posted in "
+    f"<li>§ Pumps</ul><div class=sharedaddy><h3>Share this:</h3>{MENU}</div></div><footer>Filed in "
     f"<a href=/n>News</a></footer></article><div id=comments><h2>4 Responses</h2><ol>{THREAD}</ol>"
     f"</div></main><aside>{ABOUT}{MORE}</aside></div><footer>{FOOT}</footer></div>",
     "manual": f"<div class=related>{MENU}</div><div class=document><div class=body role=main>"
@@ -74,3 +74,125 @@ TRICKY = {
     f"{'<li>§ 2 onions</li>' * 6}</ul><h2>§ Steps</h2><ol>{f'<li>§ {S}</li>' * 4}</ol></div>"
     f"<div>{ABOUT}</div><div>{FOOT}</div>",
 }
+
+CARD = "<h3><a href=/c>Mayor opens the new school</a></h3><p>It took four years to build.</p>"
+ROWS = "<tr><th>§ Year<th>§ Level" + "<tr><td>§ 1993<td>§ 7.2 m" * 5
+
+VARIED = {
+    "encyclopedia": f"<title>Flood - Wiki</title><div id=mw-head>{MENU}</div><div id=content>"
+    f"<h1 id=firstHeading>§ Flood</h1><div id=bodyContent><div class=mw-parser-output><p>§ A "
+    f"<a href=/f>flood</a> is an overflow of <a href=/w>water</a> on <a href=/l>dry land</a>.</p>"
+    f"<div id=toc class=toc><h2>Contents</h2>{MENU}</div><h2>§ Causes</h2>{P1}{P2}<h3>§ Rain</h3>"
+    f"{P3}</div></div></div><div id=mw-panel>{MENU}{MENU}</div><div id=footer>{FOOT}</div>",
+    "utility classes": f"<div class='flex flex-col'><div class='sticky top-0'>{MENU}</div>"
+    f"<div class='mx-auto max-w-3xl'><h1 class=text-4xl>§ Flood</h1><div class='prose lg'>{P1}"
+    f"<blockquote><p>§ We were lucky.</p></blockquote>{P2}</div></div><div class='grid gap-4'>"
+    f"{f'<div class=p-4>{CARD}</div>' * 3}</div><div class=text-sm>{FOOT}</div></div>",
+    "data table": f"<header>{MENU}</header><article><h1>§ Levels</h1>{P2}<table>{ROWS}</table>"
+    f"{SHORT}</article><footer>{FOOT}</footer>",
+    "brief": f"<header><h1>The Valley Post</h1><nav>{MENU}</nav></header><article><h2>§ Road shut"
+    f"</h2>{SHORT}</article><aside>{ABOUT}{TALK * 3}</aside><footer>{FOOT}</footer>",
+    "questions": f"<nav>{MENU}</nav><main><h1>§ Questions</h1>"
+    f"{f'<details><summary>§ Is it safe?</summary>{P2}</details>' * 4}</main><footer>{FOOT}",
+    "poem": f"<div id=nav>{MENU}</div><div id=poem><h1>§ Rain</h1>"
+    f"{'<p>§ It falls<br>and falls again</p>' * 6}</div><div id=foot>{FOOT}</div>",
+    "reviews": f"<nav>{MENU}</nav><article><h1>§ The new pump</h1>{P1}{P2}</article>"
+    f"<section><h2>Reader reviews (3)</h2>{f'<article><h4>Bob</h4>{TALK}</article>' * 3}</section>",
+    "consent first": f"<div role=dialog><h2>Your privacy</h2>{COOKIES * 6}<button>Accept</button>"
+    f"</div><div>{MENU}</div><div><h1>§ Flood</h1>{P2}{SHORT}</div><div>{FOOT}</div>",
+    "hero": f"<nav>{MENU}</nav><div class=hero-banner><h1>§ Flood</h1><p>§ A night in the valley"
+    f"</p></div><div class=container><div class=row><div class=col-8>{P1}{P2}{P3}</div>"
+    f"<div class=col-4>{ABOUT}{MORE}</div></div></div><footer>{FOOT}</footer>",
+    "one div a paragraph": f"<div><div>{MENU}</div><div><div><h1>§ Flood</h1></div>"
+    f"{f'<div><div>{P2}</div></div>' * 5}</div><div>{MENU}{FOOT}</div></div>",
+    "paper": f"<header>{MENU}</header><article><h1>§ Floods</h1><section class=abstract>"
+    f"<h2>§ Abstract</h2>{P2}</section><section id=related-work><h2>§ Related work</h2>{P1}"
+    f"</section><section><h2>§ Concluding comments</h2>{P2}</section><section><h2>§ References</h2>"
+    f"<ol>{'<li>§ Lee, A. Rivers of the north. 2019. <a href=/d>doi</a></li>' * 3}</ol></section>",
+    "japanese": f"<div id=head><a href=/>ホーム</a> <a href=/n>ニュース</a></div><div id=a><h2>§洪水</h2>"
+    f"{ZH * 2}</div><div id=b><h3>人気記事</h3>{MORE}</div><div id=c>Copyright 2025 谷新聞</div>",
+    "custom elements": f"<app-root><app-header>{MENU}</app-header><app-story><h1>§ Flood</h1>{P1}"
+    f"{P2}</app-story><cookie-banner>{COOKIES}</cookie-banner><app-footer>{FOOT}</app-footer>",
+    "comment form": f"<nav>{MENU}</nav><div class=post><h2>§ Flood</h2>{P1}{P2}"
+    "<h3>Leave a Reply</h3><p>Your email address will not be published.</p><form><p>"
+    f"<label>Name</label><input></p><textarea></textarea></form></div><div>{FOOT}</div>",
+    "sidebar first": f"<div><div>{ABOUT}{TALK * 2}{MENU}</div><div><h1>§ Flood</h1>{P2}{P2}</div>"
+    f"</div><div>{FOOT}</div>",
+    "interview": f"<nav>{MENU}</nav><div><h1>§ The mayor</h1>{P2}"
+    f"{f'<p><b>§ Were you afraid?</b></p><p>§ No.</p><p><b>§ Why?</b></p>{P2}' * 3}</div>{FOOT}",
+    "list of ten": f"<header>{MENU}</header><main><h1>§ Best boats</h1>{P2}"
+    f"{f'<div class=item><h2><a href=/b>§ The Skiff 3</a></h2>{P2}</div>' * 5}</main>",
+    "sponsored inside": f"<article><h1>§ Flood</h1>{P1}<section class=sponsored-content>"
+    f"<h2>Why boats matter</h2>{TALK * 3}</section>{P2}<p class=ad>Buy boats</p>{P2}</article>",
+    "german": f"<div id=kopf>{MENU}</div><div id=inhalt><h1>§ Hochwasser</h1>{P1}{P2}"
+    f"<h3>3 Kommentare</h3>{f'<div><b>Udo</b>{TALK}</div>' * 3}</div><div id=fuss>{FOOT}</div>",
+    "article of teasers": f"<nav>{MENU}</nav><div class=story><h1>§ Flood</h1>{P1}{P3}</div>"
+    f"<div><h2>More news</h2>{f'<article>{CARD}</article>' * 6}</div><footer>{FOOT}</footer>",
+    "no headline": f"<div>{MENU}</div><div>{P1}{P2}{P3}</div><div>{ABOUT}</div><div>{FOOT}</div>",
+    "several h1": f"<nav>{MENU}</nav><div><h1>§ Setup</h1>{P2}<h1>§ Use</h1>{P3}<pre>§ run it</pre>"
+    f"<h1>§ Licence</h1><p>§ Released under the MIT License.</p></div><footer>{FOOT}</footer>",
+    "closing link": f"<nav>{MENU}</nav><article><h1>§ Flood</h1>{P1}<p>§ Read <a href=/r>the whole "
+    f"report of the water board</a>.</p>{P2}</article>",
+    "policy": f"<header>{MENU}</header><div class=cookie-policy><h1>§ Cookie policy</h1>{P1}"
+    f"<h2>§ What we store</h2>{P2}</div><footer>{FOOT}</footer>",
+}
+
+THAI = "<p>§" + "แม่น้ำสูงขึ้นตลอดทั้งคืน" * 8 + "</p>"
+CRUMBS = "<a href=/>Home</a> &gt; <a href=/n>News</a> &gt; Flood"
+
+# No feature and no example page was chosen with these in view.
+HELD_OUT = {
+    "content system": f"<div id=page-wrapper><header role=banner><div class=region-header>{MENU}"
+    f"</div></header><div class=layout-main><div class=region-content><h1>§ Flood</h1>"
+    f"<article class=node><div class=field--name-body>{P1}{P2}</div></article></div>"
+    f"<div class=region-sidebar-first>{ABOUT}{MENU}</div></div><footer>{FOOT}</footer></div>",
+    "government": f"<div id=global-cookie-message>{COOKIES}</div><header>{MENU}</header>"
+    f"<div class=breadcrumbs>{CRUMBS}</div><main><h1>§ Flood aid</h1>{SHORT}"
+    f"<h2>§ Who can apply</h2><ul><li>§ owners<li>§ tenants of two years</ul>{P2}</main>"
+    f"<footer>{MENU}{FOOT}</footer>",
+    "newsletter": f"<div class=topbar>{MENU}</div><article class='newsletter-post post'>"
+    f"<h1>§ Flood</h1><h3>§ What the night taught us</h3><div class=body>{P1}"
+    f"<div class=subscribe-widget><p>Thanks for reading! Subscribe for free.</p><input></div>{P3}"
+    f"</div></article><div class=footer>{FOOT}</div>",
+    "static blog": f"<header><a href=/>Ann's notes</a><nav>{MENU}</nav></header><main><article>"
+    f"<header><h1>§ Flood</h1><time>§ 3 May 2025</time></header>{P2}<pre><code>§ pump --all</code>"
+    f"</pre>{P1}</article><nav><a href=/o>Older</a> <a href=/n>Newer</a></nav></main>",
+    "press release": f"<div id=t>{MENU}</div><div id=m><h2>§ Dam approved</h2><p>§ 3 May</p>"
+    f"{P3}{P1}<h4>§ Notes to editors</h4><ol><li>§ {S}<li>§ {S}</ol></div>"
+    f"<div id=b>{MENU}{FOOT}</div>",
+    "gallery": f"<nav>{MENU}</nav><article><h1>§ In pictures</h1>{SHORT}"
+    f"{f'<figure><img src=a><figcaption>§ {S}</figcaption></figure>' * 5}</article>",
+    "glossary": f"<div class=menu>{MENU}</div><div class=text><h1>§ Terms</h1><dl>"
+    f"{f'<dt>§ Levee<dd>§ {S}' * 5}</dl></div><div class=bottom>{FOOT}</div>",
+    "nested thread": f"<article><h1>§ Flood</h1>{P2}</article><div id=disqus_thread><ul><li>"
+    f"<b>Bob</b>{TALK * 2}<ul>{THREAD}</ul></li></ul></div>",
+    "three columns": f"<div><h1><a href=/>Post</a></h1></div><div><div>{MENU}{MENU}</div><div>"
+    f"<h2>§ Flood</h2>{P1}{P2}{SHORT}</div><div><h3>Weather</h3><p>Rain, 12 degrees</p>{MORE}"
+    f"</div></div><div>{FOOT}</div>",
+    "fonts and breaks": f"<center><a href=/>Home</a> - <a href=/l>Links</a></center><hr><h2>§ Flood"
+    f"</h2><font size=2>§ {S * 4}<br><br>§ {S * 3}<br><br>§ {S * 2}</font><hr><center>Copyright "
+    "1999 Ann Lee</center>",
+    "paywall": f"<header>{MENU}</header><article><h1>§ Flood</h1>{P1}{P2}<div class=paywall-box>"
+    "<h2>Read on with a subscription</h2><p>Only one pound for the first month.</p>"
+    f"<a href=/s>Subscribe</a></div></article><footer>{FOOT}</footer>",
+    "change log": f"<nav>{MENU}</nav><div class=markdown><h1>§ Changes</h1>"
+    f"{'<h2>§ 1.2.0</h2><ul><li>§ Mend the pump valve<li>§ Add a gauge</ul>' * 4}</div>",
+    "trending first": f"<header>{MENU}</header><div><h2>Trending</h2>{f'<div>{CARD}</div>' * 3}"
+    f"</div><div><h1>§ Flood</h1>{P1}{P2}</div><div>{FOOT}</div>",
+    "responses": f"<div class=wrap><div class=entry><h2><a href=/f>§ Flood</a></h2>{P1}{P2}</div>"
+    f"<h3>4 Responses to “Flood”</h3><ol>{THREAD}</ol></div><div>{MENU}</div>",
+    "help centre": f"<header><form><input></form></header><div><aside>{MORE}</aside><section>"
+    f"<h1>§ Reset the pump</h1><ol><li><p>§ Pull the plug.</p><li><p>§ Wait a minute.</p></ol>"
+    f"<div class=note>{P2}</div></section></div><div><p>Was this helpful?</p><button>Yes</button>",
+    "long read": f"<nav>{MENU}</nav><div><h1>§ Flood</h1>"
+    + f"<div class=chapter><h2>§ Part</h2>{P3}{P1}{SHORT}</div><div class=advert>Boats!</div>" * 6
+    + f"</div><footer>{ABOUT}{FOOT}</footer>",
+    "roles only": f"<div role=banner><h1>Post</h1></div><div role=navigation>{MENU}</div>"
+    f"<div role=main><h2>§ Flood</h2>{P2}{SHORT}</div><div role=complementary>{ABOUT}{TALK}</div>"
+    f"<div role=contentinfo>{FOOT}</div>",
+    "thai": f"<div>{MENU}</div><div><h1>§น้ำท่วม</h1>{THAI * 3}</div><div>{FOOT}</div>",
+    "fat footer": f"<div>{MENU}</div><div><h1>§ Flood</h1>{P2}</div><div><div>{ABOUT}</div><div>"
+    f"<h3>Sections</h3>{MENU}</div><div><h3>Write to us</h3><p>1 Mill Lane</p></div>{FOOT}</div>",
+    "quote and tags": f"<nav>{MENU}</nav><article><h1>§ Flood</h1>{P1}<blockquote>§ Never again."
+    f"</blockquote>{P2}<div class=tags>Tags: <a href=/r>river</a>, <a href=/w>weather</a></div>",
+}
