@@ -189,7 +189,7 @@ def find_exact_copies(spark: SparkSession, data_dir: str, keep: str = "largest")
 def group_spellings(
     spark: SparkSession, data_dir: str, min_length: int = 7, min_count: int = 2, ratio: float = 10.0
 ) -> DataFrame:
-    """Give every word of the documents the much commoner word, one edit away, that it stands for."""
+    """Give every word of the documents its form: a much commoner word that is one edit away."""
     words = spelling.letter_runs(read_table(spark, data_dir, "documents"), min_length)
     return spelling.group_variants(words, min_length, min_count, ratio)
 

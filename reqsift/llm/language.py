@@ -93,7 +93,8 @@ def _products(texts: pa.Array, rows_of: Callable[[np.ndarray], np.ndarray]) -> n
     for owner, shares, present in spectra(texts):
         matrix = rows_of(used := np.flatnonzero(present.any(axis=0)))
         filled = present.take(used, axis=1).astype(matrix.dtype)
-        np.add.at(products, owner, (shares / filled.sum(axis=1) ** 0.5)[:, None] * (filled @ matrix))
+        scales = shares / filled.sum(axis=1) ** 0.5
+        np.add.at(products, owner, scales[:, None] * (filled @ matrix))
     return products
 
 
@@ -123,7 +124,8 @@ def train(
     solution = np.linalg.solve(gram + ridge * kernel + 1e-6 * np.eye(len(scales)), moments)
     units = (filled(block) @ (scales[:, None] * solution / _WEIGHT_UNIT) for block in blocks)
     weights = np.vstack([np.float32(np.rint(part) * _WEIGHT_UNIT) for part in units])
-    return LanguageModel(tuple(sizes), weights, (moments * solution).sum(axis=0) / [*sizes.values()])
+    typical = (moments * solution).sum(axis=0) / list(sizes.values())
+    return LanguageModel(tuple(sizes), weights, typical)
 
 
 def _landmarks(sample: DataFrame, per_language: int) -> tuple[np.ndarray, np.ndarray]:

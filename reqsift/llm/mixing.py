@@ -238,7 +238,8 @@ def fit(members: DataFrame, domains: Sequence[str], targets: Targets = Targets()
         results = np.array([judged(np.array(each.by_domain), each) for each in trials])
         best = int(results[:, 0].argmin())
         gain = loss - results[best, 0]
-        falls_short = absent > allowed or direction @ (wanted - utmost.by_domain) > -utmost.shortfall
+        shortfall = direction @ (wanted - utmost.by_domain) + utmost.shortfall
+        falls_short = absent > allowed or shortfall > 0
         if falls_short and (gain <= targets.tolerance * loss or missed <= absent + allowed):
             outcome = OUT_OF_REACH
         if outcome == OUT_OF_REACH or gain <= _LEAST_GAIN * loss:
@@ -289,7 +290,9 @@ def _draw(seed: int) -> Column:
     return uniform_draw(seed, "doc_id", "source", "text").alias("draw")
 
 
-def _members(docs: DataFrame, model: DomainModel, tokenizer_file: str | None, seed: int) -> DataFrame:
+def _members(
+    docs: DataFrame, model: DomainModel, tokenizer_file: str | None, seed: int
+) -> DataFrame:
     rows = docs.select("doc_id", "source", "text", _draw(seed))
     return settle(with_posteriors(rows, model, tokenizer_file).drop("text"))
 
@@ -306,9 +309,9 @@ def plan(
     Then come its likeliest ``domain``, the first by name on a tie, the tokens that are wanted and
     expected of that domain and of its source, and the ``outcome`` of the fit.
 
-    Tokens are counted in whole texts, as ``with_posteriors`` says. A null text is empty, and belongs
-    to all domains alike. A null source counts as a source of its own. Repeated rows each count, and
-    get equal copies. Other columns are ignored, and an empty table gives an empty plan.
+    Tokens are counted in whole texts, as ``with_posteriors`` says. A null text is empty, and
+    belongs to all domains alike. A null source counts as a source of its own. Repeated rows each
+    count, and get equal copies. Other columns are ignored, and an empty table gives an empty plan.
     """
     members = _members(docs, model, tokenizer_file, seed)
     mixture = fit(members, model.domains, targets)

@@ -200,7 +200,8 @@ def _link_across_tiles(
         return roots
     # Groups with the same largest class would mostly repeat each other's pairs.
     united = undecided.select("largest", "node", "root", "load").distinct().join(prefixes, "node")
-    entries = united.select("node", "root", "load", F.xxhash64("largest", "shingle").alias("bucket"))
+    bucket = F.xxhash64("largest", "shingle").alias("bucket")
+    entries = united.select("node", "root", "load", bucket)
     undecided = _undecided(_with_leaders(entries, F.min("root") < F.max("root")))
     if not undecided.count():
         return roots

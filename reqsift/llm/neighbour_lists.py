@@ -77,7 +77,7 @@ def introduce(batches: Iterable[pa.RecordBatch], degree: int) -> Iterator[pa.Rec
 
 
 def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Offer each of a node's ``visitors`` the ``links`` that could enter their beam, scored exactly."""
+    """Offer a node's ``visitors`` the ``links`` that could enter their beams, scored exactly."""
     for batch in filter(len, batches):
         links, visitors = batch["links"].flatten(), batch["visitors"].flatten()
         points, queries = (decode_points(side.field("point")) for side in (links, visitors))

@@ -131,7 +131,8 @@ def _surroundings(lists: DataFrame, degree: int) -> DataFrame:
     ends = F.explode(F.array(F.array("node", "listed"), F.array("listed", "node"))).alias("ends")
     pivot, node = F.col("ends")[0].alias("pivot"), F.col("ends")[1].alias("node")
     edges = _nearest_listers(lists, 2 * degree).select(ends, "is_new").select(pivot, node, "is_new")
-    members = edges.repartition("pivot").groupBy("pivot", "node").agg(F.max("is_new").alias("is_new"))
+    by_pivot = edges.repartition("pivot")
+    members = by_pivot.groupBy("pivot", "node").agg(F.max("is_new").alias("is_new"))
     has_news = F.max("is_new").over(Window.partitionBy("pivot"))
     changed = members.withColumn("has_news", has_news).where("has_news").drop("has_news")
     return changed.join(lists.select("node", "point", "floor"), "node")

@@ -5,8 +5,8 @@ another with probability sigmoid(difference of their strengths), so the weights
 loss on feature differences. Preferences leave the zero of the scale open; a last fit of two
 numbers maps strength to the chance that a text is good.
 
-The signals describe the surface of a text: its characters, its repetition and its lines. They do not
-see meaning or word order, so labels that mark word salad or false statements cannot be learned.
+The signals describe the surface of a text: its characters, its repetition and its lines. They do
+not see meaning or word order, so labels that mark word salad or false statements cannot be learned.
 """
 
 from dataclasses import dataclass

@@ -91,9 +91,10 @@ def write_archives(
         task = f"pages-{TaskContext.get().partitionId():06d}"
         return _store(_records(batches, f"{uri} {date} {task}", date), uri, task, archive_bytes)
 
+    matched = _with_originals(rows, min_revisit_bytes)
     # In a fixed order, a task that is run again writes the same files.
-    matched = _with_originals(rows, min_revisit_bytes).sortWithinPartitions("page_id", "url", "digest")
-    manifest = map_batches(matched, store, "archive string, records long, bytes long")
+    ordered = matched.sortWithinPartitions("page_id", "url", "digest")
+    manifest = map_batches(ordered, store, "archive string, records long, bytes long")
     manifest.hint("rebalance").write.parquet(table_path(folder, "manifest"))
 
 
@@ -128,11 +129,12 @@ def _screened(rows: DataFrame, originals: DataFrame) -> DataFrame:
     """Add ``may_repeat``, which is true for all digests of ``originals`` and for few others."""
     words = min(math.ceil(originals.count() / _DIGESTS_PER_WORD), FILTER_WORDS)
     word = F.pmod(F.xxhash64("digest"), words).alias("word")
-    bits = (f"shiftleft(1L, pmod(hash(digest, {number}), 64))" for number in range(_BITS_PER_DIGEST))
+    bits = (f"shiftleft(1L, pmod(hash(digest, {seed}), 64))" for seed in range(_BITS_PER_DIGEST))
     mask = F.expr(" | ".join(bits))
     bloom = settle(originals.groupBy(word).agg(F.bit_or(mask).alias("bits")))
     probed = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
-    return probed.select(*rows.columns, mask.eqNullSafe(mask.bitwiseAND(F.col("bits"))).alias("may_repeat"))
+    may_repeat = mask.bitwiseAND(F.col("bits")).eqNullSafe(mask)
+    return probed.select(*rows.columns, may_repeat.alias("may_repeat"))
 
 
 def _record_id(*facts: object) -> str:

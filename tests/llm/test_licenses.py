@@ -74,12 +74,14 @@ def test_the_index_finds_what_sliding_the_template_over_every_position_finds(spa
         words = dict(enumerate(text.split()))
         for start in range(-len(template), len(words)):
             share = sum(stands(words, [at], start) for at in range(len(template))) / len(template)
-            if share >= 0.8 and stands(words, [2, 3, 4], start) and stands(words, [14, 15, 16], start):
+            has_keys = stands(words, [2, 3, 4], start) and stands(words, [14, 15, 16], start)
+            if share >= 0.8 and has_keys:
                 yield max(start, 0), round(share, 9)
 
     def altered():
         choices = ([word, "", "x", f"{word} to x"] for word in template)
-        return "y " * draw.randrange(6) + " ".join(draw.choices(c, [30, 1, 1, 1])[0] for c in choices)
+        words = (draw.choices(options, [30, 1, 1, 1])[0] for options in choices)
+        return "y " * draw.randrange(6) + " ".join(words)
 
     texts = [altered() for _ in range(300)]
     found = matches(spark, texts, [NOTICE])

@@ -102,8 +102,8 @@ def test_the_closest_reachable_totals_are_those_of_a_dense_solver(spark, model):
 
 def test_equal_weights_give_equal_shares_of_packed_ids_also_without_spaces(spark):
     draw, langs = random.Random(5), ["xa", "xa", "xb", "xc", "zh"] * 400
-    sizes = (draw.randint(5, 60) for _ in langs)
-    texts = [unspaced(draw, n) if lang == "zh" else prose(draw, n, lang) for lang, n in zip(langs, sizes, strict=True)]
+    sized = ((lang, draw.randint(5, 60)) for lang in langs)
+    texts = [unspaced(draw, n) if lang == "zh" else prose(draw, n, lang) for lang, n in sized]
     docs = frame(spark, [(n, texts[n], lang, "web") for n, lang in enumerate(langs)])
     targets = Targets(dict.fromkeys(langs, 1), budget=0.5, max_rate=1)
     mixed = mixing.mix(docs, domains.train(docs, "lang"), targets, jobs.tokenizer_file())

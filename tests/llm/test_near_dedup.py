@@ -93,17 +93,17 @@ def test_pairs_of_one_bucket_meet_across_its_tiles(spark):
     assert tuples(near_dedup.mark_near_copies(docs, divided)) == expected
 
 
-def templated(count, own_words):
+def templated(count, fewest_own_words):
     """Pages that are a common template with some words of their own, which few others share."""
     draw = random.Random(4)
     template = prose(draw, 174)
     lines = [prose(draw, 12, "xc") for _ in range(count // 3)]
-    texts = (f"{template} {draw.choice(lines)} {prose(draw, own_words(draw), 'xb')}" for _ in lines * 3)
-    return list(enumerate(texts))
+    own = (prose(draw, draw.randint(fewest_own_words, 40), "xb") for _ in range(count))
+    return list(enumerate(f"{template} {draw.choice(lines)} {words}" for words in own))
 
 
 @pytest.mark.parametrize("fewest", [18, 1], ids=["none near", "the short ones near"])
-def test_the_texts_verified_grow_in_proportion_to_the_pages_of_a_template(spark, monkeypatch, fewest):
+def test_the_texts_verified_grow_linearly_with_the_pages_of_a_template(spark, monkeypatch, fewest):
     verified, verify = [], near_dedup._verified_links
 
     def counting(tiles, *rest):
@@ -113,7 +113,7 @@ def test_the_texts_verified_grow_in_proportion_to_the_pages_of_a_template(spark,
     monkeypatch.setattr(near_dedup, "_verified_links", counting)
     for count in (300, 2_400):
         verified.append(0)
-        rows = templated(count, lambda draw: draw.randint(fewest, 40))
+        rows = templated(count, fewest)
         marked = near_dedup.mark_near_copies(frame(spark, rows), NearSettings(tile_texts=32))
         assert count > 300 or tuples(marked) == brute_force(rows)
     assert verified[0] <= 10 * 300 and verified[1] <= 10 * 2_400

@@ -47,7 +47,8 @@ def test_recall_among_clusters_copies_and_unequal_lengths(spark):
 
 def test_the_beam_widens_until_the_measured_recall_is_enough(spark, caplog):
     rows = list(enumerate(np.random.default_rng(2).normal(size=(3_000, 48)).tolist()))
-    graphs = neighbours.build_graphs(frame(spark, rows, "embeddings"), GraphSettings(8, max_passes=1))
+    rough = GraphSettings(8, max_passes=1)
+    graphs = neighbours.build_graphs(frame(spark, rows, "embeddings"), rough)
     queries = frame(spark, rows[::20], "embeddings")
     found = neighbours.search(graphs, queries, 10, SearchSettings(beam=48, shortlist=20))
     assert "A beam of 48 has a recall of" in caplog.text
@@ -93,7 +94,8 @@ def test_few_and_odd_vectors_are_ranked_exactly(spark):
     rows = [*usable, usable[0], usable[2], (None, [9, 9])]
     rows += [(40 + 20 * n, vector) for n, vector in enumerate(unusable)]
     vectors = with_clashing_columns(frame(spark, rows, "embeddings"), "score", "rank", "point")
-    found = neighbours.search(neighbours.build_graphs(vectors), vectors.where("vec_id % 20 = 0"), 20)
+    graphs = neighbours.build_graphs(vectors)
+    found = neighbours.search(graphs, vectors.where("vec_id % 20 = 0"), 20)
     assert tuples(found) == brute_force(usable, [row for row in usable if row[0] % 20 == 0], 20)
 
 

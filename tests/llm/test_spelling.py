@@ -28,8 +28,10 @@ def brute_force(counts, ratio=10):
     def root(word):
         return root(forms[word]) if forms[word] else word
 
-    rows = ((w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items())
-    return sorted(rows)
+    return sorted(
+        (word, form, root(word), counts[word], len(near[word]), counts.get(form))
+        for word, form in forms.items()
+    )
 
 
 def grouped(spark, counts, **options):

@@ -51,12 +51,12 @@ def test_odd_pages_match_the_sql(spark, tmp_path, monkeypatch, limit):
 
 
 @pytest.mark.parametrize(("limit", "most"), [(frames.BROADCAST_BYTES, 0), (0, 400)])
-def test_pages_that_repeat_nothing_are_not_shuffled(spark, monkeypatch, session_options, limit, most):
+def test_unrepeated_pages_are_not_shuffled(spark, monkeypatch, session_options, limit, most):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
     session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     payload = "repeat(string(if(id < 200, id % 100, id)), 100)"
-    columns = "id AS page_id", "'' AS url", f"sha2({payload}, 256) AS digest", f"{payload} AS payload"
-    matched = warc._with_originals(spark.range(5_000).selectExpr(*columns), 100)
+    rows = spark.range(5_000).selectExpr("id AS page_id", "'' AS url", f"{payload} AS payload")
+    matched = warc._with_originals(rows.selectExpr("*", "sha2(payload, 256) AS digest"), 100)
     assert rows_through(matched, "Exchange", "shuffleRecordsWritten") <= most
     assert (matched.count(), matched.where("original IS NOT NULL").count()) == (5_000, 200)
 
