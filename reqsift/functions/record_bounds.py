@@ -52,8 +52,8 @@ def label_blocks(batches: Iterable[pa.RecordBatch], commas: int) -> Iterator[pa.
     """
     numbers, previous = count(TaskContext.get().partitionId() << 32), None
     for batch in filter(len, batches):
-        file_ends, split_ends = (pc.run_end_encode(batch[key]).run_ends for key in ("file_uri", "split"))
-        for first, end in pairwise([0, *np.union1d(file_ends, split_ends)]):
+        ends = (pc.run_end_encode(batch[key]).run_ends for key in ("file_uri", "split"))
+        for first, end in pairwise([0, *np.union1d(*ends)]):
             lines = batch[first:end]
             (source,) = lines[:1].select(["file_uri", "split", "modified_micros"]).to_pylist()
             is_odd = lines["is_odd"].to_numpy(zero_copy_only=False, writable=True)

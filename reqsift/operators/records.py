@@ -30,7 +30,8 @@ def split_records(lines: DataFrame, fields: int) -> DataFrame:
     files in the order of their names, and ``delivered_at`` is the time of the file.
     """
     label = partial(record_bounds.label_blocks, commas=fields - 1)
-    labelled = store(_with_parts(lines).mapInArrow(label, from_arrow_schema(record_bounds.LABELLED)))
+    schema = from_arrow_schema(record_bounds.LABELLED)
+    labelled = store(_with_parts(lines).mapInArrow(label, schema))
     placed = labelled.drop("summary").join(_blocks(labelled, fields - 1), "block")
     numbered = placed.withColumns({"last_line": _number("place"), "line_no": _record_start()})
 
@@ -63,7 +64,7 @@ def _commas(*parts: Column) -> Column:
 
 
 def _with_parts(lines: DataFrame) -> DataFrame:
-    """Add the commas that a line gives a record if it ``opens`` one, and if it ``continues`` one."""
+    """Add how many commas a line brings to a record if it ``opens`` or ``continues`` one."""
     line, quote, is_odd = _without_line_end(), F.lit('"'), F.col("is_odd")
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", quote))
     continues = (
@@ -86,7 +87,8 @@ def _blocks(labelled: DataFrame, commas: int) -> DataFrame:
     files = with_running_totals(sizes, [], "file_uri", ["lines"]).select("file_uri", "lines_below")
     return store(
         threaded.join(files, "file_uri").select(
-            *("block", "first_odd", "last_odd", "offset", "entered_at", "leaves_open", "lines_below"),
+            *("block", "first_odd", "last_odd", "offset", "entered_at", "leaves_open"),
+            "lines_below",
             percent_decode(F.col("file_uri")).alias("file_name"),
             F.timestamp_micros("modified_micros").alias("delivered_at"),
         )

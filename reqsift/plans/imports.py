@@ -24,8 +24,8 @@ def ingest_capture_files(
 ) -> DataFrame:
     """Take a capture CSV file, or a folder of them, through the checked ingest into ``data_dir``.
 
-    A large file is read by many tasks, though its fields may hold line breaks. Reading resumes right
-    after a broken line, even one with an unclosed quote. The good records become the part
+    A large file is read by many tasks, though its fields may hold line breaks. Reading resumes
+    right after a broken line, even one with an unclosed quote. The good records become the part
     ``status=ok`` of ``checked_lines``, which later jobs read as raw requests. The others are copied
     to ``quarantine``, with file, lines, reason and text. A rerun replaces both tables.
 
