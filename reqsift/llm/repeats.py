@@ -89,14 +89,15 @@ def _document() -> list[Column]:
 
 def _kept_pieces() -> Column:
     """The bytes of ``row.text`` between its ``spans``, as strings that need not be valid UTF-8."""
-    content, spans = _content("row.text"), F.col("spans")
+    spans = F.col("spans").cast("array<struct<start: int, length: int>>")
     starts = F.array_prepend(F.transform(spans, lambda span: span["start"] + span["length"]), 0)
-    ends = F.array_append(spans["start"], F.length(content))
 
-    def piece(start: Column, end: Column) -> Column:
-        return content.substr((start + 1).cast("int"), (end - start).cast("int")).cast("string")
+    def pieces(content: Column) -> Column:
+        ends = F.array_append(spans["start"], F.length(content))
+        return F.zip_with(starts, ends, lambda start, end: content.substr(start + 1, end - start))
 
-    return F.zip_with(starts, ends, piece)
+    # As the argument of a lambda, a long text is copied once rather than once for every piece.
+    return F.transform(F.array(_content("row.text")), pieces)[0].cast("array<string>")
 
 
 def _with_spans(docs: DataFrame, settings: RepeatSettings) -> DataFrame:

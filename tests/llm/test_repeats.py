@@ -108,6 +108,13 @@ def test_odd_rows_have_defined_results_and_long_texts_are_read_to_the_end(spark)
     assert marked(docs) == Counter(brute_force(rows, 200))
 
 
+def test_a_long_text_with_very_many_spans_is_cut_at_each(spark):
+    stays = [hashlib.sha256(str(number).encode()).hexdigest() for number in range(30_000)]
+    text = "".join(f"{own}{' ' * 41}" for own in stays)
+    ((_, spans, kept),) = marked(frame(spark, [(1, text)]), RepeatSettings(40))
+    assert (1, spans, kept) == brute_force([(1, text)], 40)[0] and len(spans) == 30_000
+
+
 def test_cut_texts_keep_whole_characters_and_all_columns(spark):
     rows = [(1, "one é0123456789ö end"), (2, "©0123456789ü"), (3, None), (4, "� stays")]
     docs = with_clashing_columns(frame(spark, rows), "spans")
