@@ -2,11 +2,13 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -110,7 +112,9 @@ def _set_apart(frame: DataFrame, options: Mapping[str, str]) -> DataFrame:
     inherited = own.conf.getAll
     for option, value in (spark.conf.getAll | options).items():
         if inherited.get(option) != value:
-            own.conf.set(option, value)
+            # A session may list options of the whole application, which it cannot set.
+            with suppress(AnalysisException):
+                own.conf.set(option, value)
     return _moved(frame, own)
 
 
