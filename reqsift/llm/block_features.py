@@ -32,7 +32,8 @@ class Layout:
 
     A block's *group* is the innermost section that holds it and another block, and its *box* is the
     innermost element with any hint of furniture. *Top* headings are a page's highest among those
-    that more than a link follows.
+    that more than a link follows. A block's *section* is the innermost group that opens with a
+    heading, and its *topped* group the innermost that holds a top heading.
     """
 
     def __init__(self, pages: Iterable[Page]):
@@ -136,7 +137,7 @@ class Layout:
             features[f"{side}_link_density"] = self._beside(self.link_density, step)
 
         article = self.holders["article"]
-        headed = self._around(self.is_group & (np.append(self.rank, 0)[self.first] < NO_HEADING))
+        section = self._around(self.is_group & (np.append(self.rank, 0)[self.first] < NO_HEADING))
         topped = self._around(self.is_group & (self._sum(self.is_top, slice(None)) > 0))
         by_group = np.bincount(self.group, self.plain)[self.group]
         fullest_unboxed = self._page_max(by_group * (self.box == self.root))
@@ -154,8 +155,8 @@ class Layout:
             **self._described("group", self.group),
             "group_twins": self._twins(self.group),
             "heading_rank": self.rank,
-            "section_rank": self.rank[self.first[headed]] - self.top_rank,
-            "section_share": self._share(headed),
+            "section_rank": self.rank[self.first[section]] - self.top_rank,
+            "section_share": self._share(section),
             **self._described("topped", topped),
             "top_headings_so_far": tops[1:] - tops[self.first[self.root]],
             "is_in_title": np.array(in_title),
@@ -229,7 +230,7 @@ class Layout:
 
 def as_matrix(features: Features) -> np.ndarray:
     """One row per block."""
-    return np.column_stack([*features.values()]).astype(np.float32)
+    return np.array([*features.values()], np.float32).T
 
 
 _SAMPLE = Layout([flatten("a page")])

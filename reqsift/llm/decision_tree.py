@@ -11,6 +11,7 @@ import numpy as np
 # A feature with more distinct values than this is cut at its quantiles only.
 BINS = 48
 _ROWS_PER_DRAW = 10_000
+_UNIT = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,12 @@ def odds(trees: Sequence[Tree], rows: np.ndarray) -> np.ndarray:
 
 
 def _chance(votes: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(votes)
+    return _rounded(0.5 + 0.5 * np.tanh(votes))
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """Numbers that add up exactly, so that every processor grows the same trees."""
+    return np.rint(values / _UNIT) * _UNIT
 
 
 def boosted(
@@ -130,7 +136,7 @@ def boosted(
         weights = np.maximum(4 * chance * (1 - chance), np.abs(labels - chance))
         rates = weights * _ROWS_PER_DRAW / max(weights.sum(), _ROWS_PER_DRAW)
         drawn = random.random(len(rows)) < rates
-        corrections = (labels - chance)[drawn] / weights[drawn]
+        corrections = _rounded((labels - chance)[drawn] / weights[drawn])
         trees.append(grow(rows[drawn], corrections, max_depth, min_leaf))
         votes += predict(trees[-1], rows)
     return tuple(trees)
