@@ -1,6 +1,7 @@
 """Turning texts into token ids inside a task."""
 
 import json
+import string
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -18,26 +19,48 @@ MAX_REMEMBERED_BYTES = 1 << 26
 _WORDS_PER_CALL = 4_096
 # The usual pattern of tokenizers that mark word ends. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SPACE_DROPPING_STEPS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+_WORD_SPLIT = dict(type="Split", pattern={"Regex": _WORD_PATTERN}, behavior="Removed", invert=True)
+_BYTE_NAMES = dict(type="ByteLevel", add_prefix_space=False, trim_offsets=True, use_regex=False)
+_SPACE_DROPPING_STEPS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _WORD_SPLIT)
+_LETTER_BY_LETTER_STEPS = (
+    *({"type": name} for name in ("NFC", "NFKC", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _WORD_BY_WORD_STEPS = (
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    *_LETTER_BY_LETTER_STEPS,
+    *({"type": name} for name in ("NFD", "NFKD", "StripAccents")),
 )
+# A plain word is a run of Latin-1 letters, perhaps with one of these marks after it.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
 
 
-def encodes_words_apart(definition: str) -> bool:
-    """Whether a tokenizer is known to give a text the ids of its words, one after the other."""
+def _steps(definition: str) -> tuple[list[dict], list[dict], list[str]]:
+    """The normalisers, the splitters and the added tokens of a tokenizer."""
     parts = json.loads(definition)
     normaliser, splitter = parts["normalizer"], parts["pre_tokenizer"] or {}
-    steps = normaliser.get("normalizers", [normaliser]) if normaliser else []
+    normalisers = normaliser.get("normalizers", [normaliser]) if normaliser else []
+    added = [token["content"] for token in parts["added_tokens"]]
+    return normalisers, splitter.get("pretokenizers") or [splitter], added
+
+
+def encodes_words_apart(definition: str) -> bool:
+    """Whether a tokenizer is known to give a text the ids of its words, one after the other."""
+    normalisers, splitters, added = _steps(definition)
     return (
-        all(step in _WORD_BY_WORD_STEPS for step in steps)
-        and (splitter.get("pretokenizers") or [splitter])[0] in _SPACE_DROPPING_STEPS
-        and all(token["content"].split() == [token["content"]] for token in parts["added_tokens"])
+        all(step in _WORD_BY_WORD_STEPS for step in normalisers)
+        and splitters[0] in _SPACE_DROPPING_STEPS
+        and all(token.split() == [token] for token in added)
+    )
+
+
+def _only_respells_plain_words(definition: str) -> bool:
+    """Whether all that a tokenizer does to them before its model is to map each letter."""
+    normalisers, splitters, added = _steps(definition)
+    return (
+        all(step in _LETTER_BY_LETTER_STEPS for step in normalisers)
+        and splitters in ([_WORD_SPLIT], [_WORD_SPLIT, _BYTE_NAMES])
+        and all(token.strip(_LETTERS + _MARKS) for token in added)
     )
 
 
@@ -57,11 +80,21 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids where ``encodes_words_apart`` holds, encoding each distinct word once."""
+    """Gives the same ids where ``encodes_words_apart`` holds, encoding each distinct word once.
+
+    Where it can, it hands plain words straight to the model, which takes less than half as long.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        plain = _LETTERS + _MARKS if _only_respells_plain_words(definition) else ""
+        self._spelling = {ord(character): self._respelt(character) for character in plain}
+
+    def _respelt(self, character: str) -> str:
+        if self.tokenizer.normalizer is not None:
+            character = self.tokenizer.normalizer.normalize_str(character)
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(character)[0][0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = encode(pc.ascii_split_whitespace(texts.cast(pa.string())))
@@ -75,12 +108,28 @@ class WordEncoder(TextEncoder):
         rows = np.full(len(distinct), -1)
         rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = np.flatnonzero(rows < 0)
+        is_plain = pc.match_substring_regex(distinct.take(new), f"^[{_LETTERS}]+[{_MARKS}]?$")
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & bool(self._spelling)
+        new = np.concatenate([plain := new[is_plain], other := new[~is_plain]])
         rows[new] = len(self._words) + np.arange(len(new))
-        known = pa.concat_arrays([self._ids, *self._encode_words(distinct.take(new))])
+        of_plain = self._encode_plain(distinct.take(plain))
+        known = pa.concat_arrays([self._ids, of_plain, *self._encode_words(distinct.take(other))])
         if self._words.nbytes + self._ids.nbytes < MAX_REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, distinct.take(new)]), known
         return known.take(rows)
 
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        def ids_of(piece: str) -> list[int]:
+            return [token.id for token in tokenize(piece.translate(self._spelling))]
+
+        tokenize, ids, sizes = self.tokenizer.model.tokenize, [], []
+        marks = {mark: ids_of(mark) for mark in _MARKS if self._spelling}
+        for word in words.to_numpy(zero_copy_only=False):
+            own = ids_of(word[:-1]) + marks[word[-1]] if word[-1] in marks else ids_of(word)
+            ids += own
+            sizes.append(len(own))
+        return lists(np.array(ids, np.uint32), sizes)
+
     def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()

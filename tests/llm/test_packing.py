@@ -57,6 +57,13 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     assert by_word == whole
 
 
+def test_every_latin_letter_and_mark_is_encoded_as_the_tokenizer_would(encoders):
+    characters = [*map(chr, range(0x180))]
+    texts = [f"{c} {c}s Ab{c} {c}{c}. a{c}b? x.{c}" for c in characters]
+    by_word, whole = ([part.tolist() for part in each.encode(pa.array(texts))] for each in encoders)
+    assert by_word == whole
+
+
 def test_differencing_by_hand():
     assert [load for load, _ in packing.difference([8, 7, 6, 5, 4], 2)] == [16, 14]
     assert [load for load, _ in packing.difference([8, 7, 6, 5, 4], 3)] == [11, 11, 8]
@@ -126,7 +133,7 @@ def test_many_tiny_partitions_do_not_each_pad_a_sequence(spark):
 
 
 def test_sequence_ids_stay_apart_when_pools_share_a_task_or_overflow(spark):
-    docs = spark.range(300, numPartitions=3).selectExpr("least(id, 99) AS doc_id", "'a b c' AS text")
+    docs = spark.range(300).selectExpr("least(id, 99) AS doc_id", "'a b c' AS text")
     pieces = packing.pack(docs, tokenizer_file(), 2, PackingSettings(pool_bytes=690))
     filled = loads(pieces.coalesce(1).collect(), "sequence_id", "offset").values()
     assert sum(filled) == 1_200 and max(filled) == 80
