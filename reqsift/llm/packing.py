@@ -160,8 +160,10 @@ def pack(
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long") + BYTES_PER_TEXT)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), math.ceil(size / settings.pool_bytes))
-    pooled = rows.withColumn("pool", pool).repartition("pool")
+    pools = math.ceil(size / settings.pool_bytes)
+    tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pool = F.pmod(F.xxhash64("doc_id", "text"), pools).cast("int")
+    pooled = rows.withColumn("pool", pool).repartitionById(tasks, "pool")
     return map_batches(pooled.sortWithinPartitions("pool", "doc_id", "text"), pack_pools, PIECE)
 
 
