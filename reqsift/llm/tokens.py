@@ -17,6 +17,7 @@ from reqsift.llm.words import encode
 MAX_REMEMBERED_BYTES = 1 << 26
 
 _WORDS_PER_CALL = 4_096
+_WORDS_PER_CHUNK = 1 << 14
 # The usual pattern of tokenizers that mark word ends. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = dict(type="Split", pattern={"Regex": _WORD_PATTERN}, behavior="Removed", invert=True)
@@ -64,6 +65,13 @@ def _only_respells_plain_words(definition: str) -> bool:
     )
 
 
+def _extended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """Append in chunks, so that a large memory is never held twice."""
+    *full, last = values.chunks
+    added = [pa.concat_arrays([last, more])] if len(last) < _WORDS_PER_CHUNK else [last, more]
+    return pa.chunked_array([*full, *added])
+
+
 class TextEncoder:
     """Encodes whole texts with any ``tokenizers`` definition, adding no special tokens."""
 
@@ -87,7 +95,8 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.chunked_array([[]], pa.string())
+        self._ids = pa.chunked_array([[]], pa.list_(pa.uint32()))
         plain = _LETTERS + _MARKS if _only_respells_plain_words(definition) else ""
         self._spelling = {ord(character): self._respelt(character) for character in plain}
 
@@ -105,18 +114,20 @@ class WordEncoder(TextEncoder):
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         """The first words that are met, which include the common ones, are remembered for good."""
         places = pc.index_in(self._words, distinct)
-        rows = np.full(len(distinct), -1)
-        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        new = np.flatnonzero(rows < 0)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[known] = False
+        new = np.flatnonzero(is_new)
         is_plain = pc.match_substring_regex(distinct.take(new), f"^[{_LETTERS}]+[{_MARKS}]?$")
         is_plain = is_plain.to_numpy(zero_copy_only=False) & bool(self._spelling)
-        new = np.concatenate([plain := new[is_plain], other := new[~is_plain]])
-        rows[new] = len(self._words) + np.arange(len(new))
-        of_plain = self._encode_plain(distinct.take(plain))
-        known = pa.concat_arrays([self._ids, of_plain, *self._encode_words(distinct.take(other))])
+        plain, other = distinct.take(new[is_plain]), distinct.take(new[~is_plain])
+        recalled = self._ids.filter(places.is_valid()).chunks
+        learned = pa.concat_arrays([self._encode_plain(plain), *self._encode_words(other)])
         if self._words.nbytes + self._ids.nbytes < MAX_REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, distinct.take(new)]), known
-        return known.take(rows)
+            self._words = _extended(self._words, pa.concat_arrays([plain, other]))
+            self._ids = _extended(self._ids, learned)
+        rows = np.empty(len(distinct), np.intp)
+        rows[np.concatenate([known, new[is_plain], new[~is_plain]])] = np.arange(len(distinct))
+        return pa.concat_arrays([*recalled, learned]).take(rows)
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
         def ids_of(piece: str) -> list[int]:
