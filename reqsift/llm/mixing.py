@@ -21,11 +21,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reqsift.llm.domains import DomainModel, with_posteriors
 from reqsift.llm.frames import join_groups, settle, uniform_draw
+from reqsift.operators.ranking import with_running_totals
 
 logger = logging.getLogger(__name__)
 
@@ -278,10 +279,9 @@ def _copies(rated: DataFrame, domains: int) -> Column:
     owed = F.sum(F.col("tokens") * (F.col("rate") % 1)).alias("owed")
     keys = _likeliest().alias("domain"), _lot().alias("lot")
     lots = rated.groupBy(*keys).agg(F.sum("tokens").alias("tokens"), owed)
-    domain = Window.partitionBy("domain")
-    halfway = F.sum("tokens").over(domain.orderBy("lot")) - F.col("tokens") / 2
-    drawn = lots.withColumn("is_drawn", halfway < F.sum("owed").over(domain)).where("is_drawn")
-    cuts = dict(drawn.where(F.col("lot") < _LOTS).groupBy("domain").max("lot").collect())
+    summed = with_running_totals(lots, ["domain"], "lot", ["tokens", "owed"])
+    drawn = summed.where(f"tokens_below + tokens / 2 < owed_total AND lot < {_LOTS}")
+    cuts = dict(drawn.groupBy("domain").max("lot").collect())
     cut = _vectors([np.array([cuts.get(number, -1) for number in range(domains)])])[0][_likeliest()]
     return (F.floor("rate") + (_lot() <= cut).cast("int")).cast("int").alias("copies")
 
