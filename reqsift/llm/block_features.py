@@ -1,8 +1,8 @@
 """Describing each text block of some pages by numbers, for the trees that judge it.
 
-Nearly all are word counts and link densities: of the block, of the blocks before and after it, and
-of its neighbours within the elements around it. Markup hints stand beside them, each on its own.
-Nothing here accepts or rejects a block.
+First come the word count and link density of the block and of the blocks before and after it, then
+sums of those over its neighbours within the elements around it. Markup hints stand beside them,
+each on its own. Nothing here accepts or rejects a block.
 """
 
 from collections.abc import Iterable
@@ -102,18 +102,14 @@ class Layout:
         return counts[kind[elements]]
 
     def _described(self, name: str, elements: np.ndarray) -> Features:
-        """An element around each block, with the link density of the other blocks in it."""
-        plain, words = self._sum(self.plain, elements), self._sum(self.words, elements)
-        opening, linked = self.first[elements], words - plain - (self.words - self.plain).round(2)
+        """The size and shape of an element around each block."""
+        words, opening = self._sum(self.words, elements), self.first[elements]
         return {
-            f"{name}_words": plain,
-            f"{name}_link_density": linked.round(2) / np.maximum(words - self.words, 1),
-            f"{name}_words_per_block": plain / np.maximum(self.end[elements] - opening, 1),
+            f"{name}_words": words,
             f"{name}_words_before": self._between(self.plain, self.first[self.root], opening),
             f"{name}_opening_rank": self.rank[opening],
-            f"{name}_opening_link_density": self.link_density[opening],
             f"{name}_top_headings": self._sum(self.is_top, elements),
-            f"{name}_fields": self.fields[elements] / np.maximum(plain, 1),
+            f"{name}_fields": self.fields[elements] / np.maximum(words, 1),
         }
 
     def _comments_cues(self) -> np.ndarray:

@@ -126,6 +126,20 @@ def test_held_out_blocks_are_classified_well_but_not_without_words_and_link_dens
     assert accuracy(tree, pages, STORY, zeroed=FEATURES[:6]) < 0.97
 
 
+def test_sample_pages_need_their_words_and_links_but_none_of_their_markup(spark, sample_data, tree):
+    def verdicts(pages):
+        return decision_tree.predict(tree.tree, main_text.describe(pages, tree.scouts)) >= 0.5
+
+    def uncounted(page):
+        return page._replace(blocks=[b._replace(words=0, link_density=0) for b in page.blocks])
+
+    htmls = [row.html for row in read_table(spark, sample_data, "pages").collect()]
+    bare = (re.sub(r"<(/?)(nav|article|footer|div)[^>]*>", r"<\1div>", page) for page in htmls)
+    expected = verdicts(map(flatten, htmls))
+    assert np.mean(verdicts(map(flatten, bare)) == expected) > 0.99
+    assert np.mean(verdicts(uncounted(flatten(page)) for page in htmls) == expected) < 0.5
+
+
 def test_a_page_is_judged_alike_whatever_pages_stand_beside_it(tree):
     pages = [flatten(page) for page in TRICKY.values()]
     alone = np.vstack([main_text.describe([page], tree.scouts) for page in pages])
