@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reqsift.llm import neighbour_lists
-from reqsift.llm.frames import join_groups, map_batches, salt_hot_groups, settle, settle_by
+from reqsift.llm.frames import (
+    HOT_KEYS,
+    MAX_SALTS,
+    ROWS_PER_SALT,
+    join_groups,
+    map_batches,
+    settle,
+    settle_by,
+)
 from reqsift.llm.neighbour_lists import LISTS, MATCHES, OFFERS
 from reqsift.operators.ranking import top_per_group
 from reqsift.sources.tables import literal_table
@@ -182,24 +190,30 @@ def _linked(lists: DataFrame, degree: int) -> DataFrame:
     return settle_by(grouped.agg(F.collect_list("link").alias("links")), "node")
 
 
-def _hop(graph: Graph, beams: DataFrame, walking: DataFrame, width: int) -> DataFrame:
-    visitor = F.struct("node", "point", "floor").alias("visitor")
-    visits = walking.select(visitor, F.explode("fresh").alias("node"))
-    visits, visited = salt_hot_groups(
-        visits, visits.groupBy("node").count(), "node", "count", "visitor.node"
-    )
+def _met(nodes: DataFrame, visits: DataFrame, *key: str) -> DataFrame:
+    gathered = visits.repartition(*key).groupBy(visits.drop("visitor").columns)
+    visitors = gathered.agg(F.collect_list("visitor").alias("visitors"))
+    return nodes.join(visitors.hint("merge"), list(key)).select("links", "visitors")
+
 
-    def met(pages: DataFrame, some_visits: DataFrame, *key: str) -> DataFrame:
-        gathered = some_visits.repartition(*key).groupBy(*key)
-        visitors = gathered.agg(F.collect_list("visitor").alias("visitors"))
-        return pages.join(visitors.hint("merge"), list(key)).select("links", "visitors")
+def _pages(nodes: DataFrame, walking: DataFrame) -> DataFrame:
+    """The ``links`` of the nodes that are fresh in some beams, each with its ``visitors``.
 
-    # Visitors meet a node where it is stored; only a hub is copied to those of its other salts.
-    is_away = F.col("_salt") > 0
-    hubs = graph.nodes.join(visited.where(is_away).hint("merge"), "node")
-    at_home = met(graph.nodes, visits.where(~is_away), "node")
-    pages = at_home.union(met(hubs, visits.where(is_away), "node", "_salt"))
-    return _merged(beams, map_batches(pages, neighbour_lists.expand, OFFERS), width)
+    Visitors meet a node where it is stored. Only hubs are copied, once for each of their salts.
+    """
+    visitor = F.struct("node", "point", "floor").alias("visitor")
+    visits = walking.select(visitor, F.explode("fresh").alias("node"))
+    crowded = visits.groupBy("node").count().where(F.col("count") > ROWS_PER_SALT)
+    busiest = crowded.orderBy(F.desc("count"), "node").take(HOT_KEYS)
+    if not busiest:
+        return _met(nodes, visits, "node")
+    hubs = F.broadcast(literal_table(nodes.sparkSession, busiest, crowded.schema))
+    parties = F.ceil(F.col("count") / ROWS_PER_SALT)
+    party, salts = F.pmod("visitor.node", parties), F.least(parties, F.lit(MAX_SALTS))
+    copies = nodes.join(hubs, "node").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    at_hubs = visits.join(hubs, "node").withColumns({"party": party, "salt": party % salts})
+    elsewhere = _met(nodes, visits.join(hubs, "node", "left_anti"), "node")
+    return elsewhere.union(_met(copies, at_hubs, "node", "salt"))
 
 
 def _walk(graph: Graph, beams: DataFrame, width: int, shortlist: int, entries: int) -> DataFrame:
@@ -216,7 +230,8 @@ def _walk(graph: Graph, beams: DataFrame, width: int, shortlist: int, entries: i
     }
     beams = beams.withColumns(start)
     while (walking := beams.where(F.col("best_fresh_place") < shortlist)).count():
-        beams = _hop(graph, beams, walking, width)
+        offers = map_batches(_pages(graph.nodes, walking), neighbour_lists.expand, OFFERS)
+        beams = _merged(beams, offers, width)
     return beams
 
 

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reqsift.llm import jobs, neighbours
+from reqsift.llm import frames, jobs, neighbours
 from reqsift.llm.neighbours import GraphSettings, SearchSettings
-from tests.comparing import tuples
+from tests.comparing import rows_through, tuples
 from tests.llm.corpus import data_folder, frame, with_clashing_columns
 
 INF, NAN = float("inf"), float("nan")
@@ -117,6 +117,16 @@ def test_a_hub_in_every_beam_and_a_vector_of_many_queries_fill_no_one_task(spark
         assert sum(sizes) == 20_000 and max(sizes) < 5_000
 
 
+@pytest.mark.parametrize("fresh", ["array(id)", "array(id, 0L)"], ids=["no hub", "a hub"])
+def test_a_hop_shuffles_its_visitors_but_not_the_graph(spark, fresh):
+    nodes = frames.settle_by(spark.range(20_000).selectExpr("id AS node", "id AS links"), "node")
+    columns = "id AS node", "0 AS point", "0 AS floor", f"{fresh} AS fresh"
+    pages = neighbours._pages(nodes, spark.range(1, 1_001).selectExpr(*columns))
+    assert rows_through(pages, "Exchange", "shuffleRecordsWritten") < 2_100
+    sizes = [len(page.visitors) for page in pages.collect()]
+    assert sum(sizes) == 1_000 * (1 + fresh.count(",")) and max(sizes) <= frames.ROWS_PER_SALT
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["empty", "alone"])
 def test_without_candidates_nothing_is_found(spark, tmp_path, rows):
     assert jobs.find_neighbours(spark, data_folder(tmp_path, embeddings=rows)).collect() == []
