@@ -7,7 +7,7 @@ A *window* is a string of ``min_bytes`` bytes inside one document. Equal windows
 2. The other stretches are cut out as *fragments* and shuffled by anchor.
 3. A task sorts the suffixes of a few hundred kilobytes of fragments at a time (see
    ``suffix_array``). A window repeats if it shares ``min_bytes`` with an adjacent suffix.
-4. An anchor with too many windows, as in a huge group of copies or around a common line, is divided
+4. An anchor with too many fragments, as in a huge group of copies or at a common line, is divided
    into blocks. Each block reports its own repeats and passes on one window of each kind. Those get
    anchors from longer substrings, at last from the whole window, and go through the steps again.
 
@@ -35,19 +35,19 @@ _DOCUMENT = ["row_key", "id_key"]
 _STRETCH = "windows long, anchor long, uses long"
 _FRAGMENT = f"row_key long, id_key long, start long, {_STRETCH}, text binary"
 _FRAGMENTS_PER_BATCH = 8_192
-_BLOCKS_PER_SORT = 2
+_BLOCKS_PER_SORT = 4
 
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """Strings of ``min_bytes`` count as repeats. A block holds about ``block_windows`` at most."""
+    """Strings of ``min_bytes`` count as repeats. A block has ``block_bytes`` of fragments or so."""
 
     min_bytes: int = 200
-    block_windows: int = 1 << 15
+    block_bytes: int = 1 << 16
 
     def __post_init__(self):
-        if min(self.min_bytes, self.block_windows) < 2:
-            raise ValueError("min_bytes and block_windows must be at least 2")
+        if not 2 <= self.min_bytes <= self.block_bytes / 4:
+            raise ValueError("min_bytes must be at least 2, and at most a quarter of block_bytes")
 
 
 def mark_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -129,7 +129,8 @@ def _repeated_windows(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
 
 def _shared(stretches: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The stretches whose anchor is used more than once, with the ``blocks`` that it fills."""
-    blocks = F.ceil(F.sum("windows") / settings.block_windows).alias("blocks")
+    filled = F.sum(F.col("windows") + settings.min_bytes - 1)
+    blocks = F.ceil(filled / settings.block_bytes).alias("blocks")
     groups = stretches.groupBy("anchor").agg(F.sum("uses").alias("size"), blocks)
     shared = settle(groups.where(F.col("size") > 1))
     return join_groups(stretches, shared, "anchor", "size", "row_key").drop("size")
@@ -140,12 +141,12 @@ def _sort_shards(fragments: DataFrame, settings: RepeatSettings, next_turn: int)
 
     def sort_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "unit"):
-            units, windows = runs(batch["unit"].to_numpy())[0], batch["windows"].to_numpy()
-            filled = np.cumsum(np.add.reduceat(windows, units)) // windows_per_sort
+            units = runs(batch["unit"].to_numpy())[0]
+            filled = flat_bytes(batch["text"])[1][units] // bytes_per_sort
             for start, end in pairwise([*units[runs(filled)[0]], len(batch)]):
                 yield from _sort_shard(batch[start:end], settings, next_turn)
 
-    windows_per_sort = _BLOCKS_PER_SORT * settings.block_windows
+    bytes_per_sort = _BLOCKS_PER_SORT * settings.block_bytes
     block = F.pmod(F.xxhash64("row_key", "start"), "blocks")
     ordered = fragments.repartition("anchor", block).sortWithinPartitions("anchor")
     # The fragments of a divided anchor need not stay together, so no shard can outgrow its size.

@@ -81,8 +81,8 @@ def test_sample_documents_match_brute_force(spark, small_data):
     assert tuples(jobs.find_repeated_passages(spark, small_data)) == sorted(expected)
 
 
-@pytest.mark.parametrize("block_windows", [1 << 15, 24])
-def test_no_repeat_is_lost_however_small_the_blocks(spark, session_options, block_windows):
+@pytest.mark.parametrize("block_bytes", [1 << 16, 600])
+def test_no_repeat_is_lost_however_small_the_blocks(spark, session_options, block_bytes):
     session_options({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
     draw = random.Random(1)
     copy, line, passage = prose(draw, 12, "xc"), "-- a line that is common --", prose(draw, 9, "xb")
@@ -94,7 +94,7 @@ def test_no_repeat_is_lost_however_small_the_blocks(spark, session_options, bloc
     texts += [prose(draw, 5) + passage + prose(draw, 5) for _ in range(20)]
     texts += ["ab" * 21, "cd" * 20 + "c", "z" * 41, "y" * 40, "q" * 300 + "a", passage[:20]]
     rows = list(enumerate(texts))
-    found = marked(frame(spark, rows), RepeatSettings(40, block_windows))
+    found = marked(frame(spark, rows), RepeatSettings(40, block_bytes))
     assert found == Counter(brute_force(rows, 40))
 
 
