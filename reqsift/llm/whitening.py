@@ -48,8 +48,8 @@ class Whitening:
 
 def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     """The rows whose vector is neither null nor empty, and holds finite numbers only."""
-    is_finite = F.forall(column, lambda entry: F.abs(entry.cast("double")) < math.inf)
-    return vectors.where((F.size(column) > 0) & is_finite)
+    # NaN is the greatest of all numbers, and a vain search among nulls gives null.
+    return vectors.where((F.array_max(column) < math.inf) & ~F.array_contains(column, -math.inf))
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -61,18 +61,15 @@ def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
 def moments(vectors: DataFrame, column: str = "embedding") -> Moments:
     """The moments of all usable vectors. Unequal lengths have none, which is an error."""
     rows = usable(vectors.select(column), column)
-    sizes = F.count("*"), F.min(F.size(column)), F.max(F.size(column))
-    count, shortest, dimensions = rows.agg(*sizes).first()
-    if not count:
+    entries = rows.select(F.posexplode(F.col(column).cast("array<double>")).alias("place", "entry"))
+    sums = sorted(entries.groupBy("place").agg(F.count("*"), F.sum("entry")).collect())
+    if not sums:
         return Moments(0, np.zeros(0), np.zeros(0), np.zeros(0), np.zeros((0, 0)))
-    if shortest != dimensions:
+    _, counts, totals = map(np.array, zip(*sums, strict=True))
+    count, dimensions = int(counts[0]), len(counts)
+    if (shortest := np.count_nonzero(counts == count)) < dimensions:
         raise ValueError(f"Vectors have {shortest} to {dimensions} entries; fit each length apart")
 
-    def sums(batch: pa.RecordBatch) -> np.ndarray:
-        return _matrix(batch[0], dimensions).sum(axis=0)
-
-    (totals,) = sum_matrices(rows, sums, (1, dimensions))
-
     def products(batch: pa.RecordBatch) -> np.ndarray:
         centred = _matrix(batch[0], dimensions) - totals / count
         return np.vstack([centred.sum(axis=0), centred.T @ centred])
