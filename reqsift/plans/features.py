@@ -1,7 +1,6 @@
 """Jobs that derive request features and compare them between the classes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reqsift.operators import feature_stats
 from reqsift.operators.features import feature_matrix, with_decoded_payloads
