@@ -25,7 +25,7 @@ from reqsift.llm.frames import (
     HOT_KEYS,
     MAX_SALTS,
     ROWS_PER_SALT,
-    join_groups,
+    join_lookup,
     map_batches,
     settle,
     settle_by,
@@ -184,7 +184,7 @@ def _linked(lists: DataFrame, degree: int) -> DataFrame:
     backward = _nearest_listers(lists, degree).select("listed", "node")
     edges = settle(forward.union(backward).toDF("source", "node").distinct())
     targets = settle(edges.groupBy("node").count().join(lists.select("node", "point"), "node"))
-    links = join_groups(edges, targets, "node", "count", "source")
+    links = join_lookup(edges, targets, "node", "count", "source")
     gathered = links.select("source", F.struct("node", "point")).toDF("node", "link")
     grouped = gathered.repartition("node").groupBy("node")
     return settle_by(grouped.agg(F.collect_list("link").alias("links")), "node")
@@ -196,7 +196,7 @@ def _met(nodes: DataFrame, visits: DataFrame, *key: str) -> DataFrame:
     return nodes.join(visitors.hint("merge"), list(key)).select("links", "visitors")
 
 
-def _pages(nodes: DataFrame, walking: DataFrame) -> DataFrame:
+def _pages(nodes: DataFrame, walking: DataFrame, walkers: int) -> DataFrame:
     """The ``links`` of the nodes that are fresh in some beams, each with its ``visitors``.
 
     Visitors meet a node where it is stored. Only hubs are copied, once for each of their salts.
@@ -204,7 +204,7 @@ def _pages(nodes: DataFrame, walking: DataFrame) -> DataFrame:
     visitor = F.struct("node", "point", "floor").alias("visitor")
     visits = walking.select(visitor, F.explode("fresh").alias("node"))
     crowded = visits.groupBy("node").count().where(F.col("count") > ROWS_PER_SALT)
-    busiest = crowded.orderBy(F.desc("count"), "node").take(HOT_KEYS)
+    busiest = walkers > ROWS_PER_SALT and crowded.orderBy(F.desc("count"), "node").take(HOT_KEYS)
     if not busiest:
         return _met(nodes, visits, "node")
     hubs = F.broadcast(literal_table(nodes.sparkSession, busiest, crowded.schema))
@@ -229,8 +229,8 @@ def _walk(graph: Graph, beams: DataFrame, width: int, shortlist: int, entries: i
         "best_fresh_place": F.lit(0),
     }
     beams = beams.withColumns(start)
-    while (walking := beams.where(F.col("best_fresh_place") < shortlist)).count():
-        offers = map_batches(_pages(graph.nodes, walking), neighbour_lists.expand, OFFERS)
+    while walkers := (walking := beams.where(F.col("best_fresh_place") < shortlist)).count():
+        offers = map_batches(_pages(graph.nodes, walking, walkers), neighbour_lists.expand, OFFERS)
         beams = _merged(beams, offers, width)
     return beams
 
@@ -247,14 +247,14 @@ def _matches(beams: DataFrame, rows: DataFrame) -> DataFrame:
     found = beams.select("node", entries).toDF("query", "node", "score")
     ids = rows.groupBy("node").agg(F.collect_list("vec_id").alias("ids"))
     nodes = settle(found.groupBy("node").count().join(ids, "node"))
-    named = join_groups(found, nodes, "node", "count", "query")
+    named = join_lookup(found, nodes, "node", "count", "query")
     return named.select("query", F.explode("ids").alias("vec_id"), "score")
 
 
 def _best_of_all(points: DataFrame, queries: pa.Table, size: int) -> DataFrame:
     """Compare as many queries as a task can hold with all rows, in one scan."""
     scan = partial(neighbour_lists.scan, queries=pa.concat_batches(queries.to_batches()), size=size)
-    return _best(map_batches(points, scan, MATCHES), size)
+    return _best(map_batches(points, scan, MATCHES).repartition("query"), size)
 
 
 def _best_by_blocks(points: DataFrame, beams: DataFrame, dimensions: int, size: int) -> DataFrame:
@@ -334,7 +334,7 @@ def _search(graph: Graph, queries: DataFrame, k: int, settings: SearchSettings)
     width, effort = max(settings.beam, shortlist), 1
     while True:
         beams = _walk(graph, beams, effort * width, effort * shortlist, effort * settings.entries)
-        best = settle(_best(_matches(beams, rows), k + 1))
+        best = settle(_best(_matches(beams, rows).repartition("query"), k + 1))
         recall = _recall(_answer_scores(best, probes, k), truth) if any(truth) else 1.0
         is_enough = recall >= settings.min_recall
         level = logging.INFO if is_enough else logging.WARNING
@@ -353,6 +353,6 @@ def _answers(best: DataFrame, queries: DataFrame) -> DataFrame:
     askers = queries.select(F.col("node").alias("query"), F.col("vec_id").alias("asker")).distinct()
     lists = best.groupBy("query").agg(F.collect_list(F.struct("vec_id", "score")).alias("best"))
     vectors = settle(askers.groupBy("query").count().join(lists, "query"))
-    answers = join_groups(askers, vectors, "query", "count", "asker")
+    answers = join_lookup(askers, vectors, "query", "count", "asker")
     named = answers.select(F.col("asker").alias("query"), F.inline("best"))
     return named.where(F.col("vec_id") != F.col("query"))

@@ -105,7 +105,10 @@ def test_each_length_of_vector_is_searched_among_its_own(spark, tmp_path):
     assert tuples(found) == brute_force(long, long, 20) + brute_force(short, short[2:], 20)
 
 
-def test_a_hub_in_every_beam_and_a_vector_of_many_queries_fill_no_one_task(spark, session_options):
+def test_a_hub_in_every_beam_and_a_vector_of_many_queries_fill_no_one_task(
+    spark, session_options, monkeypatch
+):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     session_options({"spark.sql.adaptive.enabled": "false"})
     session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     numbers = spark.range(1, 20_001)
@@ -121,7 +124,7 @@ def test_a_hub_in_every_beam_and_a_vector_of_many_queries_fill_no_one_task(spark
 def test_a_hop_shuffles_its_visitors_but_not_the_graph(spark, fresh):
     nodes = frames.settle_by(spark.range(20_000).selectExpr("id AS node", "id AS links"), "node")
     columns = "id AS node", "0 AS point", "0 AS floor", f"{fresh} AS fresh"
-    pages = neighbours._pages(nodes, spark.range(1, 1_001).selectExpr(*columns))
+    pages = neighbours._pages(nodes, spark.range(1, 1_001).selectExpr(*columns), 1_000)
     assert rows_through(pages, "Exchange", "shuffleRecordsWritten") < 2_100
     sizes = [len(page.visitors) for page in pages.collect()]
     assert sum(sizes) == 1_000 * (1 + fresh.count(",")) and max(sizes) <= frames.ROWS_PER_SALT
