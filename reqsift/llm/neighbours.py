@@ -25,6 +25,7 @@ from reqsift.llm.frames import (
     HOT_KEYS,
     MAX_SALTS,
     ROWS_PER_SALT,
+    is_small,
     join_lookup,
     map_batches,
     settle,
@@ -131,10 +132,11 @@ def _nearest_listers(lists: DataFrame, limit: int) -> DataFrame:
     return top_per_group(edges, ["listed"], [F.desc("score"), "node"], limit)
 
 
-def _surroundings(lists: DataFrame, degree: int) -> DataFrame:
+def _surroundings(lists: DataFrame, degree: int, are_few: bool) -> DataFrame:
     """For every ``pivot`` with a new link, the nodes that it lists and that list it.
 
-    This is the join of neighbours with neighbours: any two of these nodes are two steps apart.
+    This is the join of neighbours with neighbours: any two of these nodes are two steps apart. If
+    the nodes ``are_few``, their points are broadcast to the pivots.
     """
     ends = F.explode(F.array(F.array("node", "listed"), F.array("listed", "node"))).alias("ends")
     pivot, node = F.col("ends")[0].alias("pivot"), F.col("ends")[1].alias("node")
@@ -143,7 +145,8 @@ def _surroundings(lists: DataFrame, degree: int) -> DataFrame:
     members = by_pivot.groupBy("pivot", "node").agg(F.max("is_new").alias("is_new"))
     has_news = F.max("is_new").over(Window.partitionBy("pivot"))
     changed = members.withColumn("has_news", has_news).where("has_news").drop("has_news")
-    return changed.join(lists.select("node", "point", "floor"), "node")
+    points = lists.select("node", "point", "floor")
+    return changed.join(F.broadcast(points) if are_few else points, "node")
 
 
 def build_graphs(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> list[Graph]:
@@ -169,8 +172,9 @@ def _graph(rows: DataFrame, dimensions: int, count: int, settings: GraphSettings
     drawn = [2 * F.pmod(F.xxhash64(F.lit(deal), "node"), groups) + deal for deal in (0, 1)]
     pivot, is_new = F.explode(F.array(*drawn)).alias("pivot"), F.lit(True).alias("is_new")
     lists = improved(lists, lists.select(pivot, "node", "point", "floor", is_new))
+    are_few = is_small(lists.select("node", "point", "floor"))
     for _ in range(settings.max_passes):
-        lists = improved(lists, _surroundings(lists, settings.degree))
+        lists = improved(lists, _surroundings(lists, settings.degree, are_few))
         renewed = lists.agg(F.sum(F.size("fresh"))).first()[0]
         if renewed <= settings.min_change * count * settings.degree:
             break

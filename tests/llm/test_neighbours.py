@@ -30,7 +30,8 @@ def recall(found, expected):
     return len(hits) / len(expected)
 
 
-def test_recall_among_clusters_copies_and_unequal_lengths(spark):
+def test_recall_among_clusters_copies_and_unequal_lengths(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     draw = np.random.default_rng(1)
     scattered = draw.normal(size=(2_500, 24)) * draw.lognormal(0, 0.4, (2_500, 1))
     clustered = draw.normal(np.repeat(draw.normal(size=(10, 24)), 100, axis=0), 0.1)
