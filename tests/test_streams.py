@@ -146,3 +146,19 @@ def test_the_live_forest_detects_attacks(spark, sample_data):
     attacks, normals = (judged.label == 1).sum(), (judged.label == 0).sum()
     wins = judged.attack_probability.rank()[judged.label == 1].sum() - attacks * (attacks + 1) / 2
     assert wins / (attacks * normals) >= 0.88
+
+
+def test_the_trees_are_sent_once_for_all_batches(spark, tmp_path, monkeypatch):
+    feed, out = Feed(tmp_path / "in"), tmp_path / "out"
+    settings = forest.ForestSettings(trees=4, max_depth=5)
+    detection.stream_forest_scoring(spark, feed.deliver(1), out, settings=settings)
+    broadcast, sent = spark.sparkContext.broadcast, []
+
+    def noted(value):
+        sent.append(value)
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noted)
+    live = detection.stream_forest_scoring(spark, feed.deliver(2), out, FILE_BY_FILE)
+    assert live.count() == len(odd_tables()["parsed_requests"])
+    assert sum(isinstance(value, tuple) for value in sent) == forest.GROVES
